@@ -51,10 +51,10 @@ def reviews_verified_purchase(spark: SparkSession, folder: str) -> DataFrame:
     sales, pair = Sales.open(spark, folder), ["customer_id", "product_id"]
     reviews = sales.source.rows(REVIEWS).select("review_id", "product_id", "customer_id", "review_date")
     review_days = reviews.selectExpr(*pair, "review_date AS day").dropna()
+    reviewed = splittable(review_days.select(pair).distinct(), "product_id")
+    reviewed_lines = sales.lines().where("order_date IS NOT NULL").join(reviewed, pair, "left_semi")
     purchases = (
-        sales.lines()
-        .where("order_date IS NOT NULL")
-        .join(splittable(review_days.select(pair).distinct(), "product_id"), pair, "left_semi")
+        splittable(reviewed_lines, "product_id")
         .select(*pair, "order_date", "order_id")
         .distinct()
         .selectExpr(*pair, "date(order_date) AS day", "struct(order_date, order_id) AS purchase")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import Sales
 from tillhouse.defaults import RUN_TIMES
-from tillhouse.functions.money import line_amount, total
+from tillhouse.functions.money import TOTAL, line_amount, total
 from tillhouse.functions.times import month_of
 from tillhouse.model import OPERATIONAL_TABLES, ORDER_ITEMS, ORDERS, SourceTable
 from tillhouse.operators.differences import row_changes
@@ -64,26 +64,35 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     is booked as superseded; each current one is then taken out of that account and booked under its own fate.
     """
     feed = ChangeFeed(spark, folder)
-    captured = feed.versions(ORDER_ITEMS)
-    versions = captured.groupBy(captured.columns).count()
-    current = mark_members(feed.rows(ORDER_ITEMS), "order_id", feed.versions(ORDERS).select("order_id"), "has_order")
-    fate = (
+    captured, known_orders = feed.versions(ORDER_ITEMS), feed.versions(ORDERS).select("order_id")
+    current = mark_members(feed.rows(ORDER_ITEMS), "order_id", known_orders, "has_order")
+    fate = F.expr(
         "CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'"
         " WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price'"
         " WHEN NOT has_order THEN 'no_order' ELSE 'in_fact' END"
     )
-
-    def book(lines: DataFrame, rows_by_fate: str) -> DataFrame:
-        return lines.select(
-            month_of("updated_at").alias("change_month"),
-            F.coalesce(line_amount(), F.lit(0)).alias("line_amount"),
-            F.expr(f"explode(map({rows_by_fate})) AS (fate, rows)"),
-        )
-
-    entries = book(versions, "'superseded', 1, 'repeat', count - 1").union(book(current, f"'superseded', -1, {fate}, 1"))
+    entries = [
+        _book(captured.groupBy(captured.columns).count(), "count", "'superseded', 1, 'repeat', count - 1"),
+        _book(current.withColumn("own_fate", fate), "own_fate", "'superseded', -1, own_fate, 1"),
+    ]
     return (
-        entries.where("rows != 0")
+        union_all(entries)
         .groupBy("change_month", "fate")
-        .agg(F.sum("rows").alias("row_count"), total(F.expr("line_amount * CAST(rows AS decimal(15,0))")).alias("amount"))
+        .agg(F.sum("row_count").alias("row_count"), total("amount").alias("amount"))
         .where("row_count > 0")
     )
+
+
+def _book(lines: DataFrame, by: str, times_by_fate: str) -> DataFrame:
+    """Ledger entries for ``lines``. ``times_by_fate`` lists in SQL each fate and how often a line counts for it."""
+    return (
+        lines.groupBy(month_of("updated_at").alias("change_month"), by)
+        .agg(F.count("*").alias("lines"), total(line_amount()).alias("money"))
+        .selectExpr("*", f"explode(map({times_by_fate})) AS (fate, times)")
+        .selectExpr(
+            "change_month",
+            "fate",
+            "lines * times AS row_count",
+            f"CAST(coalesce(money, 0) * times AS {TOTAL}) AS amount",
+        )
+    )

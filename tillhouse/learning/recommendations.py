@@ -55,11 +55,15 @@ def recommend(purchases: DataFrame, places: int, prior: float) -> DataFrame:
         ["chart", F.desc("buyers"), "product_id"],
         "position",
     )
-    candidates = _chart_tops(purchases, charts, places, prior).join(charts, "position")
+    candidates = (
+        _chart_tops(purchases, charts, places, prior)
+        .join(charts, "position")
+        .where("buyers * affinity >= bar")
+        .selectExpr("customer_id", "product_id", "buyers * affinity AS strength")
+    )
     # A purchase enters without a strength, which rules the product out for that customer.
     strengths = (
-        candidates.selectExpr("customer_id", "product_id", "buyers * affinity AS strength")
-        .unionByName(purchases.drop("category"), allowMissingColumns=True)
+        candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(strength) AS strength"), F.expr("bool_or(strength IS NULL) AS owned"))
         .where("NOT owned")
@@ -74,25 +78,25 @@ def recommend(purchases: DataFrame, places: int, prior: float) -> DataFrame:
 
 
 def _chart_tops(purchases: DataFrame, charts: DataFrame, places: int, prior: float) -> DataFrame:
-    """For each customer and chart they bought from: enough top positions to hold ``places`` unbought products."""
+    """For each customer and chart they bought from, enough top positions to hold ``places`` unbought products.
+
+    Any one such top could fill all places, so its weakest product sets a ``bar`` for the customer's candidates.
+    """
     extents = charts.groupBy("chart").agg(
-        F.expr("min(position) AS top"), F.expr("max(position) AS bottom"), F.expr("sum(buyers) AS chart_purchases")
+        F.expr("min(position) AS top"), F.expr("max(position) AS bottom"), F.expr("sum(buyers) AS volume")
     )
-    own_taste = f"IF(chart = {_EVERYTHING}, 0, count / chart_purchases)"
+    affinity = f"IF(chart = {_EVERYTHING}, 0, count / volume) + double({prior}) / {max(purchases.count(), 1)}"
     pages = (
         purchases.selectExpr("customer_id", _ON_BOTH_CHARTS)
         .groupBy("customer_id", "chart")
         .count()
         .join(splittable(extents, "chart"), "chart")
-        .withColumn("depth", F.expr(f"least(top + count + {places} - 1, bottom)"))
-        .selectExpr(
-            "customer_id",
-            f"{own_taste} + double({prior}) / {max(purchases.count(), 1)} AS affinity",
-            "depth",
-            f"explode(sequence(top, depth, {_PAGE})) AS page",
-        )
-    )
-    # An account that has bought much of the catalogue reaches deep into it, so its pages are spread over tasks.
-    return pages.repartition("customer_id", "page").selectExpr(
-        "customer_id", "affinity", f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS position"
+        .selectExpr("*", f"{affinity} AS affinity", f"top + count + {places} - 1 AS depth")
+        .join(charts.selectExpr("chart", "position AS depth", "buyers"), ["chart", "depth"], "left")
+        .selectExpr("*", "max(coalesce(buyers * affinity, 0)) OVER (PARTITION BY customer_id) AS bar")
+        .withColumn("depth", F.least("depth", "bottom"))
+        .selectExpr("customer_id", "affinity", "bar", "depth", f"explode(sequence(top, depth, {_PAGE})) AS page")
     )
+    # An account that has bought much of the catalogue reaches deep into it, so its pages go to several tasks.
+    positions = f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS position"
+    return pages.repartition("customer_id", "page").selectExpr("customer_id", "affinity", "bar", positions)

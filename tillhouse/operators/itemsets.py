@@ -24,7 +24,7 @@ class Baskets:
     def __init__(self, rows: DataFrame, min_support: int, block_items: int = BLOCK_ITEMS):
         self.min_support = min_support
         self._block_items = block_items
-        self._all = materialize(rows.select("basket", "item").dropna().distinct())
+        self._all = materialize(splittable(rows.select("basket", "item").dropna(), "basket").distinct())
         supports = self._all.groupBy("item").agg(F.expr("count(*) AS support"))
         self.supports = materialize(supports.where(f"support >= {min_support}"))
         self._members = self._all.join(self.supports, "item", "left_semi")
@@ -71,7 +71,7 @@ class Baskets:
         """
         pairs = materialize(self._rarest_first(self.frequent_pairs()))
         levels = [pairs]
-        occurrences = self._members.withColumnRenamed("item", "item_1")
+        occurrences = self._all.withColumnRenamed("item", "item_1")
         for size in range(3, max_size + 1):
             candidates, count = materialize_counted(_candidates(levels[-1], pairs, size))
             if not count:

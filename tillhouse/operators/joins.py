@@ -13,10 +13,11 @@ _LAST_CELL = "coalesce(_cells - 1, 0)"
 
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
-    """Let adaptive execution split a hot key when ``rows``, just grouped by ``key``, are joined on it.
+    """Make Spark forget that ``rows`` are partitioned by ``key``, so that it may split a hot key in a join.
 
-    Spark splits a skewed partition only if the join shuffles both of its inputs, and it does not shuffle an
-    input that is still partitioned by the key. Recomputing the key, to the same value, makes it do so.
+    Adaptive execution splits a skewed join only if both inputs have a shuffle of their own, and no later step
+    counts on the join's partitioning. So this belongs between a join and a grouping on the same key, whichever
+    comes first. It recomputes the key, to the same value.
     """
     return rows.withColumn(key, F.expr(f"greatest(`{key}`, `{key}`)"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import timestamp
 from tillhouse.operators.history import advance_versions, first_versions
+from tillhouse.operators.joins import splittable
 from tillhouse.plans.staging import cleaned_tables
 from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, wide_rows
 from tillhouse.session import concurrently
@@ -45,7 +46,7 @@ class Dimension:
         stamp = timestamp(run_at) if self.stamped_by_run else _STAMP
         rows = origin.select(*self.origin_columns, stamp).toDF(self.key, *self.attributes, _STAMP)
         rows = rows.where(f"{self.key} IS NOT NULL")
-        return rows.distinct() if self.origin == WIDE_TABLE else rows
+        return splittable(rows, self.key).distinct() if self.origin == WIDE_TABLE else rows
 
 
 DIM_CUSTOMERS = Dimension(

@@ -1,5 +1,6 @@
 """A warehouse layer as the source of further work."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import Files
 from tillhouse.functions.times import timestamp
-from tillhouse.model import SourceTable
+from tillhouse.model import ORDERS, SourceTable
 from tillhouse.sources.base import Source
 from tillhouse.sources.feed import ChangeFeed
 from tillhouse.warehouse import Layer, Warehouse
@@ -29,10 +30,12 @@ class StoredSource:
         return rows.where(F.col(table.cursor) > timestamp(after))
 
 
-def open_source(spark: SparkSession, folder: str) -> Source:
-    """The current rows at ``folder``: a warehouse's bronze or else operational layer, or else a change feed."""
+def open_source(
+    spark: SparkSession, folder: str, layers: Sequence[str] = (Layer.BRONZE, Layer.OPERATIONAL)
+) -> Source:
+    """The first of ``layers`` that holds orders if ``folder`` is a warehouse, or else the change feed there."""
     files = Files(spark, folder)
-    for layer in (Layer.BRONZE, Layer.OPERATIONAL):
-        if files.names(f"{folder}/{layer}"):
+    for layer in layers:
+        if ORDERS.name in files.names(f"{folder}/{layer}"):
             return StoredSource(Warehouse(spark, folder), layer)
     return ChangeFeed(spark, folder)

@@ -1,6 +1,7 @@
 """Stored tables on plain Parquet, addressed by layer and name."""
 
+from tillhouse.warehouse.contents import Layout
 from tillhouse.warehouse.layers import Layer, Warehouse, scratch_warehouse
-from tillhouse.warehouse.table import Layout, Table
+from tillhouse.warehouse.table import Table
 
 __all__ = ["Layer", "Layout", "Table", "Warehouse", "scratch_warehouse"]

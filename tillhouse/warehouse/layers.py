@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from tillhouse.files import Files
 from tillhouse.model import SourceTable
 from tillhouse.scratch import scratch_folder
-from tillhouse.warehouse.table import Layout, Table
+from tillhouse.warehouse.contents import Layout
+from tillhouse.warehouse.table import Table
 
 
 class Layer(StrEnum):

@@ -32,10 +32,7 @@ class Sandbox:
             raise FileNotFoundError(f"no tables at {production.location}")
 
         def copy_tables(fork: Warehouse) -> None:
-            def copy(address: tuple[str, str]) -> None:
-                fork.table(*address, tables[address].layout).overwrite(tables[address].read())
-
-            concurrently(self.spark, copy, tables)
+            concurrently(self.spark, lambda address: fork.table(*address).copy_from(tables[address]), tables)
 
         return self.replace(production.location, copy_tables)
 

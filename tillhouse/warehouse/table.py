@@ -1,36 +1,19 @@
 """Overwrite, append and merge on Parquet, each of which takes effect whole or not at all."""
 
-from collections.abc import Container, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.files import Files, OwnFolder
-from tillhouse.functions.conditions import same_values
-from tillhouse.functions.times import month_of, timestamp
+from tillhouse.functions.times import timestamp
+from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, month_number
+from tillhouse.warehouse.keys import Keys, key_measures
 from tillhouse.warehouse.pointer import Pointer
 
-# Rows are written by partition: the first day of a month in ISO form, or one of these two.
-_PARTITION = "_partition"
-_UNDATED = "undated"
-_DELETED = "deleted"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The column that dates a table's rows, and whether they are stored in one folder for each month of it."""
-
-    time_column: str | None = None
-    monthly: bool = False
-
-    def partition(self) -> Column:
-        if not self.monthly:
-            return F.lit(_UNDATED)
-        return F.coalesce(month_of(self.time_column).cast("string"), F.lit(_UNDATED))
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -40,49 +23,13 @@ class MergeCounts:
     dropped: int
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """Parquet folders, relative to a table's data folder, and what is known about the rows in them."""
-
-    folders: Sequence[str] = ()
-    schema: StructType = field(default_factory=StructType)
-    layout: Layout = Layout()
-    rows: int = 0
-    undated: int = 0
-    newest: datetime | None = None
-    batch: int | None = None
-
-    @classmethod
-    def from_json(cls, value: dict) -> "_Contents":
-        parsed = {
-            "schema": StructType.fromJson(value["schema"]),
-            "layout": Layout(**value["layout"]),
-            "newest": value["newest"] and datetime.fromisoformat(value["newest"]),
-        }
-        return cls(**value | parsed)
-
-    def to_json(self) -> dict:
-        return vars(self) | {
-            "schema": self.schema.jsonValue(),
-            "layout": vars(self.layout),
-            "newest": self.newest and self.newest.isoformat(),
-        }
-
-    def only(self, partitions: Container[str]) -> "_Contents":
-        return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in partitions])
-
-    @property
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders}
-
-
 @dataclass(frozen=True)
 class _Written:
-    """Files that exist but belong to no table yet."""
+    """Files that exist but belong to no table yet, and the ``measures`` taken while writing them."""
 
     root: OwnFolder
-    contents: _Contents
-    key_range: tuple
+    contents: Contents
+    measures: dict
 
 
 class Table:
@@ -92,8 +39,8 @@ class Table:
     rewriting anything: files that lack a column read it as null. ``layout`` defaults to the stored one,
     and a different layout takes effect with the next :meth:`overwrite`.
 
-    Writes that take a ``batch`` number are skipped if the table's last write had the same number. That makes
-    them safe in a micro-batch that Spark repeats after a stop.
+    A write with a ``batch`` number is skipped if the table already holds that batch. That makes it safe in
+    a micro-batch that Spark repeats after a stop.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
@@ -103,7 +50,7 @@ class Table:
         self._files = Files(spark, location)
         self._pointer = Pointer(self._files, f"{location}/versions")
         stored = self._pointer.value
-        self._stored = _Contents.from_json(stored) if stored else _Contents(layout=layout or Layout())
+        self._stored = Contents.from_json(stored) if stored else Contents(layout=layout or Layout())
         self._next_layout = layout or self._stored.layout
 
     @property
@@ -131,178 +78,173 @@ class Table:
     def read(self) -> DataFrame:
         return self._scan(self._stored)
 
-    def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
+    def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows dated from ``start`` up to but excluding ``end``. Other months are not even listed."""
-        contents = self._stored
-        if self.layout.monthly:
-            first, last = (str(date(time.year, time.month, 1)) for time in (start, end or datetime.max))
-            contents = contents.only({month for month in contents.partitions if first <= month <= last})
+        months = range(month_number(start), month_number(end) + 1)
+        rows = self._scan(self._stored.only(months)) if self.layout.monthly else self.read()
         time = F.col(self.layout.time_column)
-        rows = self._scan(contents).where(time >= timestamp(start))
-        return rows.where(time < timestamp(end)) if end else rows
+        rows = rows.where(time >= timestamp(start))
+        return rows if end == datetime.max else rows.where(time < timestamp(end))
 
     def read_undated(self) -> DataFrame:
         """The rows of a monthly table whose time column is null."""
-        return self._scan(self._stored.only({_UNDATED}))
+        return self._scan(self._stored.only({UNDATED}))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
-        first = keys.columns[0]
-        candidates = self.read().where(_in_range(first, *keys.agg(F.min(first), F.max(first)).first()))
-        return _filter_by_keys(candidates, keys.distinct(), "left_semi")
+        return Keys.measure(keys).found_in(self.read())
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table, schema included, and return its new size."""
         self._point_at(self._write(rows, self._next_layout).contents)
         return self.row_count
 
+    def copy_from(self, other: "Table") -> None:
+        """Replace the table with the rows, schema and layout of ``other``, without a shuffle."""
+        self._point_at(self._write(other.read(), other.layout, gather_months=False).contents)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add ``rows`` and return their number."""
         if self._holds(batch):
             return 0
         written = self._write(rows, self.layout)
-        self._publish(written, {}, batch=batch)
+        self._publish(written, batch=batch)
         return written.contents.rows
 
     def merge(
         self, changes: DataFrame, key: Sequence[str], *, delete: str | None = None, batch: int | None = None
     ) -> MergeCounts:
-        """Drop the stored rows whose ``key`` occurs in ``changes``, where null equals null, and add ``changes``.
+        """Drop the stored rows whose ``key`` is in ``changes``, where null equals null, and add ``changes``.
 
-        ``delete`` names a boolean column that marks changes which only drop. The others must have distinct
-        keys. ``changes`` is computed exactly once, and only the months that lose a row are rewritten.
+        ``delete`` names a boolean column that marks the changes which only drop. The others must have
+        distinct keys. ``changes`` is computed exactly once, and only months that lose a row are rewritten.
         """
         if self._holds(batch):
             return MergeCounts(0, 0)
-        written = self._write(changes, self.layout, key[0], delete)
-        losses, survivors = {}, None
+        written = self._write(changes, self.layout, delete, key_measures(key) if self.row_count else ())
+        losses, survivors = {}, ()
         if self.row_count and written.contents.folders:
-            keys = self._scan(written.contents).select(*key)
-            candidates = self.read().where(_in_range(key[0], *written.key_range))
-            matches = _filter_by_keys(candidates, keys, "left_semi")
-            losses = dict(matches.groupBy(self.layout.partition()).count().collect())
-            if losses:
-                survivors = _filter_by_keys(self._scan(self._stored.only(losses)), keys, "left_anti")
+            losses, survivors = self._drop(Keys(self._scan(written.contents).select(*key), **written.measures))
         self._publish(written, losses, survivors, batch)
         return MergeCounts(written.contents.rows, sum(losses.values()))
 
     def delete(self, keys: DataFrame) -> int:
-        """Remove the rows that agree with some row of ``keys`` in all of its columns; return their number."""
-        gone = keys.distinct().withColumn("_gone", F.lit(True))
-        gone = self.read().limit(0).unionByName(gone, allowMissingColumns=True)
-        return self.merge(gone, keys.columns, delete="_gone").dropped
+        """Remove the rows that agree with some row of ``keys`` in all of its columns, and count them."""
+        gone = self.read().limit(0).unionByName(keys.distinct(), allowMissingColumns=True)
+        return self.merge(gone.withColumn("_gone", F.lit(True)), keys.columns, delete="_gone").dropped
 
     def extend_undated(self, rows: DataFrame) -> None:
         """Swap the undated rows of a monthly table for ``rows``, if those are more. Nothing else is read.
 
-        This is how a history moves on: each change to its open versions adds a row, and dates the ones it ends.
+        This is how a history moves on: each change adds a row, and dates the open version that it ends.
         """
         written = self._write(rows, self.layout)
         if written.contents.rows > self.undated_count:
-            self._publish(written, {_UNDATED: self.undated_count})
+            self._publish(written, {UNDATED: self.undated_count})
         else:
             written.root.remove()
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Rewrite as well-sized files each month that small batches have spread over too many folders."""
+        stored = self._stored
+        scattered = {month for month in stored.months if len(stored.only({month}).folders) > max_folders}
+        if scattered:
+            rewritten = self._write(self._scan(stored.only(scattered)).hint("rebalance"), self.layout)
+            folders = [*stored.only(stored.months - scattered).folders, *rewritten.contents.folders]
+            self._point_at(replace(stored, folders=folders))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes. They can go once no job is using the table."""
         live, obsolete = set(self._stored.folders), []
         for write in self._files.names(self._data):
-            folders = self._partition_folders(write)
+            folders = self._month_folders(write)
             obsolete += [write] if live.isdisjoint(folders) else sorted(set(folders) - live)
         return [f"{self._data}/{folder}" for folder in obsolete]
 
     def _holds(self, batch: int | None) -> bool:
         return batch is not None and self._stored.batch == batch
 
-    def _partition_folders(self, write: str) -> list[str]:
+    def _month_folders(self, write: str) -> list[str]:
         names = self._files.names(f"{self._data}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+        return [f"{write}/{name}" for name in names if name.startswith(f"{MONTH}=")]
 
-    def _scan(self, contents: _Contents) -> DataFrame:
+    def _scan(self, contents: Contents) -> DataFrame:
         if not contents.schema.fields:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self.spark.read.schema(contents.schema).parquet(*(f"{self._data}/{f}" for f in contents.folders))
+        paths = [f"{self._data}/{folder}" for folder in contents.folders]
+        return self.spark.read.schema(contents.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, layout: Layout, key: str | None = None, delete: str | None = None) -> _Written:
-        partition = layout.partition()
+    def _write(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        delete: str | None = None,
+        measures: Sequence[str] = (),
+        gather_months: bool = True,
+    ) -> _Written:
+        schema = StructType([column for column in rows.schema.toNullable() if column.name != delete])
         if delete:
-            rows = rows.withColumn(_PARTITION, F.when(F.col(delete), _DELETED).otherwise(partition)).drop(delete)
+            rows = rows.selectExpr("*", f"IF(`{delete}`, {DELETED}, {layout.month}) AS {MONTH}").drop(delete)
         else:
-            rows = rows.withColumn(_PARTITION, partition)
-        if layout.monthly:
-            # Unlike a repartition, a rebalance splits a large month across tasks.
-            rows = rows.hint("rebalance", _PARTITION)
-
-        kept = f"{_PARTITION} != '{_DELETED}'"
-        time, key = (f"`{column}`" if column else "int(NULL)" for column in (layout.time_column, key))
-        measures = [
-            f"count_if({kept}) AS rows",
-            f"count_if({_PARTITION} = '{_UNDATED}') AS undated",
-            f"string(max(IF({kept}, {time}, NULL))) AS newest",
-            f"min({key}) AS lowest",
-            f"max({key}) AS highest",
-        ]
+            rows = rows.selectExpr("*", f"{layout.month} AS {MONTH}")
+        if layout.monthly and gather_months:
+            # Otherwise each task writes a small file for every month. A rebalance still splits a large one.
+            rows = rows.hint("rebalance", MONTH)
+
+        kept = f"{MONTH} != {DELETED}"
+        measures = [f"count_if({kept}) AS rows", f"count_if({MONTH} = {UNDATED}) AS undated", *measures]
+        if layout.time_column:
+            measures.append(f"CAST(max(IF({kept}, `{layout.time_column}`, NULL)) AS timestamp_ntz) AS newest")
         root, observation = self._files.new_folder(self._data, "write"), Observation()
-        rows.observe(observation, *map(F.expr, measures)).write.partitionBy(_PARTITION).parquet(root.location)
+        rows.observe(observation, *map(F.expr, measures)).write.partitionBy(MONTH).parquet(root.location)
 
         seen = observation.get
-        schema = StructType([column for column in rows.schema.toNullable() if column.name != _PARTITION])
-        newest = seen["newest"] and datetime.fromisoformat(seen["newest"])
-        contents = _Contents(self._partition_folders(root.name), schema, layout, seen["rows"], seen["undated"], newest)
-        return _Written(root, contents, (seen["lowest"], seen["highest"]))
+        described = {name: seen.pop(name, None) for name in ("rows", "undated", "newest")}
+        return _Written(root, Contents(self._month_folders(root.name), schema, layout, **described), seen)
+
+    def _drop(self, keys: Keys) -> tuple[dict[int, int], Sequence[str]]:
+        """How many rows each month loses to ``keys``, and new folders with what is left of those months."""
+        if not self.layout.monthly:
+            rest = self._write(keys.removed_from(self.read()), self.layout).contents
+            return {UNDATED: self.row_count - rest.rows}, rest.folders
+        losses = dict(keys.found_in(self.read()).groupBy(F.expr(self.layout.month)).count().collect())
+        if not losses:
+            return {}, ()
+        rest = keys.removed_from(self._scan(self._stored.only(losses)))
+        mixed_by_shuffle = len(losses) > 1 and not keys.small
+        return losses, self._write(rest, self.layout, gather_months=mixed_by_shuffle).contents.folders
 
     def _publish(
         self,
         written: _Written,
-        losses: Mapping[str, int],
-        survivors: DataFrame | None = None,
+        losses: Mapping[int, int] | None = None,
+        survivors: Sequence[str] = (),
         batch: int | None = None,
     ) -> None:
-        """Add ``written``. The partitions in ``losses`` lose so many rows, and keep only ``survivors``."""
-        old, new = self._stored, written.contents
-        if self.exists and batch is None and not new.rows and not losses:
+        """Add ``written``. The months in ``losses`` lose so many rows, and keep only ``survivors``."""
+        old, new, losses = self._stored, written.contents, losses or {}
+        schema = old.schema_with(new.schema)
+        if not new.rows and not losses and schema == old.schema and batch is None:
             written.root.remove()
             return
-        schema = _widened(old.schema, new.schema)
-        folders = [*old.only(old.partitions - set(losses)).folders, *new.only(new.partitions - {_DELETED}).folders]
-        if survivors is not None:
-            folders += self._write(survivors, old.layout).contents.folders
-        rows = old.rows + new.rows - sum(losses.values())
-        undated = old.undated + new.undated - losses.get(_UNDATED, 0)
-        newest = max(filter(None, (old.newest, new.newest)), default=None)
-        contents = _Contents(folders, schema, old.layout, rows, undated, newest, batch)
-        if losses and newest != new.newest:
+        untouched, added = old.only(old.months - set(losses)), new.only(new.months - {DELETED})
+        contents = Contents(
+            folders=[*untouched.folders, *survivors, *added.folders],
+            schema=schema,
+            layout=old.layout,
+            rows=old.rows + new.rows - sum(losses.values()),
+            undated=old.undated + new.undated - losses.get(UNDATED, 0),
+            newest=max(filter(None, (old.newest, new.newest)), default=None),
+            batch=old.batch if batch is None else batch,
+        )
+        if losses and contents.newest != new.newest:
             contents = replace(contents, newest=self._find_newest(contents))
         self._point_at(contents)
 
-    def _find_newest(self, contents: _Contents) -> datetime | None:
-        last_month = contents.only({max(contents.partitions - {_UNDATED}, default=_UNDATED)})
-        return self._scan(last_month).agg(F.max(contents.layout.time_column).cast("timestamp_ntz")).first()[0]
+    def _find_newest(self, contents: Contents) -> datetime | None:
+        last_month = self._scan(contents.only({max(contents.months, default=UNDATED)}))
+        return last_month.agg(F.max(contents.layout.time_column).cast("timestamp_ntz")).first()[0]
 
-    def _point_at(self, contents: _Contents) -> None:
+    def _point_at(self, contents: Contents) -> None:
         self._pointer.move(contents.to_json())
         self._stored = contents
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    columns = {column.name: column for column in stored}
-    for column in incoming:
-        kind = columns.setdefault(column.name, column).dataType.simpleString()
-        if kind != column.dataType.simpleString():
-            raise ValueError(f"{column.name} is stored as {kind}; rebuild the table to change its type")
-    return StructType(list(columns.values()))
-
-
-def _in_range(key: str, lowest: object, highest: object) -> Column:
-    """A filter that Parquet statistics can answer, so that a batch of recent ids skips the old files."""
-    if not isinstance(lowest, int):
-        return F.lit(True)
-    return F.expr(f"`{key}` >= {lowest} AND `{key}` <= {highest} OR `{key}` IS NULL")
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.alias("stored").join(keys.alias("wanted"), same_values("stored", "wanted", keys.columns), how)
