@@ -71,7 +71,11 @@ def revenue_by_tier_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
     return (
         per_customer.join(last_versions.selectExpr("customer_id", "loyalty_tier AS tier_now"), "customer_id", "left")
         .groupBy("tier_then", "tier_now")
-        .agg(F.expr("count(customer_id) AS customers"), F.expr("sum(orders) AS orders"), total("amount").alias("amount"))
+        .agg(
+            F.expr("count(customer_id) AS customers"),
+            F.expr("sum(orders) AS orders"),
+            total("amount").alias("amount"),
+        )
     )
 
 

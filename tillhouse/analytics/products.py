@@ -64,4 +64,5 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 2
 
 
 def _baskets(spark: SparkSession, folder: str, min_baskets: int) -> Baskets:
-    return Baskets(Sales.open(spark, folder).lines().selectExpr("order_id AS basket", "product_id AS item"), min_baskets)
+    lines = Sales.open(spark, folder).lines()
+    return Baskets(lines.selectExpr("order_id AS basket", "product_id AS item"), min_baskets)

@@ -39,7 +39,8 @@ WITH staged_products AS (
     FROM orders
     UNION ALL
     SELECT 'order_items', 'order_item_id', 'unique', count(*),
-           (SELECT count(order_item_id) FROM (SELECT order_item_id FROM staged_order_items GROUP BY ALL HAVING count(*) > 1))
+           (SELECT count(order_item_id)
+            FROM (SELECT order_item_id FROM staged_order_items GROUP BY ALL HAVING count(*) > 1))
     FROM staged_order_items
     UNION ALL
     SELECT 'order_items', 'order_item_id', 'not_null', count(*), count(*) - count(order_item_id)

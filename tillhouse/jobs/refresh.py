@@ -22,7 +22,8 @@ def daily_refresh(spark: SparkSession, folder: str, run_times: Sequence[datetime
         for run_at in run_times
         for step, result in refresh(feed.at(run_at), warehouse, run_at).steps.items()
     ]
-    return small_frame(spark, rows, "run_at timestamp_ntz, step string, status string, row_count bigint, failures bigint")
+    columns = "run_at timestamp_ntz, step string, status string, row_count bigint, failures bigint"
+    return small_frame(spark, rows, columns)
 
 
 class Outage(OSError):

@@ -1,7 +1,7 @@
 """Daily demand for each store.
 
-One store's days are too noisy to show a weekly rhythm or a level, while the whole chain's show both. So the chain is
-forecast, and each store gets its recent share of that. A share is also unmoved by seasonal peaks that all stores have.
+One store's days are too noisy to show a weekly rhythm or a trend, while the whole chain's show both. So units are
+modelled as a store's size times an index of the day that all stores share, and only that index is forecast.
 """
 
 from datetime import date
@@ -15,13 +15,16 @@ from tillhouse.defaults import PREDICT_FROM
 from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
-_HISTORY_WEEKS = 52
+_HISTORY_DAYS = 52 * 7
 _LEVEL_WEEKS = 4
-_SHARE_HALF_LIFE_DAYS = 90
+_DAILY_DECAY = 0.5 ** (1 / 90)
 _OUTLIER_FACTOR = 10
+_FITTING_STEPS = 50
 
 
-def store_demand_forecast(spark: SparkSession, folder: str, first_day: date = PREDICT_FROM, days: int = 28) -> DataFrame:
+def store_demand_forecast(
+    spark: SparkSession, folder: str, first_day: date = PREDICT_FROM, days: int = 28
+) -> DataFrame:
     """Forecast and actual units for each day from ``first_day`` on, for every store that sold before it."""
     daily = (
         Sales.open(spark, folder)
@@ -36,19 +39,21 @@ def store_demand_forecast(spark: SparkSession, folder: str, first_day: date = PR
 def forecast_demand(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """The forecast from rows of ``store_id``, ``day`` and ``units``, of which only the earlier are learned from."""
     history = _history(daily, first_day)
-    # The chain's totals are one number for each day of a year, however large the tables are.
-    chain = np.zeros(7 * _HISTORY_WEEKS)
-    for age, units in history.where(f"age < {chain.size}").groupBy("age").sum("units").collect():
-        chain[age] = units
+    stores = history.groupBy("store_id").agg(
+        F.expr(f"sum(IF(age < {_HISTORY_DAYS}, units * pow({_DAILY_DECAY}, age), 0)) AS units"),
+        F.expr(f"least(max(age), {_HISTORY_DAYS - 1}) AS age"),
+    )
+    index, exposure = _fit_index(_units_by_age(history), _units_by_age(stores))
 
-    by_weekday = F.lit(_chain_week(chain).tolist())
+    exposures = small_frame(daily.sparkSession, enumerate(exposure.tolist()), "age int, exposure double")
+    size = F.expr("coalesce(try_divide(units, exposure), 0)")
     forecasts = (
-        _shares(history, chain)
+        stores.join(F.broadcast(exposures), "age")
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
         .select(
             "store_id",
             F.expr(f"date_add(DATE '{first_day}', ahead) AS day"),
-            (F.col("share") * F.get(by_weekday, F.col("ahead") % 7)).alias("forecast_units"),
+            (size * F.get(F.lit(_next_week(index).tolist()), F.col("ahead") % 7)).alias("forecast_units"),
         )
     )
     return forecasts.join(daily, ["store_id", "day"], "left").selectExpr(
@@ -66,25 +71,35 @@ def _history(daily: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def _chain_week(chain: np.ndarray) -> np.ndarray:
-    """The chain's units on each of the next seven days: a typical recent week, divided by the weekly rhythm."""
-    weeks = chain.reshape(-1, 7)
-    trading_weeks = np.trim_zeros(weeks.sum(axis=1), "b")
-    if not trading_weeks.size:
+def _units_by_age(rows: DataFrame) -> np.ndarray:
+    """One total for each day of a year, however large the tables are."""
+    totals = np.zeros(_HISTORY_DAYS)
+    for age, units in rows.where(f"age < {_HISTORY_DAYS}").groupBy("age").sum("units").collect():
+        totals[age] = units
+    return totals
+
+
+def _fit_index(chain_units: np.ndarray, cohort_units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index by age, and its weighted sum over the life of a store of each age.
+
+    ``cohort_units`` are the weighted units of the stores of each age. Sizes and index are fitted in turn, each given
+    the other, so that a store's opening is not mistaken for growth in all the others.
+    """
+    weights, index = _DAILY_DECAY ** np.arange(_HISTORY_DAYS), chain_units
+    for _ in range(_FITTING_STEPS):
+        cohort_sizes = _ratio(cohort_units, np.cumsum(weights * index))
+        index = _ratio(chain_units, np.cumsum(cohort_sizes[::-1])[::-1])
+    return index, np.cumsum(weights * index)
+
+
+def _next_week(index: np.ndarray) -> np.ndarray:
+    """The index on each of the next seven days: a typical recent week, shared out by the weekly rhythm."""
+    if not index.any():
         return np.zeros(7)
-    rhythm = weeks.sum(axis=0)[::-1] / chain.sum()
-    return np.median(trading_weeks[:_LEVEL_WEEKS]) * rhythm
+    weeks = index.reshape(-1, 7)
+    level = np.median(np.trim_zeros(weeks.sum(axis=1), "b")[:_LEVEL_WEEKS])
+    return level * weeks.sum(axis=0)[::-1] / index.sum()
 
 
-def _shares(history: DataFrame, chain: np.ndarray) -> DataFrame:
-    """Each store's ``share`` of the chain's units since its first sale, with recent days weighing most."""
-    decay = 0.5 ** (1 / _SHARE_HALF_LIFE_DAYS)
-    chain_so_far = np.cumsum(chain * decay ** np.arange(chain.size))
-    exposure = small_frame(history.sparkSession, enumerate(chain_so_far.tolist()), "oldest int, chain_units double")
-    stores = history.groupBy("store_id").agg(
-        F.expr(f"sum(IF(age < {chain.size}, units * pow({decay}, age), 0)) AS store_units"),
-        F.expr(f"least(max(age), {chain.size - 1}) AS oldest"),
-    )
-    return stores.join(F.broadcast(exposure), "oldest").selectExpr(
-        "store_id", "coalesce(try_divide(store_units, chain_units), 0) AS share"
-    )
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)

@@ -87,7 +87,8 @@ seen_rows AS (
            to_json(struct_pack(*COLUMNS(* EXCLUDE (run, run_at, visible_at))))::VARCHAR AS content
     FROM seen_orders
     UNION ALL
-    SELECT 'order_items' AS table_name, run, run_at, order_item_id AS id, updated_at, quantity > 0 AND unit_price > 0 AS valid,
+    SELECT 'order_items' AS table_name, run, run_at, order_item_id AS id, updated_at,
+           quantity > 0 AND unit_price > 0 AS valid,
            to_json(struct_pack(*COLUMNS(* EXCLUDE (run, run_at, visible_at))))::VARCHAR AS content
     FROM seen_order_items
 )

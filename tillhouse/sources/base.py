@@ -1,9 +1,10 @@
-"""What the refresh and the reports need from any source."""
+"""What all sources have in common."""
 
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.model import SourceTable
 
@@ -11,3 +12,9 @@ from tillhouse.model import SourceTable
 class Source(Protocol):
     def rows(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         """The table's current rows, one for each id; with ``after``, only those stamped strictly later."""
+
+
+def file_stream_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes up every new file. By default Spark skips one dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader

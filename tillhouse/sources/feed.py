@@ -10,6 +10,7 @@ from tillhouse.functions.times import timestamp
 from tillhouse.model import OPERATIONAL_TABLES, REVIEWS, SourceTable
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.versions import latest_rows
+from tillhouse.sources.base import file_stream_reader
 
 VISIBLE_AT = "visible_at"
 _LOOKED_UP = {parent.name for table in OPERATIONAL_TABLES for parent in table.parents.values()}
@@ -53,9 +54,7 @@ class ChangeFeed:
 
     def stream(self, table: SourceTable, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All captured rows as a stream that takes up files as they arrive."""
-        reader = self.spark.readStream.schema(_ddl(table))
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = file_stream_reader(self.spark, max_bytes_per_batch).schema(_ddl(table))
         # As a glob, the name may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{_file_name(table)}}}")
 

@@ -35,10 +35,11 @@ class CurrentLines(FeedJob):
         key, stamps = ORDER_ITEMS.key, (ORDER_ITEMS.cursor, VISIBLE_AT)
         newest = superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT))
         with cached(newest.withColumn("withdrawn", F.expr(f"({VALID_LINE}) IS NOT TRUE"))) as judged:
-            withdrawals.merge(judged.where("withdrawn").drop("withdrawn"), [key])
             values = [name for name in changes.columns if name not in stamps]
             priced = judged.select(*values, line_amount().alias("line_amount"), *stamps, "withdrawn")
+            # The lines go first, so that after a stop in between the same withdrawals are still new.
             lines.merge(priced, [key], delete="withdrawn")
+            withdrawals.merge(judged.where("withdrawn").drop("withdrawn"), [key])
 
 
 class LineMatches(FeedJob):

@@ -15,7 +15,7 @@ class Pointer:
 
     def __init__(self, files: Files, folder: str):
         self._files = files
-        self._folder = folder
+        self.folder = folder
         numbers = [int(name.removesuffix(".json")) for name in files.names(folder) if name.endswith(".json")]
         self._number = max(numbers, default=0)
         self.value: dict | None = json.loads(files.read_text(self._file(self._number))) if numbers else None
@@ -26,4 +26,4 @@ class Pointer:
         self.value = value
 
     def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"
