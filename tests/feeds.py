@@ -59,8 +59,15 @@ def random_feed(seed: int, faults_from: datetime = datetime.min) -> dict[str, li
 
 class _FeedMaker:
     SIZES = {"customers": 30, "stores": 6, "products": 9, "employees": 10, "orders": 160, "order_items": 1400}
-    TEXTS = (None, "", "  ", "Plus", "PLUS", "plus ", "O'Café", "O'Café", 'a,"b"\n', "\U0001f6d2", "～")
-    STATUSES = (None, "Placed", "Placed", " placed ", "Packed", "PacKed", "FULFILLED", "Voided", "Refunded")
+    TEXTS = (
+        *(None, "", "  ", "Plus", "PLUS", "plus ", 'a,"b"\n'),
+        *("O'Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "O'Cafe\N{COMBINING ACUTE ACCENT}"),
+        *("\N{SHOPPING TROLLEY}", "\N{FULLWIDTH TILDE}"),
+    )
+    STATUSES = (
+        *(None, "Placed", "Placed", " placed ", "Packed", "Pac\N{KELVIN SIGN}ed"),
+        *("FULFILLED", "Voided", "Refunded"),
+    )
     EMAILS = ("", " ", "a@shop.invalid", " A@shop.invalid ", *(f"user{i}@shop.invalid" for i in range(20)))
     PHONES = (None, "000-0000", "n/a", "+999 0001", "(999) 0001", *(f"999 01{i}" for i in range(20)))
     PRICES = (None, *map(Decimal, ("0", "-1.50", "0.01", "99999999.99", *["2.50", "19.99", "7"] * 6)))

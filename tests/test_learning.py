@@ -82,7 +82,8 @@ def test_recommendations_equal_scoring_every_product(spark, places):
 
 def test_recommendations_hit_more_often_than_the_best_sellers(spark, trade):
     known = "customer_id IS NOT NULL AND product_id IS NOT NULL"
-    earlier, later = (set(sold(trade, "customer_id, product_id", f"{known} AND order_date {c} '{AFTER}'")) for c in ("<", ">="))
+    earlier = set(sold(trade, "customer_id, product_id", f"{known} AND order_date < '{AFTER}'"))
+    later = set(sold(trade, "customer_id, product_id", f"{known} AND order_date >= '{AFTER}'"))
     buyers = Counter(product for _, product in earlier)
     best_sellers, baseline = sorted(buyers, key=lambda product: (-buyers[product], product)), set()
     for customer in {customer for customer, _ in earlier}:

@@ -48,8 +48,7 @@ class DictWarehouse:
         yield None, sum(at - self.newest(table) > timedelta(hours=48) for table in self.bronze.values())
 
         for name, table in self.staging.items():
-            rows = self.bronze[name].items()
-            self.upsert(table, {k: r for k, r in rows if min(r.get("quantity", 1) or 0, r.get("unit_price", 1) or 0) > 0})
+            self.upsert(table, {id_: row for id_, row in self.bronze[name].items() if self.valid(row)})
         customers, stores, products, employees, orders, lines = self.staging.values()
         yield sum(map(len, self.staging.values())), None
         links = [(employees, "store_id", stores), (orders, "customer_id", customers), (lines, "order_id", orders)]
@@ -82,6 +81,10 @@ class DictWarehouse:
         cursor = self.newest(table)
         table.update({id_: row for id_, row in rows.items() if row["updated_at"] > cursor})
 
+    @staticmethod
+    def valid(row):
+        return all((row[column] or 0) > 0 for column in ("quantity", "unit_price") if column in row)
+
     @staticmethod
     def newest(table, column="updated_at"):
         return max((row[column] for row in table.values() if row[column]), default=datetime.min)

@@ -44,7 +44,7 @@ def test_dropping_twice_succeeds_and_only_lists_the_files_of_an_earlier_run(spar
     later_run.drop()
     with pytest.raises(FileNotFoundError):
         later_run.open()
-    assert later_run.obsolete_folders() == [fork.location]
+    assert later_run.obsolete_paths() == [fork.location]
 
 
 def test_a_failed_copy_keeps_the_earlier_fork(production, sandbox):
@@ -57,7 +57,9 @@ def test_a_failed_copy_keeps_the_earlier_fork(production, sandbox):
     assert sandbox.open().location == earlier.location
 
 
-@pytest.mark.parametrize("location", ["{}/warehouse/", "file://{}/warehouse/gold", "{}", "{}/x/../warehouse", "{}/link"])
+@pytest.mark.parametrize(
+    "location", ["{}/warehouse/", "file://{}/warehouse/gold", "{}", "{}/x/../warehouse", "{}/link"]
+)
 def test_a_sandbox_that_overlaps_production_is_refused(spark, tmp_path, production, location):
     (tmp_path / "link").symlink_to(production.location)
     with pytest.raises(ValueError, match="overlaps production"):
@@ -66,7 +68,10 @@ def test_a_sandbox_that_overlaps_production_is_refused(spark, tmp_path, producti
 
 def test_sql_names_tables_by_layer_in_a_warehouse_or_a_sandbox(spark, production, sandbox):
     sandbox.fork(production).table(Layer.GOLD, "numbers").delete(spark.range(4))
-    text = "WITH b AS (SELECT id FROM Bronze_Numbers) -- both\nSELECT id FROM b JOIN gold_numbers USING (id) ORDER BY -id;"
+    text = """
+        WITH raw AS (SELECT id FROM Bronze_Numbers) -- names are matched in any case
+        SELECT id FROM raw JOIN gold_numbers USING (id) ORDER BY -id;
+    """
     live, forked = run_sql(production, text), run_sql(sandbox.open(), text)
     assert ([row.id for row in live.collect()], [row.id for row in forked.collect()]) == ([4, 3], [4])
     assert not spark.catalog.tableExists("gold_numbers")

@@ -16,6 +16,7 @@ from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.sources import ChangeFeed
 
 JOBS = ready_made_jobs()
+HOT_KEYS = ["customer_id", "order_id", "product_id"]
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -31,14 +32,14 @@ AS_IF_HUGE = {
 @pytest.fixture(scope="module")
 def hot_feed(tmp_path_factory) -> str:
     """One customer has half of the orders; one order and one product each have half of the lines."""
-    ids, price = range(8000), Decimal(2)
+    ids, one_unit = range(8000), {"quantity": 1, "unit_price": Decimal(2)}
     lines = [
-        version(order_item_id=i, order_id=i // 2 * (i % 2), product_id=i // 2 * (i % 4 < 2), quantity=1, unit_price=price)
+        version(order_item_id=i, order_id=i // 2 * (i % 2), product_id=i // 2 * (i % 4 < 2), **one_unit)
         for i in range(2 * len(ids))
     ]
     tables = {
         "customers": [version(customer_id=i) for i in ids],
-        "products": [version(product_id=i, unit_price=price) for i in ids],
+        "products": [version(product_id=i, **one_unit) for i in ids],
         "orders": [version(order_id=i, customer_id=i * (i % 2), order_date=LONG_AGO + timedelta(i)) for i in ids],
         "order_items": lines,
     }
@@ -62,10 +63,10 @@ def split_joins(plan: str) -> str:
 @pytest.mark.parametrize(
     ("build", "hot_keys"),
     [
-        (wide_rows, ["customer_id", "order_id", "product_id"]),
+        (wide_rows, HOT_KEYS),
         (lambda feed: DIM_ORDERS.members(source_origins(feed)(DIM_ORDERS), LONG_AGO), ["customer_id"]),
         (lambda feed: JOBS["wide_spec_full_outer"](feed.spark, feed.folder), ["customer_id"]),
-        (lambda feed: JOBS["fact_as_of_dimensions"](feed.spark, feed.folder), ["customer_id", "order_id", "product_id"]),
+        (lambda feed: JOBS["fact_as_of_dimensions"](feed.spark, feed.folder), HOT_KEYS),
     ],
     ids=["wide table", "order headers", "full outer join", "as-of joins"],
 )

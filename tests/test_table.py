@@ -5,13 +5,14 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag
+from tests.support import bag, settings
 from tillhouse.session import small_frame
-from tillhouse.warehouse import Layout, Table, keys
+from tillhouse.warehouse import Layout, Table
 
 DDL = "id bigint, value string, at timestamp_ntz"
 JAN, FEB, MAR = (datetime(2026, month, 15) for month in (1, 2, 3))
 MONTHLY = Layout("at", monthly=True)
+ONE_ROW_PER_FILE = {"spark.sql.files.maxRecordsPerFile": "1"}
 
 
 @pytest.fixture
@@ -31,7 +32,8 @@ def reopened(table: Table) -> Table:
 @pytest.mark.parametrize("layout", [MONTHLY, Layout("at")], ids=["monthly", "flat"])
 @pytest.mark.parametrize("broadcast_limit", [0, 1000], ids=["shuffled", "broadcast"])
 def test_merges_behave_like_a_dictionary(spark, tmp_path, frame, monkeypatch, layout, broadcast_limit):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_VALUES", broadcast_limit)
+    monkeypatch.setattr("tillhouse.warehouse.keys.MAX_BROADCAST_VALUES", broadcast_limit)
+    monkeypatch.setattr("tillhouse.warehouse.table.FEW_ROWS", 2)
     random, expected = Random(broadcast_limit), {}
     for step in range(6):
         ids = random.sample([None, -(2**63), 2**63 - 1, *range(8)], random.randrange(1, 7))
@@ -54,6 +56,16 @@ def test_a_merge_rewrites_only_the_months_that_lose_a_row(table, frame):
     assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["_month=202601"]
 
 
+def test_a_small_batch_rewrites_only_the_files_that_hold_its_keys(spark, table, frame):
+    with settings(spark, ONE_ROW_PER_FILE):
+        table.overwrite(frame(*((id_, "a", JAN) for id_ in range(5))))
+    before = set(table.read().inputFiles())
+    for id_ in (1, 3):
+        table.merge(frame((id_, "b", JAN)), ["id"])
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert bag(reopened(table).read()) == bag((id_, "ab"[id_ % 2], JAN) for id_ in range(5))
+
+
 def test_an_empty_batch_leaves_no_trace(table, frame):
     table.overwrite(frame((1, "a", JAN)))
     before = sorted(Path(table.location).rglob("*"))
@@ -111,7 +123,7 @@ def test_an_overtaken_writer_fails(table, frame):
 def test_a_repeated_batch_is_skipped_even_after_compaction(table, frame):
     for batch in range(3):
         table.append(frame((batch, "a", JAN)), batch)
-    table.compact(max_folders=2)
+    table.compact(max_parts=2)
     assert reopened(table).append(frame((2, "a", JAN)), batch=2) == 0
     assert bag(reopened(table).read()) == bag((id_, "a", JAN) for id_ in range(3))
     assert len(table.read().inputFiles()) == 1
@@ -124,16 +136,23 @@ def test_a_date_range_reads_only_its_months(table, frame):
     assert bag(table.read_undated().select("id")) == bag([(4,)])
 
 
+def test_reading_recent_rows_skips_older_writes_of_the_same_month(table, frame):
+    for day in (1, 2, 3):
+        table.append(frame((day, "a", JAN.replace(day=day))))
+    assert len(table.read_between(JAN.replace(day=3)).inputFiles()) == 1
+
+
 def test_deleting_by_any_column(table, frame):
     table.overwrite(frame((1, "a", JAN), (2, "b", MAR), (3, "b", FEB), (4, None, JAN)))
     assert table.delete(frame(("b",), ("b",), (None,), ddl="value string")) == 3
     assert (bag(table.read()), table.newest) == (bag([(1, "a", JAN)]), JAN)
 
 
-def test_obsolete_folders_hold_exactly_the_unused_files(table, frame):
+def test_obsolete_paths_cover_exactly_the_unused_files(spark, table, frame):
     table.overwrite(frame((1, "a", JAN)))
-    table.overwrite(frame((1, "a", JAN), (2, "b", FEB)))
-    table.merge(frame((2, "c", MAR)), ["id"])
-    obsolete = {file for folder in table.obsolete_folders() for file in Path(folder).rglob("*.parquet")}
-    kept = set(Path(table.location).rglob("*.parquet")) - obsolete
+    with settings(spark, ONE_ROW_PER_FILE):
+        table.overwrite(frame((1, "a", JAN), (2, "b", FEB), (3, "c", FEB), (4, "d", MAR)))
+    table.merge(frame((2, "e", MAR), (4, "f", MAR)), ["id"])
+    files, obsolete = Path(table.location).rglob("*.parquet"), table.obsolete_paths()
+    kept = [file for file in files if not any(file.is_relative_to(path) for path in obsolete)]
     assert {f"file://{file}" for file in kept} == set(table.read().inputFiles())

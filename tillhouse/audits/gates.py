@@ -1,4 +1,4 @@
-"""How the refresh's gates would judge the source as it stands, without building a warehouse."""
+"""What the refresh's gates would find in the source as it stands, without building a warehouse."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta

@@ -108,7 +108,7 @@ def _drop_fork(spark: SparkSession, args: Namespace) -> None:
     """Drop a sandbox's fork, if it has one."""
     sandbox = Sandbox(spark, args.sandbox)
     sandbox.drop()
-    print(*sandbox.obsolete_folders(), sep="\n")
+    print(*sandbox.obsolete_paths(), sep="\n")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -135,11 +135,11 @@ def _inspect(spark: SparkSession, args: Namespace) -> int:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of every table, and list the folders that are no longer in use."""
+    """Merge the small files of every table, and list the paths that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in warehouse.tables().values():
         table.compact()
-    print(*warehouse.obsolete_folders(), sep="\n")
+    print(*warehouse.obsolete_paths(), sep="\n")
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:

@@ -13,8 +13,6 @@ from tillhouse.functions.conditions import same_values
 from tillhouse.operators.ordering import OrderedGroups
 from tillhouse.operators.versions import first_rows, latest_rows
 
-VERSION_COLUMNS = ("scd_id", "version_no", "valid_from", "valid_to")
-
 
 def first_versions(source: DataFrame, key: str, stamp: str) -> DataFrame:
     """Each source row as the open first version of its key, valid from its ``stamp``.

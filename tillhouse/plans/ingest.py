@@ -12,7 +12,7 @@ from tillhouse.functions.conditions import same_values
 from tillhouse.functions.times import timestamp
 from tillhouse.model import OPERATIONAL_TABLES, SourceTable
 from tillhouse.operators.ordering import number_rows
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
 from tillhouse.warehouse import Layer, Table, Warehouse
@@ -66,10 +66,10 @@ def ingest(
         bronze = warehouse.copy_of(Layer.BRONZE, table)
         cursor = bronze.newest
         if cursor and lookback:
-            counts = _merge_overlap(bronze, source.rows(table, cursor - lookback), table)
+            since = cursor - lookback
+            counts = _merge_overlap(bronze, source.rows(table, since), bronze.read_between(since), table)
         else:
-            merged = bronze.merge(source.rows(table, cursor), [table.key])
-            counts = {"inserted": merged.written - merged.dropped, "updated": merged.dropped}
+            counts = _merge(bronze, source.rows(table, cursor), table)
         return TableIngest(table.name, cursor, bronze.newest, bronze.row_count, **counts)
 
     report = IngestReport(concurrently(warehouse.spark, ingest_table, tables))
@@ -87,21 +87,18 @@ def extract_in_order(source: Source, table: SourceTable, cursor: datetime | None
     return number_rows(source.rows(table, cursor), [table.cursor, table.key], "batch_position")
 
 
-def _merge_overlap(bronze: Table, batch: DataFrame, table: SourceTable) -> dict[str, int]:
-    """Merge a batch that rereads stored rows. Those that are the same are counted but not written again."""
-    stored = bronze.read().unionByName(batch.limit(0), allowMissingColumns=True)
+def _merge(bronze: Table, batch: DataFrame, table: SourceTable) -> dict[str, int]:
+    merged = bronze.merge(batch, [table.key])
+    return {"inserted": merged.written - merged.dropped, "updated": merged.dropped}
+
+
+def _merge_overlap(bronze: Table, batch: DataFrame, overlap: DataFrame, table: SourceTable) -> dict[str, int]:
+    """Merge a batch that rereads the stored rows in ``overlap``. Unchanged ones are counted but not written."""
+    stored = overlap.unionByName(batch.limit(0), allowMissingColumns=True)
     paired = batch.alias("new").join(stored.alias("old"), F.expr(f"new.{table.key} = old.{table.key}"), "left")
-    effect = (
-        F.when(F.expr(f"old.{table.key} IS NULL"), "inserted")
-        .when(same_values("new", "old", batch.columns), "unchanged")
-        .otherwise("updated")
-    )
+    unchanged = same_values("new", "old", batch.columns).alias("_unchanged")
+    changed, late = ~F.col("_unchanged"), F.col(table.cursor) <= timestamp(bronze.newest)
     # A live source must be read only once, or the counts and the stored rows could disagree.
-    compared = materialize(paired.select("new.*", effect.alias("_effect")))
-    differs = F.col("_effect") != "unchanged"
-    counts = compared.agg(
-        *(F.expr(f"count_if(_effect = '{name}') AS {name}") for name in ("inserted", "updated", "unchanged")),
-        F.count_if(differs & (F.col(table.cursor) <= timestamp(bronze.newest))).alias("recovered"),
-    ).first()
-    bronze.merge(compared.where(differs).drop("_effect"), [table.key])
-    return counts.asDict()
+    with temporary(paired.select("new.*", unchanged)) as rows:
+        counts = rows.agg(F.count_if(~changed).alias("unchanged"), F.count_if(changed & late).alias("recovered"))
+        return counts.first().asDict() | _merge(bronze, rows.where(changed).drop("_unchanged"), table)

@@ -29,7 +29,7 @@ class Screen:
     orphans: Mapping[str, str] = field(default_factory=dict)
     null_parents: bool = False
 
-    def judge(self, rows: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFrame:
+    def with_reasons(self, rows: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFrame:
         """``rows`` with a ``reason``, which is null for those accepted."""
         reasons, marked = dict(self.faults), rows
         for reason, column in self.orphans.items():
@@ -73,9 +73,9 @@ def quarantine_faulty_rows(source: Source, warehouse: Warehouse) -> dict[str, Da
 
     def apply(screen: Screen) -> tuple[str, DataFrame]:
         name = screen.table.name
-        judged = materialize(screen.judge(source.rows(screen.table), accepted))
-        warehouse.table(Layer.QUARANTINE, name).overwrite(judged.where("reason IS NOT NULL"))
-        return name, STAGING_MODELS[name].clean(judged.where("reason IS NULL"))
+        screened = materialize(screen.with_reasons(source.rows(screen.table), accepted))
+        warehouse.table(Layer.QUARANTINE, name).overwrite(screened.where("reason IS NOT NULL"))
+        return name, STAGING_MODELS[name].clean(screened.where("reason IS NULL"))
 
     for wave in SCREENS:
         accepted.update(concurrently(warehouse.spark, apply, wave))

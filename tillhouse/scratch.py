@@ -1,17 +1,18 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Files
+from tillhouse.files import Files, OwnFolder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    root = _shared_root(spark)
-    folder = Files(spark, root).new_folder(root, label)
+    folder = _new_folder(spark, label)
     folder.remove_at_exit()
     return folder.location
 
@@ -21,9 +22,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later plans column pruning and the true size of the rows.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = _new_folder(rows.sparkSession, "rows")
+    try:
+        yield _written_to(folder.location, rows)
+    finally:
+        folder.remove()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -32,6 +41,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(written, F.expr("count(*) AS rows"))), written.get["rows"]
 
 
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    root = _shared_root(spark)
+    return Files(spark, root).new_folder(root, label)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,8 +1,7 @@
 """Creating a Spark session, and small conveniences for running work in one."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -43,16 +42,6 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return [future.result() for future in futures]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow spares it the start of Python workers."""
     schema = StructType.fromDDL(ddl)

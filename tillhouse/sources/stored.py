@@ -26,8 +26,9 @@ class StoredSource:
         stored = self.warehouse.copy_of(self.layer, table)
         if after is None:
             return stored.read()
-        rows = stored.read_between(after) if stored.layout.time_column == table.cursor else stored.read()
-        return rows.where(F.col(table.cursor) > timestamp(after))
+        if stored.layout.time_column == table.cursor:
+            return stored.read_between(after + datetime.resolution)
+        return stored.read().where(F.col(table.cursor) > timestamp(after))
 
 
 def open_source(

@@ -10,7 +10,7 @@ from tillhouse.functions.times import interval
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.staging import STAGING_MODELS
-from tillhouse.session import cached
+from tillhouse.scratch import temporary
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 from tillhouse.streaming.job import FeedJob, overlaid, stored_like, superseding
 from tillhouse.warehouse import Layer, Layout, Table, scratch_warehouse
@@ -34,7 +34,7 @@ class CurrentLines(FeedJob):
         lines, withdrawals = self.output(), self.warehouse.table(Layer.STATE, "withdrawn_order_items")
         key, stamps = ORDER_ITEMS.key, (ORDER_ITEMS.cursor, VISIBLE_AT)
         newest = superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT))
-        with cached(newest.withColumn("withdrawn", F.expr(f"({VALID_LINE}) IS NOT TRUE"))) as judged:
+        with temporary(newest.withColumn("withdrawn", F.expr(f"({VALID_LINE}) IS NOT TRUE"))) as judged:
             values = [name for name in changes.columns if name not in stamps]
             priced = judged.select(*values, line_amount().alias("line_amount"), *stamps, "withdrawn")
             # The lines go first, so that after a stop in between the same withdrawals are still new.
@@ -61,7 +61,7 @@ class LineMatches(FeedJob):
         orders = orders.selectExpr("order_id", f"{VISIBLE_AT} AS order_visible_at", "customer_id", "store_id")
         lines = lines.selectExpr("order_item_id", "order_id", "product_id", f"{VISIBLE_AT} AS line_visible_at")
 
-        with cached(superseding(orders, [headers], "order_id", F.asc("order_visible_at"))) as new_orders:
+        with temporary(superseding(orders, [headers], "order_id", F.asc("order_visible_at"))) as new_orders:
             new_lines = superseding(lines, [matches], "order_item_id", F.asc("line_visible_at"))
             affected = overlaid(stored_like(lines, matches, new_orders.select("order_id")), new_lines, "order_item_id")
             known = overlaid(stored_like(orders, headers, affected.select("order_id")), new_orders, "order_id")

@@ -11,7 +11,8 @@ from tillhouse.functions.text import folded
 from tillhouse.functions.times import interval, timestamp
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import splittable
-from tillhouse.session import cached, concurrently
+from tillhouse.scratch import temporary
+from tillhouse.session import concurrently
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 from tillhouse.streaming.job import FeedJob, overlaid, stored_like, superseding
 from tillhouse.streaming.lines import VALID_LINE
@@ -39,8 +40,8 @@ class StoreDailyRevenue(FeedJob):
         orders = orders.selectExpr("order_id", "store_id", "date(order_date) AS order_day", VISIBLE_AT)
         lines = lines.select("order_item_id", "order_id", "quantity", "unit_price", VISIBLE_AT)
         with (
-            cached(superseding(orders, [order_state], ORDERS.key, F.desc(VISIBLE_AT))) as new_orders,
-            cached(superseding(lines, [line_state], ORDER_ITEMS.key, F.desc(VISIBLE_AT))) as new_lines,
+            temporary(superseding(orders, [order_state], ORDERS.key, F.desc(VISIBLE_AT))) as new_orders,
+            temporary(superseding(lines, [line_state], ORDER_ITEMS.key, F.desc(VISIBLE_AT))) as new_lines,
         ):
             edited = stored_like(lines, line_state, new_lines.select(ORDER_ITEMS.key))
             moved = stored_like(lines, line_state, new_orders.select(ORDERS.key))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.reviews import RATED, RATED_LOW
 from tillhouse.model import PRODUCTS, REVIEW_FIELDS, REVIEWS
-from tillhouse.session import cached
+from tillhouse.scratch import temporary
 from tillhouse.sources import ChangeFeed
 from tillhouse.sources.csv_files import CsvFolder, number_in_blocks
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.streaming.job import FeedJob, StreamJob, stored_like
-from tillhouse.warehouse import Layer, Layout, Table, Warehouse, scratch_warehouse
+from tillhouse.warehouse import Layer, Table, Warehouse, scratch_warehouse
 
 
 class ReviewFiles(StreamJob):
@@ -39,7 +39,7 @@ class ReviewFiles(StreamJob):
     def apply(self, batch: DataFrame, number: int | None) -> None:
         origin = ("file_path", "line_no", "landed_at")
         records = self.inbox.records(number_in_blocks(batch)).withColumn("landed_at", self.landed_at)
-        with cached(parse_records(records, REVIEW_FIELDS)) as parsed:
+        with temporary(parse_records(records, REVIEW_FIELDS)) as parsed:
             self.rejects().append(parsed.where("malformed").select(*origin, "csv_text"), number)
             self.output().append(parsed.where("NOT malformed").select(*origin, *REVIEW_FIELDS), number)
 
@@ -88,7 +88,7 @@ class WeeklyRatings(FeedJob):
         )
         identities = arrived.select("review_id", "fingerprint")
         unseen = arrived.distinct().join(stored_like(identities, counted, identities), "fingerprint", "left_anti")
-        with cached(unseen) as reviews:
+        with temporary(unseen) as reviews:
             # The figures go first. Were the reviews marked as counted before a stop, a restart would skip them.
             self._add_to_figures(reviews, number)
             counted.append(reviews.select(identities.columns), number)

@@ -1,7 +1,7 @@
-"""The description of a stored table: which Parquet folders it consists of, and what they hold."""
+"""The description of a stored table: which Parquet files it consists of, and what they hold."""
 
-from collections.abc import Container, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql.types import StructType
@@ -30,14 +30,26 @@ class Layout:
         return f"coalesce(year({time}) * 100 + month({time}), {UNDATED})" if self.monthly else str(UNDATED)
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder ``<write>/<month>`` below a table's data folder, or one file in it. No row is after ``newest``."""
+
+    path: str
+    newest: datetime | None
+
+    @property
+    def month(self) -> int:
+        return int(self.path.split("/")[1].removeprefix(f"{MONTH}="))
+
+
 @dataclass(frozen=True)
 class Contents:
-    """``folders`` below a table's data folder, with their ``rows``, of which some are ``undated``.
+    """The ``parts`` of a table and their ``rows``, of which some are ``undated``.
 
     ``newest`` is the greatest value of the time column, and ``batch`` the stream batch written last.
     """
 
-    folders: Sequence[str] = ()
+    parts: Sequence[Part] = ()
     schema: StructType = field(default_factory=StructType)
     layout: Layout = Layout()
     rows: int = 0
@@ -48,27 +60,21 @@ class Contents:
     @classmethod
     def from_json(cls, value: dict) -> "Contents":
         parsed = {
+            "parts": [Part(path, _time(newest)) for path, newest in value["parts"].items()],
             "schema": StructType.fromJson(value["schema"]),
             "layout": Layout(**value["layout"]),
-            "newest": value["newest"] and datetime.fromisoformat(value["newest"]),
+            "newest": _time(value["newest"]),
         }
         return cls(**value | parsed)
 
     def to_json(self) -> dict:
         return vars(self) | {
+            "parts": {part.path: _text(part.newest) for part in self.parts},
             "schema": self.schema.jsonValue(),
             "layout": vars(self.layout),
-            "newest": self.newest and self.newest.isoformat(),
+            "newest": _text(self.newest),
         }
 
-    @property
-    def months(self) -> set[int]:
-        return {_month_of(folder) for folder in self.folders}
-
-    def only(self, months: Container[int]) -> "Contents":
-        """The same with the folders of other months left out, for reading."""
-        return replace(self, folders=[folder for folder in self.folders if _month_of(folder) in months])
-
     def schema_with(self, incoming: StructType) -> StructType:
         """The stored columns, followed by those that only ``incoming`` has."""
         columns = {column.name: column for column in self.schema}
@@ -79,5 +85,9 @@ class Contents:
         return StructType(list(columns.values()))
 
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _time(text: str | None) -> datetime | None:
+    return None if text is None else datetime.fromisoformat(text)
+
+
+def _text(time: datetime | None) -> str | None:
+    return None if time is None else time.isoformat()

@@ -41,9 +41,9 @@ class Warehouse:
         """Every table that has been written, by layer and name."""
         return {address: table for address, table in self._table_folders().items() if table.exists}
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no current table uses, for a retention job to remove."""
-        return [folder for table in self._table_folders().values() for folder in table.obsolete_folders()]
+    def obsolete_paths(self) -> list[str]:
+        """Folders and files that no current table uses, for a retention job to remove."""
+        return [path for table in self._table_folders().values() for path in table.obsolete_paths()]
 
     def _table_folders(self) -> dict[tuple[str, str], Table]:
         files = Files(self.spark, self.location)

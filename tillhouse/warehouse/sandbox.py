@@ -16,7 +16,7 @@ class Sandbox:
     """A place that holds at most one fork. Each fork is a new warehouse that shares no file with another.
 
     A replaced or dropped fork is unreachable at once. Its files are removed if this object made them;
-    those of earlier runs are listed by :meth:`obsolete_folders`.
+    those of earlier runs are listed by :meth:`obsolete_paths`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -60,7 +60,7 @@ class Sandbox:
         if self._current_fork() is not None:
             self._switch_to(None)
 
-    def obsolete_folders(self) -> list[str]:
+    def obsolete_paths(self) -> list[str]:
         """Forks that were replaced, dropped or never finished, for a retention job to remove."""
         forks = {name for name in self._files.names(self.location) if name.startswith(f"{_FORK}-")}
         return [f"{self.location}/{name}" for name in sorted(forks - {self._current_fork()})]

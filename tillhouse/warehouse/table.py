@@ -1,6 +1,7 @@
 """Overwrite, append and merge on Parquet, each of which takes effect whole or not at all."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -10,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.files import Files, OwnFolder
 from tillhouse.functions.times import timestamp
-from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, month_number
+from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, Part, month_number
 from tillhouse.warehouse.keys import Keys, key_measures
 from tillhouse.warehouse.pointer import Pointer
 
+# Rewriting a table of this size costs less than finding out which of its files to rewrite.
+FEW_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -32,8 +36,17 @@ class _Written:
     measures: dict
 
 
+@dataclass(frozen=True)
+class _Remainder:
+    """The ``parts`` that hold what is left of a table once so many rows, some of them undated, are dropped."""
+
+    parts: Sequence[Part]
+    dropped: int = 0
+    dropped_undated: int = 0
+
+
 class Table:
-    """A list of immutable Parquet folders, named by a pointer together with their schema and row count.
+    """A set of immutable Parquet files, named by a pointer together with their schema and row count.
 
     A DataFrame from :meth:`read` keeps showing the table as it was then. Columns are added without
     rewriting anything: files that lack a column read it as null. ``layout`` defaults to the stored one,
@@ -76,19 +89,20 @@ class Table:
         return self._stored.newest
 
     def read(self) -> DataFrame:
-        return self._scan(self._stored)
+        return self._scan(self._stored.parts)
 
     def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
-        """The rows dated from ``start`` up to but excluding ``end``. Other months are not even listed."""
-        months = range(month_number(start), month_number(end) + 1)
-        rows = self._scan(self._stored.only(months)) if self.layout.monthly else self.read()
+        """The rows dated from ``start`` up to but excluding ``end``. Other months and older writes are not listed."""
+        parts = [part for part in self._stored.parts if part.newest and part.newest >= start]
+        if self.layout.monthly:
+            parts = [part for part in parts if month_number(start) <= part.month <= month_number(end)]
         time = F.col(self.layout.time_column)
-        rows = rows.where(time >= timestamp(start))
+        rows = self._scan(parts).where(time >= timestamp(start))
         return rows if end == datetime.max else rows.where(time < timestamp(end))
 
     def read_undated(self) -> DataFrame:
         """The rows of a monthly table whose time column is null."""
-        return self._scan(self._stored.only({UNDATED}))
+        return self._scan(part for part in self._stored.parts if part.month == UNDATED)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
@@ -108,7 +122,7 @@ class Table:
         if self._holds(batch):
             return 0
         written = self._write(rows, self.layout)
-        self._publish(written, batch=batch)
+        self._publish(written, _Remainder(self._stored.parts), batch)
         return written.contents.rows
 
     def merge(
@@ -117,16 +131,16 @@ class Table:
         """Drop the stored rows whose ``key`` is in ``changes``, where null equals null, and add ``changes``.
 
         ``delete`` names a boolean column that marks the changes which only drop. The others must have
-        distinct keys. ``changes`` is computed exactly once, and only months that lose a row are rewritten.
+        distinct keys. ``changes`` is computed exactly once, and only files that may lose a row are rewritten.
         """
         if self._holds(batch):
             return MergeCounts(0, 0)
         written = self._write(changes, self.layout, delete, key_measures(key) if self.row_count else ())
-        losses, survivors = {}, ()
-        if self.row_count and written.contents.folders:
-            losses, survivors = self._drop(Keys(self._scan(written.contents).select(*key), **written.measures))
-        self._publish(written, losses, survivors, batch)
-        return MergeCounts(written.contents.rows, sum(losses.values()))
+        new, remainder = written.contents, _Remainder(self._stored.parts)
+        if self.row_count and new.parts:
+            remainder = self._drop(Keys(self._scan(new.parts, new.schema).select(*key), **written.measures))
+        self._publish(written, remainder, batch)
+        return MergeCounts(new.rows, remainder.dropped)
 
     def delete(self, keys: DataFrame) -> int:
         """Remove the rows that agree with some row of ``keys`` in all of its columns, and count them."""
@@ -140,39 +154,43 @@ class Table:
         """
         written = self._write(rows, self.layout)
         if written.contents.rows > self.undated_count:
-            self._publish(written, {UNDATED: self.undated_count})
+            dated = [part for part in self._stored.parts if part.month != UNDATED]
+            self._publish(written, _Remainder(dated, self.undated_count, self.undated_count))
         else:
             written.root.remove()
 
-    def compact(self, max_folders: int = 8) -> None:
-        """Rewrite as well-sized files each month that small batches have spread over too many folders."""
-        stored = self._stored
-        scattered = {month for month in stored.months if len(stored.only({month}).folders) > max_folders}
+    def compact(self, max_parts: int = 8) -> None:
+        """Rewrite as well-sized files each month that small batches have broken into too many parts."""
+        parts = self._stored.parts
+        scattered = {month for month, count in Counter(part.month for part in parts).items() if count > max_parts}
         if scattered:
-            rewritten = self._write(self._scan(stored.only(scattered)).hint("rebalance"), self.layout)
-            folders = [*stored.only(stored.months - scattered).folders, *rewritten.contents.folders]
-            self._point_at(replace(stored, folders=folders))
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes. They can go once no job is using the table."""
-        live, obsolete = set(self._stored.folders), []
-        for write in self._files.names(self._data):
-            folders = self._month_folders(write)
-            obsolete += [write] if live.isdisjoint(folders) else sorted(set(folders) - live)
-        return [f"{self._data}/{folder}" for folder in obsolete]
+            rows = self._scan(part for part in parts if part.month in scattered)
+            rewritten = self._write(rows if self.layout.monthly else rows.hint("rebalance"), self.layout)
+            untouched = [part for part in parts if part.month not in scattered]
+            self._point_at(replace(self._stored, parts=[*untouched, *rewritten.contents.parts]))
+
+    def obsolete_paths(self) -> list[str]:
+        """Folders and files of earlier versions and stopped writes. They can go once no job is using the table."""
+        live = {f"{self._data}/{part.path}" for part in self._stored.parts}
+        partly_live = {path.rsplit("/", levels)[0] for path in live for levels in (1, 2)}
+
+        def obsolete_in(folder: str) -> list[str]:
+            paths = {f"{folder}/{name}" for name in self._files.names(folder) if name != "_SUCCESS"} - live
+            return [found for path in paths for found in (obsolete_in(path) if path in partly_live else [path])]
+
+        return sorted(obsolete_in(self._data))
 
     def _holds(self, batch: int | None) -> bool:
         return batch is not None and self._stored.batch == batch
 
-    def _month_folders(self, write: str) -> list[str]:
-        names = self._files.names(f"{self._data}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{MONTH}=")]
+    def _entries(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(f"{self._data}/{folder}")]
 
-    def _scan(self, contents: Contents) -> DataFrame:
-        if not contents.schema.fields:
+    def _scan(self, parts: Iterable[Part], schema: StructType | None = None) -> DataFrame:
+        if schema is None and not self.exists:
             raise FileNotFoundError(f"no table at {self.location}")
-        paths = [f"{self._data}/{folder}" for folder in contents.folders]
-        return self.spark.read.schema(contents.schema).parquet(*paths)
+        paths = [f"{self._data}/{part.path}" for part in parts]
+        return self.spark.read.schema(schema or self._stored.schema).parquet(*paths)
 
     def _write(
         self,
@@ -200,50 +218,65 @@ class Table:
 
         seen = observation.get
         described = {name: seen.pop(name, None) for name in ("rows", "undated", "newest")}
-        return _Written(root, Contents(self._month_folders(root.name), schema, layout, **described), seen)
+        parts = [Part(path, described["newest"]) for path in self._entries(root.name) if f"/{MONTH}=" in path]
+        return _Written(root, Contents(parts, schema, layout, **described), seen)
 
-    def _drop(self, keys: Keys) -> tuple[dict[int, int], Sequence[str]]:
-        """How many rows each month loses to ``keys``, and new folders with what is left of those months."""
-        if not self.layout.monthly:
+    def _drop(self, keys: Keys) -> _Remainder:
+        """Rewrite the files that hold few ``keys``, or the whole months that hold many, without those rows."""
+        if not self.layout.monthly and (self.row_count <= FEW_ROWS or not keys.small):
             rest = self._write(keys.removed_from(self.read()), self.layout).contents
-            return {UNDATED: self.row_count - rest.rows}, rest.folders
-        losses = dict(keys.found_in(self.read()).groupBy(F.expr(self.layout.month)).count().collect())
-        if not losses:
-            return {}, ()
-        rest = keys.removed_from(self._scan(self._stored.only(losses)))
-        mixed_by_shuffle = len(losses) > 1 and not keys.small
-        return losses, self._write(rest, self.layout, gather_months=mixed_by_shuffle).contents.folders
-
-    def _publish(
-        self,
-        written: _Written,
-        losses: Mapping[int, int] | None = None,
-        survivors: Sequence[str] = (),
-        batch: int | None = None,
-    ) -> None:
-        """Add ``written``. The months in ``losses`` lose so many rows, and keep only ``survivors``."""
-        old, new, losses = self._stored, written.contents, losses or {}
+            return _Remainder(rest.parts, self.row_count - rest.rows, self.row_count - rest.rows)
+
+        file = "substring_index(_metadata.file_path, '/', -3)" if keys.small else "NULL"
+        located = self.read().selectExpr("*", f"{self.layout.month} AS {MONTH}", f"{file} AS _file")
+        losses = keys.found_in(located).groupBy(MONTH, "_file").count().collect()
+        if keys.small:
+            touched, untouched = self._pick_files({file for _, file, _ in losses})
+        else:
+            touched, untouched = self._pick_months({month for month, _, _ in losses})
+        if touched:
+            mixed_by_shuffle = len(losses) > 1 and not keys.small
+            rest = keys.removed_from(self._scan(touched))
+            untouched += self._write(rest, self.layout, gather_months=mixed_by_shuffle).contents.parts
+        undated = sum(rows for month, _, rows in losses if month == UNDATED)
+        return _Remainder(untouched, sum(rows for _, _, rows in losses), undated)
+
+    def _pick_months(self, months: set[int]) -> tuple[list[Part], list[Part]]:
+        parts = self._stored.parts
+        return [part for part in parts if part.month in months], [part for part in parts if part.month not in months]
+
+    def _pick_files(self, files: set[str]) -> tuple[list[Part], list[Part]]:
+        folders = {file.rpartition("/")[0] for file in files}
+        parts = [
+            Part(path, part.newest)
+            for part in self._stored.parts
+            for path in (self._entries(part.path) if part.path in folders else [part.path])
+        ]
+        return [part for part in parts if part.path in files], [part for part in parts if part.path not in files]
+
+    def _publish(self, written: _Written, remainder: _Remainder, batch: int | None = None) -> None:
+        old, new = self._stored, written.contents
         schema = old.schema_with(new.schema)
-        if not new.rows and not losses and schema == old.schema and batch is None:
+        if not new.rows and not remainder.dropped and schema == old.schema and batch is None:
             written.root.remove()
             return
-        untouched, added = old.only(old.months - set(losses)), new.only(new.months - {DELETED})
         contents = Contents(
-            folders=[*untouched.folders, *survivors, *added.folders],
+            parts=[*remainder.parts, *(part for part in new.parts if part.month != DELETED)],
             schema=schema,
             layout=old.layout,
-            rows=old.rows + new.rows - sum(losses.values()),
-            undated=old.undated + new.undated - losses.get(UNDATED, 0),
+            rows=old.rows + new.rows - remainder.dropped,
+            undated=old.undated + new.undated - remainder.dropped_undated,
             newest=max(filter(None, (old.newest, new.newest)), default=None),
             batch=old.batch if batch is None else batch,
         )
-        if losses and contents.newest != new.newest:
+        if remainder.dropped and contents.newest != new.newest:
             contents = replace(contents, newest=self._find_newest(contents))
         self._point_at(contents)
 
     def _find_newest(self, contents: Contents) -> datetime | None:
-        last_month = self._scan(contents.only({max(contents.months, default=UNDATED)}))
-        return last_month.agg(F.max(contents.layout.time_column).cast("timestamp_ntz")).first()[0]
+        last_month = max((part.month for part in contents.parts), default=UNDATED)
+        rows = self._scan((part for part in contents.parts if part.month == last_month), contents.schema)
+        return rows.agg(F.max(contents.layout.time_column).cast("timestamp_ntz")).first()[0]
 
     def _point_at(self, contents: Contents) -> None:
         self._pointer.move(contents.to_json())
