@@ -21,6 +21,11 @@ EXPORT = {
 RUN_AT = ("--run-at", "2026-01-02 03:00")
 
 
+def write_export(folder, export):
+    for name, records in export.items():
+        (folder / f"{name}.csv").write_text(f"header\n{records}\n")
+
+
 @pytest.fixture
 def run(spark, capsys):
     def run_command(*arguments, status=0) -> str:
@@ -32,8 +37,7 @@ def run(spark, capsys):
 
 def test_from_a_csv_export_to_a_query_in_a_sandbox(run, tmp_path, warehouse):
     home, sandbox, spec = warehouse.location, tmp_path / "sandbox", tmp_path / "spec.json"
-    for name, records in EXPORT.items():
-        (tmp_path / f"{name}.csv").write_text(f"header\n{records}\n")
+    write_export(tmp_path, EXPORT)
     columns = {**ORDER_LINES.columns, "region": "store.region"}
     spec.write_text(json.dumps(vars(ORDER_LINES) | {"columns": columns}, default=vars))
 
@@ -54,6 +58,21 @@ def test_from_a_csv_export_to_a_query_in_a_sandbox(run, tmp_path, warehouse):
     run("drop-fork", sandbox)
 
 
+def test_a_faulty_export_is_rejected_unless_its_faults_are_quarantined(run, tmp_path, warehouse):
+    write_export(tmp_path, EXPORT | {"order_items": "1,1,1,3,1.50\n2,9,1,1,0.25"})
+    run("load", tmp_path, warehouse.location, status=1)
+    assert not warehouse.table(Layer.OPERATIONAL, "order_items").exists
+    assert "unknown_order: 1" in run("load", tmp_path, warehouse.location, "--quarantine")
+    assert warehouse.table(Layer.OPERATIONAL, "order_items").row_count == 1
+
+
+def test_a_jobs_parameters_can_be_set(run, odd_feed):
+    shown = run("run", "source_freshness", odd_feed, "--set", "check_times=2030-01-01 08:00,2031-01-01")
+    assert "2030-01-01 08:00:00" in shown and "2031-01-01 00:00:00" in shown
+    with pytest.raises(ValueError, match="no parameter colour"):
+        run("run", "source_freshness", odd_feed, "--set", "colour=red")
+
+
 def test_a_report_can_be_written_as_parquet(run, spark, odd_feed, tmp_path):
     run("run", "revenue_by_store_category", odd_feed, "--output", tmp_path / "report")
     assert_meets_definition(spark.read.parquet(str(tmp_path / "report")), revenue_by_store_category, odd_feed)

@@ -2,12 +2,21 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 _PACKAGES = ("jobs", "audits", "analytics", "streaming", "learning")
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda hours: timedelta(hours=float(hours)),
+}
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -21,6 +30,22 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
+def job_arguments(job: Callable, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from texts like ``places=3``, each read as the type of the parameter's default.
+
+    Dates and times are in ISO form, durations in hours, and the items of a list are separated by commas.
+    """
+    parameters, arguments = inspect.signature(job).parameters, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        default = parameters[name].default if name in parameters else None
+        is_list = isinstance(default, tuple)
+        read = _READERS.get(type(default[0] if is_list else default))
+        if read is None:
+            raise ValueError(f"{job.__name__} has no parameter {name} that can be set from text")
+        arguments[name] = [read(item) for item in text.split(",")] if is_list else read(text)
+    return arguments
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

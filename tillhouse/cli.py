@@ -10,12 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits.inventory import inventory
-from tillhouse.catalog import ready_made_jobs
+from tillhouse.catalog import job_arguments, ready_made_jobs
+from tillhouse.model import OPERATIONAL_TABLES
 from tillhouse.operators.history import interval_faults
 from tillhouse.operators.join_spec import JoinSpec
 from tillhouse.plans.dimensions import DIMENSIONS, history_table
 from tillhouse.plans.fact import reload_fact_range, repair_fact
-from tillhouse.plans.initial_load import load_whole_tables, read_export
+from tillhouse.plans.initial_load import load_sound_records, load_whole_tables, read_export
 from tillhouse.plans.refresh import RefreshOptions, refresh
 from tillhouse.plans.sampling import store_customer_sample
 from tillhouse.plans.wide import ORDER_LINES, wide_table
@@ -66,9 +67,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 
 def _load(spark: SparkSession, args: Namespace) -> int:
-    """Load a CSV export into the operational layer, each table whole or not at all."""
-    records = read_export(spark, args.export, args.terminator)
-    loads = load_whole_tables(records, Warehouse(spark, args.warehouse), args.run_at)
+    """Load a CSV export into the operational layer, by default each table whole or not at all."""
+    records, warehouse = read_export(spark, args.export, args.terminator), Warehouse(spark, args.warehouse)
+    if args.quarantine:
+        for table in OPERATIONAL_TABLES:
+            fates = load_sound_records(records, warehouse, args.run_at, table).groupBy("reason").count().collect()
+            print(table.name, *(f"{reason or 'loaded'}: {count}" for reason, count in fates), sep="\t")
+        return 0
+    loads = load_whole_tables(records, warehouse, args.run_at)
     print(*loads, sep="\n")
     return int(not all(load.loaded for load in loads))
 
@@ -119,7 +125,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job, audit, report or model on a change feed or a warehouse."""
-    _deliver(ready_made_jobs()[args.name](spark, args.folder), args.output)
+    job = ready_made_jobs()[args.name]
+    _deliver(job(spark, args.folder, **job_arguments(job, args.set)), args.output)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> int:
@@ -188,7 +195,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--full-refresh", action="store_true", help="rebuild staging and the fact")
     sub.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of failing")
 
-    command(_load, "export", "warehouse", "--run-at", "--terminator")
+    sub = command(_load, "export", "warehouse", "--run-at", "--terminator")
+    sub.add_argument("--quarantine", action="store_true", help="load the sound records and set the others aside")
 
     sub = command(_repair, "warehouse", "--run-at")
     sub.add_argument("--range", nargs=2, type=datetime.fromisoformat, metavar=("FROM", "BEFORE"))
@@ -204,7 +212,9 @@ def _parser() -> ArgumentParser:
     sub = command(_sql, "location", "query", "--output")
     sub.add_argument("--sandbox", action="store_true", help="the location is a sandbox")
 
-    command(_run, "folder", "--output", names=sorted(ready_made_jobs()))
+    sub = command(_run, "folder", "--output", names=sorted(ready_made_jobs()))
+    sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+
     command(_inspect, "warehouse")
     command(_compact, "warehouse")
     return parser

@@ -11,7 +11,7 @@ from tillhouse.plans.sampling import store_customer_sample
 from tillhouse.plans.staging import STAGING_MODELS, stage
 from tillhouse.plans.wide import wide_rows
 from tillhouse.scratch import scratch_folder
-from tillhouse.session import concurrently, union_all
+from tillhouse.session import side_by_side, union_all
 from tillhouse.sources import open_source
 from tillhouse.warehouse import Layer, scratch_warehouse
 from tillhouse.warehouse.query import run_sql
@@ -38,11 +38,11 @@ GROUP BY ALL
 def adhoc_sql(spark: SparkSession, folder: str, run_at: datetime = LATEST_RUN) -> DataFrame:
     """Store the fact and two staging tables, then ask in SQL what each loyalty tier buys in each region."""
     source, warehouse = open_source(spark, folder), scratch_warehouse(spark)
-    steps = [
+    side_by_side(
+        spark,
         lambda: stage(source, warehouse, run_at, [STAGING_MODELS["stores"], STAGING_MODELS["customers"]]),
         lambda: merge_fact(warehouse, wide_rows(source), run_at),
-    ]
-    concurrently(spark, lambda step: step(), steps)
+    )
     return run_sql(warehouse, TIERS_BY_REGION)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SourceTable
 from tillhouse.operators.joins import key_set
-from tillhouse.session import concurrently
+from tillhouse.session import side_by_side
 from tillhouse.sources import Source
 from tillhouse.warehouse import Layer, Warehouse
 
@@ -40,4 +40,4 @@ def store_customer_sample(source: Source, target: Warehouse, fraction: float, se
         employees = store_related(EMPLOYEES, "employee_id", orders)
         store_related(STORES, "store_id", orders.select("store_id").union(employees.select("store_id")))
 
-    concurrently(target.spark, lambda branch: branch(), [goods, places])
+    side_by_side(target.spark, goods, places)

@@ -42,6 +42,11 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like :func:`concurrently`, for steps that differ from each other."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow spares it the start of Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -4,14 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import SourceTable
-from tillhouse.operators.versions import first_rows
-from tillhouse.session import union_all
+from tillhouse.session import small_frame
 from tillhouse.sources import ChangeFeed
+from tillhouse.streaming.batch import Batch
 from tillhouse.warehouse import Table, Warehouse
 
 
@@ -32,8 +31,8 @@ class StreamJob(ABC):
         """The input stream."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, number: int | None) -> None:
-        """Bring the tables up to date with one batch."""
+    def apply(self, rows: DataFrame, number: int | None) -> None:
+        """Bring the tables up to date with the ``rows`` of one batch."""
 
     @abstractmethod
     def output(self) -> Table:
@@ -54,7 +53,8 @@ class StreamJob(ABC):
         """Apply all that has arrived, and return the output."""
         self.start(max_bytes_per_batch=max_bytes_per_batch).awaitTermination()
         if not self.output().exists:
-            self.apply(self.warehouse.spark.createDataFrame([], self.arrivals(None).schema), None)
+            # Spark runs no batch until a file arrives. An empty one creates the tables.
+            self.apply(small_frame(self.warehouse.spark, [], self.arrivals(None).schema.toDDL()), None)
         return self.output().read()
 
 
@@ -68,7 +68,7 @@ class FeedJob(StreamJob):
         self.feed = feed
 
     @abstractmethod
-    def update(self, number: int | None, *batches: DataFrame) -> None:
+    def update(self, batch: Batch, *arrived: DataFrame) -> None:
         """Apply the rows that arrived for each of ``tables``."""
 
     def arrivals(self, max_bytes_per_batch: int | None) -> DataFrame:
@@ -80,22 +80,7 @@ class FeedJob(StreamJob):
             first = first.unionByName(other, allowMissingColumns=True)
         return first
 
-    def apply(self, batch: DataFrame, number: int | None) -> None:
-        self.update(number, *(batch.where(f"{t.name} IS NOT NULL").select(f"{t.name}.*") for t in self.tables))
-
-
-def stored_like(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that match ``keys``, with the columns of ``rows``; none before the first batch."""
-    return table.read_matching(keys).select(rows.columns) if table.row_count else rows.limit(0)
-
-
-def superseding(arrived: DataFrame, tables: Sequence[Table], key: str, order: Column) -> DataFrame:
-    """For each ``key``, the first arrived row by ``order``, unless one of ``tables`` holds a row at least as good."""
-    stored = [stored_like(arrived, table, arrived.select(key)).withColumn("_new", F.lit(False)) for table in tables]
-    contenders = union_all([arrived.withColumn("_new", F.lit(True)), *stored])
-    return first_rows(contenders, [key], order, "_new").where("_new").drop("_new")
-
-
-def overlaid(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The ``new`` rows, and the ``old`` ones whose ``key`` they lack."""
-    return new.unionByName(old.join(new.select(key), key, "left_anti"))
+    def apply(self, rows: DataFrame, number: int | None) -> None:
+        arrived = [rows.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*") for table in self.tables]
+        with Batch(number) as batch:
+            self.update(batch, *arrived)

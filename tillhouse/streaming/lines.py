@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_amount
 from tillhouse.functions.times import interval
 from tillhouse.model import ORDER_ITEMS, ORDERS
-from tillhouse.operators.joins import splittable
 from tillhouse.plans.staging import STAGING_MODELS
-from tillhouse.scratch import temporary
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
-from tillhouse.streaming.job import FeedJob, overlaid, stored_like, superseding
+from tillhouse.streaming.batch import Batch, overlaid
+from tillhouse.streaming.job import FeedJob
 from tillhouse.warehouse import Layer, Layout, Table, scratch_warehouse
 
 VALID_LINE = STAGING_MODELS[ORDER_ITEMS.name].valid
@@ -30,22 +29,21 @@ class CurrentLines(FeedJob):
     def output(self) -> Table:
         return self.warehouse.table(Layer.STAGING, self.name, Layout(VISIBLE_AT, monthly=True))
 
-    def update(self, number: int | None, changes: DataFrame) -> None:
+    def update(self, batch: Batch, changes: DataFrame) -> None:
         lines, withdrawals = self.output(), self.warehouse.table(Layer.STATE, "withdrawn_order_items")
         key, stamps = ORDER_ITEMS.key, (ORDER_ITEMS.cursor, VISIBLE_AT)
-        newest = superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT))
-        with temporary(newest.withColumn("withdrawn", F.expr(f"({VALID_LINE}) IS NOT TRUE"))) as judged:
-            values = [name for name in changes.columns if name not in stamps]
-            priced = judged.select(*values, line_amount().alias("line_amount"), *stamps, "withdrawn")
-            # The lines go first, so that after a stop in between the same withdrawals are still new.
-            lines.merge(priced, [key], delete="withdrawn")
-            withdrawals.merge(judged.where("withdrawn").drop("withdrawn"), [key])
+        newest = batch.keep(batch.superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT)))
+        invalid = F.expr(f"({VALID_LINE}) IS NOT TRUE")
+        priced = newest.select(*newest.drop(*stamps).columns, line_amount().alias("line_amount"), *stamps)
+        # The lines go first, so that after a stop in between the same withdrawals are still new.
+        lines.merge(priced.withColumn("withdrawn", invalid), [key], delete="withdrawn")
+        withdrawals.merge(newest.where(invalid), [key])
 
 
 class LineMatches(FeedJob):
     """Records for each line whether its order first appeared within ``tolerance`` of the line's first appearance.
 
-    A line is stored at once, as unmatched if need be, and judged again if its order turns up afterwards.
+    A line is stored at once, as unmatched if need be, and matched again if its order turns up afterwards.
     """
 
     name = "order_line_matches"
@@ -55,23 +53,24 @@ class LineMatches(FeedJob):
     def output(self) -> Table:
         return self.warehouse.table(Layer.GOLD, self.name, Layout("line_visible_at", monthly=True))
 
-    def update(self, number: int | None, orders: DataFrame, lines: DataFrame) -> None:
+    def update(self, batch: Batch, orders: DataFrame, lines: DataFrame) -> None:
         matches = self.output()
         headers = self.warehouse.table(Layer.STATE, "first_orders", Layout("order_visible_at", monthly=True))
         orders = orders.selectExpr("order_id", f"{VISIBLE_AT} AS order_visible_at", "customer_id", "store_id")
         lines = lines.selectExpr("order_item_id", "order_id", "product_id", f"{VISIBLE_AT} AS line_visible_at")
 
-        with temporary(superseding(orders, [headers], "order_id", F.asc("order_visible_at"))) as new_orders:
-            new_lines = superseding(lines, [matches], "order_item_id", F.asc("line_visible_at"))
-            affected = overlaid(stored_like(lines, matches, new_orders.select("order_id")), new_lines, "order_item_id")
-            known = overlaid(stored_like(orders, headers, affected.select("order_id")), new_orders, "order_id")
-            # The matches go first, so that after a stop in between the same orders are still new.
-            matches.merge(self._matched(affected, known), ["order_item_id"])
-            headers.merge(new_orders, ["order_id"])
+        new_orders = batch.keep(batch.superseding(orders, [headers], ORDERS.key, F.asc("order_visible_at")))
+        new_lines = batch.superseding(lines, [matches], ORDER_ITEMS.key, F.asc("line_visible_at"))
+        waiting = batch.stored(matches, new_orders.select(ORDERS.key), like=lines)
+        affected = overlaid(waiting, new_lines, ORDER_ITEMS.key)
+        known = overlaid(batch.stored(headers, affected.select(ORDERS.key), like=orders), new_orders, ORDERS.key)
+        # The matches go first, so that after a stop in between the same orders are still new.
+        matches.merge(self._matched(affected, known), [ORDER_ITEMS.key])
+        headers.merge(new_orders, [ORDERS.key])
 
     def _matched(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         in_time = F.abs(F.col("order_visible_at") - F.col("line_visible_at")) <= interval(self.tolerance)
-        headers = splittable(orders, "order_id").withColumnRenamed("order_id", "header_id")
+        headers = orders.withColumnRenamed("order_id", "header_id")
         return lines.join(headers, F.expr("order_id = header_id") & in_time, "left").selectExpr(
             *lines.columns, "header_id IS NOT NULL AS matched", "order_visible_at", "customer_id", "store_id"
         )

@@ -11,10 +11,10 @@ from tillhouse.functions.text import folded
 from tillhouse.functions.times import interval, timestamp
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import splittable
-from tillhouse.scratch import temporary
-from tillhouse.session import concurrently
+from tillhouse.session import side_by_side
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
-from tillhouse.streaming.job import FeedJob, overlaid, stored_like, superseding
+from tillhouse.streaming.batch import Batch, overlaid
+from tillhouse.streaming.job import FeedJob
 from tillhouse.streaming.lines import VALID_LINE
 from tillhouse.warehouse import Layer, Layout, Table, scratch_warehouse
 
@@ -34,27 +34,28 @@ class StoreDailyRevenue(FeedJob):
     def output(self) -> Table:
         return self.warehouse.table(Layer.GOLD, self.name)
 
-    def update(self, number: int | None, orders: DataFrame, lines: DataFrame) -> None:
+    def update(self, batch: Batch, orders: DataFrame, lines: DataFrame) -> None:
         order_state = self.warehouse.table(Layer.STATE, "revenue_orders", _BY_ARRIVAL)
         line_state = self.warehouse.table(Layer.STATE, "revenue_lines", _BY_ARRIVAL)
         orders = orders.selectExpr("order_id", "store_id", "date(order_date) AS order_day", VISIBLE_AT)
         lines = lines.select("order_item_id", "order_id", "quantity", "unit_price", VISIBLE_AT)
-        with (
-            temporary(superseding(orders, [order_state], ORDERS.key, F.desc(VISIBLE_AT))) as new_orders,
-            temporary(superseding(lines, [line_state], ORDER_ITEMS.key, F.desc(VISIBLE_AT))) as new_lines,
-        ):
-            edited = stored_like(lines, line_state, new_lines.select(ORDER_ITEMS.key))
-            moved = stored_like(lines, line_state, new_orders.select(ORDERS.key))
-            old_lines = edited.union(moved).distinct()
-            old_orders = stored_like(orders, order_state, old_lines.union(new_lines).select(ORDERS.key))
-            before = _revenue(old_lines, old_orders)
-            after = _revenue(
-                overlaid(old_lines, new_lines, ORDER_ITEMS.key), overlaid(old_orders, new_orders, ORDERS.key)
-            )
-            # The summary needs both states as they were, so it goes first, and only once for this batch.
-            self._adjust(before, after, number)
-            states = [(order_state, new_orders, ORDERS.key), (line_state, new_lines, ORDER_ITEMS.key)]
-            concurrently(self.warehouse.spark, lambda state: state[0].merge(state[1], [state[2]]), states)
+
+        new_orders = batch.keep(batch.superseding(orders, [order_state], ORDERS.key, F.desc(VISIBLE_AT)))
+        new_lines = batch.keep(batch.superseding(lines, [line_state], ORDER_ITEMS.key, F.desc(VISIBLE_AT)))
+        edited = batch.stored(line_state, new_lines.select(ORDER_ITEMS.key), like=lines)
+        moved = batch.stored(line_state, new_orders.select(ORDERS.key), like=lines)
+        old_lines = edited.union(moved).distinct()
+        old_orders = batch.stored(order_state, old_lines.union(new_lines).select(ORDERS.key), like=orders)
+
+        before = _revenue(old_lines, old_orders)
+        after = _revenue(overlaid(old_lines, new_lines, ORDER_ITEMS.key), overlaid(old_orders, new_orders, ORDERS.key))
+        # The summary needs both states as they were, so it goes first, and only once for this batch.
+        self._adjust(before, after, batch.number)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: order_state.merge(new_orders, [ORDERS.key]),
+            lambda: line_state.merge(new_lines, [ORDER_ITEMS.key]),
+        )
 
     def _adjust(self, before: DataFrame, after: DataFrame, number: int | None) -> None:
         summary, key = self.output(), ["store_id", "order_day"]
@@ -84,7 +85,7 @@ class StalledOrders(FeedJob):
     def output(self) -> Table:
         return self.warehouse.table(Layer.GOLD, self.name)
 
-    def update(self, number: int | None, changes: DataFrame) -> None:
+    def update(self, batch: Batch, changes: DataFrame) -> None:
         alerts, events = self.output(), self.warehouse.table(Layer.STATE, "order_statuses", _BY_ARRIVAL)
         arrived = changes.select("order_id", VISIBLE_AT, "order_status")
         now = max(filter(None, (events.newest, arrived.agg(F.max(VISIBLE_AT)).first()[0])), default=datetime.min)
@@ -94,11 +95,11 @@ class StalledOrders(FeedJob):
             # The orders whose deadline still lay ahead may stall without any news of their own.
             recent = events.read_between(events.newest - self.patience)
             affected = affected.union(recent.where(folded("order_status") == "placed").select("order_id"))
-        stalled = self._stalled(arrived.unionByName(stored_like(arrived, events, affected)), now)
-        earlier = stored_like(affected, alerts, affected).withColumn("outdated", F.lit(True))
+        stalled = self._stalled(arrived.unionByName(batch.stored(events, affected, like=arrived)), now)
+        earlier = batch.stored(alerts, affected, like=affected).withColumn("outdated", F.lit(True))
         # The alerts go first, since storing the events moves the clock past the deadlines just looked at.
         alerts.merge(stalled.unionByName(earlier, allowMissingColumns=True), ["order_id"], delete="outdated")
-        events.append(arrived, number)
+        events.append(arrived, batch.number)
 
     def _stalled(self, events: DataFrame, now: datetime) -> DataFrame:
         overdue = (

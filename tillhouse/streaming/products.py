@@ -7,6 +7,7 @@ from tillhouse.model import PRODUCTS
 from tillhouse.operators.history import history_from_changes
 from tillhouse.plans.dimensions import DIM_PRODUCTS, history_table
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
+from tillhouse.streaming.batch import Batch
 from tillhouse.streaming.job import FeedJob
 from tillhouse.warehouse import Table, scratch_warehouse
 
@@ -20,21 +21,15 @@ class ProductHistory(FeedJob):
     def output(self) -> Table:
         return history_table(self.warehouse, self.name)
 
-    def update(self, number: int | None, changes: DataFrame) -> None:
+    def update(self, batch: Batch, changes: DataFrame) -> None:
         table, version = self.output(), [PRODUCTS.key, "valid_from"]
-        if not table.row_count:
-            table.overwrite(_history(changes))
-            return
-        stored = table.read_matching(changes.select(PRODUCTS.key))
-        rebuilt = _history(changes.unionByName(stored.select(changes.columns)))
+        unplaced = changes.selectExpr("*", "updated_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to")
+        stored = batch.stored(table, changes.select(PRODUCTS.key), like=unplaced)
+        rebuilt = history_from_changes(unplaced.union(stored), PRODUCTS.key, PRODUCTS.cursor, VISIBLE_AT)
         unchanged = same_values("rebuilt", "stored", [*version, "valid_to", VISIBLE_AT])
         table.merge(rebuilt.alias("rebuilt").join(stored.alias("stored"), unchanged, "left_anti"), version)
 
 
-def _history(changes: DataFrame) -> DataFrame:
-    return history_from_changes(changes, PRODUCTS.key, PRODUCTS.cursor, VISIBLE_AT)
-
-
 def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed's product changes into a type-2 history."""
     history = ProductHistory(ChangeFeed(spark, folder), scratch_warehouse(spark)).catch_up()

@@ -9,7 +9,8 @@ from tillhouse.scratch import temporary
 from tillhouse.sources import ChangeFeed
 from tillhouse.sources.csv_files import CsvFolder, number_in_blocks
 from tillhouse.sources.csv_records import parse_records
-from tillhouse.streaming.job import FeedJob, StreamJob, stored_like
+from tillhouse.streaming.batch import Batch
+from tillhouse.streaming.job import FeedJob, StreamJob
 from tillhouse.warehouse import Layer, Table, Warehouse, scratch_warehouse
 
 
@@ -36,9 +37,9 @@ class ReviewFiles(StreamJob):
     def rejects(self) -> Table:
         return self.warehouse.table(Layer.QUARANTINE, "reviews_records")
 
-    def apply(self, batch: DataFrame, number: int | None) -> None:
+    def apply(self, rows: DataFrame, number: int | None) -> None:
         origin = ("file_path", "line_no", "landed_at")
-        records = self.inbox.records(number_in_blocks(batch)).withColumn("landed_at", self.landed_at)
+        records = self.inbox.records(number_in_blocks(rows)).withColumn("landed_at", self.landed_at)
         with temporary(parse_records(records, REVIEW_FIELDS)) as parsed:
             self.rejects().append(parsed.where("malformed").select(*origin, "csv_text"), number)
             self.output().append(parsed.where("NOT malformed").select(*origin, *REVIEW_FIELDS), number)
@@ -56,16 +57,16 @@ class LatestReviews(FeedJob):
     def output(self) -> Table:
         return self.warehouse.copy_of(Layer.STAGING, REVIEWS)
 
-    def update(self, number: int | None, deliveries: DataFrame) -> None:
+    def update(self, batch: Batch, deliveries: DataFrame) -> None:
         table = self.output()
         arrived = deliveries.where("review_id IS NOT NULL").selectExpr("*", "1L AS deliveries")
         merged = (
-            arrived.unionByName(stored_like(arrived, table, arrived.select("review_id")))
+            arrived.unionByName(batch.stored(table, arrived.select("review_id"), like=arrived))
             .groupBy("review_id")
             .agg(F.max(F.struct(*self._PRECEDENCE)).alias("last"), F.sum("deliveries").alias("deliveries"))
             .select("review_id", "last.*", "deliveries")
         )
-        table.merge(merged.select(arrived.columns), ["review_id"], batch=number)
+        table.merge(merged.select(arrived.columns), ["review_id"], batch=batch.number)
 
 
 class WeeklyRatings(FeedJob):
@@ -80,31 +81,31 @@ class WeeklyRatings(FeedJob):
     def output(self) -> Table:
         return self.warehouse.table(Layer.GOLD, self.name)
 
-    def update(self, number: int | None, deliveries: DataFrame) -> None:
+    def update(self, batch: Batch, deliveries: DataFrame) -> None:
         counted = self.warehouse.table(Layer.STATE, "counted_reviews")
         fingerprint = f"unhex(sha2(to_json(struct({', '.join(REVIEW_FIELDS)})), 256)) AS fingerprint"
         arrived = deliveries.where(f"review_date IS NOT NULL AND {RATED}").selectExpr(
             "review_id", fingerprint, "product_id", "rating", "trunc(review_date, 'week') AS week_start"
         )
         identities = arrived.select("review_id", "fingerprint")
-        unseen = arrived.distinct().join(stored_like(identities, counted, identities), "fingerprint", "left_anti")
-        with temporary(unseen) as reviews:
-            # The figures go first. Were the reviews marked as counted before a stop, a restart would skip them.
-            self._add_to_figures(reviews, number)
-            counted.append(reviews.select(identities.columns), number)
+        seen = batch.stored(counted, identities, like=identities)
+        reviews = batch.keep(arrived.distinct().join(seen, "fingerprint", "left_anti"))
+        # The figures go first. Were the reviews marked as counted before a stop, a restart would skip them.
+        self._add_to_figures(batch, reviews)
+        counted.append(reviews.select(identities.columns), batch.number)
 
-    def _add_to_figures(self, reviews: DataFrame, number: int | None) -> None:
+    def _add_to_figures(self, batch: Batch, reviews: DataFrame) -> None:
         figures, key = self.output(), ["week_start", "category"]
         categories = self.feed.rows(PRODUCTS).select("product_id", "category")
         added = reviews.join(categories, "product_id", "left").selectExpr(
             *key, "1L AS review_count", f"bigint({RATED_LOW}) AS low_reviews", "bigint(rating) AS rating_sum"
         )
         totals = (
-            added.unionByName(stored_like(added, figures, added.select(key)))
+            added.unionByName(batch.stored(figures, reviews.select("week_start"), like=added))
             .groupBy(key)
             .agg(*(F.sum(name).alias(name) for name in ("review_count", "low_reviews", "rating_sum")))
         )
-        figures.merge(totals.selectExpr("*", "rating_sum / review_count AS mean_rating"), key, batch=number)
+        figures.merge(totals.selectExpr("*", "rating_sum / review_count AS mean_rating"), key, batch=batch.number)
 
 
 def reviews_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
