@@ -5,16 +5,14 @@ import pytest
 from tests.support import assert_meets_definition
 from tillhouse.catalog import ready_made_jobs
 from tillhouse.definitions import sql_definition
+from tillhouse.session import concurrently
 
 DEFINED = [pytest.param(job, id=name) for name, job in ready_made_jobs().items() if sql_definition(job)]
 
 
 @pytest.mark.parametrize("job", DEFINED)
-def test_on_odd_rows(spark, odd_feed, job):
-    assert_meets_definition(job(spark, odd_feed), job, odd_feed)
+def test_on_odd_rows_and_on_a_year_of_trade(spark, odd_feed, data_root, job):
+    def check(folder: str) -> None:
+        assert_meets_definition(job(spark, folder), job, folder)
 
-
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_a_year_of_trade(spark, data_root, job):
-    folder = str(data_root / "sf0.001")
-    assert_meets_definition(job(spark, folder), job, folder)
+    concurrently(spark, check, [odd_feed, str(data_root / "sf0.001")])

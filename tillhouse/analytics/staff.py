@@ -54,7 +54,8 @@ def staff_headcount_as_of(
     spark: SparkSession, folder: str, first: date = date(2025, 3, 1), last: date = REPORT_DAY
 ) -> DataFrame:
     """Each store's staff when each month began: all, the active, and those who were not there a month before."""
-    changes = ChangeFeed(spark, folder).versions(EMPLOYEES)
+    captured = ChangeFeed(spark, folder).versions(EMPLOYEES)
+    changes = captured.select(EMPLOYEES.key, "store_id", "is_active", EMPLOYEES.cursor, VISIBLE_AT)
     states = states_at_month_starts(changes, EMPLOYEES.key, EMPLOYEES.cursor, VISIBLE_AT, first, last)
     arrived = "month_before.employee_id IS NULL OR NOT month_before.store_id <=> store_id"
     return states.groupBy("as_of", "store_id").agg(

@@ -1,11 +1,21 @@
 """The very rows and values that break a rule, so that they can be repaired at the source."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.model import CUSTOMERS, OPERATIONAL_TABLES, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, SourceTable
-from tillhouse.operators.checks import AcceptedRange, Check, NotNull, Relationship, RowCheck, Unique, positive
+from pyspark.sql import functions as F
+
+from tillhouse.model import (
+    CUSTOMERS,
+    OPERATIONAL_TABLES,
+    ORDER_ITEMS,
+    ORDERS,
+    PARENT_TABLES,
+    PRODUCTS,
+    REVIEWS,
+    SourceTable,
+)
+from tillhouse.operators.checks import AcceptedRange, Check, NotNull, RowCheck, Unique, positive
 from tillhouse.session import union_all
 from tillhouse.sources import open_source
 
@@ -54,15 +64,24 @@ def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """For every foreign key of the model, the values that name no parent and the number of rows holding each."""
-    source, children = open_source(spark, folder), (*OPERATIONAL_TABLES, REVIEWS)
-    tables = {table.name: source.rows(table) for table in children}
-    checks = [(t, Relationship(column, parent.name)) for t in children for column, parent in t.parents.items()]
-    return union_all(
-        check.violations(tables[table.name], tables).selectExpr(
-            *_labels(table, check), f"{check.column} AS missing_id", "occurrences AS child_rows"
-        )
-        for table, check in checks
+    """For every foreign key of the model, the values that name no parent and the number of rows holding each.
+
+    A foreign key has the name of its parent's id. So all are stacked and checked in one join, and a table with
+    several of them is still read only once.
+    """
+    source = open_source(spark, folder)
+    children = [table for table in (*OPERATIONAL_TABLES, REVIEWS) if table.parents]
+
+    def stacked(table: SourceTable, columns: Iterable[str]) -> DataFrame:
+        return source.rows(table).unpivot(F.lit(table.name).alias("table_name"), list(columns), "column_name", "id")
+
+    named = union_all(stacked(table, table.parents) for table in children).dropna()
+    known = union_all(stacked(table, [table.key]) for table in PARENT_TABLES)
+    return (
+        named.groupBy("table_name", "column_name", "id")
+        .count()
+        .join(known, ["column_name", "id"], "left_anti")
+        .selectExpr("table_name", "column_name", "id AS missing_id", "count AS child_rows")
     )
 
 

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.sales import Sales
 from tillhouse.defaults import RUN_TIMES
-from tillhouse.model import ORDERS
+from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.operators.history import history_from_changes
 from tillhouse.plans.dimensions import (
     DIM_CUSTOMERS,
@@ -19,6 +20,7 @@ from tillhouse.plans.dimensions import (
     history_table,
     snapshot_dimensions,
     source_origins,
+    with_version_ids,
 )
 from tillhouse.session import small_frame
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
@@ -80,7 +82,7 @@ def dim_orders_history(spark: SparkSession, folder: str, run_times: Times = RUN_
 def dim_customers_changed_only(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
     """A history of all customers that grows only when a run finds a name, email or tier changed."""
     dimension = DIM_CUSTOMER_PROFILES
-    history = _replay(spark, folder, run_times, dimension)
+    history = history_table(_replay(spark, folder, run_times, [dimension]), dimension.name).read()
     return history.select(dimension.key, "version_no", *dimension.attributes, "valid_from", "valid_to")
 
 
@@ -94,13 +96,23 @@ def dim_history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse
     return table.read()
 
 
+def fact_dimension_keys(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
+    """Each sold line with the stored customer, store, employee and product versions of its order date."""
+    of_order = [DIM_CUSTOMERS, DIM_STORES, DIM_EMPLOYEES]
+    warehouse = _replay(spark, folder, run_times, [*of_order, DIM_PRODUCTS])
+    sales = Sales(ChangeFeed(spark, folder).at(run_times[-1]))
+    orders = with_version_ids(sales.valid(ORDERS), "order_date", warehouse, of_order)
+    lines = with_version_ids(sales.valid(ORDER_ITEMS).join(orders, "order_id"), "order_date", warehouse, [DIM_PRODUCTS])
+    return lines.select("order_item_id", "order_date", *(name for name in lines.columns if name.endswith("_scd_id")))
+
+
 def _versions(spark: SparkSession, folder: str, run_times: Times, dimension: Dimension) -> DataFrame:
-    history = _replay(spark, folder, run_times, dimension)
+    history = history_table(_replay(spark, folder, run_times, [dimension]), dimension.name).read()
     return history.select(dimension.key, *dimension.attributes, "scd_id", "valid_from", "valid_to")
 
 
-def _replay(spark: SparkSession, folder: str, run_times: Times, dimension: Dimension) -> DataFrame:
+def _replay(spark: SparkSession, folder: str, run_times: Times, dimensions: Sequence[Dimension]) -> Warehouse:
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
-        snapshot_dimensions(warehouse, source_origins(feed.at(run_at)), run_at, [dimension])
-    return history_table(warehouse, dimension.name).read()
+        snapshot_dimensions(warehouse, source_origins(feed.at(run_at)), run_at, dimensions)
+    return warehouse

@@ -147,3 +147,4 @@ REVIEW_FIELDS = {name: kind for name, kind in REVIEWS.columns.items() if name !=
 
 # Parents come before their children.
 OPERATIONAL_TABLES = (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES, ORDERS, ORDER_ITEMS)
+PARENT_TABLES = tuple(dict.fromkeys(parent for table in OPERATIONAL_TABLES for parent in table.parents.values()))

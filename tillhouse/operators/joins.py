@@ -70,7 +70,7 @@ def as_of_join(
         "_to",
         *(f"`{new}`" for new in columns),
     )
-    placed = facts.join(grids, key, "left").select(*facts.columns, F.expr(f"{_cell(at)} AS _cell"))
+    placed = facts.join(grids.where("_cells > 1"), key, "left").select(*facts.columns, F.expr(f"{_cell(at)} AS _cell"))
     valid = F.expr(
         f"`{key}` = _key AND _cell = _version_cell AND `{at}` IS NOT NULL"
         f" AND (_from IS NULL OR _from <= `{at}`) AND (_to IS NULL OR `{at}` < _to)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import timestamp
 from tillhouse.operators.history import advance_versions, first_versions
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import as_of_join, splittable
 from tillhouse.plans.staging import cleaned_tables
 from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, wide_rows
 from tillhouse.session import concurrently
@@ -142,3 +142,15 @@ def snapshot_dimensions(
         return Snapshot(dimension.name, opened, closed, table.row_count, table.undated_count)
 
     return concurrently(warehouse.spark, snapshot, dimensions)
+
+
+def with_version_ids(facts: DataFrame, at: str, warehouse: Warehouse, dimensions: Iterable[Dimension]) -> DataFrame:
+    """Add the ``scd_id`` of each dimension's version ``at`` the fact's time, as ``store_scd_id`` and so on.
+
+    Joining on such an id never multiplies a fact, as joining on the plain key would. A history begins only with
+    the first run, so earlier facts get its first version.
+    """
+    for dimension in dimensions:
+        history, name = history_table(warehouse, dimension.name).read(), dimension.key.replace("_id", "_scd_id")
+        facts = as_of_join(facts, history, dimension.key, at, {name: "scd_id"}, extend_first=True)
+    return facts

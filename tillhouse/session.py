@@ -14,16 +14,20 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed. Results are the same in any session, whatever its time zone or ANSI mode.
+# Results are the same in any session, whatever its settings, time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split hot keys in joins, and skip the sort where a partition is measured to be small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh runs many similar queries, so keep their compiled code and make each cheaper to set up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The counts observed during a write arrive through this queue, which must not overflow with task events.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import timestamp
-from tillhouse.model import OPERATIONAL_TABLES, REVIEWS, SourceTable
+from tillhouse.model import PARENT_TABLES, REVIEWS, SourceTable
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.versions import latest_rows
 from tillhouse.sources.base import file_stream_reader
 
 VISIBLE_AT = "visible_at"
-_LOOKED_UP = {parent.name for table in OPERATIONAL_TABLES for parent in table.parents.values()}
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,8 @@ class ChangeFeed:
                 # need not be shuffled.
                 rows = rows.where(F.col(VISIBLE_AT) >= rows.where(changed).agg(F.min(VISIBLE_AT)).scalar())
             rows = latest_rows(rows, [table.key], VISIBLE_AT).drop(VISIBLE_AT)
-        if table.name in _LOOKED_UP:
+        if table in PARENT_TABLES:
+            # Like a stored table, the result should let a join split the rows of a hot foreign key.
             rows = splittable(rows, table.key)
         return rows if changed is None else rows.where(changed)
 

@@ -25,5 +25,9 @@ class Pointer:
         self._number += 1
         self.value = value
 
+    def obsolete_files(self) -> list[str]:
+        files = [f"{self.folder}/{name}" for name in self._files.names(self.folder)]
+        return [file for file in files if file < self._file(self._number)]
+
     def _file(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"

@@ -178,7 +178,7 @@ class Table:
             paths = {f"{folder}/{name}" for name in self._files.names(folder) if name != "_SUCCESS"} - live
             return [found for path in paths for found in (obsolete_in(path) if path in partly_live else [path])]
 
-        return sorted(obsolete_in(self._data))
+        return sorted(obsolete_in(self._data)) + self._pointer.obsolete_files()
 
     def _holds(self, batch: int | None) -> bool:
         return batch is not None and self._stored.batch == batch
