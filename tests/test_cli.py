@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_meets_definition
 from tillhouse.analytics.revenue import revenue_by_store_category
+from tillhouse.catalog import ready_made_jobs
 from tillhouse.cli import main
 from tillhouse.plans.wide import ORDER_LINES
 from tillhouse.streaming.reviews import reviews_stream_latest
@@ -81,3 +83,8 @@ def test_a_report_can_be_written_as_parquet(run, spark, odd_feed, tmp_path):
 def test_a_stream_ends_once_it_has_caught_up(run, odd_feed, warehouse):
     run("stream", "latest_reviews", odd_feed, warehouse.location, "--max-bytes-per-batch", 1000)
     assert_meets_definition(warehouse.table(Layer.STAGING, "reviews").read(), reviews_stream_latest, odd_feed)
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_jobs() if f"| `{name}` |" not in guide] == []

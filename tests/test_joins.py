@@ -43,6 +43,19 @@ def test_as_of_join_agrees_with_brute_force(spark, extend_first, versions_per_ce
     assert bag(joined) == bag((*fact, label(*fact)) for fact in facts)
 
 
+def test_a_burst_of_versions_is_not_compared_with_every_later_fact(spark):
+    count, start = 300_000, f"TIMESTAMP_NTZ '{START}'"
+    history = spark.range(count).selectExpr(
+        "1 AS key",
+        "id AS number",
+        f"IF(id = 0, {start} - INTERVAL 1 YEAR, {start} + id * INTERVAL 1 MICROSECOND) AS valid_from",
+        f"IF(id < {count - 1}, {start} + (id + 1) * INTERVAL 1 MICROSECOND, NULL) AS valid_to",
+    )
+    facts = spark.range(count).selectExpr("1 AS key", f"{start} + (id + 1) * INTERVAL 1 HOUR AS at")
+    joined = as_of_join(facts, history, "key", "at", {"version": "number"})
+    assert bag(joined.groupBy("version").count()) == bag([(count - 1, count)])
+
+
 def test_marking_members_neither_multiplies_rows_nor_matches_null(spark):
     rows = small_frame(spark, [(1,), (2,), (None,)], "id int")
     members = small_frame(spark, [(1,), (1,), (None,)], "other int")

@@ -61,6 +61,16 @@ def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, folder):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
 
 
+@pytest.mark.parametrize("quantities", [[1], [1, 1, 1], [1, 1, 9]])
+def test_equal_customers_share_a_segment_however_few_there_are(spark, tmp_path, quantities):
+    rows = [
+        version(order_id=i, order_item_id=i, customer_id=i, order_date=BEFORE, quantity=units, unit_price=Decimal(1))
+        for i, units in enumerate(quantities)
+    ]
+    result = customer_segments(spark, write_feed(tmp_path, {"orders": rows, "order_items": rows}))
+    assert sorted(bag(result.select("segment")).values()) == sorted(Counter(quantities).values())
+
+
 @pytest.mark.parametrize("places", [3, 10])
 def test_recommendations_equal_scoring_every_product(spark, places):
     random, prior = Random(10), 5.0

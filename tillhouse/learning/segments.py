@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sales import Sales
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.functions.money import total
-from tillhouse.scratch import materialize_counted
+from tillhouse.scratch import materialize
 
 _TRAITS = ("recency_days", "orders", "amount")
 
@@ -24,7 +23,7 @@ def customer_segments(
 
     The traits are logged, because a few accounts dwarf the rest, and standardised, so that each weighs the same.
     """
-    buyers, count = materialize_counted(
+    buyers = materialize(
         Sales.open(spark, folder)
         .orders()
         .where(f"customer_id IS NOT NULL AND order_date < TIMESTAMP_NTZ '{today + timedelta(days=1)}'")
@@ -35,11 +34,10 @@ def customer_segments(
             total("amount").alias("amount"),
         )
     )
-    if not count:
+    # With no two different buyers there is nothing to learn, and Spark's k-means would fail.
+    if not any(buyers.agg(*(F.min(trait) < F.max(trait) for trait in _TRAITS)).first()):
         return buyers.withColumn("segment", F.lit(0))
-    points = buyers.withColumn("logged", array_to_vector(F.array(*map(F.log1p, _TRAITS))))
-    stages = [
-        StandardScaler(inputCol="logged", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment"),
-    ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*buyers.columns, "segment")
+    logged = buyers.withColumn("logged", array_to_vector(F.array(*map(F.log1p, _TRAITS))))
+    points = StandardScaler(inputCol="logged", outputCol="features", withMean=True).fit(logged).transform(logged)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    return model.transform(points).select(*buyers.columns, "segment")

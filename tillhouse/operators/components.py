@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple(edges))
     merges = []
-    for seed in count():
-        targets = materialize(_choose_targets(edges, seed))
+    for step in count():
+        targets = materialize(_choose_targets(edges, step))
         merges.append(targets)
         edges, remaining = materialize_counted(_simple(_follow(_follow(edges, "a", targets), "b", targets)))
         if not remaining:
@@ -41,10 +41,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    preferred = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{preferred} AS target")
-    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target"))
+def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> str:
+        # Going by the ids themselves at first collapses at once every star around a smallest node.
+        return f"xxhash64({node}, {step})" if step else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} <= {rank('b')}, a, b) AS target")
+    return offers.groupBy("node").agg(F.expr(f"min_by(target, {rank('target')}) AS target"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

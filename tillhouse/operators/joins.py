@@ -9,7 +9,7 @@ from tillhouse.scratch import materialize
 
 VERSIONS_PER_CELL = 8
 _MAX_CELLS = 1 << 20
-_LAST_CELL = "coalesce(_cells - 1, 0)"
+_CELL_BEFORE, _CELL_AFTER = "IF(_cells > 1, -1, 0)", "IF(_cells > 1, _cells, 0)"
 
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
@@ -57,18 +57,18 @@ def as_of_join(
     wanted = [f"`{old}` AS `{new}`" for new, old in columns.items()]
     history = history.selectExpr(f"`{key}`", "valid_from AS _from", "valid_to AS _to", *wanted)
     cells = f"least(ceil(count(*) / {versions_per_cell}), {_MAX_CELLS})"
-    width = f"greatest((max(_from) - min(_from)) / {cells}, INTERVAL '0.000001' SECOND)"
+    width = f"(max(_from) - min(_from)) / {cells} + INTERVAL '0.000001' SECOND"
     grids = history.groupBy(key).agg(
         F.expr(f"{cells} AS _cells"), F.expr("min(_from) AS _origin"), F.expr(f"{width} AS _width")
     )
     grids = materialize(grids if extend_first else grids.where("_cells > 1"))
 
-    versions = history.join(grids, key, "left").selectExpr(
-        f"`{key}` AS _key",
-        f"explode(sequence({_cell('_from')}, IF(_to IS NULL, {_LAST_CELL}, {_cell('_to')}))) AS _version_cell",
-        "nullif(_from, _origin) AS _from" if extend_first else "_from",
-        "_to",
-        *(f"`{new}`" for new in columns),
+    versions = history.join(grids, key, "left")
+    if extend_first:
+        versions = versions.withColumn("_from", F.expr("nullif(_from, _origin)"))
+    covered = f"sequence({_cell('_from', if_null=_CELL_BEFORE)}, {_cell('_to', if_null=_CELL_AFTER)})"
+    versions = versions.select(
+        F.col(key).alias("_key"), F.expr(f"explode({covered}) AS _version_cell"), "_from", "_to", *columns
     )
     placed = facts.join(grids.where("_cells > 1"), key, "left").select(*facts.columns, F.expr(f"{_cell(at)} AS _cell"))
     valid = F.expr(
@@ -78,6 +78,12 @@ def as_of_join(
     return placed.join(versions, valid, "left").select(*facts.columns, *columns)
 
 
-def _cell(time: str) -> str:
-    """The cell of the column ``time``. Times beyond a grid fall in its end cells; without a grid it is 0."""
-    return f"least(greatest((`{time}` - _origin) DIV _width, 0), {_LAST_CELL})"
+def _cell(time: str, if_null: str = "NULL") -> str:
+    """The cell of the column ``time``: 0 for a key without a grid.
+
+    All times before a grid share one more cell, and so do those after it. Only one version can cover either.
+    """
+    return (
+        f"CASE WHEN `{time}` IS NULL THEN {if_null} WHEN `{time}` < _origin THEN {_CELL_BEFORE}"
+        f" ELSE least((`{time}` - _origin) DIV _width, {_CELL_AFTER}) END"
+    )

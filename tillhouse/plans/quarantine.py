@@ -69,14 +69,17 @@ def quarantine_faulty_rows(source: Source, warehouse: Warehouse) -> dict[str, Da
 
     Returns the other rows by table name, in the shape of staging. They pass the staging and wide gates.
     """
-    accepted = {}
+    screened, accepted = {}, {}
 
     def apply(screen: Screen) -> tuple[str, DataFrame]:
-        name = screen.table.name
-        screened = materialize(screen.with_reasons(source.rows(screen.table), accepted))
-        warehouse.table(Layer.QUARANTINE, name).overwrite(screened.where("reason IS NOT NULL"))
-        return name, STAGING_MODELS[name].clean(screened.where("reason IS NULL"))
+        return screen.table.name, materialize(screen.with_reasons(source.rows(screen.table), accepted))
+
+    def set_aside(name: str) -> None:
+        warehouse.table(Layer.QUARANTINE, name).overwrite(screened[name].where("reason IS NOT NULL"))
 
     for wave in SCREENS:
-        accepted.update(concurrently(warehouse.spark, apply, wave))
+        for name, rows in concurrently(warehouse.spark, apply, wave):
+            screened[name] = rows
+            accepted[name] = STAGING_MODELS[name].clean(rows.where("reason IS NULL"))
+    concurrently(warehouse.spark, set_aside, screened)
     return accepted
