@@ -16,7 +16,10 @@ MILESTONES = ("placed", "packed", "fulfilled", "voided", "refunded")
 
 
 def customer_change_log(spark: SparkSession, folder: str, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
-    """One row for each of ``fields`` in which a customer's version differs from the one that was visible before."""
+    """One row for each of ``fields`` in which a customer's version differs from the one that was visible before.
+
+    This is the audit trail of an account. A change to or from null counts, and so does one of case or spacing.
+    """
     captured = ChangeFeed(spark, folder).versions(CUSTOMERS).select("customer_id", VISIBLE_AT, "updated_at", *fields)
     by_customer = OrderedGroups.fit(captured, ["customer_id"], VISIBLE_AT)
     pairs = ", ".join(
@@ -32,7 +35,10 @@ def customer_change_log(spark: SparkSession, folder: str, fields: Sequence[str]
 
 
 def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """When each order first reached each status, how many versions it has, and how long fulfilment took."""
+    """When each order first reached each status, how many versions it has, and how long fulfilment took.
+
+    Snapshots miss the statuses that last less than a day, so this reads every version. Statuses match in any case.
+    """
     return (
         ChangeFeed(spark, folder)
         .versions(ORDERS)

@@ -18,7 +18,11 @@ from tillhouse.sources import open_source
 
 
 def customer_value(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
-    """Every customer's orders, spend, first and last order, days since then, and fifth of all by spend."""
+    """Every customer's orders, spend, first and last order, days since then, and fifth of all by spend.
+
+    Customers who never bought are included with zeros. Equal spends share a quintile, so quintiles can differ in
+    size.
+    """
     sales = Sales.open(spark, folder)
     bought = (
         sales.orders()
@@ -46,7 +50,10 @@ def customer_value(spark: SparkSession, folder: str, today: date = REPORT_DAY) -
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Of each month's first-time buyers, how many bought again so many months later, and for how much."""
+    """Of each month's first-time buyers, how many bought again so many months later, and for how much.
+
+    It shows whether new customers stay. Orders without a customer or a date are left out.
+    """
     customer_months = (
         Sales.open(spark, folder)
         .orders()
@@ -85,7 +92,11 @@ def approx_distinct_customers(spark: SparkSession, folder: str, sketch_bits: int
 
 
 def customer_account_linking(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's person: the smallest id that any chain of shared emails or phones leads to."""
+    """Each account's person: the smallest id that any chain of shared emails or phones leads to.
+
+    One person often has several accounts, which makes customers look more numerous and less loyal than they are.
+    ``accounts`` is how many that person has.
+    """
     accounts = open_source(spark, folder).rows(CUSTOMERS)
     contacts = accounts.select(
         "customer_id",

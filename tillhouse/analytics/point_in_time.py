@@ -14,7 +14,11 @@ from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 
 
 def fact_as_of_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sold line with the category, list price and loyalty tier that held when it was ordered."""
+    """Each sold line with the category, list price and loyalty tier that held when it was ordered.
+
+    Later edits therefore do not rewrite the past. A line from before the first version, or without a date, gets
+    nulls.
+    """
     feed = ChangeFeed(spark, folder)
     sales = Sales(feed)
     orders = _at_sale(
@@ -43,7 +47,10 @@ def fact_as_of_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def markdown_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """By month and category: revenue against what the list prices of the moment would have brought."""
+    """By month and category: revenue against what the list prices of the moment would have brought.
+
+    ``realised_share`` is their ratio. Lines whose product had no positive list price at the time are left out.
+    """
     feed = ChangeFeed(spark, folder)
     lines = _at_sale(Sales(feed).lines(), feed, PRODUCTS, category="category", list_price="unit_price")
     return (
@@ -60,7 +67,10 @@ def markdown_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_tier_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers, orders and revenue for each pair of the tier at the time of sale and the tier today."""
+    """Customers, orders and revenue for each pair of the tier at the time of sale and the tier today.
+
+    Reporting by today's tier alone credits a tier with what its members spent before they joined it.
+    """
     feed = ChangeFeed(spark, folder)
     per_customer = (
         _at_sale(Sales(feed).orders(), feed, CUSTOMERS, tier_then="loyalty_tier")

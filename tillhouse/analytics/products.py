@@ -12,7 +12,10 @@ from tillhouse.operators.ordering import number_rows
 
 
 def top_products_by_category(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
-    """The priced products with the most revenue in each category and month. Ties go to the smaller id."""
+    """The priced products with the most revenue in each category and month. Ties go to the smaller id.
+
+    Categories are the products' current ones, spelled as in the source.
+    """
     sales = Sales.open(spark, folder)
     monthly = (
         sales.lines()
@@ -30,7 +33,10 @@ def top_products_by_category(spark: SparkSession, folder: str, places: int = 10)
 
 
 def product_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sold product in order of revenue, with the share of all revenue that it and those above it carry."""
+    """Every sold product in order of revenue, with the share of all revenue that it and those above it carry.
+
+    It shows how few products carry the business. Ids that the catalogue lacks count too.
+    """
     lines = Sales.open(spark, folder).lines().where("product_id IS NOT NULL")
     revenue = lines.groupBy("product_id").agg(total("line_amount").alias("amount"))
     ranked = number_rows(revenue, [F.desc("amount"), "product_id"], "place", running_sum_of="amount")
@@ -44,7 +50,10 @@ def product_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame
 
 
 def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
-    """The pairs of products that at least ``min_baskets`` orders hold, and their lift over chance."""
+    """The pairs of products that at least ``min_baskets`` orders hold, and their lift over chance.
+
+    A lift above 1 means that the two are bought together more often than their popularity explains.
+    """
     baskets = _baskets(spark, folder, min_baskets)
     return (
         baskets.frequent_pairs()

@@ -63,7 +63,10 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's revenue on each selling day, over the last seven days, in the month so far and a week before."""
+    """Each store's revenue on each selling day, over the last seven days, in the month so far and a week before.
+
+    The windows go by the calendar. A day without sales counts as zero in them, and has no row of its own.
+    """
     days = (
         Sales.open(spark, folder)
         .orders()

@@ -18,7 +18,10 @@ def distinct_reviews(deliveries: DataFrame) -> DataFrame:
 
 
 def product_reviews_and_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every product's units, revenue and refunded units beside the number and mean of its ratings."""
+    """Every product's units, revenue and refunded units beside the number and mean of its ratings.
+
+    It shows which products sell well but disappoint. Only ratings from 1 to 5 count, and a resent review counts once.
+    """
     sales = Sales.open(spark, folder)
     refunded = F.expr("sum(IF(order_status = 'Refunded', quantity, 0)) AS refunded_units")
     sold = sales.lines().groupBy("product_id").agg(*line_measures(), refunded)

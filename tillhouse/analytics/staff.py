@@ -18,7 +18,10 @@ from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 
 
 def employee_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Each employee's orders, voided orders and revenue in each store and month, with their place and share there."""
+    """Each employee's orders, voided orders and revenue in each store and month, with their place and share there.
+
+    The store is where the sale was made. Voided orders count towards revenue, and equal revenues share a place.
+    """
     sales, store_month = Sales.open(spark, folder), ["order_month", "store_id"]
     served = materialize(
         sales.orders()
@@ -53,7 +56,10 @@ def employee_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def staff_headcount_as_of(
     spark: SparkSession, folder: str, first: date = date(2025, 3, 1), last: date = REPORT_DAY
 ) -> DataFrame:
-    """Each store's staff when each month began: all, the active, and those who were not there a month before."""
+    """Each store's staff when each month began: all, the active, and those who were not there a month before.
+
+    Arrivals are new hires as well as transfers. Unknown stores, and no store, are groups like any other.
+    """
     captured = ChangeFeed(spark, folder).versions(EMPLOYEES)
     changes = captured.select(EMPLOYEES.key, "store_id", "is_active", EMPLOYEES.cursor, VISIBLE_AT)
     states = states_at_month_starts(changes, EMPLOYEES.key, EMPLOYEES.cursor, VISIBLE_AT, first, last)

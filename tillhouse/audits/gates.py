@@ -27,7 +27,10 @@ def source_freshness(
     check_times: Sequence[datetime] = CHECK_TIMES,
     policies: Mapping[str, Freshness] = ALL_SOURCES_FRESHNESS,
 ) -> DataFrame:
-    """The age and status of each source at each check time, if nothing more were to arrive."""
+    """The age and status of each source at each check time, if nothing more were to arrive.
+
+    A warning or an error means that a feed has stopped, and that reports built on it would be out of date.
+    """
     source = open_source(spark, folder)
     tables = {t.name: source.rows(t) for t in (*OPERATIONAL_TABLES, REVIEWS) if t.name in policies}
     rows = [
@@ -43,12 +46,18 @@ def source_freshness(
 
 
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each staging check on the valid current rows."""
+    """The outcome of each staging check on the valid current rows.
+
+    The checks cover keys, emails, prices, quantities and foreign keys. All of them run, whichever fail.
+    """
     return run_checks(STAGING_GATE, cleaned_tables(open_source(spark, folder)))
 
 
 def wide_table_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each check on the wide table of the current rows."""
+    """The outcome of each check on the wide table of the current rows.
+
+    They catch lines that a join multiplied, and lines whose customer or product was not found.
+    """
     spec = ORDER_LINES.select(*(check.column for check in WIDE_GATE[WIDE_TABLE]))
     return run_checks(WIDE_GATE, {WIDE_TABLE: wide_rows(open_source(spark, folder), spec)}).drop("table_name")
 
@@ -56,7 +65,10 @@ def wide_table_checks(spark: SparkSession, folder: str) -> DataFrame:
 def fact_checks(
     spark: SparkSession, folder: str, stored_at: datetime = PREVIOUS_RUN, checked_at: datetime = LATEST_RUN
 ) -> DataFrame:
-    """The outcome of each check on a fact stored at one time, against the wide table of a later time."""
+    """The outcome of each check on a fact stored at one time, against the wide table of a later time.
+
+    The fact never deletes, so it can hold customers who have since left the wide table.
+    """
     feed = ChangeFeed(spark, folder)
     checked_columns = ORDER_LINES.select(*(check.column for check in FACT_GATE[FACT_TABLE]))
     tables = {

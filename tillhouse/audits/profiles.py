@@ -17,7 +17,10 @@ WATCHED_KEYS = {ORDER_ITEMS: ["product_id"], ORDERS: ["customer_id", "store_id",
 
 
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The nulls, distinct values, blanks and greatest length of every column of the current rows."""
+    """The nulls, distinct values, blanks and greatest length of every column of the current rows.
+
+    A column without nulls, or with as many values as rows, is a candidate for a check.
+    """
     source = open_source(spark, folder)
     return union_all(
         profile_columns(source.rows(table)).selectExpr(f"'{table.name}' AS table_name", "*")
@@ -53,7 +56,10 @@ def cursor_reliability(spark: SparkSession, folder: str, lag_hours: Sequence[int
 
 
 def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """The products, customers, stores and employees named by at least ``share`` of a feed's captured rows."""
+    """The products, customers, stores and employees named by at least ``share`` of a feed's captured rows.
+
+    These are the keys on which joins and groupings are skewed. ``estimated_rows`` is in fact exact.
+    """
     feed = ChangeFeed(spark, folder)
 
     def hot_keys(table: SourceTable) -> DataFrame:

@@ -24,7 +24,10 @@ _PROBLEM = "CASE action WHEN 'insert' THEN 'missing' WHEN 'delete' THEN 'extra'
 
 
 def cdc_missed_changes(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The rows that ingestion at ``run_times`` misses or leaves stale, because they came with an old stamp."""
+    """The rows that ingestion at ``run_times`` misses or leaves stale, because they came with an old stamp.
+
+    Bronze is compared in every column with what the last run saw. The result lists the rows to fetch again.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
         ingest(feed.at(run_at), warehouse)
@@ -43,7 +46,10 @@ def cdc_missed_changes(spark: SparkSession, folder: str, run_times: Sequence[dat
 
 
 def fact_drift_audit(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The lines in which a fact merged at ``run_times`` differs from a rebuild, with their amount in each."""
+    """The lines in which a fact merged at ``run_times`` differs from a rebuild, with their amount in each.
+
+    A line is ``missing``, ``extra`` or ``stale``. The money at stake tells whether a repair is due.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
         merge_fact(warehouse, Sales(feed.at(run_at)).lines(), run_at)

@@ -33,7 +33,10 @@ UNIQUE_VALUES = {CUSTOMERS: Unique("email"), REVIEWS: Unique("review_id")}
 
 
 def check_not_null_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each current row and required column that is null in it."""
+    """One row for each current row and required column that is null in it.
+
+    Blank text counts as a value, and superseded versions do not count at all.
+    """
     source = open_source(spark, folder)
     return union_all(
         _breaches(source.rows(table), table, checks).select("table_name", "column_name", "row_id", table.cursor)
@@ -42,7 +45,10 @@ def check_not_null_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_accepted_range_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each price, quantity or rating outside its bounds, with the offending number."""
+    """One row for each price, quantity or rating outside its bounds, with the offending number.
+
+    Null breaks no bound. A review that was delivered twice is listed twice.
+    """
     source = open_source(spark, folder)
     return union_all(
         _breaches(source.rows(table), table, checks).selectExpr(
@@ -53,7 +59,10 @@ def check_accepted_range_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer emails and review ids that occur more than once, and how often."""
+    """The customer emails and review ids that occur more than once, and how often.
+
+    Text is compared exactly. ``customer_account_linking`` finds the same email in other spellings.
+    """
     source = open_source(spark, folder)
     return union_all(
         check.violations(source.rows(table)).selectExpr(

@@ -15,7 +15,10 @@ from tillhouse.warehouse import Layer, scratch_warehouse
 
 
 def cdc_ingest(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """Ingest all tables at each run time, and report how each cursor moved and how many rows it brought."""
+    """Ingest all tables at each run time, and report how each cursor moved and how many rows it brought.
+
+    The counts tell how large the nightly batches would be. A run that finds nothing new still has its row.
+    """
     return _replay_ingest(spark, folder, run_times, NO_LOOKBACK).select(
         "run_at", "table_name", "cursor_before", "cursor_after", "inserted", "updated", "bronze_rows"
     )
@@ -27,14 +30,20 @@ def cdc_ingest_lookback(
     run_times: Sequence[datetime] = RUN_TIMES,
     lookback: timedelta = timedelta(hours=72),
 ) -> DataFrame:
-    """Ingest with an overlap behind each cursor, and report the late rows it recovers against those it rereads."""
+    """Ingest with an overlap behind each cursor, and report the late rows it recovers against those it rereads.
+
+    Use it to weigh a ``lookback``: ``recovered`` is what it gains, and ``unchanged`` is what it costs.
+    """
     return _replay_ingest(spark, folder, run_times, lookback).selectExpr(
         "run_at", "table_name", "inserted", "updated AS changed", "unchanged", "recovered", "bronze_rows"
     )
 
 
 def bronze_upsert_orders(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The bronze orders after a batch of changes has been upserted at each run time. Batch sizes are logged."""
+    """The bronze orders after a batch of changes has been upserted at each run time. Batch sizes are logged.
+
+    A changed order replaces the stored one in every column, nulls included.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
         ingest(feed.at(run_at), warehouse, [ORDERS])
@@ -42,7 +51,10 @@ def bronze_upsert_orders(spark: SparkSession, folder: str, run_times: Sequence[d
 
 
 def extract_incremental_ordered(spark: SparkSession, folder: str, cursor: datetime = FIRST_RUN) -> DataFrame:
-    """The order lines stamped strictly after ``cursor``, numbered in the order of their stamps."""
+    """The order lines stamped strictly after ``cursor``, numbered in the order of their stamps.
+
+    This is the batch for a consumer that applies changes in sequence. Invalid lines are part of it.
+    """
     return extract_in_order(open_source(spark, folder), ORDER_ITEMS, cursor)
 
 

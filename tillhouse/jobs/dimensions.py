@@ -39,7 +39,10 @@ DIM_CUSTOMER_PROFILES = Dimension(
 
 
 def dimension_snapshots(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """Snapshot all five dimensions at each run time, and report the versions opened, closed and held."""
+    """Snapshot all five dimensions at each run time, and report the versions opened, closed and held.
+
+    This shows how fast each history grows. Those stamped by the run gain a version for every member at every run.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     rows = [
         (run_at, *astuple(snapshot))
@@ -55,7 +58,10 @@ def dimension_snapshots(spark: SparkSession, folder: str, run_times: Times = RUN
 
 
 def dim_products_history(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """The history of priced products, with a version for each new change stamp that a run saw."""
+    """The history of priced products, with a version for each new change stamp that a run saw.
+
+    It tells what a product was called and cost at any time. One that loses its price keeps its last version open.
+    """
     return _versions(spark, folder, run_times, DIM_PRODUCTS)
 
 
@@ -65,29 +71,45 @@ def dim_stores_history(spark: SparkSession, folder: str, run_times: Times = RUN_
 
 
 def dim_employees_history(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """The history of employees' names, home stores and roles, with a version for each new stamp that a run saw."""
+    """The history of employees' names, home stores and roles, with a version for each new stamp that a run saw.
+
+    It tells who worked where at any time, so inactive employees and those of unknown stores are in it too.
+    """
     return _versions(spark, folder, run_times, DIM_EMPLOYEES)
 
 
 def dim_customers_history(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """The names of the customers in the wide table, with a version for every run that found them there."""
+    """The names of the customers in the wide table, with a version for every run that found them there.
+
+    Only customers with a sold line reach the wide table. One who drops out of it keeps their last version open.
+    """
     return _versions(spark, folder, run_times, DIM_CUSTOMERS)
 
 
 def dim_orders_history(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """The headers of the orders in the wide table, with a version for every run that found them there."""
+    """The headers of the orders in the wide table, with a version for every run that found them there.
+
+    It tells what each run knew about an order. A customer, store or employee that the run could not find is null.
+    """
     return _versions(spark, folder, run_times, DIM_ORDERS)
 
 
 def dim_customers_changed_only(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """A history of all customers that grows only when a run finds a name, email or tier changed."""
+    """A history of all customers that grows only when a run finds a name, email or tier changed.
+
+    It ignores the source's change stamps, so it also catches edits that fail to advance them.
+    """
     dimension = DIM_CUSTOMER_PROFILES
     history = history_table(_replay(spark, folder, run_times, [dimension]), dimension.name).read()
     return history.select(dimension.key, "version_no", *dimension.attributes, "valid_from", "valid_to")
 
 
 def dim_history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild and store ``order_history`` from the whole feed, including the states between snapshots."""
+    """Rebuild and store ``order_history`` from the whole feed, including the states between snapshots.
+
+    Of the rows with one stamp the last to arrive counts, and a row that changes nothing opens no version. Any earlier
+    history in ``warehouse`` is replaced; without one, a scratch warehouse is used.
+    """
     tracked = [name for name in ORDERS.attributes if name != ORDERS.cursor]
     changes = ChangeFeed(spark, folder).versions(ORDERS)
     history = history_from_changes(changes, ORDERS.key, ORDERS.cursor, VISIBLE_AT, tracked)
@@ -97,7 +119,10 @@ def dim_history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse
 
 
 def fact_dimension_keys(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """Each sold line with the stored customer, store, employee and product versions of its order date."""
+    """Each sold line with the stored customer, store, employee and product versions of its order date.
+
+    With these ids a report can join the fact to the histories and count each line once.
+    """
     of_order = [DIM_CUSTOMERS, DIM_STORES, DIM_EMPLOYEES]
     warehouse = _replay(spark, folder, run_times, [*of_order, DIM_PRODUCTS])
     sales = Sales(ChangeFeed(spark, folder).at(run_times[-1]))

@@ -36,7 +36,10 @@ GROUP BY ALL
 
 
 def adhoc_sql(spark: SparkSession, folder: str, run_at: datetime = LATEST_RUN) -> DataFrame:
-    """Store the fact and two staging tables, then ask in SQL what each loyalty tier buys in each region."""
+    """Store the fact and two staging tables, then ask in SQL what each loyalty tier buys in each region.
+
+    It is a worked example of :func:`run_sql`, which takes any query over any layer.
+    """
     source, warehouse = open_source(spark, folder), scratch_warehouse(spark)
     side_by_side(
         spark,
@@ -47,7 +50,10 @@ def adhoc_sql(spark: SparkSession, folder: str, run_at: datetime = LATEST_RUN) -
 
 
 def sandbox_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Fork a sandbox with a ``fraction`` of the customers and all that they touch, and list its rows' ids."""
+    """Fork a sandbox with a ``fraction`` of the customers and all that they touch, and list its rows' ids.
+
+    Such a sandbox is small enough to develop against, and its joins still find their rows.
+    """
     source, sandbox = open_source(spark, folder), Sandbox(spark, scratch_folder(spark, "sandbox"))
     fork = sandbox.replace(folder, lambda target: store_customer_sample(source, target, fraction, seed))
     return union_all(

@@ -17,7 +17,10 @@ from tillhouse.warehouse import scratch_warehouse
 
 
 def fact_orders_merge(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The fact after a merge at each run time. Each line is as the run that last wrote it saw it."""
+    """The fact after a merge at each run time. Each line is as the run that last wrote it saw it.
+
+    Later changes to older orders are not in it. :func:`fact_orders_repair` brings those in.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
         merge_fact(warehouse, wide_rows(feed.at(run_at)), run_at)
@@ -50,7 +53,11 @@ def fact_backfill_range(
     stored_at: datetime = FIRST_RUN,
     reloaded_at: datetime = LATEST_RUN,
 ) -> DataFrame:
-    """Store the sold lines of one time, reload a range of order dates from a later one, and sum up each month."""
+    """Store the sold lines of one time, reload a range of order dates from a later one, and sum up each month.
+
+    This corrects a closed period without rebuilding the fact. ``reloaded_lines`` shows that no other month gained
+    any.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     merge_fact(warehouse, Sales(feed.at(stored_at)).lines(), stored_at)
     fact = reload_fact_range(warehouse, Sales(feed.at(reloaded_at)).lines(), reloaded_at, start, end).read()

@@ -15,7 +15,11 @@ from tillhouse.warehouse import Layer, Layout, Table, Warehouse, scratch_warehou
 
 
 def daily_refresh(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """Refresh one warehouse at each run time, and report each step's status, stored rows and failures."""
+    """Refresh one warehouse at each run time, and report each step's status, stored rows and failures.
+
+    This shows on which run, and at which gate, a source would first stop the refresh. The run after a failed one
+    starts as usual.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     rows = [
         (run_at, step, result.status, result.row_count, result.failures)

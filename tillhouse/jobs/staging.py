@@ -17,7 +17,10 @@ Times = Sequence[datetime]
 
 
 def staging_refresh(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """Stage all tables at each run time, and report rows merged and held, newest stamps and the lines' total."""
+    """Stage all tables at each run time, and report rows merged and held, newest stamps and the lines' total.
+
+    The totals show at a glance whether a run lost or doubled anything.
+    """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     rows = []
     for run_at in run_times:
@@ -64,7 +67,10 @@ def staging_order_items_merge(spark: SparkSession, folder: str, run_times: Times
 
 
 def staging_schema_append(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
-    """The staged customers when, after the first run, their model drops the phone and gains two columns."""
+    """The staged customers when, after the first run, their model drops the phone and gains two columns.
+
+    No rebuild is needed: rows from before the change lack the new columns, and rows from after it lack the phone.
+    """
     common = ("customer_id", "first_name", "last_name", "email")
     before = StagingModel(CUSTOMERS, columns=(*common, "phone", "updated_at"))
     after = StagingModel(CUSTOMERS, columns=(*common, "signup_date", "loyalty_tier", "updated_at"))

@@ -56,23 +56,35 @@ CUSTOMERS_AND_ORDERS = JoinSpec(
 
 
 def wide_table_build(spark: SparkSession, folder: str, spec: JoinSpec = ORDER_LINES) -> DataFrame:
-    """Store the wide table that ``spec`` describes over the valid current rows, and read it back."""
+    """Store the wide table that ``spec`` describes over the valid current rows, and read it back.
+
+    By default that is one row for each sold line, so that later steps and analysts need no joins of their own.
+    """
     staged = cleaned_tables(open_source(spark, folder), spec.tables)
     return build_wide_table(scratch_warehouse(spark), staged, spec).read()
 
 
 def wide_spec_extended(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sold line's markdown from an active list price, and whether it was served away from a home store."""
+    """Each sold line's markdown from an active list price, and whether it was served away from a home store.
+
+    Its spec shows a table used twice, a lookup that follows another, an extra condition and computed columns.
+    """
     return wide_rows(open_source(spark, folder), SERVICE_AND_MARKDOWN)
 
 
 def wide_spec_full_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers beside their orders, including customers who never ordered and orders of no known customer."""
+    """Customers beside their orders, including customers who never ordered and orders of no known customer.
+
+    ``side`` tells which of the three a row is, so dormant accounts and orphaned orders come from one table.
+    """
     return wide_rows(open_source(spark, folder), CUSTOMERS_AND_ORDERS)
 
 
 def wide_spec_semi_anti(spark: SparkSession, folder: str, since: date = date(2026, 1, 1)) -> DataFrame:
-    """The priced products that have been ordered but not reviewed on or after ``since``."""
+    """The priced products that have been ordered but not reviewed on or after ``since``.
+
+    They are the ones to ask buyers about. The spec filters by other tables without adding their rows.
+    """
     recent_review = f"product.product_id = review.product_id AND review.review_date >= DATE '{since}'"
     spec = JoinSpec(
         table="products",
@@ -88,7 +100,10 @@ def wide_spec_semi_anti(spark: SparkSession, folder: str, since: date = date(202
 
 
 def refresh_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a wide table that passes its gates by setting faulty rows aside, and list those rows with the reason."""
+    """Store a wide table that passes its gates by setting faulty rows aside, and list those rows with the reason.
+
+    A rejected customer takes their orders along, and those their lines, so nothing left over is orphaned.
+    """
     warehouse = scratch_warehouse(spark)
     accepted = quarantine_faulty_rows(open_source(spark, folder), warehouse)
     wide = build_wide_table(warehouse, accepted)

@@ -25,7 +25,10 @@ _FITTING_STEPS = 50
 def store_demand_forecast(
     spark: SparkSession, folder: str, first_day: date = PREDICT_FROM, days: int = 28
 ) -> DataFrame:
-    """Forecast and actual units for each day from ``first_day`` on, for every store that sold before it."""
+    """Forecast and actual units for each day from ``first_day`` on, for every store that sold before it.
+
+    The actual units let a past ``first_day`` measure the forecast. They are zero for days yet to come.
+    """
     daily = (
         Sales.open(spark, folder)
         .orders()

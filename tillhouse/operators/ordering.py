@@ -33,7 +33,7 @@ class OrderedGroups:
     cuts: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int = SLICE_ROWS):
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int = SLICE_ROWS) -> "OrderedGroups":
         """Measure ``rows`` and choose cuts if some group has more than ``slice_rows`` of them."""
         crowded = rows.groupBy(*keys).count().where(f"count > {slice_rows}")
         crowded_rows = crowded.agg(F.sum("count")).first()[0]
