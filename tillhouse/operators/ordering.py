@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from tillhouse.functions.hashing import hash_bucket
 from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
 SLICE_ROWS = 10_000
 _MAX_SLICES = 20_000
+_BUCKET_BITS = 16
 _WIDEST_DECIMAL = 38
 _SLICE, _FIRST, _LAST, _CARRY = "_slice", "_first_in_slice", "_last_in_slice", "_carry"
 
@@ -34,13 +36,18 @@ class OrderedGroups:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int = SLICE_ROWS) -> "OrderedGroups":
-        """Measure ``rows`` and choose cuts if some group has more than ``slice_rows`` of them."""
-        crowded = rows.groupBy(*keys).count().where(f"count > {slice_rows}")
-        crowded_rows = crowded.agg(F.sum("count")).first()[0]
-        if not crowded_rows:
+        """Choose cuts if some group has more than ``slice_rows`` rows and stands out in the table.
+
+        Groups are counted in a fixed number of hash buckets, so looking for one shuffles next to nothing.
+        """
+        bucket = hash_bucket(*keys, bits=_BUCKET_BITS)
+        sizes = dict(rows.groupBy(bucket).count().where(f"count > {slice_rows}").collect())
+        usual = sum(sizes.values()) / 2**_BUCKET_BITS
+        crowded = {number: size for number, size in sizes.items() if size > slice_rows + 2 * usual}
+        if not crowded:
             return cls(keys, order)
-        slices = min(ceil(crowded_rows / slice_rows), _MAX_SLICES)
-        positions = rows.join(materialize(crowded), list(keys), "left_semi").select(_as_number(rows, order))
+        slices = min(ceil(sum(crowded.values()) / slice_rows), _MAX_SLICES)
+        positions = rows.where(bucket.isin(*crowded)).select(_as_number(rows, order))
         cuts = positions.approxQuantile("_number", [i / slices for i in range(1, slices)], 0.25 / slices)
         return cls(keys, order, sorted(set(cuts)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillhouse.functions.hashing import hash_bucket
 from tillhouse.scratch import materialize
 
 _BUCKET_BITS = 14
@@ -39,7 +40,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     table_rows = rows.count()
     frequent = f"occurrences >= {table_rows} * {share}"
     values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
-    values = values.selectExpr("*", f"shiftrightunsigned(xxhash64(value), {64 - _BUCKET_BITS}) AS bucket")
+    values = values.withColumn("bucket", hash_bucket("value", bits=_BUCKET_BITS))
     occurrences = F.expr("count(*) AS occurrences")
     heavy = values.groupBy("column_name", "bucket").agg(occurrences).where(frequent).collect()
     candidates = values.where(F.col("bucket").isin([row.bucket for row in heavy]))

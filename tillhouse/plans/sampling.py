@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import hash_bucket
 from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SourceTable
 from tillhouse.operators.joins import key_set
 from tillhouse.session import side_by_side
@@ -29,7 +30,7 @@ def store_customer_sample(source: Source, target: Warehouse, fraction: float, se
         rows = source.rows(table)
         return store(table, rows.join(key_set(related, column), column, "left_semi").select(rows.columns))
 
-    draw = F.shiftrightunsigned(F.xxhash64(CUSTOMERS.key, F.lit(seed)), 64 - _DRAW_BITS)
+    draw = hash_bucket(CUSTOMERS.key, F.lit(seed), bits=_DRAW_BITS)
     customers = store(CUSTOMERS, source.rows(CUSTOMERS).where(draw < int(fraction * 2**_DRAW_BITS)))
     orders = store_related(ORDERS, "customer_id", customers)
 

@@ -20,7 +20,7 @@ VALID_LINE = STAGING_MODELS[ORDER_ITEMS.name].valid
 class CurrentLines(FeedJob):
     """Keeps the newest version of each order line, if it is valid. No cursor is involved, so no late row is missed.
 
-    The invalid versions that withdrew a line are remembered, so that an older one cannot bring it back.
+    Invalid versions are remembered, so that an older one cannot bring a withdrawn line back.
     """
 
     name = "current_order_items"
@@ -32,12 +32,12 @@ class CurrentLines(FeedJob):
     def update(self, batch: Batch, changes: DataFrame) -> None:
         lines, withdrawals = self.output(), self.warehouse.table(Layer.STATE, "withdrawn_order_items")
         key, stamps = ORDER_ITEMS.key, (ORDER_ITEMS.cursor, VISIBLE_AT)
-        newest = batch.keep(batch.superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT)))
+        newest = batch.superseding(changes, [lines, withdrawals], key, F.desc(VISIBLE_AT))
         invalid = F.expr(f"({VALID_LINE}) IS NOT TRUE")
         priced = newest.select(*newest.drop(*stamps).columns, line_amount().alias("line_amount"), *stamps)
         # The lines go first, so that after a stop in between the same withdrawals are still new.
         lines.merge(priced.withColumn("withdrawn", invalid), [key], delete="withdrawn")
-        withdrawals.merge(newest.where(invalid), [key])
+        withdrawals.append(changes.where(invalid).distinct(), batch.number)
 
 
 class LineMatches(FeedJob):

@@ -137,7 +137,7 @@ class Table:
             return MergeCounts(0, 0)
         written = self._write(changes, self.layout, delete, key_measures(key) if self.row_count else ())
         new, remainder = written.contents, _Remainder(self._stored.parts)
-        if self.row_count and new.parts:
+        if self.row_count and written.measures["size"]:
             remainder = self._drop(Keys(self._scan(new.parts, new.schema).select(*key), **written.measures))
         self._publish(written, remainder, batch)
         return MergeCounts(new.rows, remainder.dropped)
@@ -184,7 +184,9 @@ class Table:
         return batch is not None and self._stored.batch == batch
 
     def _entries(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._files.names(f"{self._data}/{folder}")]
+        """The months of a write, or the data files of a month."""
+        names = self._files.names(f"{self._data}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{MONTH}=") or name.endswith(".parquet")]
 
     def _scan(self, parts: Iterable[Part], schema: StructType | None = None) -> DataFrame:
         if schema is None and not self.exists:
@@ -209,16 +211,21 @@ class Table:
             # Otherwise each task writes a small file for every month. A rebalance still splits a large one.
             rows = rows.hint("rebalance", MONTH)
 
-        kept = f"{MONTH} != {DELETED}"
+        kept = f"{MONTH} != {DELETED}" if delete else "true"
         measures = [f"count_if({kept}) AS rows", f"count_if({MONTH} = {UNDATED}) AS undated", *measures]
         if layout.time_column:
             measures.append(f"CAST(max(IF({kept}, `{layout.time_column}`, NULL)) AS timestamp_ntz) AS newest")
         root, observation = self._files.new_folder(self._data, "write"), Observation()
-        rows.observe(observation, *map(F.expr, measures)).write.partitionBy(MONTH).parquet(root.location)
+        rows = rows.observe(observation, *map(F.expr, measures))
+        if layout.monthly or delete:
+            rows.write.partitionBy(MONTH).parquet(root.location)
+        else:
+            # A partitioned write would sort all rows, even by a constant.
+            rows.drop(MONTH).write.parquet(f"{root.location}/{MONTH}={UNDATED}")
 
         seen = observation.get
         described = {name: seen.pop(name, None) for name in ("rows", "undated", "newest")}
-        parts = [Part(path, described["newest"]) for path in self._entries(root.name) if f"/{MONTH}=" in path]
+        parts = [Part(path, described["newest"]) for path in self._entries(root.name)]
         return _Written(root, Contents(parts, schema, layout, **described), seen)
 
     def _drop(self, keys: Keys) -> _Remainder:
