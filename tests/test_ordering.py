@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, settings
-from tillhouse.operators.ordering import OrderedGroups, number_rows, quantile_groups
+from tillhouse.operators.ordering import OrderedGroups, number_rows, over_groups, quantile_groups
 from tillhouse.session import small_frame
 
 SEVERAL_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -21,11 +21,15 @@ def test_windows_agree_with_brute_force(spark, slice_rows):
         for i in random.sample(range(1000), 150)
     ]
     frame = small_frame(spark, rows, "key int, at timestamp_ntz, value int")
-    groups = OrderedGroups.fit(frame, ["key"], "at", slice_rows)
-    assert bool(groups.cuts) == (slice_rows == 7)
+    sliced = []
 
-    frame = groups.following(groups.previous(frame, "before", F.col("value")), "after", F.col("value"))
-    frame = groups.greatest_before(groups.rank(frame, "rank"), "greatest", F.col("value"))
+    def compute(groups, part):
+        sliced.append(bool(groups.cuts))
+        part = groups.following(groups.previous(part, "before", F.col("value")), "after", F.col("value"))
+        return groups.greatest_before(groups.rank(part, "rank"), "greatest", F.col("value"))
+
+    frame = over_groups(frame, ["key"], "at", compute, slice_rows)
+    assert any(sliced) == (slice_rows == 7)
 
     def expected(key, at, value):
         group = sorted(row[1:] for row in rows if row[0] == key)

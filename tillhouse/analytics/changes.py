@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import folded
 from tillhouse.functions.times import whole_seconds
 from tillhouse.model import CUSTOMERS, ORDERS
-from tillhouse.operators.ordering import OrderedGroups
+from tillhouse.operators.ordering import over_groups
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 
 AUDITED_FIELDS = ("first_name", "last_name", "email", "phone", "loyalty_tier")
@@ -21,14 +21,18 @@ def customer_change_log(spark: SparkSession, folder: str, fields: Sequence[str]
     This is the audit trail of an account. A change to or from null counts, and so does one of case or spacing.
     """
     captured = ChangeFeed(spark, folder).versions(CUSTOMERS).select("customer_id", VISIBLE_AT, "updated_at", *fields)
-    by_customer = OrderedGroups.fit(captured, ["customer_id"], VISIBLE_AT)
+    versions = over_groups(
+        captured,
+        ["customer_id"],
+        VISIBLE_AT,
+        lambda by_customer, rows: by_customer.previous(rows.distinct(), "before", F.struct(*fields)),
+    )
     pairs = ", ".join(
         f"struct('{name}' AS column_name, string(before.{name}) AS old_value, string({name}) AS new_value)"
         for name in fields
     )
     return (
-        by_customer.previous(captured.distinct(), "before", F.struct(*fields))
-        .where("before IS NOT NULL")
+        versions.where("before IS NOT NULL")
         .selectExpr("customer_id", VISIBLE_AT, f"inline(array({pairs}))", "updated_at")
         .where("NOT old_value <=> new_value")
     )

@@ -12,7 +12,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.model import EMPLOYEES
 from tillhouse.operators.history import states_at_month_starts
 from tillhouse.operators.joins import splittable
-from tillhouse.operators.ordering import OrderedGroups
+from tillhouse.operators.ordering import over_groups
 from tillhouse.scratch import materialize
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 
@@ -36,7 +36,7 @@ def employee_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
     )
     store_totals = served.groupBy(store_month).agg(F.expr("sum(amount) AS store_amount"))
     served = served.withColumn("descending", -F.col("amount"))
-    ranked = OrderedGroups.fit(served, store_month, "descending").rank(served, "place")
+    ranked = over_groups(served, store_month, "descending", lambda groups, rows: groups.rank(rows, "place"))
     return (
         splittable(ranked, "store_id")
         .join(splittable(store_totals, "store_id"), store_month)

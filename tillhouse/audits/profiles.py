@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of, whole_seconds
 from tillhouse.model import OPERATIONAL_TABLES, ORDER_ITEMS, ORDERS, SourceTable
-from tillhouse.operators.ordering import OrderedGroups
+from tillhouse.operators.ordering import over_groups
 from tillhouse.operators.profile import frequent_values, profile_columns
 from tillhouse.session import concurrently, union_all
 from tillhouse.sources import open_source
@@ -40,8 +40,12 @@ def cursor_reliability(spark: SparkSession, folder: str, lag_hours: Sequence[int
         )
         for table in OPERATIONAL_TABLES
     )
-    by_id = OrderedGroups.fit(captured, ["id", "table_name"], VISIBLE_AT)
-    versions = by_id.previous(captured.distinct(), "previous_stamp", F.col("stamp"))
+    versions = over_groups(
+        captured,
+        ["id", "table_name"],
+        VISIBLE_AT,
+        lambda by_id, rows: by_id.previous(rows.distinct(), "previous_stamp", F.col("stamp")),
+    )
     return (
         versions.withColumn("lag", F.expr(f"{VISIBLE_AT} - stamp"))
         .groupBy("table_name", month_of(VISIBLE_AT).alias("visible_month"))

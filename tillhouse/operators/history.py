@@ -4,15 +4,18 @@ Intervals include their start and exclude their end. The open version of a key h
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import same_values
-from tillhouse.operators.ordering import OrderedGroups
+from tillhouse.operators.ordering import OrderedGroups, over_groups
 from tillhouse.operators.versions import first_rows, latest_rows
 
+_NEVER = "TIMESTAMP_NTZ '+200000-01-01'"
+
 
 def first_versions(source: DataFrame, key: str, stamp: str) -> DataFrame:
     """Each source row as the open first version of its key, valid from its ``stamp``.
@@ -68,14 +71,17 @@ def history_from_changes(
     Of the rows with one key and ``stamp``, the last by ``arrival`` counts. With ``tracked`` columns, a row
     that changes none of them is absorbed by its predecessor, and versions are numbered as ``version_no``.
     """
-    groups = OrderedGroups.fit(changes, [key], stamp)
-    versions = latest_rows(changes, [key, stamp], arrival)
-    if tracked:
-        state = F.struct(*tracked)
-        changed = groups.previous(versions, "_before", state).where(~state.eqNullSafe(F.col("_before")))
-        versions = groups.rank(changed.drop("_before"), "version_no")
-        versions = versions.withColumn("version_no", F.expr("int(version_no)"))
-    return groups.following(versions.withColumn("valid_from", F.col(stamp)), "valid_to", F.col(stamp))
+
+    def build(groups: OrderedGroups, rows: DataFrame) -> DataFrame:
+        versions = latest_rows(rows, [key, stamp], arrival)
+        if tracked:
+            state = F.struct(*tracked)
+            changed = groups.previous(versions, "_before", state).where(~state.eqNullSafe(F.col("_before")))
+            versions = groups.rank(changed.drop("_before"), "version_no")
+            versions = versions.withColumn("version_no", F.expr("int(version_no)"))
+        return groups.following(versions.withColumn("valid_from", F.col(stamp)), "valid_to", F.col(stamp))
+
+    return over_groups(changes, [key], stamp, build)
 
 
 def states_at_month_starts(
@@ -111,19 +117,10 @@ def interval_faults(history: DataFrame, key: str) -> DataFrame:
     In order of their starts, an interval overlaps another exactly if it starts before the furthest earlier
     end or ends after the next start. So no pairs of versions are formed.
     """
-    proper = "(valid_to IS NULL OR valid_to > valid_from)"
-    starts = history.groupBy(key, F.expr(f"{proper} AS _proper"), "valid_from").agg(
-        F.expr("count(*) AS versions"),
-        F.expr("count_if(valid_to = valid_from) AS empty"),
-        F.expr("count_if(valid_to < valid_from) AS reversed"),
-        F.expr("max(coalesce(valid_to, TIMESTAMP_NTZ '+200000-01-01')) AS _end"),
-    )
-    groups = OrderedGroups([key, "_proper"], "valid_from", OrderedGroups.fit(history, [key], "valid_from").cuts)
-    starts = groups.greatest_before(starts, "_reach", F.col("_end"))
-    starts = groups.following(starts, "_next_start", F.col("valid_from"))
     overlaps = "_proper AND (versions > 1 OR _reach > valid_from OR _next_start < _end)"
     return (
-        starts.groupBy(key)
+        over_groups(history, [key], "valid_from", _starts_with_neighbours)
+        .groupBy(key)
         .agg(
             F.expr("sum(versions) AS versions"),
             F.expr("sum(empty) AS empty_versions"),
@@ -132,3 +129,17 @@ def interval_faults(history: DataFrame, key: str) -> DataFrame:
         )
         .where("empty_versions + reversed_versions + overlapping_versions > 0")
     )
+
+
+def _starts_with_neighbours(by_key: OrderedGroups, history: DataFrame) -> DataFrame:
+    """The intervals that share a start, with the furthest earlier end and the next start among proper ones."""
+    proper = F.expr("valid_to IS NULL OR valid_to > valid_from AS _proper")
+    starts = history.groupBy(*by_key.keys, proper, "valid_from").agg(
+        F.expr("count(*) AS versions"),
+        F.expr("count_if(valid_to = valid_from) AS empty"),
+        F.expr("count_if(valid_to < valid_from) AS reversed"),
+        F.expr(f"max(coalesce(valid_to, {_NEVER})) AS _end"),
+    )
+    groups = replace(by_key, keys=[*by_key.keys, "_proper"])
+    starts = groups.greatest_before(starts, "_reach", F.col("_end"))
+    return groups.following(starts, "_next_start", F.col("valid_from"))

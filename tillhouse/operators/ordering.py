@@ -27,30 +27,13 @@ class OrderedGroups:
 
     Without ``cuts`` each method is one ordinary window. With them, a group is divided at those values of
     ``order`` into slices that run in different tasks, and only the rows at the edge of each slice meet.
-    The results are the same wherever the cuts lie.
+    The results are the same wherever the cuts lie. :func:`over_groups` chooses them.
     """
 
     keys: Sequence[str]
     order: str
     cuts: Sequence[float] = ()
 
-    @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int = SLICE_ROWS) -> "OrderedGroups":
-        """Choose cuts if some group has more than ``slice_rows`` rows and stands out in the table.
-
-        Groups are counted in a fixed number of hash buckets, so looking for one shuffles next to nothing.
-        """
-        bucket = hash_bucket(*keys, bits=_BUCKET_BITS)
-        sizes = dict(rows.groupBy(bucket).count().where(f"count > {slice_rows}").collect())
-        usual = sum(sizes.values()) / 2**_BUCKET_BITS
-        crowded = {number: size for number, size in sizes.items() if size > slice_rows + 2 * usual}
-        if not crowded:
-            return cls(keys, order)
-        slices = min(ceil(sum(crowded.values()) / slice_rows), _MAX_SLICES)
-        positions = rows.where(bucket.isin(*crowded)).select(_as_number(rows, order))
-        cuts = positions.approxQuantile("_number", [i / slices for i in range(1, slices)], 0.25 / slices)
-        return cls(keys, order, sorted(set(cuts)))
-
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the preceding row as ``name``. The order must have no ties."""
         return self._shifted(rows, name, value, F.lag, _FIRST)
@@ -116,6 +99,34 @@ class OrderedGroups:
         )
 
 
+def over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    compute: Callable[[OrderedGroups, DataFrame], DataFrame],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """The result of ``compute``, which must treat each group of the rows it is given on its own.
+
+    Groups that have more than ``slice_rows`` rows and stand out in the table are computed in slices. All others
+    are computed apart from them, with ordinary windows. Rows are counted in a fixed number of hash buckets to
+    tell the two kinds apart, which shuffles next to nothing.
+    """
+    bucket = hash_bucket(*keys, bits=_BUCKET_BITS)
+    sizes = dict(rows.groupBy(bucket).count().where(f"count > {slice_rows}").collect())
+    usual = sum(sizes.values()) / 2**_BUCKET_BITS
+    crowded = {number: size for number, size in sizes.items() if size > slice_rows + 2 * usual}
+    if not crowded:
+        return compute(OrderedGroups(keys, order), rows)
+
+    outsized, ordinary = rows.where(bucket.isin(*crowded)), rows.where(~bucket.isin(*crowded))
+    slices = min(ceil(sum(crowded.values()) / slice_rows), _MAX_SLICES)
+    shares = [i / slices for i in range(1, slices)]
+    cuts = outsized.select(_as_number(rows, order)).approxQuantile("_number", shares, 0.25 / slices)
+    in_slices = compute(OrderedGroups(keys, order, sorted(set(cuts))), outsized)
+    return compute(OrderedGroups(keys, order), ordinary).unionByName(in_slices)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, running_sum_of: str | None = None
 ) -> DataFrame:
