@@ -22,15 +22,18 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
 
 def map_to_columns(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[Iterable]], ddl: str) -> DataFrame:
     """Like :func:`map_rows`, for ``work`` that yields many rows at once as one array for each column."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+    schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(rows_of(batches)):
-            arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_schema, strict=True)]
-            yield pa.record_batch(arrays, schema=arrow_schema)
+            arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+            yield pa.record_batch(arrays, schema=schema)
 
-    return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns)))).mapInArrow(run, schema)
+    return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns)))).mapInArrow(run, ddl)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
