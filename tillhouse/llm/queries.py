@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import LATEST_RUN
 from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.documents import id_of, in_fold
 from tillhouse.llm.language_id import train_identifier
+from tillhouse.llm.language_model import score_documents, train_language_model
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.personal_data import find_personal_data
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.substrings import remove_repeated_substrings
+from tillhouse.llm.vector_search import integer_vectors, top_matches, write_approximation_files
+from tillhouse.llm.warc import read_archives, write_archives
+from tillhouse.scratch import scratch_folder
 
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -39,12 +45,42 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by a trigram model that has not seen the fifth of them marked ``held_out``."""
+    docs, model = read_table(spark, folder, "documents"), scratch_folder(spark, "language-model")
+    train_language_model(docs.where(~in_fold(docs, 1, folds=5)), model)
+    scores = score_documents(docs, model).withColumnRenamed("unigram_score", "base_score")
+    return scores.select("doc_id", in_fold(scores, 1, folds=5).alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what reading the archives restores of each."""
+    files = write_archives(read_table(spark, folder, "pages"), scratch_folder(spark, "archives"), LATEST_RUN)
+    size = "bigint(octet_length(payload)) AS payload_bytes"
+    columns = ("page_id", size, "payload_digest", "record_type", "refers_to", "segments", "fault")
+    return read_archives(files).selectExpr(*columns)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five among all others with the highest inner product."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"))
+    files = write_approximation_files(vectors, scratch_folder(spark, "vectors"))
+    return top_matches(vectors.where("vec_id % 50 = 0"), files, k=5)
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and the smallest id it reaches in steps of two bits."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a run of 35 that occurs twice, and a digest of the words that remain."""
+    kept = F.array_join(F.regexp_extract_all("text", F.lit(r"\S+"), 0), " ")
+    cleaned = remove_repeated_substrings(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its token ids."""
     sequences = pack_documents(read_table(spark, folder, "documents"))
