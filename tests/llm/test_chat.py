@@ -17,7 +17,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 def paths_by_hand(rows, branches):
     for conv_id in {row[0] for row in rows}:
-        tree = {message: (parent, score or 0) for conversation, message, parent, score in rows if conversation == conv_id}
+        tree = {message: (parent, score or 0) for own, message, parent, score in rows if own == conv_id}
         paths = []
         for leaf in tree.keys() - {parent for parent, _ in tree.values()}:
             path = [leaf]
@@ -66,9 +66,9 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
 
     def expected(conv_id):
         turns = sorted((turn is None, turn, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
-        listed = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+        listed = "".join(f"{role}\n{text}\n" for _, _, role, text in turns).encode()
         learned = "".join(text for _, _, role, text in turns if role == "assistant")
-        return conv_id, len(turns), sha256(listed.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+        return conv_id, len(turns), sha256(listed).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
     turns = documents(spark, [*rows, (None, 0, "user", "lost")], TURNS)
     digests = conversation_digests(format_conversations(chain_turns(turns))).drop("formatted_chars")

@@ -40,8 +40,8 @@ def test_overlaps_equal_those_of_all_alignments(spark, broadcast_bytes):
 
     rows = odd_rows(leak() for _ in range(150))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        benchmark = documents(spark, items + items, ITEMS)
-        found = bag(benchmark_overlaps(documents(spark, rows), benchmark, SeedScheme(), broadcast_bytes).drop("identity"))
+        docs, benchmark = documents(spark, rows), documents(spark, items + items, ITEMS)
+        found = bag(benchmark_overlaps(docs, benchmark, SeedScheme(), broadcast_bytes).drop("identity"))
     assert 50 < len(found) < 150
     assert found == bag(overlaps_by_hand(rows, items))
 

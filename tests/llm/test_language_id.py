@@ -56,7 +56,7 @@ def test_whole_texts_decide_and_letterless_ones_have_no_language(spark, identifi
     random = Random(9)
     late = f"{sentence(random, 'aa', 9000)} {sentence(random, 'bb', 30_000)}"
     buried = f"{'1 ' * 5000}{sentence(random, 'cc')}"
-    expected = [(late, "bb"), (buried, "cc"), ("ABC ABC", "aa"), (None, "und"), ("", "und"), ("1 \U0001f6d2!", "und")] * 2
+    expected = [(late, "bb"), (buried, "cc"), ("ABC ABC", "aa"), (None, "und"), ("", "und"), ("1 €!", "und")] * 2
     docs = documents(spark, [(None, text, "cc") for text, _ in expected], LABELLED)
     predicted = docs.select("text", identifier.predict(docs).alias("p")).select("text", "p.*").collect()
     assert bag(row[:2] for row in predicted) == bag(expected)

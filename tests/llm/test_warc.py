@@ -49,7 +49,8 @@ def read(spark, folder: Path, *contents: bytes):
 
 
 def test_odd_pages_come_back_as_they_were(spark, tmp_path):
-    texts = [None, "", "é\U0001f6d2\r\n\r\nWARC/1.1\r\n0\r\n\r\n", "<p>long</p>" * 3000, *["same " * 99] * 40, "ab", "ab"]
+    texts = [None, "", "é\U0001f6d2\r\n\r\nWARC/1.1\r\n0\r\n\r\n", "<p>long</p>" * 3000]
+    texts += ["same " * 99] * 40 + ["ab"] * 2
     rows = [(i, "http://a.invalid/é x\r\nWARC-Type: y" if i % 2 else None, text) for i, text in enumerate(texts)]
     rows += [rows[3], (None, None, texts[2]), (-(2**63), "", "alone")]
     layout = ArchiveLayout(file_bytes=2000, segment_bytes=200, chunk_bytes=7, min_revisit_bytes=3)

@@ -1,6 +1,5 @@
 """Near-duplicate documents by SimHash (Charikar, 2002). Texts stay where they are; only fingerprints move."""
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
