@@ -31,7 +31,9 @@ def assert_meets_definition(result: DataFrame, job: Callable, folder: str | Path
     expected = duckdb_over(folder).sql(sql_definition(job))
     kinds = [str(kind).lower().replace(" ", "") for kind in expected.types]
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-    assert bag(result) == bag(expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, f"{job.__name__} has no rows on {folder}, so the comparison would prove nothing"
+    assert bag(result) == bag(rows)
 
 
 @contextmanager
@@ -49,6 +51,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def row_traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Counts, once the block has ended, the rows that its tasks ``read`` from files and have ``written`` to files."""
+    context, traffic = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield traffic
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        traffic.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def contents(warehouse) -> dict:
     """Every row of every table."""
     return {address: bag(table.read()) for address, table in warehouse.tables().items()}

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, settings
+from tests.support import bag, row_traffic, settings
 from tillhouse.session import small_frame
 from tillhouse.warehouse import Layout, Table
 
@@ -30,16 +30,15 @@ def reopened(table: Table) -> Table:
 
 
 @pytest.mark.parametrize("layout", [MONTHLY, Layout("at")], ids=["monthly", "flat"])
-@pytest.mark.parametrize("broadcast_limit", [0, 1000], ids=["shuffled", "broadcast"])
-def test_merges_behave_like_a_dictionary(spark, tmp_path, frame, monkeypatch, layout, broadcast_limit):
-    monkeypatch.setattr("tillhouse.warehouse.keys.MAX_BROADCAST_VALUES", broadcast_limit)
-    monkeypatch.setattr("tillhouse.warehouse.table.FEW_ROWS", 2)
+@pytest.mark.parametrize("broadcast_limit", [-1, 1 << 20], ids=["shuffled", "broadcast"])
+def test_merges_behave_like_a_dictionary(spark, tmp_path, frame, layout, broadcast_limit):
     random, expected = Random(broadcast_limit), {}
     for step in range(6):
         ids = random.sample([None, -(2**63), 2**63 - 1, *range(8)], random.randrange(1, 7))
         changes = [(id_, f"v{step}", random.choice([None, JAN, FEB, MAR]), random.random() < 0.3) for id_ in ids]
         table = Table(spark, str(tmp_path), layout)
-        counts = table.merge(frame(*changes, ddl=f"{DDL}, gone boolean"), ["id"], delete="gone")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit)}):
+            counts = table.merge(frame(*changes, ddl=f"{DDL}, gone boolean"), ["id"], delete="gone")
 
         assert counts.dropped == sum(expected.pop(id_, None) is not None for id_ in ids)
         expected |= {row[0]: row[:3] for row in changes if not row[3]}
@@ -49,21 +48,37 @@ def test_merges_behave_like_a_dictionary(spark, tmp_path, frame, monkeypatch, la
         assert table.newest == max((row[2] for row in expected.values() if row[2]), default=None)
 
 
-def test_a_merge_rewrites_only_the_months_that_lose_a_row(table, frame):
-    table.overwrite(frame((1, "a", JAN), (2, "b", FEB), (3, "c", FEB)))
+@pytest.mark.parametrize("layout", [MONTHLY, Layout("at")], ids=["monthly", "flat"])
+@pytest.mark.parametrize("key", ["id", "value"])
+def test_a_large_batch_with_edits_in_every_month_rewrites_no_stored_row(spark, tmp_path, layout, key):
+    def rows(*ids: int):
+        at = "make_timestamp_ntz(2025, id % 12 + 1, 1, 0, 0, 0) AS at"
+        return spark.range(*ids).selectExpr("id", "string(id) AS value", at)
+
+    table = Table(spark, str(tmp_path), layout)
+    table.overwrite(rows(60_000))
     before = set(table.read().inputFiles())
-    table.merge(frame((2, "moved", MAR), (4, "new", JAN)), ["id"])
-    assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["_month=202601"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), row_traffic(spark) as traffic:
+        counts = table.merge(rows(60_000, 70_000).union(rows(0, 60_000, 1001)), [key])
+    assert (counts.written, counts.dropped, traffic["written"]) == (10_060, 60, 10_060 + 60)
+    assert before < set(table.read().inputFiles())
+    assert table.read().exceptAll(rows(70_000)).isEmpty() and table.read().count() == 70_000
 
 
-def test_a_small_batch_rewrites_only_the_files_that_hold_its_keys(spark, table, frame):
-    with settings(spark, ONE_ROW_PER_FILE):
-        table.overwrite(frame(*((id_, "a", JAN) for id_ in range(5))))
-    before = set(table.read().inputFiles())
-    for id_ in (1, 3):
-        table.merge(frame((id_, "b", JAN)), ["id"])
-    assert len(before & set(table.read().inputFiles())) == 3
-    assert bag(reopened(table).read()) == bag((id_, "ab"[id_ % 2], JAN) for id_ in range(5))
+def test_of_repeated_keys_the_newest_is_stored_in_any_order(table, frame):
+    batch = [(1, "old", JAN), (1, "new", FEB), (1, "undated", None), (2, "b", JAN), (2, "c", JAN), (None, "n", JAN)] * 2
+    table.merge(frame(*batch), ["id"])
+    first = bag(table.read())
+    assert table.merge(frame(*reversed(batch)), ["id"]).written == table.row_count == 3
+    assert bag(table.read()) == first and (1, "new", FEB) in first
+
+
+def test_compaction_forgets_dropped_rows(table, frame):
+    table.overwrite(frame((1, "a", JAN), (2, "b", JAN)))
+    table.merge(frame((2, "c", JAN)), ["id"])
+    table.compact()
+    [file] = table.read().inputFiles()
+    assert bag(table.spark.read.schema(DDL).parquet(file)) == bag([(1, "a", JAN), (2, "c", JAN)])
 
 
 def test_an_empty_batch_leaves_no_trace(table, frame):
@@ -123,7 +138,7 @@ def test_an_overtaken_writer_fails(table, frame):
 def test_a_repeated_batch_is_skipped_even_after_compaction(table, frame):
     for batch in range(3):
         table.append(frame((batch, "a", JAN)), batch)
-    table.compact(max_parts=2)
+    table.compact()
     assert reopened(table).append(frame((2, "a", JAN)), batch=2) == 0
     assert bag(reopened(table).read()) == bag((id_, "a", JAN) for id_ in range(3))
     assert len(table.read().inputFiles()) == 1

@@ -37,7 +37,7 @@ class CurrentLines(FeedJob):
         priced = newest.select(*newest.drop(*stamps).columns, line_amount().alias("line_amount"), *stamps)
         # The lines go first, so that after a stop in between the same withdrawals are still new.
         lines.merge(priced.withColumn("withdrawn", invalid), [key], delete="withdrawn")
-        withdrawals.append(changes.where(invalid).distinct(), batch.number)
+        withdrawals.append(changes.where(invalid).distinct(), batch.number, order=[key])
 
 
 class LineMatches(FeedJob):

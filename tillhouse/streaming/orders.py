@@ -50,20 +50,20 @@ class StoreDailyRevenue(FeedJob):
         before = _revenue(old_lines, old_orders)
         after = _revenue(overlaid(old_lines, new_lines, ORDER_ITEMS.key), overlaid(old_orders, new_orders, ORDERS.key))
         # The summary needs both states as they were, so it goes first, and only once for this batch.
-        self._adjust(before, after, batch.number)
+        self._adjust(batch, before, after)
         side_by_side(
             self.warehouse.spark,
             lambda: order_state.merge(new_orders, [ORDERS.key]),
             lambda: line_state.merge(new_lines, [ORDER_ITEMS.key]),
         )
 
-    def _adjust(self, before: DataFrame, after: DataFrame, number: int | None) -> None:
+    def _adjust(self, batch: Batch, before: DataFrame, after: DataFrame) -> None:
         summary, key = self.output(), ["store_id", "order_day"]
         entries = after.union(before.selectExpr(*key, "-line_count", "-units", "-amount"))
-        if summary.exists:
-            entries = entries.unionByName(summary.read())
+        entries = batch.keep(entries.groupBy(key).agg(*summed_measures()))
+        entries = entries.union(batch.stored(summary, entries.select(key), like=entries))
         totals = entries.groupBy(key).agg(*summed_measures()).selectExpr("*", "line_count = 0 AS emptied")
-        summary.merge(totals, key, delete="emptied", batch=number)
+        summary.merge(totals, key, delete="emptied", batch=batch.number)
 
 
 def _revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ class StalledOrders(FeedJob):
         earlier = batch.stored(alerts, affected, like=affected).withColumn("outdated", F.lit(True))
         # The alerts go first, since storing the events moves the clock past the deadlines just looked at.
         alerts.merge(stalled.unionByName(earlier, allowMissingColumns=True), ["order_id"], delete="outdated")
-        events.append(arrived, batch.number)
+        events.append(arrived, batch.number, order=["order_id"])
 
     def _stalled(self, events: DataFrame, now: datetime) -> DataFrame:
         overdue = (

@@ -1,4 +1,4 @@
-"""The description of a stored table: which Parquet files it consists of, and what they hold."""
+"""The description of a stored table: which folders of Parquet it consists of, and what they hold."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -31,27 +31,25 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class Part:
-    """A folder ``<write>/<month>`` below a table's data folder, or one file in it. No row is after ``newest``."""
+class Write:
+    """A ``folder`` with rows of some ``months``, none after ``newest``. It ``drops`` so many rows of earlier writes."""
 
-    path: str
+    folder: str
+    months: Sequence[int]
     newest: datetime | None
-
-    @property
-    def month(self) -> int:
-        return int(self.path.split("/")[1].removeprefix(f"{MONTH}="))
+    drops: int
 
 
 @dataclass(frozen=True)
 class Contents:
-    """The ``parts`` of a table and their ``rows``, of which some are ``undated``.
+    """The ``writes`` of a table, oldest first, and its ``rows``, of which some are ``undated``.
 
     ``newest`` is the greatest value of the time column, and ``batch`` the stream batch written last.
     """
 
-    parts: Sequence[Part] = ()
+    layout: Layout
+    writes: Sequence[Write] = ()
     schema: StructType = field(default_factory=StructType)
-    layout: Layout = Layout()
     rows: int = 0
     undated: int = 0
     newest: datetime | None = None
@@ -60,7 +58,7 @@ class Contents:
     @classmethod
     def from_json(cls, value: dict) -> "Contents":
         parsed = {
-            "parts": [Part(path, _time(newest)) for path, newest in value["parts"].items()],
+            "writes": [Write(**write | {"newest": _time(write["newest"])}) for write in value["writes"]],
             "schema": StructType.fromJson(value["schema"]),
             "layout": Layout(**value["layout"]),
             "newest": _time(value["newest"]),
@@ -69,7 +67,7 @@ class Contents:
 
     def to_json(self) -> dict:
         return vars(self) | {
-            "parts": {part.path: _text(part.newest) for part in self.parts},
+            "writes": [vars(write) | {"newest": _text(write.newest)} for write in self.writes],
             "schema": self.schema.jsonValue(),
             "layout": vars(self.layout),
             "newest": _text(self.newest),
@@ -78,7 +76,7 @@ class Contents:
     def schema_with(self, incoming: StructType) -> StructType:
         """The stored columns, followed by those that only ``incoming`` has."""
         columns = {column.name: column for column in self.schema}
-        for column in incoming:
+        for column in incoming.toNullable():
             kind = columns.setdefault(column.name, column).dataType.simpleString()
             if kind != column.dataType.simpleString():
                 raise ValueError(f"{column.name} is stored as {kind}; rebuild the table to change its type")

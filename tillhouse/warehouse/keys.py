@@ -1,62 +1,35 @@
 """Finding a batch's keys in a table that is far larger than the batch."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import same_values
 from tillhouse.operators.joins import splittable
 
-MAX_BROADCAST_VALUES = 1_000_000
-_AT_MOST_8_BYTES = {"int", "bigint", "date", "timestamp_ntz"}
-
-
-def key_measures(key: Sequence[str]) -> list[str]:
-    """The SQL aggregates that give the other fields of :class:`Keys`."""
-    any_null = " OR ".join(f"`{name}` IS NULL" for name in key)
-    return [
-        "count(*) AS size",
-        f"count_if({any_null}) AS nulls",
-        f"min(`{key[0]}`) AS lowest",
-        f"max(`{key[0]}`) AS highest",
-    ]
-
-
-@dataclass(frozen=True)
-class Keys:
-    """``size`` rows of key columns, ``nulls`` of them with a null, and the range of the first column."""
-
-    rows: DataFrame
-    size: int
-    nulls: int
-    lowest: object
-    highest: object
-
-    @classmethod
-    def measure(cls, rows: DataFrame) -> "Keys":
-        measures = rows.agg(*map(F.expr, key_measures(rows.columns))).first()
-        return cls(splittable(rows.distinct(), rows.columns[0]), *measures)
-
-    @property
-    def small(self) -> bool:
-        """Whether the keys are known to take at most 8 MB. They are then broadcast, and otherwise shuffled."""
-        narrow = all(kind in _AT_MOST_8_BYTES for _, kind in self.rows.dtypes)
-        return narrow and self.size * len(self.rows.columns) <= MAX_BROADCAST_VALUES
-
-    def found_in(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the keys."""
-        if isinstance(self.lowest, int) and not self.nulls:
-            # Parquet statistics answer this filter, so a batch of recent ids skips the old files.
-            table = table.where(f"`{self.rows.columns[0]}` BETWEEN {self.lowest} AND {self.highest}")
-        return self._join(table, "left_semi")
-
-    def removed_from(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have none of the keys."""
-        return self._join(table, "left_anti")
-
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
-        wanted = self.rows.alias("wanted")
-        equals = "<=>" if self.nulls else "="
-        equal = F.expr(" AND ".join(f"stored.`{name}` {equals} wanted.`{name}`" for name in wanted.columns))
-        return table.alias("stored").join(F.broadcast(wanted) if self.small else wanted, equal, how)
+_RANGES = 16
+
+
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with some row of ``keys`` in all of its columns. Null equals null."""
+    name, kind = keys.dtypes[0]
+    if kind in ("int", "bigint"):
+        table = table.where(_covering(keys, f"`{name}`"))
+    wanted = splittable(keys.distinct(), name).alias("wanted")
+    return table.alias("stored").join(wanted, same_values("stored", "wanted", keys.columns), "left_semi")
+
+
+def _covering(keys: DataFrame, column: str) -> str:
+    """A condition of a few ranges that holds for all ids in ``column``, and that Parquet's statistics can answer.
+
+    A batch has mostly neighbouring ids and a few stragglers. Grouping ids by the logarithm of their distance from the
+    median gives a few hundred groups at most, and the widest gaps between those are left out.
+    """
+    distance = F.expr(f"double({column})") - keys.agg(F.expr(f"percentile_approx({column}, 0.5, 100)")).scalar()
+    groups = keys.withColumn("_group", F.floor(F.asinh(distance) * 4)).groupBy("_group")
+    found = groups.agg(F.min(column), F.max(column)).collect()
+    ranges = sorted((low, high) for group, low, high in found if group is not None)
+    while len(ranges) > _RANGES:
+        at = min(range(1, len(ranges)), key=lambda i: ranges[i][0] - ranges[i - 1][1])
+        ranges[at - 1 : at + 1] = [(ranges[at - 1][0], ranges[at][1])]
+    tests = [f"{column} >= {low} AND {column} <= {high}" for low, high in ranges]
+    return " OR ".join(tests + [f"{column} IS NULL" for group, _, _ in found if group is None]) or "false"

@@ -1,22 +1,21 @@
 """Overwrite, append and merge on Parquet, each of which takes effect whole or not at all."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.files import Files, OwnFolder
 from tillhouse.functions.times import timestamp
-from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, Part, month_number
-from tillhouse.warehouse.keys import Keys, key_measures
+from tillhouse.operators.versions import first_rows
+from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, Write, month_number
+from tillhouse.warehouse.keys import matching
 from tillhouse.warehouse.pointer import Pointer
 
-# Rewriting a table of this size costs less than finding out which of its files to rewrite.
-FEW_ROWS = 200_000
+_ROW_ID, _ROW_ID_DDL = ["_write", "_row"], "_write int, _row bigint"
+_DROPPED = "dropped"
 
 
 @dataclass(frozen=True)
@@ -28,32 +27,24 @@ class MergeCounts:
 
 
 @dataclass(frozen=True)
-class _Written:
-    """Files that exist but belong to no table yet, and the ``measures`` taken while writing them."""
+class _Tally:
+    """What was observed of some rows while they were written."""
 
-    root: OwnFolder
-    contents: Contents
-    measures: dict
-
-
-@dataclass(frozen=True)
-class _Remainder:
-    """The ``parts`` that hold what is left of a table once so many rows, some of them undated, are dropped."""
-
-    parts: Sequence[Part]
-    dropped: int = 0
-    dropped_undated: int = 0
+    rows: int = 0
+    undated: int = 0
+    months: Sequence[int] = ()
+    newest: datetime | None = None
 
 
 class Table:
-    """A set of immutable Parquet files, named by a pointer together with their schema and row count.
+    """Folders of Parquet that never change, named by a pointer together with their schema and row count.
 
-    A DataFrame from :meth:`read` keeps showing the table as it was then. Columns are added without
-    rewriting anything: files that lack a column read it as null. ``layout`` defaults to the stored one,
-    and a different layout takes effect with the next :meth:`overwrite`.
+    A merge rewrites nothing. It adds a folder with its own rows and the ids of the rows that they replace, and
+    readers leave those out by an anti join until :meth:`compact` folds all folders into one.
 
-    A write with a ``batch`` number is skipped if the table already holds that batch. That makes it safe in
-    a micro-batch that Spark repeats after a stop.
+    A DataFrame from :meth:`read` keeps showing the table as it was then. Folders that lack a column read it as null.
+    ``layout`` defaults to the stored one, and a different one takes effect with the next :meth:`overwrite`. A write
+    with a ``batch`` number is skipped if the table already holds that batch, so a micro-batch may be repeated.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
@@ -63,7 +54,7 @@ class Table:
         self._files = Files(spark, location)
         self._pointer = Pointer(self._files, f"{location}/versions")
         stored = self._pointer.value
-        self._stored = Contents.from_json(stored) if stored else Contents(layout=layout or Layout())
+        self._stored = Contents.from_json(stored) if stored else Contents(layout or Layout())
         self._next_layout = layout or self._stored.layout
 
     @property
@@ -89,62 +80,59 @@ class Table:
         return self._stored.newest
 
     def read(self) -> DataFrame:
-        return self._scan(self._stored.parts)
+        return self._scan(self._stored).drop(*_ROW_ID)
 
     def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows dated from ``start`` up to but excluding ``end``. Other months and older writes are not listed."""
-        parts = [part for part in self._stored.parts if part.newest and part.newest >= start]
-        if self.layout.monthly:
-            parts = [part for part in parts if month_number(start) <= part.month <= month_number(end)]
+
+        def may_hold(write: Write, month: int) -> bool:
+            in_range = month_number(start) <= month <= month_number(end) or not self.layout.monthly
+            return in_range and write.newest is not None and write.newest >= start
+
         time = F.col(self.layout.time_column)
-        rows = self._scan(parts).where(time >= timestamp(start))
+        rows = self._scan(self._stored, may_hold).drop(*_ROW_ID).where(time >= timestamp(start))
         return rows if end == datetime.max else rows.where(time < timestamp(end))
 
     def read_undated(self) -> DataFrame:
         """The rows of a monthly table whose time column is null."""
-        return self._scan(part for part in self._stored.parts if part.month == UNDATED)
+        return self._scan(self._stored, lambda _, month: month == UNDATED).drop(*_ROW_ID)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
-        return Keys.measure(keys).found_in(self.read())
+        return matching(self.read(), keys)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table, schema included, and return its new size."""
-        self._point_at(self._write(rows, self._next_layout).contents)
-        return self.row_count
+    def overwrite(self, rows: DataFrame, gather_months: bool = True) -> int:
+        """Replace the table, schema included, and return its new size.
+
+        Without ``gather_months`` nothing is shuffled, and each task writes a file for every month that it holds.
+        """
+        return self._add(Contents(self._next_layout), rows, gather_months=gather_months).written
 
     def copy_from(self, other: "Table") -> None:
-        """Replace the table with the rows, schema and layout of ``other``, without a shuffle."""
-        self._point_at(self._write(other.read(), other.layout, gather_months=False).contents)
+        """Replace the table with the rows, schema and layout of ``other``."""
+        self._add(Contents(other.layout), other.read(), gather_months=False)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add ``rows`` and return their number."""
-        if self._holds(batch):
-            return 0
-        written = self._write(rows, self.layout)
-        self._publish(written, _Remainder(self._stored.parts), batch)
-        return written.contents.rows
+    def append(self, rows: DataFrame, batch: int | None = None, order: Sequence[str] = ()) -> int:
+        """Add ``rows`` and return their number. Files sorted by ``order`` make lookups by those columns cheap."""
+        return 0 if self._holds(batch) else self._add(self._with(batch), rows, order).written
 
     def merge(
         self, changes: DataFrame, key: Sequence[str], *, delete: str | None = None, batch: int | None = None
     ) -> MergeCounts:
         """Drop the stored rows whose ``key`` is in ``changes``, where null equals null, and add ``changes``.
 
-        ``delete`` names a boolean column that marks the changes which only drop. The others must have
-        distinct keys. ``changes`` is computed exactly once, and only files that may lose a row are rewritten.
+        ``delete`` names a boolean column that marks the changes which only drop. Of the others with one key, the
+        newest by the table's time column is stored, and a hash of the row breaks ties. ``changes`` is computed once.
         """
         if self._holds(batch):
             return MergeCounts(0, 0)
-        written = self._write(changes, self.layout, delete, key_measures(key) if self.row_count else ())
-        new, remainder = written.contents, _Remainder(self._stored.parts)
-        if self.row_count and written.measures["size"]:
-            remainder = self._drop(Keys(self._scan(new.parts, new.schema).select(*key), **written.measures))
-        self._publish(written, remainder, batch)
-        return MergeCounts(new.rows, remainder.dropped)
+        time = F.col(self.layout.time_column) if self.layout.time_column else F.lit(0)
+        chosen = first_rows(changes, key, F.expr(_is_set(delete)), time.desc(), F.xxhash64("*"))
+        return self._add(self._with(batch), chosen, key, replacing=True, delete=delete)
 
     def delete(self, keys: DataFrame) -> int:
         """Remove the rows that agree with some row of ``keys`` in all of its columns, and count them."""
-        gone = self.read().limit(0).unionByName(keys.distinct(), allowMissingColumns=True)
+        gone = self.read().limit(0).unionByName(keys, allowMissingColumns=True)
         return self.merge(gone.withColumn("_gone", F.lit(True)), keys.columns, delete="_gone").dropped
 
     def extend_undated(self, rows: DataFrame) -> None:
@@ -152,139 +140,114 @@ class Table:
 
         This is how a history moves on: each change adds a row, and dates the open version that it ends.
         """
-        written = self._write(rows, self.layout)
-        if written.contents.rows > self.undated_count:
-            dated = [part for part in self._stored.parts if part.month != UNDATED]
-            self._publish(written, _Remainder(dated, self.undated_count, self.undated_count))
+        writes = [replace(write, months=sorted({*write.months} - {UNDATED})) for write in self._stored.writes]
+        dated = replace(self._stored, writes=writes, rows=self.row_count - self.undated_count, undated=0)
+        folder, added = self._write(dated, rows)
+        if added.rows > self.undated_count:
+            self._publish(replace(dated, schema=dated.schema_with(rows.schema)), folder, added, _Tally())
         else:
-            written.root.remove()
-
-    def compact(self, max_parts: int = 8) -> None:
-        """Rewrite as well-sized files each month that small batches have broken into too many parts."""
-        parts = self._stored.parts
-        scattered = {month for month, count in Counter(part.month for part in parts).items() if count > max_parts}
-        if scattered:
-            rows = self._scan(part for part in parts if part.month in scattered)
-            rewritten = self._write(rows if self.layout.monthly else rows.hint("rebalance"), self.layout)
-            untouched = [part for part in parts if part.month not in scattered]
-            self._point_at(replace(self._stored, parts=[*untouched, *rewritten.contents.parts]))
+            folder.remove()
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder sorted by its first column, without the rows that were dropped."""
+        if len(self._stored.writes) > 1:
+            rows = self.read() if self.layout.monthly else self.read().hint("rebalance")
+            self._add(Contents(self.layout, batch=self._stored.batch), rows, rows.columns[:1])
 
     def obsolete_paths(self) -> list[str]:
         """Folders and files of earlier versions and stopped writes. They can go once no job is using the table."""
-        live = {f"{self._data}/{part.path}" for part in self._stored.parts}
-        partly_live = {path.rsplit("/", levels)[0] for path in live for levels in (1, 2)}
-
-        def obsolete_in(folder: str) -> list[str]:
-            paths = {f"{folder}/{name}" for name in self._files.names(folder) if name != "_SUCCESS"} - live
-            return [found for path in paths for found in (obsolete_in(path) if path in partly_live else [path])]
-
-        return sorted(obsolete_in(self._data)) + self._pointer.obsolete_files()
+        writes = {write.folder: write for write in self._stored.writes}
+        unused = [name for name in self._files.names(self._data) if name not in writes]
+        for folder, write in writes.items():
+            used = {"_SUCCESS", write.drops and _DROPPED, *(f"{MONTH}={month}" for month in write.months)}
+            unused += [f"{folder}/{name}" for name in self._files.names(f"{self._data}/{folder}") if name not in used]
+        return [f"{self._data}/{name}" for name in sorted(unused)] + self._pointer.obsolete_files()
 
     def _holds(self, batch: int | None) -> bool:
         return batch is not None and self._stored.batch == batch
 
-    def _entries(self, folder: str) -> list[str]:
-        """The months of a write, or the data files of a month."""
-        names = self._files.names(f"{self._data}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{MONTH}=") or name.endswith(".parquet")]
+    def _with(self, batch: int | None) -> Contents:
+        return self._stored if batch is None else replace(self._stored, batch=batch)
 
-    def _scan(self, parts: Iterable[Part], schema: StructType | None = None) -> DataFrame:
-        if schema is None and not self.exists:
+    def _scan(self, contents: Contents, wanted: Callable[[Write, int], bool] = lambda *_: True) -> DataFrame:
+        """The rows of the ``wanted`` months that no later write has dropped, with their ids."""
+        if not contents.writes:
             raise FileNotFoundError(f"no table at {self.location}")
-        paths = [f"{self._data}/{part.path}" for part in parts]
-        return self.spark.read.schema(schema or self._stored.schema).parquet(*paths)
-
-    def _write(
+        months, drops = [], []
+        for write in contents.writes:
+            if months and write.drops:
+                drops.append(f"{self._data}/{write.folder}/{_DROPPED}")
+            months += [f"{self._data}/{write.folder}/{MONTH}={m}" for m in write.months if wanted(write, m)]
+        rows = self.spark.read.schema(f"{contents.schema.toDDL()}, {_ROW_ID_DDL}").parquet(*months)
+        return rows.join(self.spark.read.schema(_ROW_ID_DDL).parquet(*drops), _ROW_ID, "left_anti") if drops else rows
+
+    def _add(
         self,
+        base: Contents,
         rows: DataFrame,
-        layout: Layout,
+        key: Sequence[str] = (),
+        replacing: bool = False,
         delete: str | None = None,
-        measures: Sequence[str] = (),
         gather_months: bool = True,
-    ) -> _Written:
-        schema = StructType([column for column in rows.schema.toNullable() if column.name != delete])
-        if delete:
-            rows = rows.selectExpr("*", f"IF(`{delete}`, {DELETED}, {layout.month}) AS {MONTH}").drop(delete)
+    ) -> MergeCounts:
+        """Make the table ``base`` and ``rows``, less the rows of ``base`` whose ``key`` they are ``replacing``."""
+        base = replace(base, schema=base.schema_with((rows.drop(delete) if delete else rows).schema))
+        (folder, added), dropped = self._write(base, rows, key, delete, gather_months), _Tally()
+        if replacing and base.rows and added.months:
+            written = (f"{folder.location}/{MONTH}={month}" for month in added.months)
+            keys = self.spark.read.schema(base.schema).parquet(*written).select(*key)
+            replaced = matching(self._scan(base), keys).selectExpr("*", f"{base.layout.month} AS {MONTH}")
+            replaced, tally = _observed(replaced, base.layout)
+            replaced.select(_ROW_ID).write.parquet(f"{folder.location}/{_DROPPED}")
+            dropped = tally()
+        if added.rows or dropped.rows or base != self._stored:
+            self._publish(base, folder, added, dropped)
         else:
-            rows = rows.selectExpr("*", f"{layout.month} AS {MONTH}")
-        if layout.monthly and gather_months:
-            # Otherwise each task writes a small file for every month. A rebalance still splits a large one.
-            rows = rows.hint("rebalance", MONTH)
+            folder.remove()
+        return MergeCounts(added.rows, dropped.rows)
 
-        kept = f"{MONTH} != {DELETED}" if delete else "true"
-        measures = [f"count_if({kept}) AS rows", f"count_if({MONTH} = {UNDATED}) AS undated", *measures]
-        if layout.time_column:
-            measures.append(f"CAST(max(IF({kept}, `{layout.time_column}`, NULL)) AS timestamp_ntz) AS newest")
-        root, observation = self._files.new_folder(self._data, "write"), Observation()
-        rows = rows.observe(observation, *map(F.expr, measures))
-        if layout.monthly or delete:
-            rows.write.partitionBy(MONTH).parquet(root.location)
-        else:
-            # A partitioned write would sort all rows, even by a constant.
-            rows.drop(MONTH).write.parquet(f"{root.location}/{MONTH}={UNDATED}")
-
-        seen = observation.get
-        described = {name: seen.pop(name, None) for name in ("rows", "undated", "newest")}
-        parts = [Part(path, described["newest"]) for path in self._entries(root.name)]
-        return _Written(root, Contents(parts, schema, layout, **described), seen)
-
-    def _drop(self, keys: Keys) -> _Remainder:
-        """Rewrite the files that hold few ``keys``, or the whole months that hold many, without those rows."""
-        if not self.layout.monthly and (self.row_count <= FEW_ROWS or not keys.small):
-            rest = self._write(keys.removed_from(self.read()), self.layout).contents
-            return _Remainder(rest.parts, self.row_count - rest.rows, self.row_count - rest.rows)
-
-        file = "substring_index(_metadata.file_path, '/', -3)" if keys.small else "NULL"
-        located = self.read().selectExpr("*", f"{self.layout.month} AS {MONTH}", f"{file} AS _file")
-        losses = keys.found_in(located).groupBy(MONTH, "_file").count().collect()
-        if keys.small:
-            touched, untouched = self._pick_files({file for _, file, _ in losses})
+    def _write(
+        self, base: Contents, rows: DataFrame, order: Sequence[str] = (), delete: str | None = None, gather: bool = True
+    ) -> tuple[OwnFolder, _Tally]:
+        rows = rows.selectExpr("*", f"IF({_is_set(delete)}, {DELETED}, {base.layout.month}) AS {MONTH}")
+        if base.layout.monthly and gather:
+            # A rebalance still splits a large month over many tasks.
+            rows = rows.hint("rebalance", MONTH)
+        ids = (f"{len(base.writes)} AS _write", "monotonically_increasing_id() AS _row")
+        rows, tally = _observed(rows.selectExpr("*", *ids).drop(*filter(None, [delete])), base.layout)
+        folder = self._files.new_folder(self._data, "write")
+        if base.layout.monthly or delete:
+            rows.sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(folder.location)
         else:
-            touched, untouched = self._pick_months({month for month, _, _ in losses})
-        if touched:
-            mixed_by_shuffle = len(losses) > 1 and not keys.small
-            rest = keys.removed_from(self._scan(touched))
-            untouched += self._write(rest, self.layout, gather_months=mixed_by_shuffle).contents.parts
-        undated = sum(rows for month, _, rows in losses if month == UNDATED)
-        return _Remainder(untouched, sum(rows for _, _, rows in losses), undated)
-
-    def _pick_months(self, months: set[int]) -> tuple[list[Part], list[Part]]:
-        parts = self._stored.parts
-        return [part for part in parts if part.month in months], [part for part in parts if part.month not in months]
-
-    def _pick_files(self, files: set[str]) -> tuple[list[Part], list[Part]]:
-        folders = {file.rpartition("/")[0] for file in files}
-        parts = [
-            Part(path, part.newest)
-            for part in self._stored.parts
-            for path in (self._entries(part.path) if part.path in folders else [part.path])
-        ]
-        return [part for part in parts if part.path in files], [part for part in parts if part.path not in files]
-
-    def _publish(self, written: _Written, remainder: _Remainder, batch: int | None = None) -> None:
-        old, new = self._stored, written.contents
-        schema = old.schema_with(new.schema)
-        if not new.rows and not remainder.dropped and schema == old.schema and batch is None:
-            written.root.remove()
-            return
-        contents = Contents(
-            parts=[*remainder.parts, *(part for part in new.parts if part.month != DELETED)],
-            schema=schema,
-            layout=old.layout,
-            rows=old.rows + new.rows - remainder.dropped,
-            undated=old.undated + new.undated - remainder.dropped_undated,
-            newest=max(filter(None, (old.newest, new.newest)), default=None),
-            batch=old.batch if batch is None else batch,
+            rows = rows.sortWithinPartitions(*order) if order else rows
+            rows.drop(MONTH).write.parquet(f"{folder.location}/{MONTH}={UNDATED}")
+        return folder, tally()
+
+    def _publish(self, base: Contents, folder: OwnFolder, added: _Tally, dropped: _Tally) -> None:
+        contents = replace(
+            base,
+            writes=[*base.writes, Write(folder.name, sorted({*added.months} - {DELETED}), added.newest, dropped.rows)],
+            rows=base.rows + added.rows - dropped.rows,
+            undated=base.undated + added.undated - dropped.undated,
+            newest=max(filter(None, (base.newest, added.newest)), default=None),
         )
-        if remainder.dropped and contents.newest != new.newest:
-            contents = replace(contents, newest=self._find_newest(contents))
-        self._point_at(contents)
-
-    def _find_newest(self, contents: Contents) -> datetime | None:
-        last_month = max((part.month for part in contents.parts), default=UNDATED)
-        rows = self._scan((part for part in contents.parts if part.month == last_month), contents.schema)
-        return rows.agg(F.max(contents.layout.time_column).cast("timestamp_ntz")).first()[0]
-
-    def _point_at(self, contents: Contents) -> None:
+        if contents.newest == dropped.newest != added.newest:
+            newest = F.max(base.layout.time_column).cast("timestamp_ntz")
+            contents = replace(contents, newest=self._scan(contents).agg(newest).first()[0])
         self._pointer.move(contents.to_json())
         self._stored = contents
+
+
+def _is_set(flag: str | None) -> str:
+    return f"`{flag}` IS TRUE" if flag else "false"
+
+
+def _observed(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[], _Tally]]:
+    """``rows``, and a function that gives their tally once they have been written."""
+    observation, kept = Observation(), f"{MONTH} != {DELETED}"
+    measures = {"rows": f"count_if({kept})", "undated": f"count_if({MONTH} = {UNDATED})"}
+    measures["months"] = f"collect_set({MONTH})"
+    if layout.time_column:
+        measures["newest"] = f"CAST(max(IF({kept}, `{layout.time_column}`, NULL)) AS timestamp_ntz)"
+    observed = rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    return observed, lambda: _Tally(**observation.get)
