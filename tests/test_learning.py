@@ -136,6 +136,23 @@ def test_the_forecast_follows_the_weekly_rhythm_and_shrugs_off_a_freak_sale(spar
         assert row.forecast_units == pytest.approx(0 if row.store_id == 9 else usual(row.forecast_day), rel=0.1)
 
 
+def test_the_first_of_two_years_has_a_say_in_the_forecast(spark, tmp_path):
+    def forecast(first_year_units):
+        days = [(AFTER + timedelta(days=n), n < -365) for n in range(-730, 0)]
+        sales = [(1, day, first_year_units if early else 10) for day, early in days] + [(2, day, 10) for day, _ in days]
+        sales += [(3, day, 10) for day, early in days if early]
+        rows = [
+            version(order_id=i, order_item_id=i, store_id=store, order_date=day, quantity=units, unit_price=Decimal(1))
+            for i, (store, day, units) in enumerate(sales)
+        ]
+        feed = write_feed(tmp_path / str(first_year_units), {"orders": rows, "order_items": rows})
+        return {row.store_id: row.forecast_units for row in store_demand_forecast(spark, feed, days=1).collect()}
+
+    steady, once_busy = forecast(10), forecast(90)
+    assert steady[1] == pytest.approx(steady[2]) == pytest.approx(10, rel=0.1)
+    assert once_busy[1] > 1.5 * once_busy[2] and 0.1 < steady[3] < 2
+
+
 def test_voided_orders_have_the_higher_risk(spark, trade):
     scored = order_void_risk(spark, trade).toArrow().to_pandas()
     voided, others = scored.voided.sum(), (~scored.voided).sum()

@@ -1,7 +1,8 @@
 """Daily demand for each store.
 
 One store's days are too noisy to show a weekly rhythm or a trend, while the whole chain's show both. So units are
-modelled as a store's size times an index of the day that all stores share, and only that index is forecast.
+modelled as a store's size times an index of the day that all stores share, and only that index is forecast. Every
+day of the history takes part, with a weight that fades with its age.
 """
 
 from datetime import date
@@ -15,94 +16,97 @@ from tillhouse.defaults import PREDICT_FROM
 from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
-_HISTORY_DAYS = 52 * 7
-_LEVEL_WEEKS = 4
-_DAILY_DECAY = 0.5 ** (1 / 90)
-_OUTLIER_FACTOR = 10
+_HALF_BELIEVED_AT = 10
 _FITTING_STEPS = 50
 
 
 def store_demand_forecast(
-    spark: SparkSession, folder: str, first_day: date = PREDICT_FROM, days: int = 28
+    spark: SparkSession,
+    folder: str,
+    first_day: date = PREDICT_FROM,
+    days: int = 28,
+    half_life_days: float = 120.0,
+    level_half_life_days: float = 14.0,
 ) -> DataFrame:
     """Forecast and actual units for each day from ``first_day`` on, for every store that sold before it.
 
-    The actual units let a past ``first_day`` measure the forecast. They are zero for days yet to come.
+    A day's say in the stores' sizes and the weekly rhythm halves every ``half_life_days``, and its say in the chain's
+    present level every ``level_half_life_days``. The actual units let a past ``first_day`` measure the forecast. They
+    are zero for days yet to come.
     """
-    daily = (
+    daily = materialize(
         Sales.open(spark, folder)
         .orders()
         .dropna(subset=["store_id", "order_date"])
         .groupBy("store_id", F.to_date("order_date").alias("day"))
         .agg(F.sum("units").alias("units"))
     )
-    return forecast_demand(materialize(daily), first_day, days)
-
-
-def forecast_demand(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """The forecast from rows of ``store_id``, ``day`` and ``units``, of which only the earlier are learned from."""
     history = _history(daily, first_day)
-    stores = history.groupBy("store_id").agg(
-        F.expr(f"sum(IF(age < {_HISTORY_DAYS}, units * pow({_DAILY_DECAY}, age), 0)) AS units"),
-        F.expr(f"least(max(age), {_HISTORY_DAYS - 1}) AS age"),
-    )
-    index, exposure = _fit_index(_units_by_age(history), _units_by_age(stores))
-
-    exposures = small_frame(daily.sparkSession, enumerate(exposure.tolist()), "age int, exposure double")
-    size = F.expr("coalesce(try_divide(units, exposure), 0)")
+    faded = F.expr(f"sum(units * pow(0.5, age / double({half_life_days}))) AS units")
+    stores = history.groupBy("store_id").agg(faded, F.expr("max(age) AS age"))
+    chain_units = _units_by_age(history)
+    ages = np.arange(len(chain_units))
+    weights = 0.5 ** (ages / half_life_days)
+    open_sizes = _fit_open_sizes(chain_units, _units_by_age(stores), weights)
+    index = _ratio(chain_units, open_sizes)
+
+    level = _weighted_median(index.reshape(-1, 7).sum(axis=1), 0.5 ** (ages[::7] / level_half_life_days))
+    rhythm = _ratio(*(np.bincount(ages % 7, weights * values) for values in (chain_units, open_sizes)))[::-1]
+    next_week = F.lit((level * rhythm / (rhythm.sum() or 1)).tolist())
+    exposures = small_frame(spark, enumerate(np.cumsum(weights * index).tolist()), "age int, exposure double")
     forecasts = (
         stores.join(F.broadcast(exposures), "age")
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
         .select(
             "store_id",
             F.expr(f"date_add(DATE '{first_day}', ahead) AS day"),
-            (size * F.get(F.lit(_next_week(index).tolist()), F.col("ahead") % 7)).alias("forecast_units"),
+            (F.expr("coalesce(try_divide(units, exposure), 0)") * F.get(next_week, F.col("ahead") % 7)).alias("guess"),
         )
     )
     return forecasts.join(daily, ["store_id", "day"], "left").selectExpr(
-        "store_id", "day AS forecast_day", "coalesce(units, 0) AS actual_units", "forecast_units"
+        "store_id", "day AS forecast_day", "coalesce(units, 0) AS actual_units", "guess AS forecast_units"
     )
 
 
 def _history(daily: DataFrame, first_day: date) -> DataFrame:
-    """Units by ``age`` in days, from 0 for the last day known. A freak day counts as a multiple of the usual."""
-    usual = F.percentile_approx("units", 0.5).over(Window.partitionBy("store_id"))
+    """Units by ``age`` in days, from 0 for the last day known, made robust against slips of the keyboard.
+
+    A day is believed the less the further it lies above its store's geometric mean, which stands in for the rest of it.
+    """
+    usual = F.exp(F.avg(F.log("units")).over(Window.partitionBy("store_id")))
+    belief = 1 / (1 + (F.col("units") / usual / _HALF_BELIEVED_AT) ** 4)
     return daily.where(f"day < DATE '{first_day}'").select(
         "store_id",
         F.expr(f"datediff(DATE '{first_day}', day) - 1 AS age"),
-        F.least("units", usual.cast("double") * _OUTLIER_FACTOR).alias("units"),
+        (belief * F.col("units") + (1 - belief) * usual).alias("units"),
     )
 
 
 def _units_by_age(rows: DataFrame) -> np.ndarray:
-    """One total for each day of a year, however large the tables are."""
-    totals = np.zeros(_HISTORY_DAYS)
-    for age, units in rows.where(f"age < {_HISTORY_DAYS}").groupBy("age").sum("units").collect():
-        totals[age] = units
+    """One total for each day of the calendar back to the week of the first sale, however large the tables are."""
+    found = dict(rows.groupBy("age").sum("units").collect())
+    totals = np.zeros(max(found, default=0) // 7 * 7 + 7)
+    totals[list(found)] = list(found.values())
     return totals
 
 
-def _fit_index(chain_units: np.ndarray, cohort_units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index by age, and its weighted sum over the life of a store of each age.
+def _fit_open_sizes(chain_units: np.ndarray, cohort_units: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By age, the summed size of the stores that had opened.
 
     ``cohort_units`` are the weighted units of the stores of each age. Sizes and index are fitted in turn, each given
     the other, so that a store's opening is not mistaken for growth in all the others.
     """
-    weights, index = _DAILY_DECAY ** np.arange(_HISTORY_DAYS), chain_units
+    open_sizes = np.ones_like(chain_units)
     for _ in range(_FITTING_STEPS):
-        cohort_sizes = _ratio(cohort_units, np.cumsum(weights * index))
-        index = _ratio(chain_units, np.cumsum(cohort_sizes[::-1])[::-1])
-    return index, np.cumsum(weights * index)
+        cohort_sizes = _ratio(cohort_units, np.cumsum(weights * _ratio(chain_units, open_sizes)))
+        open_sizes = np.cumsum(cohort_sizes[::-1])[::-1]
+    return open_sizes
 
 
-def _next_week(index: np.ndarray) -> np.ndarray:
-    """The index on each of the next seven days: a typical recent week, shared out by the weekly rhythm."""
-    if not index.any():
-        return np.zeros(7)
-    weeks = index.reshape(-1, 7)
-    level = np.median(np.trim_zeros(weeks.sum(axis=1), "b")[:_LEVEL_WEEKS])
-    return level * weeks.sum(axis=0)[::-1] / index.sum()
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = values.argsort()
+    return values[order][weights[order].cumsum().searchsorted(weights.sum() / 2)]
 
 
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)
+    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 1e-200)
