@@ -14,8 +14,8 @@ START = datetime(2025, 3, 9)
 
 
 @pytest.mark.parametrize("extend_first", [False, True])
-@pytest.mark.parametrize("versions_per_cell", [1, 1000])
-def test_as_of_join_agrees_with_brute_force(spark, extend_first, versions_per_cell):
+@pytest.mark.parametrize("max_comparisons", [1, 1000])
+def test_as_of_join_agrees_with_brute_force(spark, extend_first, max_comparisons):
     random, history = Random(2), []
     for key, versions, unit in [(1, 40, timedelta(hours=1)), (2, 1, timedelta(hours=1)), (3, 9, timedelta.resolution)]:
         starts = sorted(START + n * unit for n in random.sample(range(60), versions))
@@ -38,7 +38,7 @@ def test_as_of_join_agrees_with_brute_force(spark, extend_first, versions_per_ce
         "at",
         {"label": "text"},
         extend_first=extend_first,
-        versions_per_cell=versions_per_cell,
+        max_comparisons=max_comparisons,
     )
     assert bag(joined) == bag((*fact, label(*fact)) for fact in facts)
 
@@ -56,6 +56,19 @@ def test_a_burst_of_versions_is_not_compared_with_every_later_fact(spark):
     assert bag(joined.groupBy("version").count()) == bag([(count - 1, count)])
 
 
+def test_a_first_version_from_year_one_does_not_bunch_the_others(spark):
+    """Comparing every fact with every version would take 10 ** 11 steps here."""
+    count, start = 300_000, f"TIMESTAMP_NTZ '{START}'"
+    history = spark.range(count).selectExpr(
+        "1 AS key",
+        "id AS number",
+        f"IF(id = 0, TIMESTAMP_NTZ '0001-01-01', {start} + id * INTERVAL 1 SECOND) AS valid_from",
+        f"{start} + (id + 1) * INTERVAL 1 SECOND AS valid_to",
+    )
+    facts = spark.range(count).selectExpr("1 AS key", "id", f"{start} + (id + id % 2 / 2) * INTERVAL 1 SECOND AS at")
+    assert as_of_join(facts, history, "key", "at", {"version": "number"}).where("version = id").count() == count
+
+
 def test_marking_members_neither_multiplies_rows_nor_matches_null(spark):
     rows = small_frame(spark, [(1,), (2,), (None,)], "id int")
     members = small_frame(spark, [(1,), (1,), (None,)], "other int")

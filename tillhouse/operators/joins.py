@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.operators.ordering import OrderedGroups, over_groups
+from tillhouse.scratch import materialize, materialize_counted
 
-VERSIONS_PER_CELL = 8
-_MAX_CELLS = 1 << 20
-_CELL_BEFORE, _CELL_AFTER = "IF(_cells > 1, -1, 0)", "IF(_cells > 1, _cells, 0)"
+MAX_COMPARISONS = 32
 
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
@@ -43,7 +42,7 @@ def as_of_join(
     columns: Mapping[str, str],
     *,
     extend_first: bool = False,
-    versions_per_cell: int = VERSIONS_PER_CELL,
+    max_comparisons: int = MAX_COMPARISONS,
 ) -> DataFrame:
     """Add to each fact the version of its ``key`` that was valid ``at`` its time, or nulls if none was.
 
@@ -51,39 +50,35 @@ def as_of_join(
     ``columns`` maps new names to its columns. With ``extend_first`` a key's first version also covers all
     earlier times, which suits histories that were started after the facts.
 
-    A join on the key alone would compare each fact with every version of its key. So the life of a key
-    with many versions is divided into equal cells of time, and the join is on key and cell.
+    A join on the key alone compares each fact with every version of its key. So for a key with more than
+    ``max_comparisons`` versions, one pass in time order first names the only version that can fit each moment.
     """
     wanted = [f"`{old}` AS `{new}`" for new, old in columns.items()]
-    history = history.selectExpr(f"`{key}`", "valid_from AS _from", "valid_to AS _to", *wanted)
-    cells = f"least(ceil(count(*) / {versions_per_cell}), {_MAX_CELLS})"
-    width = f"(max(_from) - min(_from)) / {cells} + INTERVAL '0.000001' SECOND"
-    grids = history.groupBy(key).agg(
-        F.expr(f"{cells} AS _cells"), F.expr("min(_from) AS _origin"), F.expr(f"{width} AS _width")
-    )
-    grids = materialize(grids if extend_first else grids.where("_cells > 1"))
-
-    versions = history.join(grids, key, "left")
+    versions = history.selectExpr(f"`{key}` AS _key", "valid_from AS _from", "valid_to AS _to", *wanted)
+    is_long = F.expr(f"count(*) > {max_comparisons} AS _long")
+    lives = versions.groupBy("_key").agg(is_long, F.expr("min(_from) AS _born"))
+    long_lived, any_long = materialize_counted(lives.where("_long"))
+    versions = versions.join(splittable(lives, "_key") if extend_first else long_lived, "_key", "left")
     if extend_first:
-        versions = versions.withColumn("_from", F.expr("nullif(_from, _origin)"))
-    covered = f"sequence({_cell('_from', if_null=_CELL_BEFORE)}, {_cell('_to', if_null=_CELL_AFTER)})"
-    versions = versions.select(
-        F.col(key).alias("_key"), F.expr(f"explode({covered}) AS _version_cell"), "_from", "_to", *columns
-    )
-    placed = facts.join(grids.where("_cells > 1"), key, "left").select(*facts.columns, F.expr(f"{_cell(at)} AS _cell"))
-    valid = F.expr(
-        f"`{key}` = _key AND _cell = _version_cell AND `{at}` IS NOT NULL"
-        f" AND (_from IS NULL OR _from <= `{at}`) AND (_to IS NULL OR `{at}` < _to)"
-    )
-    return placed.join(versions, valid, "left").select(*facts.columns, *columns)
-
-
-def _cell(time: str, if_null: str = "NULL") -> str:
-    """The cell of the column ``time``: 0 for a key without a grid.
-
-    All times before a grid share one more cell, and so do those after it. Only one version can cover either.
-    """
-    return (
-        f"CASE WHEN `{time}` IS NULL THEN {if_null} WHEN `{time}` < _origin THEN {_CELL_BEFORE}"
-        f" ELSE least((`{time}` - _origin) DIV _width, {_CELL_AFTER}) END"
-    )
+        versions = versions.withColumn("_from", F.expr("nullif(_from, _born)"))
+
+    placed = facts.withColumn("_at", F.col(at))
+    valid = f"`{key}` = _key AND _at IS NOT NULL AND (_from IS NULL OR _from <= _at) AND (_to IS NULL OR _at < _to)"
+    if any_long:
+        moments = facts.selectExpr(f"`{key}` AS _key", f"`{at}` AS _at").join(long_lived, "_key", "left_semi")
+        starts = versions.where("_long").selectExpr("_key", "_from AS _at", "_from AS _start")
+        placed = placed.join(_latest_starts(moments, starts).withColumnRenamed("_key", key), [key, "_at"], "left")
+        valid += " AND _start <=> IF(_long, _from, NULL)"
+    return placed.join(versions, F.expr(valid), "left").select(*facts.columns, *columns)
+
+
+def _latest_starts(moments: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each distinct ``_key`` and ``_at``, the last ``_start`` of that key that is not later."""
+
+    def carry(keys: OrderedGroups, events: DataFrame) -> DataFrame:
+        carried = keys.greatest_before(events, "_earlier", F.col("_start"))
+        return carried.selectExpr("_key", "_at", "coalesce(_start, _earlier) AS _start")
+
+    together = starts.unionByName(moments, allowMissingColumns=True).where("_at IS NOT NULL")
+    events = materialize(together.groupBy("_key", "_at").agg(F.max("_start").alias("_start")))
+    return splittable(over_groups(events, ["_key"], "_at", carry), "_key")
