@@ -80,6 +80,19 @@ class Export:
             found[f"unknown_{column[:-3]}"] = row[column] is not None and row[column] not in self.ids[parent]
         return [fault for fault, applies in found.items() if applies]
 
+    def fates(self) -> dict[SourceTable, list[str | None]]:
+        """Why each record is rejected when rejections pass from parents to children; ``None`` if it loads."""
+        fates, loaded = {}, {}
+        for table, rows in self.rows.items():
+            fates[table] = []
+            for row in rows:
+                faults = [f if "unknown" not in f else "unknown_parent" for f in self.faults(table, row)]
+                if row and any(row[column] not in loaded[parent] for column, parent in table.parents.items()):
+                    faults.append("rejected_parent")
+                fates[table].append(next(iter(faults), None))
+            loaded[table] = {None, *(row[table.key] for row, fate in zip(rows, fates[table]) if not fate)}
+        return fates
+
     def report(self) -> list[tuple]:
         loaded, report = {}, []
         for table, rows in self.rows.items():

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.feeds import random_feed, version, write_feed
-from tests.support import assert_meets_definition, bag
+from tests.support import assert_meets_definition, bag, row_traffic
+from tillhouse.model import REVIEWS
 from tillhouse.sources import ChangeFeed
 from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.streaming import lines, orders, products, reviews
+from tillhouse.streaming.batch import Batch
 from tillhouse.warehouse.pointer import Pointer
 
 JOBS = [
@@ -82,6 +84,22 @@ def test_an_order_stalls_through_news_of_others_and_is_cleared_by_a_late_row(spa
     assert alerts_after(1, "fulfilled ", hours=48) == []
 
 
+@pytest.mark.parametrize("kind", [reviews.LatestReviews, reviews.WeeklyRatings])
+def test_an_old_id_or_a_null_one_does_not_make_a_batch_read_the_whole_state(spark, tmp_path, warehouse, kind):
+    def deliver(number, ids):
+        rated = {"rating": 3, "review_date": date(2026, 1, 5), "landed_at": datetime(2026, 1, 6 + number)}
+        delivery = {"reviews": [rated | {"review_id": id_} for id_ in ids]}
+        feed = ChangeFeed(spark, write_feed(tmp_path / str(number), delivery))
+        with row_traffic(spark) as traffic, Batch(number) as batch:
+            kind(feed, warehouse).update(batch, feed.versions(REVIEWS))
+        return traffic
+
+    for number in range(6):
+        deliver(number, range(1000 * number, 1000 * number + 1000))
+    traffic = deliver(6, [None, 7, *range(6000, 6010)])
+    assert traffic["read"] < 2500 and traffic["written"] < 50
+
+
 def test_each_review_file_lands_once(spark, tmp_path, warehouse, monkeypatch):
     inbox, landed = tmp_path / "inbox", datetime(2026, 1, 5, 8)
     inbox.mkdir()

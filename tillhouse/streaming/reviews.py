@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.reviews import RATED, RATED_LOW
 from tillhouse.model import PRODUCTS, REVIEW_FIELDS, REVIEWS
-from tillhouse.scratch import temporary
+from tillhouse.operators.joins import splittable
 from tillhouse.sources import ChangeFeed
-from tillhouse.sources.csv_files import CsvFolder, number_in_blocks
-from tillhouse.sources.csv_records import parse_records
+from tillhouse.sources.csv_files import CsvFolder
+from tillhouse.sources.csv_records import RecordShape, parse_records
 from tillhouse.streaming.batch import Batch
 from tillhouse.streaming.job import FeedJob, StreamJob
 from tillhouse.warehouse import Layer, Table, Warehouse, scratch_warehouse
@@ -38,9 +38,10 @@ class ReviewFiles(StreamJob):
         return self.warehouse.table(Layer.QUARANTINE, "reviews_records")
 
     def apply(self, rows: DataFrame, number: int | None) -> None:
-        origin = ("file_path", "line_no", "landed_at")
-        records = self.inbox.records(number_in_blocks(rows)).withColumn("landed_at", self.landed_at)
-        with temporary(parse_records(records, REVIEW_FIELDS)) as parsed:
+        origin, shape = ("file_path", "line_no", "landed_at"), RecordShape(REVIEW_FIELDS)
+        with Batch(number) as batch:
+            records = self.inbox.records(batch.keep(self.inbox.mark(rows, shape)), shape)
+            parsed = batch.keep(parse_records(records.withColumn("landed_at", self.landed_at), REVIEW_FIELDS))
             self.rejects().append(parsed.where("malformed").select(*origin, "csv_text"), number)
             self.output().append(parsed.where("NOT malformed").select(*origin, *REVIEW_FIELDS), number)
 
@@ -92,11 +93,11 @@ class WeeklyRatings(FeedJob):
         reviews = batch.keep(arrived.distinct().join(seen, "fingerprint", "left_anti"))
         # The figures go first. Were the reviews marked as counted before a stop, a restart would skip them.
         self._add_to_figures(batch, reviews)
-        counted.append(reviews.select(identities.columns), batch.number)
+        counted.append(reviews.select(identities.columns), batch.number, order=["review_id"])
 
     def _add_to_figures(self, batch: Batch, reviews: DataFrame) -> None:
         figures, key = self.output(), ["week_start", "category"]
-        categories = self.feed.rows(PRODUCTS).select("product_id", "category")
+        categories = splittable(self.feed.rows(PRODUCTS).select("product_id", "category"), "product_id")
         added = reviews.join(categories, "product_id", "left").selectExpr(
             *key, "1L AS review_count", f"bigint({RATED_LOW}) AS low_reviews", "bigint(rating) AS rating_sum"
         )
