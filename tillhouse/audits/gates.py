@@ -14,7 +14,7 @@ from tillhouse.plans.gates import FACT_GATE, STAGING_GATE, WIDE_GATE
 from tillhouse.plans.staging import cleaned_tables
 from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, wide_rows
 from tillhouse.scratch import materialize
-from tillhouse.session import small_frame
+from tillhouse.session import concurrently, small_frame
 from tillhouse.sources import ChangeFeed, open_source
 
 CHECK_TIMES = tuple(LATEST_RUN + timedelta(days=days) for days in range(4))
@@ -29,7 +29,8 @@ def source_freshness(
 ) -> DataFrame:
     """The age and status of each source at each check time, if nothing more were to arrive.
 
-    A warning or an error means that a feed has stopped, and that reports built on it would be out of date.
+    A warning or an error means that a feed has stopped, and that reports built on it would be out of date. A source
+    that has never delivered is an error.
     """
     source = open_source(spark, folder)
     tables = {t.name: source.rows(t) for t in (*OPERATIONAL_TABLES, REVIEWS) if t.name in policies}
@@ -50,7 +51,13 @@ def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
 
     The checks cover keys, emails, prices, quantities and foreign keys. All of them run, whichever fail.
     """
-    return run_checks(STAGING_GATE, cleaned_tables(open_source(spark, folder)))
+    tables = cleaned_tables(open_source(spark, folder))
+
+    def checked_columns(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(tables[name].select(sorted({check.column for check in STAGING_GATE[name]})))
+
+    # Several checks read each table, so its current rows are found only once.
+    return run_checks(STAGING_GATE, dict(concurrently(spark, checked_columns, tables)))
 
 
 def wide_table_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 _PACKAGES = ("jobs", "audits", "analytics", "streaming", "learning")
 _READERS = {
+    bool: {"true": True, "false": False}.__getitem__,
     int: int,
     float: float,
     str: str,

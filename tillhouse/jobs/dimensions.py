@@ -16,6 +16,7 @@ from tillhouse.plans.dimensions import (
     DIM_ORDERS,
     DIM_PRODUCTS,
     DIM_STORES,
+    DIMENSIONS,
     Dimension,
     history_table,
     snapshot_dimensions,
@@ -47,7 +48,7 @@ def dimension_snapshots(spark: SparkSession, folder: str, run_times: Times = RUN
     rows = [
         (run_at, *astuple(snapshot))
         for run_at in run_times
-        for snapshot in snapshot_dimensions(warehouse, source_origins(feed.at(run_at)), run_at)
+        for snapshot in snapshot_dimensions(warehouse, source_origins(feed.at(run_at), DIMENSIONS), run_at, DIMENSIONS)
     ]
     return small_frame(
         spark,
@@ -118,16 +119,20 @@ def dim_history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse
     return table.read()
 
 
-def fact_dimension_keys(spark: SparkSession, folder: str, run_times: Times = RUN_TIMES) -> DataFrame:
+def fact_dimension_keys(
+    spark: SparkSession, folder: str, run_times: Times = RUN_TIMES, extend_first: bool = False
+) -> DataFrame:
     """Each sold line with the stored customer, store, employee and product versions of its order date.
 
-    With these ids a report can join the fact to the histories and count each line once.
+    With these ids a report can join the fact to the histories and count each line once. An id is null if the line is
+    older than the history, unless ``extend_first`` lets the first version stand in.
     """
     of_order = [DIM_CUSTOMERS, DIM_STORES, DIM_EMPLOYEES]
     warehouse = _replay(spark, folder, run_times, [*of_order, DIM_PRODUCTS])
     sales = Sales(ChangeFeed(spark, folder).at(run_times[-1]))
-    orders = with_version_ids(sales.valid(ORDERS), "order_date", warehouse, of_order)
-    lines = with_version_ids(sales.valid(ORDER_ITEMS).join(orders, "order_id"), "order_date", warehouse, [DIM_PRODUCTS])
+    orders = with_version_ids(sales.valid(ORDERS), "order_date", warehouse, of_order, extend_first)
+    lines = sales.valid(ORDER_ITEMS).join(orders, "order_id")
+    lines = with_version_ids(lines, "order_date", warehouse, [DIM_PRODUCTS], extend_first)
     return lines.select("order_item_id", "order_date", *(name for name in lines.columns if name.endswith("_scd_id")))
 
 
@@ -139,5 +144,5 @@ def _versions(spark: SparkSession, folder: str, run_times: Times, dimension: Dim
 def _replay(spark: SparkSession, folder: str, run_times: Times, dimensions: Sequence[Dimension]) -> Warehouse:
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
     for run_at in run_times:
-        snapshot_dimensions(warehouse, source_origins(feed.at(run_at)), run_at, dimensions)
+        snapshot_dimensions(warehouse, source_origins(feed.at(run_at), dimensions), run_at, dimensions)
     return warehouse

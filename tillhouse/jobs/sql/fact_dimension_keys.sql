@@ -14,8 +14,7 @@ WITH offered AS (
 ), resolved AS (
     SELECT order_item_id, order_date, n.table_name, md5(n.id || '|' || max(updated_at)) AS scd_id
     FROM named n
-    LEFT JOIN versions v ON v.table_name = n.table_name AND v.id = n.id
-        AND order_date IS NOT NULL AND (updated_at <= order_date OR replaces IS NULL)
+    LEFT JOIN versions v ON v.table_name = n.table_name AND v.id = n.id AND updated_at <= order_date
     GROUP BY order_item_id, order_date, n.table_name, n.id
 )
 SELECT order_item_id, order_date,

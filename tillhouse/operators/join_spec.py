@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import materialize
+
 _JOIN_TYPES = {
     "inner": "inner",
     "left": "left",
@@ -87,6 +89,7 @@ class JoinSpec:
 
     def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The rows that the spec describes, given its input ``tables`` by name."""
+        tables = {**tables, **{name: self._stored(tables[name]) for name in self._read_repeatedly()}}
         scope = {self.alias: tables[self.table]}
         rows = tables[self.table].alias(self.alias)
         for join in self.joins:
@@ -102,6 +105,16 @@ class JoinSpec:
             scope |= added
         return rows.selectExpr(*(f"({expression}) AS `{name}`" for name, expression in self.columns.items()))
 
+    def _read_repeatedly(self) -> set[str]:
+        """The tables up to the last full join, which reads each of its sides three times."""
+        reach = max((place for place, join in enumerate(self.joins, start=1) if join.how == "full"), default=0)
+        return {self.table, *(join.table for join in self.joins[:reach])} if reach else set()
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Compute the columns of ``rows`` that the spec may use, once."""
+        used = " ".join([*self.columns.values(), *(join.on for join in self.joins)])
+        return materialize(rows.select([name for name in rows.columns if _mentions(used, name) or "*" in used] or "*"))
+
 
 Scope = Mapping[str, DataFrame]
 

@@ -1,6 +1,6 @@
 """Dimensions: type-2 histories that record the state which each run sees."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -10,7 +10,8 @@ from tillhouse.functions.times import timestamp
 from tillhouse.operators.history import advance_versions, first_versions
 from tillhouse.operators.joins import as_of_join, splittable
 from tillhouse.plans.staging import cleaned_tables
-from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, wide_rows
+from tillhouse.plans.wide import ORDER_HEADERS, ORDER_LINES, WIDE_TABLE, wide_rows
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
 from tillhouse.warehouse import Layer, Layout, Table, Warehouse
@@ -84,8 +85,6 @@ DIM_EMPLOYEES = Dimension(
 )
 DIMENSIONS = (DIM_CUSTOMERS, DIM_ORDERS, DIM_PRODUCTS, DIM_STORES, DIM_EMPLOYEES)
 
-Origins = Callable[[Dimension], DataFrame]
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -102,35 +101,28 @@ def history_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(Layer.GOLD, name, HISTORY_LAYOUT)
 
 
-def stored_origins(warehouse: Warehouse) -> Origins:
-    """Draw dimensions from the warehouse's own staging and wide tables."""
-
-    def origin(dimension: Dimension) -> DataFrame:
-        layer = Layer.WIDE if dimension.origin == WIDE_TABLE else Layer.STAGING
-        return warehouse.table(layer, dimension.origin).read()
-
-    return origin
-
+def source_origins(source: Source, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """The origins of ``dimensions`` by name, straight from the valid rows of ``source``.
 
-def source_origins(source: Source) -> Origins:
-    """Draw dimensions straight from the valid rows of ``source``."""
-
-    def origin(dimension: Dimension) -> DataFrame:
-        if dimension.origin == WIDE_TABLE:
-            return wide_rows(source, ORDER_LINES.select(*dimension.origin_columns))
-        return cleaned_tables(source, [dimension.origin])[dimension.origin]
-
-    return origin
+    What they need of the wide table is joined once for all of them, and at the grain of orders if that is enough.
+    """
+    origins = cleaned_tables(source, {dimension.origin for dimension in dimensions} - {WIDE_TABLE})
+    if of_wide := [dimension for dimension in dimensions if dimension.origin == WIDE_TABLE]:
+        columns = {name for dimension in of_wide for name in dimension.origin_columns}
+        spec = ORDER_HEADERS if columns <= ORDER_HEADERS.columns.keys() else ORDER_LINES
+        rows = wide_rows(source, spec.select(*sorted(columns)))
+        origins[WIDE_TABLE] = materialize(rows) if len(of_wide) > 1 else rows
+    return origins
 
 
 def snapshot_dimensions(
-    warehouse: Warehouse, origins: Origins, run_at: datetime, dimensions: Iterable[Dimension] = DIMENSIONS
+    warehouse: Warehouse, origins: Mapping[str, DataFrame], run_at: datetime, dimensions: Iterable[Dimension]
 ) -> list[Snapshot]:
     """Bring each history up to the current state of its origin. Repeating a run changes nothing."""
 
     def snapshot(dimension: Dimension) -> Snapshot:
         table = history_table(warehouse, dimension.name)
-        members = dimension.members(origins(dimension), run_at)
+        members = dimension.members(origins[dimension.origin], run_at)
         rows_before, open_before = table.row_count, table.undated_count
         if table.exists:
             tracked = dimension.attributes if dimension.changes_only else ()
@@ -144,13 +136,15 @@ def snapshot_dimensions(
     return concurrently(warehouse.spark, snapshot, dimensions)
 
 
-def with_version_ids(facts: DataFrame, at: str, warehouse: Warehouse, dimensions: Iterable[Dimension]) -> DataFrame:
+def with_version_ids(
+    facts: DataFrame, at: str, warehouse: Warehouse, dimensions: Iterable[Dimension], extend_first: bool = False
+) -> DataFrame:
     """Add the ``scd_id`` of each dimension's version ``at`` the fact's time, as ``store_scd_id`` and so on.
 
     Joining on such an id never multiplies a fact, as joining on the plain key would. A history begins only with
-    the first run, so earlier facts get its first version.
+    the first run, so earlier facts get null, or with ``extend_first`` its first version.
     """
     for dimension in dimensions:
         history, name = history_table(warehouse, dimension.name).read(), dimension.key.replace("_id", "_scd_id")
-        facts = as_of_join(facts, history, dimension.key, at, {name: "scd_id"}, extend_first=True)
+        facts = as_of_join(facts, history, dimension.key, at, {name: "scd_id"}, extend_first=extend_first)
     return facts

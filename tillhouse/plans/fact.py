@@ -9,6 +9,7 @@ from tillhouse.functions.times import timestamp
 from tillhouse.operators.differences import row_changes
 from tillhouse.plans.ingest import NO_LOOKBACK
 from tillhouse.plans.staging import CURSOR_FLOOR
+from tillhouse.plans.wide import wide_table
 from tillhouse.scratch import materialize
 from tillhouse.warehouse import Layer, Layout, Table, Warehouse
 
@@ -41,31 +42,40 @@ def fact_rows(lines: DataFrame, run_at: datetime) -> DataFrame:
     return lines.select(*LINE_COLUMNS, total_amount, timestamp(run_at).alias("processed_at"))
 
 
-def merge_fact(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    run_at: datetime,
-    lookback: timedelta = NO_LOOKBACK,
-    full_refresh: bool = False,
-) -> Table:
-    """Merge in the ``lines`` ordered at or after the fact's newest order date less ``lookback``, or all at first.
+def merge_fact(warehouse: Warehouse, lines: DataFrame, run_at: datetime) -> Table:
+    """Merge in the ``lines`` ordered at or after the fact's newest order date, or all at first.
 
     This is cheap, but it misses changes to older orders and never deletes. :func:`repair_fact` catches up.
     """
+    fact, rows = fact_table(warehouse), fact_rows(lines, run_at)
+    if fact.exists:
+        fact.merge(rows.where(F.col("order_date") >= timestamp(fact.newest or CURSOR_FLOOR)), [FACT_KEY])
+    else:
+        fact.overwrite(rows)
+    return fact
+
+
+def merge_wide_table(
+    warehouse: Warehouse, run_at: datetime, lookback: timedelta = NO_LOOKBACK, full_refresh: bool = False
+) -> Table:
+    """Like :func:`merge_fact` for the stored wide table, reaching ``lookback`` further or rebuilding the fact."""
     fact = fact_table(warehouse)
-    rows = fact_rows(lines, run_at)
     if full_refresh or not fact.exists:
-        fact.overwrite(rows)
+        fact.overwrite(fact_rows(wide_table(warehouse).read(), run_at))
     else:
-        since = (fact.newest or CURSOR_FLOOR) - lookback
-        fact.merge(rows.where(F.col("order_date") >= timestamp(since)), [FACT_KEY])
+        fact.merge(fact_rows(recent_lines(warehouse, lookback), run_at), [FACT_KEY])
     return fact
 
 
+def recent_lines(warehouse: Warehouse, lookback: timedelta = NO_LOOKBACK) -> DataFrame:
+    """The wide table's lines from the fact's newest order date less ``lookback`` on. No earlier month is read."""
+    return wide_table(warehouse).read_between((fact_table(warehouse).newest or CURSOR_FLOOR) - lookback)
+
+
 def repair_fact(warehouse: Warehouse, lines: DataFrame, run_at: datetime) -> DataFrame:
     """Make the stored fact hold exactly ``lines``, and return the changes as :func:`row_changes` lists them.
 
-    Lines that are right keep their ``processed_at``, and months without a wrong line are not rewritten.
+    Lines that are right keep their ``processed_at``, and are not written again.
     """
     fact = fact_table(warehouse)
     changes = materialize(row_changes(fact.read(), fact_rows(lines, run_at), FACT_KEY, LINE_COLUMNS))

@@ -20,6 +20,10 @@ class Freshness:
     warn_after: timedelta = timedelta(hours=24)
     error_after: timedelta = timedelta(hours=48)
 
+    @classmethod
+    def declared(cls, loaded_at: str, warn_after_hours: float, error_after_hours: float) -> "Freshness":
+        return cls(loaded_at, timedelta(hours=warn_after_hours), timedelta(hours=error_after_hours))
+
     def status(self, newest: datetime | None, now: datetime) -> str:
         """``pass``, ``warn`` or ``error``. An age exactly at a limit is within it; an empty table is an error."""
         if newest is None or now - newest > self.error_after:

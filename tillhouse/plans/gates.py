@@ -1,8 +1,15 @@
 """The checks that a layer must pass before the next one is built."""
 
-from tillhouse.operators.checks import Check, NotNull, Relationship, Suite, Unique, positive
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from pathlib import Path
+
+from tillhouse.operators.checks import Check, NotNull, Relationship, Suite, Unique, declared_check, positive
 from tillhouse.plans.fact import FACT_TABLE
+from tillhouse.plans.freshness import DAILY_FRESHNESS, Freshness
 from tillhouse.plans.wide import WIDE_TABLE
+from tillhouse.warehouse import Layer
 
 
 def _primary_key(column: str) -> tuple[Check, ...]:
@@ -37,3 +44,60 @@ FACT_GATE: Suite = {
         positive("line_amount"),
     ),
 }
+
+
+@dataclass(frozen=True)
+class CheckResult:
+    """``status`` is ``pass``, ``warn``, ``error`` or ``skipped``. Freshness and skipped checks count no failures."""
+
+    layer: str
+    table_name: str
+    column_name: str
+    check_name: str
+    status: str = "skipped"
+    failures: int | None = None
+
+    @classmethod
+    def of(cls, layer: str, table_name: str, check: Check, failures: int) -> "CheckResult":
+        return cls(layer, table_name, check.column, check.name, check.severity if failures else "pass", failures)
+
+    def __str__(self) -> str:
+        if self.failures is None:
+            return f"{self.table_name}: {self.status}"
+        return f"{self.table_name}.{self.column_name} {self.check_name}: {self.failures} ({self.status})"
+
+
+@dataclass(frozen=True)
+class Gates:
+    """All that a refresh is held to: the ``freshness`` of bronze tables, and the ``checks`` of each later layer."""
+
+    freshness: Mapping[str, Freshness]
+    checks: Mapping[str, Suite]
+
+    @classmethod
+    def read(cls, file: str | Path) -> "Gates":
+        """The gates of a JSON file, and no others. Its keys are ``freshness``, ``staging``, ``wide`` and ``gold``.
+
+        Under each, a table's name leads to its :meth:`Freshness.declared` limits, or to a list of checks in the form
+        that :func:`declared_check` reads. Anything unknown is refused.
+        """
+        layers = json.loads(Path(file).read_text(encoding="utf-8"))
+        limits = layers.pop("freshness", {})
+        if unknown := layers.keys() - standard_gates().checks.keys():
+            raise ValueError(f"no gate follows {', '.join(sorted(unknown))}")
+        checks = {
+            layer: {name: [declared_check(each) for each in declared] for name, declared in tables.items()}
+            for layer, tables in layers.items()
+        }
+        return cls({name: Freshness.declared(**declared) for name, declared in limits.items()}, checks)
+
+    def declared(self, layer: str | None) -> list[CheckResult]:
+        """The checks of ``layer``, as yet skipped."""
+        if layer == Layer.BRONZE:
+            return [CheckResult(layer, name, limits.loaded_at, "freshness") for name, limits in self.freshness.items()]
+        suite = self.checks.get(layer, {})
+        return [CheckResult(layer, name, check.column, check.name) for name in suite for check in suite[name]]
+
+
+def standard_gates() -> Gates:
+    return Gates(DAILY_FRESHNESS, {Layer.STAGING: STAGING_GATE, Layer.WIDE: WIDE_GATE, Layer.GOLD: FACT_GATE})

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_that_applies
 from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SourceTable
-from tillhouse.operators.joins import mark_members
+from tillhouse.operators.joins import key_set, mark_members
+from tillhouse.plans.fact import FACT_KEY, fact_rows, fact_table, merge_wide_table, recent_lines
 from tillhouse.plans.staging import STAGING_MODELS
+from tillhouse.plans.wide import wide_table
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
-from tillhouse.sources import Source
-from tillhouse.warehouse import Layer, Warehouse
+from tillhouse.sources import Source, StoredSource
+from tillhouse.warehouse import Layer, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -83,3 +86,40 @@ def quarantine_faulty_rows(source: Source, warehouse: Warehouse) -> dict[str, Da
             accepted[name] = STAGING_MODELS[name].clean(rows.where("reason IS NULL"))
     concurrently(warehouse.spark, set_aside, screened)
     return accepted
+
+
+def screen_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Judge all staged rows afresh, so that a row is released once it or its parent is mended.
+
+    The lines held until now are noted first, and stay noted until the fact has had its chance to take them back.
+    """
+    held = warehouse.table(Layer.QUARANTINE, ORDER_ITEMS.name)
+    if held.row_count:
+        _formerly_held(warehouse).append(held.read().select(FACT_KEY))
+    return quarantine_faulty_rows(StoredSource(warehouse, Layer.STAGING), warehouse)
+
+
+def merge_screened_lines(warehouse: Warehouse, run_at: datetime, lookback: timedelta, full_refresh: bool) -> Table:
+    """Merge the wide table into the fact, and in the same step withdraw the lines that are now set aside.
+
+    Two kinds of line are merged whatever their date: those released from quarantine, and those whose customer in the
+    fact is no longer in the wide table, because their order has passed to another.
+    """
+    fact, formerly_held = fact_table(warehouse), _formerly_held(warehouse)
+    if full_refresh or not fact.exists:
+        fact = merge_wide_table(warehouse, run_at, full_refresh=True)
+    else:
+        wide = wide_table(warehouse).read()
+        overdue = fact.read().join(key_set(wide, "customer_id"), "customer_id", "left_anti").select(FACT_KEY)
+        if formerly_held.row_count:
+            overdue = overdue.union(formerly_held.read())
+        lines = recent_lines(warehouse, lookback).unionByName(wide.join(materialize(overdue), FACT_KEY, "left_semi"))
+        held = warehouse.table(Layer.QUARANTINE, ORDER_ITEMS.name).read().selectExpr(FACT_KEY, "true AS held")
+        fact.merge(fact_rows(lines, run_at).unionByName(held, allowMissingColumns=True), [FACT_KEY], delete="held")
+    if formerly_held.row_count:
+        formerly_held.overwrite(formerly_held.read().limit(0))
+    return fact
+
+
+def _formerly_held(warehouse: Warehouse) -> Table:
+    return warehouse.table(Layer.STATE, "formerly_quarantined_lines")

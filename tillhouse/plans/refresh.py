@@ -2,40 +2,47 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillhouse.model import OPERATIONAL_TABLES
-from tillhouse.operators.checks import Suite, run_checks
+from tillhouse.operators.checks import count_failures, tables_needed
 from tillhouse.operators.join_spec import JoinSpec
-from tillhouse.plans.dimensions import DIMENSIONS, Dimension, snapshot_dimensions, stored_origins
-from tillhouse.plans.fact import FACT_TABLE, fact_table, merge_fact
-from tillhouse.plans.freshness import DAILY_FRESHNESS, Freshness, bronze_freshness
-from tillhouse.plans.gates import FACT_GATE, STAGING_GATE, WIDE_GATE
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension, snapshot_dimensions
+from tillhouse.plans.fact import merge_wide_table
+from tillhouse.plans.freshness import bronze_freshness
+from tillhouse.plans.gates import CheckResult, Gates, standard_gates
 from tillhouse.plans.ingest import NO_LOOKBACK, ingest
-from tillhouse.plans.quarantine import quarantine_faulty_rows
+from tillhouse.plans.quarantine import merge_screened_lines, screen_staging
 from tillhouse.plans.staging import stage, staged_tables
-from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, build_wide_table, wide_table
+from tillhouse.plans.wide import ORDER_LINES, WIDE_TABLE, build_wide_table
 from tillhouse.sources import Source, StoredSource
 from tillhouse.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
+_GATED_LAYERS = {
+    "source_freshness": Layer.BRONZE,
+    "staging_checks": Layer.STAGING,
+    "wide_table_checks": Layer.WIDE,
+    "fact_checks": Layer.GOLD,
+}
+
 
 @dataclass(frozen=True)
 class RefreshOptions:
     """What a run may do differently.
 
     ``lookback`` makes bronze, staging and the fact reach behind their cursors for late rows. ``full_refresh``
-    rebuilds staging and the fact. With ``quarantine``, staged rows that would fail a gate are set aside, and the
-    wide table is built from the rest.
+    rebuilds staging and the fact. With ``quarantine``, staged rows that would fail a gate are set aside, and all
+    later steps see only the rest. ``gates`` can be read from a file by :meth:`Gates.read`.
     """
 
     wide_spec: JoinSpec = field(default_factory=lambda: ORDER_LINES)
     dimensions: Sequence[Dimension] = DIMENSIONS
-    freshness: Mapping[str, Freshness] = field(default_factory=DAILY_FRESHNESS.copy)
+    gates: Gates = field(default_factory=standard_gates)
     lookback: timedelta = NO_LOOKBACK
     full_refresh: bool = False
     quarantine: bool = False
@@ -45,14 +52,19 @@ class RefreshOptions:
 class StepResult:
     """``status`` is ``ok``, ``failed`` or ``skipped``.
 
-    A step that writes has the ``row_count`` of its tables afterwards. A gate has its number of ``failures``, and
-    ``findings`` that describe them and any warnings.
+    A step that writes has the ``row_count`` of its tables afterwards. A gate has the result of each of its ``checks``,
+    and the number of ``failures`` that stopped the run.
     """
 
     status: str
     row_count: int | None = None
     failures: int | None = None
-    findings: Sequence[str] = ()
+    checks: Sequence[CheckResult] = ()
+
+    @property
+    def findings(self) -> list[str]:
+        """A line for each error and warning."""
+        return [str(check) for check in self.checks if check.status in ("warn", "error")]
 
 
 class RefreshFailed(RuntimeError):
@@ -81,33 +93,37 @@ def refresh(
     A failed gate leaves its own layer written and skips all later steps. Steps pass data only through stored
     tables, and repeating one changes nothing. So after a crash, call this again with the same ``run_at``.
     """
-    results, stopped = {}, False
-    for name, step in _Run(source, warehouse, run_at, options or RefreshOptions()).steps().items():
-        results[name] = StepResult("skipped") if stopped else step()
-        stopped = results[name].status != "ok"
-        log.info("%s %s: %s", run_at, name, results[name])
+    options, results, stopped = options or RefreshOptions(), {}, False
+    for name, step in _Run(source, warehouse, run_at, options).steps().items():
+        skipped = StepResult("skipped", checks=options.gates.declared(_GATED_LAYERS.get(name)))
+        results[name] = result = skipped if stopped else step()
+        stopped = result.status != "ok"
+        log.info("%s %s: %s %s", run_at, name, result.status, "; ".join(result.findings))
     return RefreshReport(run_at, results)
 
 
 @dataclass
 class _Run:
+    """``accepted`` holds the staged rows that later steps may see by table name, and the wide table of them."""
+
     source: Source
     warehouse: Warehouse
     run_at: datetime
     options: RefreshOptions
-    staged: Mapping[str, DataFrame] = field(default_factory=dict)
+    accepted: dict[str, DataFrame] = field(default_factory=dict)
 
     def steps(self) -> dict[str, Callable[[], StepResult]]:
         return {
             "cdc_ingest": self.ingest,
             "source_freshness": self.check_freshness,
             "staging_refresh": self.stage,
-            "staging_checks": self.check_staging,
+            **({"quarantine": self.quarantine} if self.options.quarantine else {}),
+            "staging_checks": lambda: self.check(Layer.STAGING),
             "wide_table_build": self.build_wide,
-            "wide_table_checks": self.check_wide,
+            "wide_table_checks": lambda: self.check(Layer.WIDE),
             "dimension_snapshots": self.snapshot,
             "fact_orders_merge": self.merge_fact,
-            "fact_checks": self.check_fact,
+            "fact_checks": lambda: self.check(Layer.GOLD),
         }
 
     def ingest(self) -> StepResult:
@@ -115,50 +131,44 @@ class _Run:
         return StepResult("ok", sum(table.bronze_rows for table in report.tables))
 
     def check_freshness(self) -> StepResult:
-        statuses = bronze_freshness(self.warehouse, self.options.freshness, self.run_at)
-        findings = [f"{name}: {status}" for name, status in statuses.items() if status != "pass"]
-        return _verdict(sum(status == "error" for status in statuses.values()), findings)
+        gates = self.options.gates
+        statuses = bronze_freshness(self.warehouse, gates.freshness, self.run_at)
+        return _verdict([replace(check, status=statuses[check.table_name]) for check in gates.declared(Layer.BRONZE)])
 
     def stage(self) -> StepResult:
         bronze, options = StoredSource(self.warehouse, Layer.BRONZE), self.options
         results = stage(
             bronze, self.warehouse, self.run_at, lookback=options.lookback, full_refresh=options.full_refresh
         )
-        if options.quarantine:
-            self.staged = quarantine_faulty_rows(StoredSource(self.warehouse, Layer.STAGING), self.warehouse)
-        else:
-            self.staged = staged_tables(self.warehouse)
+        self.accepted = staged_tables(self.warehouse)
         return StepResult("ok", sum(result.table.row_count for result in results))
 
-    def check_staging(self) -> StepResult:
-        return _gate(STAGING_GATE, self.staged)
+    def quarantine(self) -> StepResult:
+        self.accepted = screen_staging(self.warehouse)
+        return StepResult("ok", sum(self.warehouse.table(Layer.QUARANTINE, name).row_count for name in self.accepted))
 
-    def build_wide(self) -> StepResult:
-        return StepResult("ok", build_wide_table(self.warehouse, self.staged, self.options.wide_spec).row_count)
+    def check(self, layer: Layer) -> StepResult:
+        suite = self.options.gates.checks.get(layer, {})
+        stored = {name: self.warehouse.table(layer, name).read() for name in tables_needed(suite) - set(self.accepted)}
+        counted = count_failures(suite, self.accepted | stored)
+        return _verdict([CheckResult.of(layer, *outcome) for outcome in counted])
 
-    def check_wide(self) -> StepResult:
-        return _gate(WIDE_GATE, {WIDE_TABLE: wide_table(self.warehouse).read()})
+    def build_wide(self) -> StepResult:
+        wide = build_wide_table(self.warehouse, self.accepted, self.options.wide_spec)
+        self.accepted[WIDE_TABLE] = wide.read()
+        return StepResult("ok", wide.row_count)
 
     def snapshot(self) -> StepResult:
-        origins = stored_origins(self.warehouse)
-        snapshots = snapshot_dimensions(self.warehouse, origins, self.run_at, self.options.dimensions)
+        snapshots = snapshot_dimensions(self.warehouse, self.accepted, self.run_at, self.options.dimensions)
         return StepResult("ok", sum(snapshot.row_count for snapshot in snapshots))
 
     def merge_fact(self) -> StepResult:
-        lines = wide_table(self.warehouse).read()
-        fact = merge_fact(self.warehouse, lines, self.run_at, self.options.lookback, self.options.full_refresh)
+        merge = merge_screened_lines if self.options.quarantine else merge_wide_table
+        fact = merge(self.warehouse, self.run_at, self.options.lookback, self.options.full_refresh)
         return StepResult("ok", fact.row_count)
 
-    def check_fact(self) -> StepResult:
-        tables = {FACT_TABLE: fact_table(self.warehouse).read(), WIDE_TABLE: wide_table(self.warehouse).read()}
-        return _gate(FACT_GATE, tables)
-
-
-def _gate(suite: Suite, tables: Mapping[str, DataFrame]) -> StepResult:
-    failed = [check for check in run_checks(suite, tables).collect() if not check.passed]
-    findings = [f"{c.table_name}.{c.column_name} {c.check_name}: {c.failures}" for c in failed]
-    return _verdict(sum(check.failures for check in failed), findings)
-
 
-def _verdict(failures: int, findings: Sequence[str]) -> StepResult:
-    return StepResult("failed" if failures else "ok", failures=failures, findings=findings)
+def _verdict(checks: Sequence[CheckResult]) -> StepResult:
+    """A stale table counts as one failure."""
+    failures = sum(check.failures or 1 for check in checks if check.status == "error")
+    return StepResult("failed" if failures else "ok", failures=failures, checks=checks)

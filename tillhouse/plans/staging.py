@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 from tillhouse.functions.money import line_amount
 from tillhouse.functions.times import timestamp
-from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SourceTable
+from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PARENT_TABLES, PRODUCTS, STORES, SourceTable
+from tillhouse.operators.joins import splittable
 from tillhouse.plans.ingest import NO_LOOKBACK
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
@@ -36,6 +37,11 @@ class StagingModel:
         kept = rows.where(f"{self.table.key} IS NOT NULL AND ({self.valid})")
         return kept.select([self.derived[name]().alias(name) if name in self.derived else name for name in columns])
 
+    def ready_to_join(self, source: Source) -> DataFrame:
+        """The valid rows of ``source``. Like a stored table, they let a join split the rows of a hot foreign key."""
+        rows = self.clean(source.rows(self.table))
+        return splittable(rows, self.table.key) if self.table in PARENT_TABLES else rows
+
 
 STAGING_MODELS = {
     model.table.name: model
@@ -86,7 +92,7 @@ def stage(
 
 def cleaned_tables(source: Source, names: Iterable[str] = STAGING_MODELS) -> dict[str, DataFrame]:
     """What staging would hold after a full refresh from ``source``, without storing it."""
-    return {name: STAGING_MODELS[name].clean(source.rows(STAGING_MODELS[name].table)) for name in names}
+    return {name: STAGING_MODELS[name].ready_to_join(source) for name in names}
 
 
 def staged_tables(warehouse: Warehouse, names: Iterable[str] = STAGING_MODELS) -> dict[str, DataFrame]:

@@ -1,13 +1,14 @@
 """The wide table: one row for each order line, with its order, customer, store, employee and product."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.join_spec import Join, JoinSpec
 from tillhouse.plans.staging import cleaned_tables
 from tillhouse.sources import Source
-from tillhouse.warehouse import Layer, Table, Warehouse
+from tillhouse.warehouse import Layer, Layout, Table, Warehouse
 
 WIDE_TABLE = "obt"
 
@@ -42,15 +43,26 @@ ORDER_LINES = JoinSpec(
     },
 )
 
+# The same orders with one row each: their lines are only tested for, and never multiply them.
+ORDER_HEADERS = replace(
+    ORDER_LINES,
+    joins=tuple(replace(join, type="semi") if join.alias == "line" else join for join in ORDER_LINES.joins[:-1]),
+    columns={name: value for name, value in ORDER_LINES.columns.items() if not value.startswith(("line.", "product."))},
+)
+
 
 def wide_table(warehouse: Warehouse) -> Table:
     return warehouse.table(Layer.WIDE, WIDE_TABLE)
 
 
 def build_wide_table(warehouse: Warehouse, staged: Mapping[str, DataFrame], spec: JoinSpec = ORDER_LINES) -> Table:
-    """Replace the stored wide table with the join of ``staged`` tables that ``spec`` describes."""
-    table = wide_table(warehouse)
-    table.overwrite(spec.build(staged))
+    """Replace the stored wide table with the join of ``staged`` tables that ``spec`` describes.
+
+    It is stored by month of the order, if it has that date, so that the fact need read only its newest part.
+    """
+    layout = Layout("order_date", monthly=True) if "order_date" in spec.columns else Layout()
+    table = warehouse.table(Layer.WIDE, WIDE_TABLE, layout)
+    table.overwrite(spec.build(staged), gather_months=False)
     return table
 
 

@@ -3,13 +3,13 @@
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import timestamp
-from tillhouse.model import PARENT_TABLES, REVIEWS, SourceTable
-from tillhouse.operators.joins import splittable
+from tillhouse.model import REVIEWS, SourceTable
 from tillhouse.operators.versions import latest_rows
+from tillhouse.scratch import materialize
 from tillhouse.sources.base import file_stream_reader
 
 VISIBLE_AT = "visible_at"
@@ -40,17 +40,11 @@ class ChangeFeed:
 
     def rows(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         rows = self.versions(table)
-        changed = None if after is None else F.col(table.cursor) > timestamp(after)
+        changed = F.lit(True) if after is None else F.col(table.cursor) > timestamp(after)
         if table is not REVIEWS:
-            if changed is not None:
-                # A changed row can only be superseded by a later one, so the feed before the first change
-                # need not be shuffled.
-                rows = rows.where(F.col(VISIBLE_AT) >= rows.where(changed).agg(F.min(VISIBLE_AT)).scalar())
+            rows = rows if after is None else _since_first_change(rows, changed, after)
             rows = latest_rows(rows, [table.key], VISIBLE_AT).drop(VISIBLE_AT)
-        if table in PARENT_TABLES:
-            # Like a stored table, the result should let a join split the rows of a hot foreign key.
-            rows = splittable(rows, table.key)
-        return rows if changed is None else rows.where(changed)
+        return rows.where(changed)
 
     def stream(self, table: SourceTable, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All captured rows as a stream that takes up files as they arrive."""
@@ -59,6 +53,20 @@ class ChangeFeed:
         return reader.parquet(f"{self.folder}/{{{_file_name(table)}}}")
 
 
+def _since_first_change(versions: DataFrame, changed: Column, after: datetime) -> DataFrame:
+    """The ``changed`` versions and all that could supersede them, so that the older feed need not be shuffled.
+
+    One scan stores those that changed or became visible after the cursor. Only if it meets a version that was stamped
+    ahead of its time is the feed read again, for what came between that version and the cursor.
+    """
+    seen, is_new = Observation(), changed | (F.col(VISIBLE_AT) > timestamp(after))
+    recent = materialize(versions.where(is_new).observe(seen, F.min(VISIBLE_AT).alias("first")))
+    first = seen.get["first"]
+    if first is None or first >= after:
+        return recent
+    return recent.union(versions.where(~is_new & (F.col(VISIBLE_AT) > timestamp(first))))
+
+
 def _file_name(table: SourceTable) -> str:
     return "reviews.parquet" if table is REVIEWS else f"src_{table.name}.parquet"
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import Files
 from tillhouse.functions.times import timestamp
-from tillhouse.model import ORDERS, SourceTable
+from tillhouse.model import ORDERS, REVIEWS, SourceTable
+from tillhouse.session import small_frame
 from tillhouse.sources.base import Source
 from tillhouse.sources.feed import ChangeFeed
 from tillhouse.warehouse import Layer, Warehouse
@@ -17,13 +18,15 @@ from tillhouse.warehouse import Layer, Warehouse
 
 @dataclass(frozen=True)
 class StoredSource:
-    """The copies of the operational tables in one ``layer`` of a warehouse."""
+    """The copies of the operational tables in one ``layer`` of a warehouse. It need not have had a review yet."""
 
     warehouse: Warehouse
     layer: str
 
     def rows(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         stored = self.warehouse.copy_of(self.layer, table)
+        if table is REVIEWS and not stored.exists:
+            return small_frame(self.warehouse.spark, [], table.ddl)
         if after is None:
             return stored.read()
         if stored.layout.time_column == table.cursor:
