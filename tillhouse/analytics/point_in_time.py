@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.gold import GoldSource
 from tillhouse.analytics.sales import Sales
 from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
 from tillhouse.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SourceTable
 from tillhouse.operators.history import history_from_changes
 from tillhouse.operators.joins import as_of_join
-from tillhouse.operators.versions import first_rows
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 
 
@@ -19,14 +19,13 @@ def fact_as_of_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     Later edits therefore do not rewrite the past. A line from before the first version, or without a date, gets
     nulls.
     """
-    feed = ChangeFeed(spark, folder)
-    sales = Sales(feed)
+    sales = Sales.open(spark, folder)
     orders = _at_sale(
-        sales.valid(ORDERS), feed, CUSTOMERS, customer_valid_from="valid_from", loyalty_tier="loyalty_tier"
+        sales.valid(ORDERS), sales, CUSTOMERS, customer_valid_from="valid_from", loyalty_tier="loyalty_tier"
     )
     lines = _at_sale(
         sales.valid(ORDER_ITEMS).join(orders, "order_id"),
-        feed,
+        sales,
         PRODUCTS,
         product_valid_from="valid_from",
         category="category",
@@ -51,8 +50,8 @@ def markdown_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
     ``realised_share`` is their ratio. Lines whose product had no positive list price at the time are left out.
     """
-    feed = ChangeFeed(spark, folder)
-    lines = _at_sale(Sales(feed).lines(), feed, PRODUCTS, category="category", list_price="unit_price")
+    sales = Sales.open(spark, folder)
+    lines = _at_sale(sales.lines(), sales, PRODUCTS, category="category", list_price="unit_price")
     return (
         lines.where("list_price > 0")
         .groupBy(month_of("order_date").alias("order_month"), "category")
@@ -69,15 +68,16 @@ def markdown_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_tier_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, orders and revenue for each pair of the tier at the time of sale and the tier today.
 
-    Reporting by today's tier alone credits a tier with what its members spent before they joined it.
+    Reporting by today's tier alone credits a tier with what its members spent before they joined it. In a warehouse,
+    tiers are null unless its ``dim_customers`` tracks them.
     """
-    feed = ChangeFeed(spark, folder)
+    sales = Sales.open(spark, folder)
     per_customer = (
-        _at_sale(Sales(feed).orders(), feed, CUSTOMERS, tier_then="loyalty_tier")
+        _at_sale(sales.orders(), sales, CUSTOMERS, tier_then="loyalty_tier")
         .groupBy("customer_id", "tier_then")
         .agg(F.expr("count(*) AS orders"), total("amount").alias("amount"))
     )
-    last_versions = first_rows(feed.versions(CUSTOMERS), ["customer_id"], F.desc("updated_at"), F.desc(VISIBLE_AT))
+    last_versions = _history(sales, CUSTOMERS).where("valid_to IS NULL")
     return (
         per_customer.join(last_versions.selectExpr("customer_id", "loyalty_tier AS tier_now"), "customer_id", "left")
         .groupBy("tier_then", "tier_now")
@@ -89,6 +89,14 @@ def revenue_by_tier_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _at_sale(facts: DataFrame, feed: ChangeFeed, table: SourceTable, **columns: str) -> DataFrame:
-    history = history_from_changes(feed.versions(table), table.key, table.cursor, VISIBLE_AT)
-    return as_of_join(facts, history, table.key, "order_date", columns)
+def _at_sale(facts: DataFrame, sales: Sales, table: SourceTable, **columns: str) -> DataFrame:
+    return as_of_join(facts, _history(sales, table), table.key, "order_date", columns)
+
+
+def _history(sales: Sales, table: SourceTable) -> DataFrame:
+    """The versions that a feed has captured, or those that a warehouse has stored."""
+    if isinstance(sales.source, ChangeFeed):
+        return history_from_changes(sales.source.versions(table), table.key, table.cursor, VISIBLE_AT)
+    if isinstance(sales.source, GoldSource):
+        return sales.source.history(table)
+    raise FileNotFoundError(f"there is no history of {table.name} until the warehouse has been refreshed")

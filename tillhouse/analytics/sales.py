@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.gold import GoldSource
 from tillhouse.functions.money import TOTAL
 from tillhouse.model import ORDER_ITEMS, ORDERS, SourceTable
+from tillhouse.plans.fact import LINE_COLUMNS, fact_table
 from tillhouse.plans.staging import STAGING_MODELS
-from tillhouse.sources import Source, open_source
+from tillhouse.sources import Source, StoredSource, open_source
+from tillhouse.warehouse import Layer
 
 
 @dataclass(frozen=True)
@@ -20,13 +23,17 @@ class Sales:
 
     source: Source
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Sales":
-        return cls(open_source(spark, folder))
+    @staticmethod
+    def open(spark: SparkSession, folder: str) -> "Sales":
+        """The sales of a change feed or of loaded tables. Of a refreshed warehouse, only those in gold."""
+        source = open_source(spark, folder)
+        if isinstance(source, StoredSource) and source.layer == Layer.BRONZE:
+            return GoldSales(GoldSource(source.warehouse))
+        return Sales(source)
 
     def valid(self, table: SourceTable) -> DataFrame:
         """The current rows that staging accepts, without their change stamp."""
-        return STAGING_MODELS[table.name].clean(self.source.rows(table)).drop(table.cursor)
+        return STAGING_MODELS[table.name].ready_to_join(self.source).drop(table.cursor)
 
     def lines(self) -> DataFrame:
         """Each sold line, with its ``line_amount`` and its order's columns."""
@@ -38,7 +45,19 @@ class Sales:
         Lines are added up before the join, so prefer this wherever products do not matter.
         """
         totals = self.valid(ORDER_ITEMS).groupBy("order_id").agg(*line_measures())
-        return totals.join(self.valid(ORDERS), "order_id")
+        # This join is one to one, so it can use the partitioning that both sides already have.
+        headers = STAGING_MODELS[ORDERS.name].clean(self.source.rows(ORDERS)).drop(ORDERS.cursor)
+        return totals.join(headers, "order_id")
+
+
+@dataclass(frozen=True)
+class GoldSales(Sales):
+    """The sales in the stored fact, where lines already carry their orders."""
+
+    source: GoldSource
+
+    def lines(self) -> DataFrame:
+        return fact_table(self.source.warehouse).read().select(*LINE_COLUMNS)
 
 
 def line_measures() -> list[Column]:

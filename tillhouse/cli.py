@@ -1,7 +1,8 @@
-"""The command line. A command ends with status 1 if a gate fails or a load is rejected."""
+"""The command line. A command ends with status 1 if a gate fails or a load or write is rejected."""
 
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,14 +10,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.gold import sales_report
 from tillhouse.audits.inventory import inventory
 from tillhouse.catalog import job_arguments, ready_made_jobs
-from tillhouse.model import OPERATIONAL_TABLES
 from tillhouse.operators.history import interval_faults
 from tillhouse.operators.join_spec import JoinSpec
 from tillhouse.plans.dimensions import DIMENSIONS, history_table
 from tillhouse.plans.fact import reload_fact_range, repair_fact
-from tillhouse.plans.initial_load import load_sound_records, load_whole_tables, read_export
+from tillhouse.plans.gates import Gates, standard_gates
+from tillhouse.plans.initial_load import load_cascading, load_whole_tables, read_export
 from tillhouse.plans.refresh import RefreshOptions, refresh
 from tillhouse.plans.sampling import store_customer_sample
 from tillhouse.plans.wide import ORDER_LINES, wide_table
@@ -56,6 +58,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Bring a warehouse up to date with its source."""
     options = RefreshOptions(
         wide_spec=JoinSpec.from_dict(args.wide_spec) if args.wide_spec else ORDER_LINES,
+        gates=Gates.read(args.gates) if args.gates else standard_gates(),
         lookback=timedelta(hours=args.lookback_hours),
         full_refresh=args.full_refresh,
         quarantine=args.quarantine,
@@ -70,9 +73,9 @@ def _load(spark: SparkSession, args: Namespace) -> int:
     """Load a CSV export into the operational layer, by default each table whole or not at all."""
     records, warehouse = read_export(spark, args.export, args.terminator), Warehouse(spark, args.warehouse)
     if args.quarantine:
-        for table in OPERATIONAL_TABLES:
-            fates = load_sound_records(records, warehouse, args.run_at, table).groupBy("reason").count().collect()
-            print(table.name, *(f"{reason or 'loaded'}: {count}" for reason, count in fates), sep="\t")
+        for name, judged in load_cascading(records, warehouse, args.run_at).items():
+            fates = judged.groupBy("reason").count().collect()
+            print(name, *(f"{reason or 'loaded'}: {count}" for reason, count in fates), sep="\t")
         return 0
     loads = load_whole_tables(records, warehouse, args.run_at)
     print(*loads, sep="\n")
@@ -117,10 +120,20 @@ def _drop_fork(spark: SparkSession, args: Namespace) -> None:
     print(*sandbox.obsolete_paths(), sep="\n")
 
 
-def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer a query over tables named <layer>_<name>."""
-    warehouse = Sandbox(spark, args.location).open() if args.sandbox else Warehouse(spark, args.location)
-    _deliver(run_sql(warehouse, args.query), args.output)
+def _sql(spark: SparkSession, args: Namespace) -> int:
+    """Answer a query over tables named <layer>_<name>, and in a sandbox perhaps store the result."""
+    target = Sandbox(spark, args.location) if args.sandbox else Warehouse(spark, args.location)
+    try:
+        _deliver(run_sql(target, args.query, args.into), args.output)
+    except PermissionError as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Report monthly sales by region and category from a warehouse's fact and histories."""
+    _deliver(sales_report(Warehouse(spark, args.warehouse)), args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -191,6 +204,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--source", help="a change feed, or a warehouse with an operational layer")
     source.add_argument("--database", type=_json_file, help="a JSON file with the JDBC url and properties")
     sub.add_argument("--wide-spec", type=_json_file, help="a JSON file with another join spec for the wide table")
+    sub.add_argument("--gates", help="a JSON file with the checks and freshness limits, in place of the standard ones")
     sub.add_argument("--lookback-hours", type=float, default=0, help="how far to reach behind each cursor")
     sub.add_argument("--full-refresh", action="store_true", help="rebuild staging and the fact")
     sub.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of failing")
@@ -211,6 +225,8 @@ def _parser() -> ArgumentParser:
 
     sub = command(_sql, "location", "query", "--output")
     sub.add_argument("--sandbox", action="store_true", help="the location is a sandbox")
+    sub.add_argument("--into", metavar="TABLE", help="store the result as this table of the sandbox")
+    command(_report, "warehouse", "--output")
 
     sub = command(_run, "folder", "--output", names=sorted(ready_made_jobs()))
     sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")

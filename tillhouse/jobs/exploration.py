@@ -1,22 +1,27 @@
 """Ways for analysts to look at the data on their own: SQL by table name, and a small sandbox."""
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import LATEST_RUN
-from tillhouse.model import OPERATIONAL_TABLES
+from tillhouse.functions.money import total
+from tillhouse.model import OPERATIONAL_TABLES, ORDER_ITEMS
 from tillhouse.plans.fact import merge_fact
 from tillhouse.plans.sampling import store_customer_sample
 from tillhouse.plans.staging import STAGING_MODELS, stage
 from tillhouse.plans.wide import wide_rows
 from tillhouse.scratch import scratch_folder
-from tillhouse.session import side_by_side, union_all
+from tillhouse.session import concurrently, side_by_side, union_all
 from tillhouse.sources import open_source
 from tillhouse.warehouse import Layer, scratch_warehouse
 from tillhouse.warehouse.query import run_sql
 from tillhouse.warehouse.sandbox import Sandbox
 
+log = logging.getLogger(__name__)
+
 # Lines shrink to orders and orders to customers before each join, so no hot key reaches one.
 TIERS_BY_REGION = """
 WITH by_order AS (
@@ -34,6 +39,22 @@ FROM by_customer LEFT JOIN staging_customers USING (customer_id)
 GROUP BY ALL
 """
 
+ORDER_TOTALS = """
+SELECT * FROM (
+    SELECT order_id, CAST(sum(quantity * unit_price) AS decimal(31, 2)) AS amount
+    FROM operational_order_items
+    WHERE quantity > 0 AND unit_price > 0
+    GROUP BY order_id
+) SEMI JOIN operational_orders USING (order_id)
+"""
+
+LINES_AT_LIST_PRICE = """
+SELECT order_item_id, order_id, product_id, quantity,
+       IF(line.unit_price > 0 AND product.unit_price > 0, product.unit_price, line.unit_price) AS unit_price,
+       line.updated_at
+FROM operational_order_items line LEFT JOIN operational_products product USING (product_id)
+"""
+
 
 def adhoc_sql(spark: SparkSession, folder: str, run_at: datetime = LATEST_RUN) -> DataFrame:
     """Store the fact and two staging tables, then ask in SQL what each loyalty tier buys in each region.
@@ -62,3 +83,32 @@ def sandbox_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed
         .selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id")
         for table in OPERATIONAL_TABLES
     )
+
+
+def sandbox_sql_write(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order would have cost at today's list prices, worked out in a sandbox by SQL that writes.
+
+    One request saves the orders' totals as a new table, and another reprices the sandbox's lines. Production refuses
+    that same request, so its amounts still equal the saved ones.
+    """
+    source, production = open_source(spark, folder), scratch_warehouse(spark)
+    tables = {table: production.copy_of(Layer.OPERATIONAL, table) for table in OPERATIONAL_TABLES}
+    concurrently(spark, lambda table: tables[table].overwrite(source.rows(table)), tables)
+    sandbox = Sandbox(spark, scratch_folder(spark, "sandbox"))
+    sandbox.fork(production)
+    run_sql(sandbox, ORDER_TOTALS, into="order_totals")
+    repriced = run_sql(sandbox, LINES_AT_LIST_PRICE, into="operational_order_items")
+    try:
+        run_sql(production, LINES_AT_LIST_PRICE, into="operational_order_items")
+    except PermissionError as refusal:
+        log.info("refused: %s", refusal)
+
+    def amount(side: str) -> Column:
+        sold = f"{side}.quantity > 0 AND {side}.unit_price > 0"
+        return total(F.expr(f"IF({sold}, {side}.quantity * {side}.unit_price, 0)")).alias(f"{side}_amount")
+
+    lines = production.copy_of(Layer.OPERATIONAL, ORDER_ITEMS).read()
+    pairs = lines.alias("production").join(repriced.alias("sandbox"), ORDER_ITEMS.key)
+    changed = F.expr("count_if(NOT sandbox.unit_price <=> production.unit_price) AS repriced_lines")
+    compared = pairs.groupBy("production.order_id").agg(amount("sandbox"), amount("production"), changed)
+    return run_sql(sandbox, "SELECT order_id, amount AS saved_amount FROM order_totals").join(compared, "order_id")

@@ -2,17 +2,36 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import astuple
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.gold import sales_report
 from tillhouse.audits.inventory import inventory
 from tillhouse.defaults import FIRST_RUN, PREVIOUS_RUN, RUN_TIMES
-from tillhouse.plans.refresh import refresh
-from tillhouse.session import small_frame
+from tillhouse.functions.money import TOTAL, total
+from tillhouse.plans.fact import FACT_TABLE
+from tillhouse.plans.gates import Gates
+from tillhouse.plans.refresh import RefreshOptions, refresh
+from tillhouse.plans.wide import WIDE_TABLE
+from tillhouse.session import concurrently, small_frame
 from tillhouse.sources import ChangeFeed
 from tillhouse.warehouse import Layer, Layout, Table, Warehouse, scratch_warehouse
 
+# The standard checks as mere warnings, with two more on staging and longer limits for the rarely edited stores.
+LENIENT_GATES = str(Path(__file__).with_name("lenient_gates.json"))
+
+_STEP_COLUMNS = "run_at timestamp_ntz, step string, status string, row_count bigint, failures bigint"
+_LINES_OF_STEPS = {
+    "staging_refresh": (Layer.STAGING, "order_items"),
+    "quarantine": (Layer.QUARANTINE, "order_items"),
+    "wide_table_build": (Layer.WIDE, WIDE_TABLE),
+    "fact_orders_merge": (Layer.GOLD, FACT_TABLE),
+}
+
 
 def daily_refresh(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Refresh one warehouse at each run time, and report each step's status, stored rows and failures.
@@ -26,8 +45,57 @@ def daily_refresh(spark: SparkSession, folder: str, run_times: Sequence[datetime
         for run_at in run_times
         for step, result in refresh(feed.at(run_at), warehouse, run_at).steps.items()
     ]
-    columns = "run_at timestamp_ntz, step string, status string, row_count bigint, failures bigint"
-    return small_frame(spark, rows, columns)
+    return small_frame(spark, rows, _STEP_COLUMNS)
+
+
+def daily_refresh_quarantine(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Like :func:`daily_refresh`, but faulty rows are set aside, so that only a stale source stops a run.
+
+    Each step that stores order lines also reports their ``amount``. What is staged is either set aside or in the wide
+    table, so no money goes missing unnoticed.
+    """
+    feed, warehouse, rows = ChangeFeed(spark, folder), scratch_warehouse(spark), []
+
+    def amount(step: str) -> tuple[str, Decimal]:
+        return step, warehouse.table(*_LINES_OF_STEPS[step]).read().agg(total("line_amount")).first()[0] or Decimal(0)
+
+    for run_at in run_times:
+        steps = refresh(feed.at(run_at), warehouse, run_at, RefreshOptions(quarantine=True)).steps
+        amounts = dict(concurrently(spark, amount, [step for step in _LINES_OF_STEPS if steps[step].status == "ok"]))
+        rows += [(run_at, step, r.status, r.row_count, r.failures, amounts.get(step)) for step, r in steps.items()]
+    return small_frame(spark, rows, f"{_STEP_COLUMNS}, amount {TOTAL}")
+
+
+def refresh_declared_gates(
+    spark: SparkSession, folder: str, gates_file: str = LENIENT_GATES, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """Refresh one warehouse at each run time under the gates of a file, and report every check of every run.
+
+    Use it to try new checks and limits on past data before they can stop a real run. ``stored_rows`` is the size of
+    the checked table when the run ended.
+    """
+    feed, warehouse, rows = ChangeFeed(spark, folder), scratch_warehouse(spark), []
+    options = RefreshOptions(gates=Gates.read(gates_file))
+    for run_at in run_times:
+        for step in refresh(feed.at(run_at), warehouse, run_at, options).steps.values():
+            rows += [(run_at, *astuple(c), warehouse.table(c.layer, c.table_name).row_count) for c in step.checks]
+    return small_frame(
+        spark,
+        rows,
+        "run_at timestamp_ntz, layer string, table_name string, column_name string, check_name string, status string,"
+        " failures bigint, stored_rows bigint",
+    )
+
+
+def gold_sales_report(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Build a warehouse with quarantine on, and give the :func:`sales_report` of its stored fact and histories.
+
+    Rows that were set aside are in none of the figures.
+    """
+    feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
+    for run_at in run_times:
+        refresh(feed.at(run_at), warehouse, run_at, RefreshOptions(quarantine=True))
+    return sales_report(warehouse)
 
 
 class Outage(OSError):

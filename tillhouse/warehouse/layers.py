@@ -19,6 +19,7 @@ class Layer(StrEnum):
     GOLD = "gold"  # histories, the fact and summaries
     QUARANTINE = "quarantine"  # rows set aside, with the reason
     STATE = "state"  # what streams remember between batches
+    SAVED = "saved"  # query results that users have stored in a sandbox
 
 
 class Warehouse:

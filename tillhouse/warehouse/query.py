@@ -1,23 +1,43 @@
 """Ad-hoc SQL over a warehouse or a sandbox."""
 
+import re
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillhouse.warehouse.layers import Warehouse
+from tillhouse.warehouse.contents import Layout
+from tillhouse.warehouse.layers import Layer, Warehouse
+from tillhouse.warehouse.sandbox import Sandbox
 
 # Temporary views belong to the whole session, so only one query may hold their names at a time.
 _VIEWS = Lock()
+_NAME = re.compile(rf"(?:({'|'.join(set(Layer) - {Layer.SAVED})})_)?([a-z][a-z0-9_]*)")
 
 
-def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
+def run_sql(target: Warehouse | Sandbox, text: str, into: str | None = None) -> DataFrame:
     """Answer a Spark SQL query that names tables as ``<layer>_<name>``, such as ``gold_fact_orders``.
 
-    The text runs as a subquery, so Spark rejects statements that would change anything. Pass
-    ``Sandbox.open()`` as the warehouse to query a sandbox.
+    The text runs as a subquery, so Spark rejects statements that would change anything. In a sandbox, the result can
+    be stored ``into`` a table, which later queries find under that name. It may be new, or replace one that the query
+    reads. A warehouse refuses such a write with ``PermissionError``.
     """
-    spark = warehouse.spark
-    views = {f"{layer}_{name}": table for (layer, name), table in warehouse.tables().items()}
+    if into is not None and not isinstance(target, Sandbox):
+        raise PermissionError(f"{target.location} is production; results can be stored only in a sandbox")
+    warehouse = target.open() if isinstance(target, Sandbox) else target
+    if into is None:
+        return _answer(warehouse, text)
+    if not (name := _NAME.fullmatch(into.lower())):
+        raise ValueError(f"{into!r} is no table name: use letters, digits and underscores")
+    rows, address = _answer(warehouse, text), (name[1] or Layer.SAVED, name[2])
+    layout = warehouse.table(*address).layout
+    table = warehouse.table(*address, layout if (layout.time_column, "timestamp_ntz") in rows.dtypes else Layout())
+    table.overwrite(rows)
+    return table.read()
+
+
+def _answer(warehouse: Warehouse, text: str) -> DataFrame:
+    spark, tables = warehouse.spark, warehouse.tables()
+    views = {name if layer == Layer.SAVED else f"{layer}_{name}": table for (layer, name), table in tables.items()}
     # Opening a table lists its files, which is worth avoiding for the tables that the text never mentions.
     mentioned = [view for view in views if view.lower() in text.lower()]
     with _VIEWS:
