@@ -51,10 +51,19 @@ def test_from_a_csv_export_to_a_query_in_a_sandbox(run, tmp_path, warehouse):
     assert "dim_orders: 0 keys" in run("inspect", home)
     assert "gold/fact_orders" in run("compact", home)
     assert "4.75" in run("run", "revenue_by_store_category", home)
+    assert "4.75" in run("report", home)
+
+    gates = {"gold": {"dim_products": [{"check": "accepted_range", "column": "unit_price", "maximum": 1.49}]}}
+    (tmp_path / "gates.json").write_text(json.dumps(gates))
+    shown = run("refresh", home, "--source", home, "--wide-spec", spec, "--gates", tmp_path / "gates.json", status=1)
+    assert "fact_checks\tfailed\tdim_products.unit_price accepted_range: 1" in shown
 
     run("fork", home, sandbox)
     query = "SELECT region || ' ' || sum(line_amount) FROM wide_obt GROUP BY region"
     assert "Plains 4.75" in run("sql", sandbox, query, "--sandbox")
+    run("sql", sandbox, query.replace("FROM", "AS line FROM"), "--sandbox", "--into", "by_region")
+    assert "Plains 4.75" in run("sql", sandbox, "FROM by_region", "--sandbox")
+    run("sql", home, "SELECT 1 AS one", "--into", "wide_obt", status=1)
     run("fork", home, sandbox, "--sample", 1)
     assert "Tea" in run("sql", sandbox, "FROM operational_products", "--sandbox")
     run("drop-fork", sandbox)
@@ -64,7 +73,7 @@ def test_a_faulty_export_is_rejected_unless_its_faults_are_quarantined(run, tmp_
     write_export(tmp_path, EXPORT | {"order_items": "1,1,1,3,1.50\n2,9,1,1,0.25"})
     run("load", tmp_path, warehouse.location, status=1)
     assert not warehouse.table(Layer.OPERATIONAL, "order_items").exists
-    assert "unknown_order: 1" in run("load", tmp_path, warehouse.location, "--quarantine")
+    assert "unknown_parent: 1" in run("load", tmp_path, warehouse.location, "--quarantine")
     assert warehouse.table(Layer.OPERATIONAL, "order_items").row_count == 1
 
 

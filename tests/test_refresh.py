@@ -1,21 +1,34 @@
 """The refresh against the same rules written with dictionaries."""
 
+import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.feeds import random_feed, seen, version, write_feed
 from tests.support import bag, contents
+from tillhouse.analytics.gold import sales_report
+from tillhouse.catalog import ready_made_jobs
 from tillhouse.defaults import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, RUN_TIMES
-from tillhouse.jobs.refresh import daily_refresh, daily_refresh_restart
+from tillhouse.jobs.refresh import (
+    daily_refresh,
+    daily_refresh_quarantine,
+    daily_refresh_restart,
+    gold_sales_report,
+    refresh_declared_gates,
+)
 from tillhouse.model import OPERATIONAL_TABLES, PRODUCTS
 from tillhouse.plans.fact import LINE_COLUMNS, fact_table, reload_fact_range, repair_fact
+from tillhouse.plans.gates import Gates
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.refresh import RefreshFailed, RefreshOptions, refresh
 from tillhouse.plans.staging import STAGING_MODELS, stage
 from tillhouse.plans.wide import wide_rows
+from tillhouse.session import concurrently
 from tillhouse.sources import ChangeFeed
 from tillhouse.warehouse import Layer, Warehouse
 from tillhouse.warehouse.pointer import Pointer
@@ -29,14 +42,14 @@ STEPS = (
 
 
 class DictWarehouse:
-    def __init__(self, feed):
-        self.feed, self.wide, self.fact = feed, {}, None
+    def __init__(self, feed, quarantine=False):
+        self.feed, self.quarantine, self.wide, self.fact, self.held = feed, quarantine, {}, None, set()
         self.bronze, self.staging = ({name: {} for name in NAMES} for _ in range(2))
         self.stamps = {name: {} for name in NAMES[:5]}
 
     def run(self, at):
         steps, failed = self.steps(at), False
-        for step in STEPS:
+        for step in [*STEPS[:3], *["quarantine"] * self.quarantine, *STEPS[3:]]:
             rows, failures = (None, None) if failed else next(steps)
             yield at, step, "skipped" if failed else "failed" if failures else "ok", rows, failures
             failed = failed or bool(failures)
@@ -49,34 +62,76 @@ class DictWarehouse:
 
         for name, table in self.staging.items():
             self.upsert(table, {id_: row for id_, row in self.bronze[name].items() if self.valid(row)})
-        customers, stores, products, employees, orders, lines = self.staging.values()
         yield sum(map(len, self.staging.values())), None
+        accepted = self.screened() if self.quarantine else self.staging
+        customers, stores, products, employees, orders, lines = accepted.values()
+        released, self.held = self.held, self.staging["order_items"].keys() - lines.keys()
+        if self.quarantine:
+            yield sum(len(self.staging[name]) - len(accepted[name]) for name in NAMES), None
         links = [(employees, "store_id", stores), (orders, "customer_id", customers), (lines, "order_id", orders)]
         orphans = sum(row[key] not in (None, *parent) for child, key, parent in links for row in child.values())
         yield None, orphans + sum(row["email"] is None for row in customers.values())
 
         self.wide = {id_: orders[row["order_id"]] | row for id_, row in lines.items() if row["order_id"] in orders}
         wide = self.wide.values()
+        for row in wide:
+            row["store_id"] = row["store_id"] if row["store_id"] in stores else None
         yield len(wide), None
         yield None, sum((row["customer_id"] not in customers) + (row["product_id"] not in products) for row in wide)
 
         for name, history in self.stamps.items():
-            offered = {id_: row["updated_at"] for id_, row in self.staging[name].items()}
+            offered = accepted[name]
             if name in ("customers", "orders"):
-                offered = {row[f"{name[:-1]}_id"]: at for row in wide}
-            for id_, stamp in offered.items():
-                if stamp > max(history.setdefault(id_, []), default=datetime.min):
-                    history[id_].append(stamp)
+                offered = {row[f"{name[:-1]}_id"]: row | {"updated_at": at} for row in wide}
+            for id_, row in offered.items():
+                if row["updated_at"] > max(history.setdefault(id_, {}), default=datetime.min):
+                    history[id_][row["updated_at"]] = row
         yield sum(len(stamps) for history in self.stamps.values() for stamps in history.values()), None
 
         if self.fact is None:
             self.fact = dict(self.wide)
         since = self.newest(self.fact, "order_date")
         self.fact |= {id_: row for id_, row in self.wide.items() if row["order_date"] and row["order_date"] >= since}
-        yield len(self.fact), None
         buyers = {row["customer_id"] for row in wide}
+        if self.quarantine:
+            self.fact = {id_: row for id_, row in self.fact.items() if id_ not in self.held}
+            due = released | {id_ for id_, row in self.fact.items() if row["customer_id"] not in buyers}
+            self.fact |= {id_: self.wide[id_] for id_ in due & self.wide.keys()}
+        yield len(self.fact), None
         yield None, sum(row["customer_id"] not in buyers for row in self.fact.values())
 
+    def screened(self):
+        accepted = {}
+        rules = {
+            "customers": lambda row: row["email"] is not None,
+            "employees": lambda row: row["store_id"] is None or row["store_id"] in accepted["stores"],
+            "orders": lambda row: row["customer_id"] in accepted["customers"],
+            "order_items": lambda r: r["order_id"] in accepted["orders"] and r["product_id"] in accepted["products"],
+        }
+        for name, table in self.staging.items():
+            accepted[name] = {id_: row for id_, row in table.items() if rules.get(name, bool)(row)}
+        return accepted
+
+    def sales_report(self):
+        def at_sale(line, name, attribute):
+            versions = self.stamps[name].get(line[f"{name[:-1]}_id"])
+            if not versions:
+                return None, False
+            begun = [stamp for stamp in versions if line["order_date"] and stamp <= line["order_date"]]
+            return versions[max(begun, default=min(versions))][attribute], not begun
+
+        groups = defaultdict(list)
+        for line in self.fact.values():
+            names, assumed = zip(at_sale(line, "stores", "region"), at_sale(line, "products", "category"))
+            month = line["order_date"] and line["order_date"].date().replace(day=1)
+            *_, order = self.stamps["orders"][line["order_id"]].values()
+            amount = line["quantity"] * line["unit_price"]
+            measures = (line["quantity"], amount, amount * (order["order_status"] == "Refunded"))
+            groups[month, *names].append((any(assumed), line["order_id"], line["customer_id"], *measures))
+        for group, lines in groups.items():
+            assumed, orders, customers, *measures = zip(*lines)
+            yield *group, len(lines), sum(assumed), len({*orders}), len({*customers}), *map(sum, measures)
+
     def upsert(self, table, rows):
         cursor = self.newest(table)
         table.update({id_: row for id_, row in rows.items() if row["updated_at"] > cursor})
@@ -174,7 +229,91 @@ def test_a_stale_source_stops_the_run_but_a_warning_does_not(feed, after_first_r
     assert report.failed_step is None and "stores: warn" in report.steps["source_freshness"].findings
 
 
-def test_quarantine_lets_the_sound_rows_through(feed, after_first_run):
+def test_with_quarantine_three_runs_on_the_given_tables_pass_every_gate(spark, data_root):
+    folder = data_root / "sf0.01"
+    model = DictWarehouse({name: pq.read_table(folder / f"src_{name}.parquet").to_pylist() for name in NAMES}, True)
+    found = daily_refresh_quarantine(spark, str(folder)).collect()
+    assert {row.status for row in found} == {"ok"}
+    assert bag(row[:5] for row in found) == bag(step for at in RUN_TIMES for step in model.run(at))
+    staged, held, wide, fact = (row.amount for row in found if row.run_at == LATEST_RUN and row.amount is not None)
+    assert held > 0 and staged == held + wide
+    assert fact == sum(row["quantity"] * row["unit_price"] for row in model.fact.values())
+
+
+def test_the_sales_report_after_three_runs_with_faults_throughout(spark, odd_feed):
+    model = DictWarehouse(random_feed(seed=1), quarantine=True)
+    assert all(step[2] == "ok" for at in RUN_TIMES for step in model.run(at))
+    assert bag(gold_sales_report(spark, odd_feed)) == bag(model.sales_report())
+
+
+def test_old_lines_are_withdrawn_and_released_even_if_a_run_is_stopped(spark, tmp_path, warehouse, monkeypatch):
+    def sound(at, id_):
+        ids = dict.fromkeys([table.key for table in OPERATIONAL_TABLES], id_)
+        return version(at, **ids, email="", order_date=at, quantity=1, unit_price=Decimal(1))
+
+    rows = {name: [sound(at, 1) for at in RUN_TIMES] + [sound(datetime(2025, 6, 1), 2)] for name in NAMES}
+    rows["customers"] += [sound(PREVIOUS_RUN, 2) | {"email": None}, sound(LATEST_RUN, 2)]
+    rows["employees"].append(sound(PREVIOUS_RUN, 3))
+    feed = ChangeFeed(spark, write_feed(tmp_path, rows))
+
+    def lines_after(at):
+        refresh(feed.at(at), warehouse, at, RefreshOptions(quarantine=True)).raise_if_failed()
+        return sorted(row.order_item_id for row in fact_table(warehouse).read().collect())
+
+    assert (lines_after(FIRST_RUN), lines_after(PREVIOUS_RUN)) == ([1, 2], [1])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("tillhouse.plans.refresh.count_failures", None)
+        lines_after(LATEST_RUN)
+    assert lines_after(LATEST_RUN) == [1, 2]
+    assert warehouse.table(Layer.GOLD, "dim_employees").read().where("employee_id = 3").isEmpty()
+
+
+def test_reports_on_a_warehouse_leave_out_what_a_gate_refused(spark, rows, feed, after_first_run):
+    warehouse, model, jobs = after_first_run(), DictWarehouse(rows), ready_made_jobs()
+    assert all(step[2] == "ok" for step in model.run(FIRST_RUN))
+    assert refresh(feed.at(LATEST_RUN), warehouse, LATEST_RUN).failed_step == "staging_checks"
+    assert bag(sales_report(warehouse)) == bag(model.sales_report())
+
+    def amount(name):
+        return sum(row.amount for row in jobs[name](spark, warehouse.location).collect())
+
+    whole = "revenue_by_store_category product_reviews_and_sales fact_as_of_dimensions revenue_by_tier_then_and_now"
+    *amounts, with_list_price = concurrently(spark, amount, [*whole.split(), "markdown_by_category"])
+    assert set(amounts) == {sum(row["quantity"] * row["unit_price"] for row in model.fact.values())}
+    assert 0 < with_list_price < amounts[0]
+    reviews = jobs["source_freshness"](spark, warehouse.location).where("table_name = 'reviews'")
+    assert bag(reviews.select("newest", "status")) == {(None, "error"): 4}
+    assert sales_report(Warehouse(spark, feed.folder)).isEmpty()
+
+
+def test_declared_warnings_stop_nothing_and_a_declared_error_stops_the_run(spark, rows, feed):
+    found = refresh_declared_gates(spark, feed.folder).collect()
+    assert len({row[:5] for row in found}) == len(found) == 3 * 37
+    assert {row.status for row in found if row.run_at < LATEST_RUN} == {"pass", "warn"}
+    assert [row[:5] for row in found if row.status == "error"] == [
+        (LATEST_RUN, "staging", "orders", "store_id", "relationships")
+    ]
+    model = DictWarehouse(rows)
+    assert [step[1] for at in RUN_TIMES for step in model.run(at) if step[2] == "failed"] == ["staging_checks"]
+    skipped = bag((row.table_name, row.failures, row.stored_rows) for row in found if row.status == "skipped")
+    assert skipped == {("obt", None, len(model.wide)): 5, ("fact_orders", None, len(model.fact)): 6}
+
+
+@pytest.mark.parametrize(
+    ("gates", "complaint"),
+    [
+        ({"staging": {"stores": [{"check": "pretty", "column": "city"}]}}, "unknown kind of check 'pretty'"),
+        ({"wide": {"obt": [{"check": "unique", "column": "city", "severity": "meh"}]}}, "warn or error"),
+        ({"silver": {}}, "no gate follows silver"),
+    ],
+)
+def test_a_file_of_gates_with_anything_unknown_is_refused(tmp_path, gates, complaint):
+    (tmp_path / "gates.json").write_text(json.dumps(gates))
+    with pytest.raises(ValueError, match=complaint):
+        Gates.read(tmp_path / "gates.json")
+
+
+def test_a_full_refresh_with_quarantine_stores_all_sound_lines(feed, after_first_run):
     warehouse = after_first_run()
     options = RefreshOptions(quarantine=True, full_refresh=True, lookback=timedelta(days=3))
     refresh(feed.at(LATEST_RUN), warehouse, LATEST_RUN, options).raise_if_failed()

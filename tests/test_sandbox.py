@@ -113,3 +113,17 @@ def test_a_sample_takes_about_a_tenth_of_the_customers(spark, tmp_path):
     customers = [version(customer_id=10 * i) for i in range(10_000)]
     chosen = sandbox_sample(spark, write_feed(tmp_path, {"customers": customers})).count()
     assert abs(chosen - 1000) <= 1.2 * sqrt(len(customers))
+
+
+def test_results_are_stored_in_the_sandbox_and_refused_by_production(production, sandbox):
+    before = contents(production)
+    sandbox.fork(production)
+    run_sql(sandbox, "SELECT sum(id) AS total FROM gold_numbers", into="totals")
+    run_sql(sandbox, "SELECT id + total AS id FROM gold_numbers, totals WHERE id < 5", into="gold_numbers")
+    later = Sandbox(sandbox.spark, sandbox.location)
+    assert bag(run_sql(later, "FROM gold_numbers UNION FROM totals")) == bag([(28,), (29,), (25,)])
+    with pytest.raises(PermissionError, match="only in a sandbox"):
+        run_sql(production, "SELECT 1 AS id", into="gold_numbers")
+    with pytest.raises(ValueError, match="no table name"):
+        run_sql(sandbox, "SELECT 1 AS id", into="../../../warehouse/gold/numbers")
+    assert contents(production) == before

@@ -1,17 +1,23 @@
 """Properties of the plans that only matter on large tables."""
 
+import re
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.feeds import LONG_AGO, version, write_feed
-from tests.support import settings
+from tests.support import row_traffic, settings
+from tillhouse.analytics.sales import Sales
 from tillhouse.catalog import ready_made_jobs
-from tillhouse.model import ORDER_ITEMS
-from tillhouse.plans.dimensions import DIM_ORDERS, source_origins
-from tillhouse.plans.wide import wide_rows
+from tillhouse.model import ORDER_ITEMS, ORDERS
+from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, source_origins
+from tillhouse.plans.fact import merge_wide_table, recent_lines
+from tillhouse.plans.staging import cleaned_tables
+from tillhouse.plans.wide import build_wide_table, wide_rows
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.sources import ChangeFeed
 
@@ -56,6 +62,23 @@ def final_plan(capsys):
     return run_and_explain
 
 
+@pytest.fixture
+def all_plans(capsys, monkeypatch):
+    """Gives the plan of a result together with those of all tables that were written on the way to it."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def plans(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 def split_joins(plan: str) -> str:
     return "\n".join(line for line in plan.splitlines() if "Join(skew=true)" in line)
 
@@ -64,7 +87,7 @@ def split_joins(plan: str) -> str:
     ("build", "hot_keys"),
     [
         (wide_rows, HOT_KEYS),
-        (lambda feed: DIM_ORDERS.members(source_origins(feed)(DIM_ORDERS), LONG_AGO), ["customer_id"]),
+        (lambda feed: DIM_ORDERS.members(source_origins(feed, [DIM_ORDERS])["obt"], LONG_AGO), ["customer_id"]),
         (lambda feed: JOBS["wide_spec_full_outer"](feed.spark, feed.folder), ["customer_id"]),
         (lambda feed: JOBS["fact_as_of_dimensions"](feed.spark, feed.folder), HOT_KEYS),
     ],
@@ -83,12 +106,57 @@ def test_versions_of_an_id_are_reduced_before_the_shuffle(spark, hot_feed, final
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".analytics." in job.__module__])
-def test_reports_have_no_cross_join_single_task_or_python_step(spark, odd_feed, capsys, name):
-    JOBS[name](spark, odd_feed).explain()
-    plan = capsys.readouterr().out
+def test_reports_have_no_cross_join_single_task_or_python_step(spark, odd_feed, all_plans, name):
+    plan = all_plans(JOBS[name](spark, odd_feed))
     assert [step for step in ("Cartesian", "NestedLoop", "SinglePartition", "Python", "Pandas") if step in plan] == []
 
 
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".audits." in job.__module__])
+def test_audits_gather_nothing_but_partial_totals_in_one_task(spark, odd_feed, all_plans, name):
+    plan = all_plans(JOBS[name](spark, odd_feed))
+    assert not re.search(r"Cartesian|NestedLoop|Python|Pandas|SinglePartition.*\n(?!.*partial_)", plan)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda feed: JOBS["staging_checks"](feed.spark, feed.folder),
+        lambda feed: JOBS["wide_spec_full_outer"](feed.spark, feed.folder),
+        lambda feed: source_origins(feed, [DIM_CUSTOMERS, DIM_ORDERS])["obt"],
+    ],
+    ids=["staging checks", "full outer join", "dimension origins"],
+)
+def test_no_table_of_the_feed_is_scanned_twice(spark, hot_feed, all_plans, build):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        scans = Counter(re.findall(r"src_\w+\.parquet", all_plans(build(ChangeFeed(spark, hot_feed)))))
+    assert set(scans.values()) == {1}
+
+
+def test_orders_and_their_totals_are_each_shuffled_once(spark, hot_feed, all_plans):
+    with settings(spark, AS_IF_HUGE):
+        plan = all_plans(Sales(ChangeFeed(spark, hot_feed)).orders())
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
+def test_an_extract_scans_the_feed_once(spark, hot_feed):
+    with row_traffic(spark) as traffic:
+        assert ChangeFeed(spark, hot_feed).rows(ORDERS, after=LONG_AGO).collect() == []
+    assert traffic["read"] == 8000
+
+
+def test_the_fact_merge_reads_only_the_newest_month_of_the_wide_table(spark, tmp_path, warehouse):
+    one_unit = {"quantity": 1, "unit_price": Decimal(2)}
+    rows = [version(order_id=i, order_item_id=i, order_date=LONG_AGO + timedelta(i), **one_unit) for i in range(365)]
+    feed = ChangeFeed(spark, write_feed(tmp_path, {"orders": rows, "order_items": rows}))
+    build_wide_table(warehouse, cleaned_tables(feed))
+    merge_wide_table(warehouse, LONG_AGO)
+    with row_traffic(spark) as of_wide:
+        assert len(recent_lines(warehouse).collect()) == 1
+    with row_traffic(spark) as of_merge:
+        merge_wide_table(warehouse, LONG_AGO)
+    assert of_wide["read"] == 31 and of_merge["read"] < 3 * 31 and of_merge["written"] == 2
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
