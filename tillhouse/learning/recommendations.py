@@ -41,7 +41,7 @@ def product_recommendations(
         .select("customer_id", "product_id")
         .dropna()
         .distinct()
-        .join(categories, "product_id", "left")
+        .join(splittable(categories, "product_id"), "product_id", "left")
         .fillna({"category": ""})
     )
     return recommend(materialize(purchases), places, prior)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import PREDICT_FROM
 from tillhouse.functions.text import folded
 from tillhouse.model import ORDERS, STORES
+from tillhouse.operators.joins import splittable
 from tillhouse.scratch import materialize
 from tillhouse.sources import open_source
 
@@ -30,7 +31,7 @@ def order_void_risk(spark: SparkSession, folder: str, score_from: date = PREDICT
     orders = (
         source.rows(ORDERS)
         .where("order_date IS NOT NULL")
-        .join(store_types, "store_id", "left")
+        .join(splittable(store_types, "store_id"), "store_id", "left")
         .withColumn("hour", F.hour("order_date"))
         .selectExpr(
             "order_id",
