@@ -144,17 +144,18 @@ def test_an_extract_scans_the_feed_once(spark, hot_feed):
     assert traffic["read"] == 8000
 
 
-def test_the_fact_merge_reads_only_the_newest_month_of_the_wide_table(spark, tmp_path, warehouse):
+def test_the_fact_merge_reads_only_the_newest_pages_of_the_wide_table(spark, tmp_path, warehouse):
     one_unit = {"quantity": 1, "unit_price": Decimal(2)}
     rows = [version(order_id=i, order_item_id=i, order_date=LONG_AGO + timedelta(i), **one_unit) for i in range(365)]
     feed = ChangeFeed(spark, write_feed(tmp_path, {"orders": rows, "order_items": rows}))
-    build_wide_table(warehouse, cleaned_tables(feed))
+    with settings(spark, {"parquet.page.row.count.limit": "10", "parquet.page.size.row.check.min": "1"}):
+        build_wide_table(warehouse, cleaned_tables(feed))
     merge_wide_table(warehouse, LONG_AGO)
     with row_traffic(spark) as of_wide:
         assert len(recent_lines(warehouse).collect()) == 1
     with row_traffic(spark) as of_merge:
         merge_wide_table(warehouse, LONG_AGO)
-    assert of_wide["read"] == 31 and of_merge["read"] < 3 * 31 and of_merge["written"] == 2
+    assert of_wide["read"] <= 10 and of_merge["read"] < 60 and of_merge["written"] == 2
 
 
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):

@@ -68,7 +68,7 @@ def merge_wide_table(
 
 
 def recent_lines(warehouse: Warehouse, lookback: timedelta = NO_LOOKBACK) -> DataFrame:
-    """The wide table's lines from the fact's newest order date less ``lookback`` on. No earlier month is read."""
+    """The wide table's lines from the fact's newest order date less ``lookback`` on. Earlier days are skipped."""
     return wide_table(warehouse).read_between((fact_table(warehouse).newest or CURSOR_FLOOR) - lookback)
 
 

@@ -58,11 +58,11 @@ def wide_table(warehouse: Warehouse) -> Table:
 def build_wide_table(warehouse: Warehouse, staged: Mapping[str, DataFrame], spec: JoinSpec = ORDER_LINES) -> Table:
     """Replace the stored wide table with the join of ``staged`` tables that ``spec`` describes.
 
-    It is stored by month of the order, if it has that date, so that the fact need read only its newest part.
+    Each file is sorted by the order's date, if the spec has it, so that the fact need read only the last pages.
     """
-    layout = Layout("order_date", monthly=True) if "order_date" in spec.columns else Layout()
-    table = warehouse.table(Layer.WIDE, WIDE_TABLE, layout)
-    table.overwrite(spec.build(staged), gather_months=False)
+    dated_by = [name for name in spec.columns if name == "order_date"]
+    table = warehouse.table(Layer.WIDE, WIDE_TABLE, Layout(*dated_by))
+    table.overwrite(spec.build(staged), order=dated_by)
     return table
 
 

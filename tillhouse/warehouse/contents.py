@@ -23,11 +23,15 @@ class Layout:
     time_column: str | None = None
     monthly: bool = False
 
+    @property
+    def day(self) -> str:
+        """The SQL expression for the day of a row."""
+        return f"date(`{self.time_column}`)" if self.time_column else "date(NULL)"
+
     @property
     def month(self) -> str:
         """The SQL expression for the folder that a row belongs in."""
-        time = f"date(`{self.time_column}`)"
-        return f"coalesce(year({time}) * 100 + month({time}), {UNDATED})" if self.monthly else str(UNDATED)
+        return f"coalesce(year({self.day}) * 100 + month({self.day}), {UNDATED})" if self.monthly else str(UNDATED)
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ class Write:
 class Contents:
     """The ``writes`` of a table, oldest first, and its ``rows``, of which some are ``undated``.
 
-    ``newest`` is the greatest value of the time column, and ``batch`` the stream batch written last.
+    ``newest`` is the greatest value of the time column, and ``batch`` the stream batch written last. Rows have
+    ids below ``next_row``.
     """
 
     layout: Layout
@@ -54,6 +59,7 @@ class Contents:
     undated: int = 0
     newest: datetime | None = None
     batch: int | None = None
+    next_row: int = 0
 
     @classmethod
     def from_json(cls, value: dict) -> "Contents":

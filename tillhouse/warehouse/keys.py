@@ -1,35 +1,43 @@
 """Finding a batch's keys in a table that is far larger than the batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import same_values
-from tillhouse.operators.joins import splittable
-
 _RANGES = 16
 
 
-def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that agree with some row of ``keys`` in all of its columns. Null equals null."""
-    name, kind = keys.dtypes[0]
-    if kind in ("int", "bigint"):
-        table = table.where(_covering(keys, f"`{name}`"))
-    wanted = splittable(keys.distinct(), name).alias("wanted")
-    return table.alias("stored").join(wanted, same_values("stored", "wanted", keys.columns), "left_semi")
+def median_id(rows: DataFrame, key: Sequence[str]) -> str:
+    """The SQL aggregate that :func:`matching` needs of some keys: the median of the first, if that is an id."""
+    return f"percentile_approx(`{key[0]}`, 0.5, 10)" if dict(rows.dtypes)[key[0]] in ("int", "bigint") else "min(NULL)"
+
+
+def matching(table: DataFrame, keys: DataFrame, median: int | None) -> DataFrame:
+    """The rows of ``table`` that agree with one of the distinct ``keys`` in all of its columns. Null equals null."""
+    equals = dict.fromkeys(keys.columns, "<=>")
+    if median is not None:
+        column = keys.columns[0]
+        ranges, has_null = _covering(keys, column, median)
+        tests = [f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in ranges]
+        # Parquet's statistics answer this filter, so the files and pages of other ids are skipped.
+        table = table.where(" OR ".join(tests + [f"`{column}` IS NULL"] * has_null))
+        equals[column] = "<=>" if has_null else "="
+    equal = " AND ".join(f"stored.`{name}` {sign} wanted.`{name}`" for name, sign in equals.items())
+    return table.alias("stored").join(keys.alias("wanted"), F.expr(equal), "left_semi")
 
 
-def _covering(keys: DataFrame, column: str) -> str:
-    """A condition of a few ranges that holds for all ids in ``column``, and that Parquet's statistics can answer.
+def _covering(keys: DataFrame, column: str, median: int) -> tuple[list[tuple[int, int]], bool]:
+    """A few ranges that hold all ids in ``column``, and whether one is null.
 
     A batch has mostly neighbouring ids and a few stragglers. Grouping ids by the logarithm of their distance from the
     median gives a few hundred groups at most, and the widest gaps between those are left out.
     """
-    distance = F.expr(f"double({column})") - keys.agg(F.expr(f"percentile_approx({column}, 0.5, 100)")).scalar()
-    groups = keys.withColumn("_group", F.floor(F.asinh(distance) * 4)).groupBy("_group")
-    found = groups.agg(F.min(column), F.max(column)).collect()
+    groups = keys.groupBy(F.expr(f"floor(4 * asinh(double(`{column}`) - {median}))"))
+    found = groups.agg(F.expr(f"min(`{column}`)"), F.expr(f"max(`{column}`)")).collect()
     ranges = sorted((low, high) for group, low, high in found if group is not None)
+    has_null = len(ranges) < len(found)
     while len(ranges) > _RANGES:
         at = min(range(1, len(ranges)), key=lambda i: ranges[i][0] - ranges[i - 1][1])
         ranges[at - 1 : at + 1] = [(ranges[at - 1][0], ranges[at][1])]
-    tests = [f"{column} >= {low} AND {column} <= {high}" for low, high in ranges]
-    return " OR ".join(tests + [f"{column} IS NULL" for group, _, _ in found if group is None]) or "false"
+    return ranges, has_null

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import Files, OwnFolder
 from tillhouse.functions.times import timestamp
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.versions import first_rows
 from tillhouse.warehouse.contents import DELETED, MONTH, UNDATED, Contents, Layout, Write, month_number
-from tillhouse.warehouse.keys import matching
+from tillhouse.warehouse.keys import matching, median_id
 from tillhouse.warehouse.pointer import Pointer
 
-_ROW_ID, _ROW_ID_DDL = ["_write", "_row"], "_write int, _row bigint"
+# Each row is stored with an id, and with its day, since Parquet can skip by a date but not by a zoneless time.
+_ROW, _DAY = "_row", "_day"
 _DROPPED = "dropped"
 
 
@@ -33,7 +35,9 @@ class _Tally:
     rows: int = 0
     undated: int = 0
     months: Sequence[int] = ()
+    last_row: int | None = None
     newest: datetime | None = None
+    median: int | None = None
 
 
 class Table:
@@ -80,33 +84,32 @@ class Table:
         return self._stored.newest
 
     def read(self) -> DataFrame:
-        return self._scan(self._stored).drop(*_ROW_ID)
+        return self._scan(self._stored).drop(_ROW, _DAY)
 
     def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
-        """The rows dated from ``start`` up to but excluding ``end``. Other months and older writes are not listed."""
+        """The rows dated from ``start`` up to but excluding ``end``. Older writes, months and days are skipped."""
 
         def may_hold(write: Write, month: int) -> bool:
             in_range = month_number(start) <= month <= month_number(end) or not self.layout.monthly
             return in_range and write.newest is not None and write.newest >= start
 
         time = F.col(self.layout.time_column)
-        rows = self._scan(self._stored, may_hold).drop(*_ROW_ID).where(time >= timestamp(start))
+        days = self._scan(self._stored, may_hold).where(f"{_DAY} >= DATE '{start.date()}'")
+        rows = days.drop(_ROW, _DAY).where(time >= timestamp(start))
         return rows if end == datetime.max else rows.where(time < timestamp(end))
 
     def read_undated(self) -> DataFrame:
         """The rows of a monthly table whose time column is null."""
-        return self._scan(self._stored, lambda _, month: month == UNDATED).drop(*_ROW_ID)
+        return self._scan(self._stored, lambda _, month: month == UNDATED).drop(_ROW, _DAY)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns."""
-        return matching(self.read(), keys)
+        median = keys.selectExpr(median_id(keys, keys.columns)).first()[0]
+        return matching(self.read(), splittable(keys.distinct(), keys.columns[0]), median)
 
-    def overwrite(self, rows: DataFrame, gather_months: bool = True) -> int:
-        """Replace the table, schema included, and return its new size.
-
-        Without ``gather_months`` nothing is shuffled, and each task writes a file for every month that it holds.
-        """
-        return self._add(Contents(self._next_layout), rows, gather_months=gather_months).written
+    def overwrite(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
+        """Replace the table, schema included, with files that are each sorted by ``order``. Returns its new size."""
+        return self._add(Contents(self._next_layout), rows, order).written
 
     def copy_from(self, other: "Table") -> None:
         """Replace the table with the rows, schema and layout of ``other``."""
@@ -178,8 +181,8 @@ class Table:
             if months and write.drops:
                 drops.append(f"{self._data}/{write.folder}/{_DROPPED}")
             months += [f"{self._data}/{write.folder}/{MONTH}={m}" for m in write.months if wanted(write, m)]
-        rows = self.spark.read.schema(f"{contents.schema.toDDL()}, {_ROW_ID_DDL}").parquet(*months)
-        return rows.join(self.spark.read.schema(_ROW_ID_DDL).parquet(*drops), _ROW_ID, "left_anti") if drops else rows
+        rows = self.spark.read.schema(f"{contents.schema.toDDL()}, {_ROW} bigint, {_DAY} date").parquet(*months)
+        return rows.join(self.spark.read.schema(f"{_ROW} bigint").parquet(*drops), _ROW, "left_anti") if drops else rows
 
     def _add(
         self,
@@ -196,9 +199,9 @@ class Table:
         if replacing and base.rows and added.months:
             written = (f"{folder.location}/{MONTH}={month}" for month in added.months)
             keys = self.spark.read.schema(base.schema).parquet(*written).select(*key)
-            replaced = matching(self._scan(base), keys).selectExpr("*", f"{base.layout.month} AS {MONTH}")
-            replaced, tally = _observed(replaced, base.layout)
-            replaced.select(_ROW_ID).write.parquet(f"{folder.location}/{_DROPPED}")
+            replaced = matching(self._scan(base), keys, added.median)
+            replaced, tally = _observed(replaced.selectExpr("*", f"{base.layout.month} AS {MONTH}"), base.layout)
+            replaced.select(_ROW).write.parquet(f"{folder.location}/{_DROPPED}")
             dropped = tally()
         if added.rows or dropped.rows or base != self._stored:
             self._publish(base, folder, added, dropped)
@@ -213,8 +216,8 @@ class Table:
         if base.layout.monthly and gather:
             # A rebalance still splits a large month over many tasks.
             rows = rows.hint("rebalance", MONTH)
-        ids = (f"{len(base.writes)} AS _write", "monotonically_increasing_id() AS _row")
-        rows, tally = _observed(rows.selectExpr("*", *ids).drop(*filter(None, [delete])), base.layout)
+        hidden = (f"{base.next_row} + monotonically_increasing_id() AS {_ROW}", f"{base.layout.day} AS {_DAY}")
+        rows, tally = _observed((rows.drop(delete) if delete else rows).selectExpr("*", *hidden), base.layout, order)
         folder = self._files.new_folder(self._data, "write")
         if base.layout.monthly or delete:
             rows.sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(folder.location)
@@ -230,6 +233,7 @@ class Table:
             rows=base.rows + added.rows - dropped.rows,
             undated=base.undated + added.undated - dropped.undated,
             newest=max(filter(None, (base.newest, added.newest)), default=None),
+            next_row=base.next_row if added.last_row is None else added.last_row + 1,
         )
         if contents.newest == dropped.newest != added.newest:
             newest = F.max(base.layout.time_column).cast("timestamp_ntz")
@@ -242,11 +246,13 @@ def _is_set(flag: str | None) -> str:
     return f"`{flag}` IS TRUE" if flag else "false"
 
 
-def _observed(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Callable[[], _Tally]]:
+def _observed(rows: DataFrame, layout: Layout, key: Sequence[str] = ()) -> tuple[DataFrame, Callable[[], _Tally]]:
     """``rows``, and a function that gives their tally once they have been written."""
     observation, kept = Observation(), f"{MONTH} != {DELETED}"
     measures = {"rows": f"count_if({kept})", "undated": f"count_if({MONTH} = {UNDATED})"}
-    measures["months"] = f"collect_set({MONTH})"
+    measures |= {"months": f"collect_set({MONTH})", "last_row": f"max({_ROW})"}
+    if key:
+        measures["median"] = median_id(rows, key)
     if layout.time_column:
         measures["newest"] = f"CAST(max(IF({kept}, `{layout.time_column}`, NULL)) AS timestamp_ntz)"
     observed = rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
