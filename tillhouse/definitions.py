@@ -4,16 +4,18 @@ They lie in the ``sql`` folder beside each job, in DuckDB's dialect, over the ch
 written to be obviously right rather than fast, and the tests hold the Spark jobs to them.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _RELATION = re.compile(r"^(\w+) AS \(.*?^\)", re.MULTILINE | re.DOTALL)
 
 
 def sql_definition(job: Callable) -> str | None:
     """The statement that has the name of ``job``, made self-contained; ``None`` if the job has none."""
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not file.is_file():
         return None
     statement = f"SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
