@@ -27,12 +27,12 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_meets_definition(result: DataFrame, job: Callable, folder: str | Path) -> None:
+def assert_meets_definition(result: DataFrame, job: Callable, folder: str | Path, may_be_empty: bool = False) -> None:
     expected = duckdb_over(folder).sql(sql_definition(job))
     kinds = [str(kind).lower().replace(" ", "") for kind in expected.types]
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
     rows = expected.fetchall()
-    assert rows, f"{job.__name__} has no rows on {folder}, so the comparison would prove nothing"
+    assert rows or may_be_empty, f"{job.__name__} has no rows on {folder}, so the comparison would prove nothing"
     assert bag(result) == bag(rows)
 
 
@@ -58,7 +58,9 @@ def row_traffic(spark: SparkSession) -> Iterator[Counter]:
     first_stage = context.dagScheduler().nextStageId()
     yield traffic
     context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
+    # Spark soon forgets the stages that it skipped.
+    known = spark.sparkContext.statusTracker().getStageInfo
+    for number in filter(known, range(first_stage, context.dagScheduler().nextStageId())):
         stage = context.statusStore().lastStageAttempt(number)
         traffic.update(read=stage.inputRecords(), written=stage.outputRecords())
 

@@ -13,6 +13,8 @@ DEFINED = [pytest.param(job, id=name) for name, job in ready_made_jobs().items()
 @pytest.mark.parametrize("job", DEFINED)
 def test_on_odd_rows_and_on_a_year_of_trade(spark, odd_feed, data_root, job):
     def check(folder: str) -> None:
-        assert_meets_definition(job(spark, folder), job, folder)
+        # Every product among the odd rows has a recent review.
+        may_be_empty = (job.__name__, folder) == ("wide_spec_semi_anti", odd_feed)
+        assert_meets_definition(job(spark, folder), job, folder, may_be_empty)
 
     concurrently(spark, check, [odd_feed, str(data_root / "sf0.001")])

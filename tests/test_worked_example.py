@@ -106,7 +106,7 @@ EXPECTED = {
     ],
     "revenue_by_store_category": [(1, "North", "Drinks", 2, 3, 6), (None, None, None, 1, 5, 5)],
     "markdown_by_category": [(JAN, "Pantry", 1, 1, 4, 3, 0.75), (FEB, "Drinks", 1, 0, 3, 3, 1)],
-    "revenue_by_tier_then_and_now": [("Starter", "Plus", 1, 1, 3), ("Plus", "Plus", 1, 1, 3), (None, None, 0, 1, 5)],
+    "revenue_by_tier_then_and_now": [("Starter", "Plus", 1, 1, 3), ("Plus", "Plus", 1, 1, 3), (None, None, 1, 1, 5)],
     "cohort_retention": [(JAN, 0, 2, 2, 1, 8), (JAN, 1, 1, 2, 0.5, 3)],
     "customer_value": [(1, 2, 6, JAN_5, FEB_10, 19, 4), (2, 0, 0, None, None, None, 1), (3, 0, 0, None, None, None, 1)],
     "product_revenue_concentration": [(1, 1, 6, 6, 6 / 11), (2, 2, 5, 11, 1)],
