@@ -58,9 +58,10 @@ def as_of_join(
     is_long = F.expr(f"count(*) > {max_comparisons} AS _long")
     lives = versions.groupBy("_key").agg(is_long, F.expr("min(_from) AS _born"))
     long_lived, any_long = materialize_counted(lives.where("_long"))
-    versions = versions.join(splittable(lives, "_key") if extend_first else long_lived, "_key", "left")
     if extend_first:
-        versions = versions.withColumn("_from", F.expr("nullif(_from, _born)"))
+        versions = versions.join(splittable(lives, "_key"), "_key").withColumn("_from", F.expr("nullif(_from, _born)"))
+    elif any_long:
+        versions = versions.join(long_lived, "_key", "left")
 
     placed = facts.withColumn("_at", F.col(at))
     valid = f"`{key}` = _key AND _at IS NOT NULL AND (_from IS NULL OR _from <= _at) AND (_to IS NULL OR _at < _to)"
@@ -69,7 +70,7 @@ def as_of_join(
         starts = versions.where("_long").selectExpr("_key", "_from AS _at", "_from AS _start")
         placed = placed.join(_latest_starts(moments, starts).withColumnRenamed("_key", key), [key, "_at"], "left")
         valid += " AND _start <=> IF(_long, _from, NULL)"
-    return placed.join(versions, F.expr(valid), "left").select(*facts.columns, *columns)
+    return placed.join(splittable(versions, "_key"), F.expr(valid), "left").select(*facts.columns, *columns)
 
 
 def _latest_starts(moments: DataFrame, starts: DataFrame) -> DataFrame:
