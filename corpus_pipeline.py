@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns they were given, extra ones included. An empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillhouse.llm.personal_data import redact_personal_data
 from tillhouse.llm.queries import read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.scratch import materialize
+from tillhouse.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, with a subfolder for each length")
+    arguments = parser.parse_args()
+    run(build_session("corpus"), arguments.tables).write.partitionBy("length").parquet(arguments.output)
