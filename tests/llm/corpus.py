@@ -12,7 +12,7 @@ from tillhouse.session import small_frame
 
 # Names that the operators use for columns of their own.
 CLASHING = "identity fingerprint count words position start length score spans place row payload vector".split()
-ODD_TEXTS = (None, "", " \t\r\n\v\f", "one", "É é   \U0001f6d2\x00\x1c x", "x" * 20_000, "la " * 30_000)
+ODD_TEXTS = (None, "", " \t\r\n\v\f", "one", "É é\u00a0\u2003 \U0001f6d2\x00\x1c x", "x" * 20_000, "la " * 30_000)
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> str:

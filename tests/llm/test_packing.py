@@ -13,15 +13,17 @@ from tests.llm.corpus import documents, odd_rows, prose, table_rows
 from tests.support import bag
 from tillhouse.llm.packing import binary_lengths, default_tokenizer, pack_documents
 from tillhouse.llm.queries import packed_pieces
-from tillhouse.llm.tokenizing import Encoder
+from tillhouse.llm.tokenizing import Definition, Encoder
 
-PIECES = [*"    \n\t\x1c\x85\xa0 　aé1.\U0001f6d2中", "'s", "'", "the", "<|endoftext|>"]
+PIECES = [*"    \n\t\x1c\x85\xa0\u2003\u3000aé1.\U0001f6d2中", "'s", "'", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both_encoders(request):
-    definition = default_tokenizer().with_name(request.param).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    file = default_tokenizer().with_name(request.param)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillhouse.llm.tokenizing._KNOWN_BYTES", 5000)
+        yield Encoder(Definition.read(file)), Tokenizer.from_file(str(file))
 
 
 def pieces_by_hand(rows, max_length):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_network import PADDING, WINDOW, ByteNetwork, cut_windows, train_network
 from tillhouse.llm.documents import bytes_of, lookup_table, text_of
-from tillhouse.llm.tasks import in_lots
+from tillhouse.llm.tasks import in_lots, text_udf
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -35,7 +35,7 @@ class LanguageIdentifier:
         if not self.languages:
             return unknown
 
-        @F.arrow_udf("language string, score double")
+        @text_udf(docs.sparkSession, "language string, score double")
         def most_probable(texts: pa.Array) -> pa.Array:
             lots = in_lots((_prepared(text.as_py()),) for text in texts)
             shares = np.concatenate([self._shares([text for (text,) in lot]) for lot in lots])

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import id_of, lookup_table, text_of
 from tillhouse.llm.tasks import in_lots, map_rows
-from tillhouse.llm.tokenizing import ID_TYPE, Encoder
+from tillhouse.llm.tokenizing import ID_TYPE, Definition, Encoder
 from tillhouse.scratch import materialize
 
-_TOKENIZED_BYTES = 12 << 20
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, serial bigint"
 
 
@@ -51,12 +50,12 @@ def pack_documents(
     """
     if max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
-    definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
+    definition = Definition.read(tokenizer or default_tokenizer())
 
     def decompose(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder, task = Encoder(definition), TaskContext.get().partitionId()
         end, serials = np.array([end_id], ID_TYPE), [0] * (max_length + 1)
-        for lot in in_lots(rows, _TOKENIZED_BYTES):
+        for lot in in_lots(rows):
             doc_ids, texts = zip(*lot)
             for doc_id, text_ids in zip(doc_ids, encoder.encode(texts)):
                 ids, start = np.concatenate([text_ids, end], dtype=ID_TYPE), 0

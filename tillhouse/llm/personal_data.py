@@ -1,7 +1,8 @@
 """Finding and redacting personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds every at-sign, scheme and identifier cue. Only there do the parsers of
-:mod:`tillhouse.llm.anchors` run. Each document is handled where it is read, so nothing is shuffled.
+:mod:`tillhouse.llm.anchors` run. Each document is handled where it is read, so nothing is shuffled. Bytes that are
+not UTF-8 are read as the replacement character.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.anchors import RULES
 from tillhouse.llm.documents import id_of, text_of
-from tillhouse.llm.tasks import map_rows
+from tillhouse.llm.tasks import map_rows, text_udf
 
 Span = tuple[str, int, int]
 
@@ -30,7 +31,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return ((doc_id, scanner.spans(text)) for doc_id, text in rows)
 
     ddl = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return map_rows(docs.select(id_of(docs), text_of(docs)), scan, ddl)
+    return map_rows(docs.select(id_of(docs), F.make_valid_utf8(text_of(docs))), scan, ddl)
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
@@ -39,13 +40,13 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans go together, under the kind of the first. Null stays null, and other columns are untouched.
     """
 
-    @F.arrow_udf("string")
+    @text_udf(docs.sparkSession, "string")
     def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner()
         for texts in batches:
             yield pa.array((scanner.redact(text.as_py()) if text.is_valid else None for text in texts), pa.string())
 
-    return docs.withColumn("text", redacted(docs["text"].cast("string")))
+    return docs.withColumn("text", redacted(F.make_valid_utf8(docs["text"].cast("string"))))
 
 
 class Scanner:

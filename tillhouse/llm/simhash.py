@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.documents import bytes_of, identity_of, only, text_of, without
 from tillhouse.llm.pigeonhole import BITS, close_pairs
+from tillhouse.llm.tasks import text_udf
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import splittable
 from tillhouse.scratch import materialize
@@ -17,6 +18,7 @@ from tillhouse.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _SEED = 42
+_VOTES_AT_ONCE = 1 << 14
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -28,7 +30,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
@@ -42,7 +47,7 @@ def near_duplicate_groups(
     and blank texts share the fingerprint zero. Equal fingerprints are merged first, so copies form no pairs.
     """
 
-    @F.arrow_udf("bigint")
+    @text_udf(docs.sparkSession, "bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array((simhash(text.as_py(), shingle_words) for text in texts), pa.int64())
 

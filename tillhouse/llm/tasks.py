@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
@@ -13,6 +14,13 @@ from xxhash import xxh3_64_intdigest
 LOT_BYTES = 4 << 20
 _ROW_BYTES = 128
 _CONVERTED_ROWS = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def text_udf(spark: SparkSession, ddl: str) -> Callable:
+    """Decorates a function from Arrow arrays of texts to arrays of the type ``ddl``."""
+    _limit_batches(spark)
+    return F.arrow_udf(ddl)
 
 
 def map_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
@@ -22,12 +30,15 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
 
 def map_to_columns(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[Iterable]], ddl: str) -> DataFrame:
     """Like :func:`map_rows`, for ``work`` that yields many rows at once as one array for each column."""
+    _limit_batches(frame.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(rows_of(batches)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
             yield pa.record_batch(arrays, schema=schema)
+        # The worker lives on, and the next operator's arrays cannot reuse what Arrow keeps.
+        pa.default_memory_pool().release_unused()
 
     return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns)))).mapInArrow(run, ddl)
 
@@ -77,3 +88,9 @@ def unpack(packed: bytes) -> np.ndarray:
     height, width = packed[:2]
     planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(height, width, -1)
     return sum(planes[:, place].astype(np.int64) << 8 * place for place in range(width))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send Python a lot at a time, unless the session has its own size. A batch is held several times off heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, LOT_BYTES)

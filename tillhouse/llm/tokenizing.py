@@ -2,33 +2,53 @@
 
 import json
 from collections.abc import Sequence
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 512
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
+_KNOWN_BYTES = 24 << 20
+
+
+class Definition(NamedTuple):
+    """A tokenizer file's ``text``, and the bytes that each token stands for if texts may be cut at spaces for it."""
+
+    text: str
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, file: str | Path) -> "Definition":
+        text = Path(file).read_text(encoding="utf-8")
+        if not _cuts_at_spaces(json.loads(text)):
+            return cls(text, None)
+        vocabulary = Tokenizer.from_str(text).get_vocab()
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return cls(text, token_bytes)
 
 
 class Encoder:
-    """Gives exactly the ids that the tokenizer described by ``definition`` gives, without added special tokens.
+    """Gives exactly the ids that the tokenizer of ``definition`` gives, without added special tokens.
 
     A byte-level tokenizer never joins a visible character with the space after it. So texts can be cut there, and
-    equal pieces encoded once. Tokenizers of any other kind get whole texts.
+    equal pieces encoded once and remembered, up to a fixed size. Tokenizers of any other kind get whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: Definition):
+        self._tokenizer = Tokenizer.from_str(definition.text)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _cuts_at_spaces(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._token_bytes = definition.token_bytes
+        self._known = pa.record_batch([[], []], schema=_KNOWN)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        if not self._may_cut or not any(texts):
+        if self._token_bytes is None or not any(texts):
             return [self._ids(text) for text in texts]
         joined, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = _seams(joined)
@@ -36,9 +56,21 @@ class Encoder:
         edges = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        encoded = self._encode_each(pieces.dictionary).take(pieces.indices)
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
         return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[edges.searchsorted(text_edges[1:-1])])
 
+    def _look_up(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of each of the distinct ``pieces``. When memory is full, the pieces met last are forgotten first."""
+        while self._known.nbytes > _KNOWN_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        rows = np.full(len(pieces), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := pieces.filter(rows < 0)):
+            rows[rows < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_batches([self._known, pa.record_batch([new, self._encode_each(new)], _KNOWN)])
+        return self._known["ids"].take(rows)
+
     def _encode_each(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
         """Encode runs of pieces that meet at seams in one call, and tell them apart by the lengths of the tokens."""
         edges = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)

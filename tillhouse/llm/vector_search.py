@@ -146,7 +146,11 @@ class ApproximationFile:
 
 def _blocks(batches: Iterator[pa.RecordBatch], components: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids with a matrix of their equally long vectors, of about ``components`` numbers at most."""
-    for batch in batches:
+    for first in batches:
+        gathered = [first]
+        while sum(batch.nbytes for batch in gathered) < 8 * components and (more := next(batches, None)) is not None:
+            gathered.append(more)
+        batch = pa.concat_batches(gathered)
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths).tolist():
             alike, step = batch.filter(lengths == length), max(1, components // max(1, length))
