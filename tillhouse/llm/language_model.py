@@ -20,7 +20,7 @@ from tillhouse.llm.documents import bytes_of, id_of
 from tillhouse.llm.ngram_trie import NO_WORD, PROBABILITY, build_trie, unseen_codes, walk_trie
 from tillhouse.llm.storage import is_mounted, map_arrays, write_arrays
 from tillhouse.llm.tasks import arrow_schema, in_lots, map_rows, map_to_columns, pack, rows_of, runs, unpack
-from tillhouse.llm.vocabulary import Vocabulary, hash_tokens
+from tillhouse.llm.vocabulary import Vocabulary, count_vocabulary, hash_tokens
 from tillhouse.scratch import materialize, temporary
 from tillhouse.session import small_frame
 
@@ -44,7 +44,7 @@ def train_language_model(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
     texts, arrays, built_schema = docs.select(bytes_of(docs)), f"{folder}/arrays", arrow_schema(_BUILT)
-    vocabulary = Vocabulary.count(texts, arrays, shard_size)
+    vocabulary = count_vocabulary(texts, arrays, shard_size)
     model = _Model(order, max(1, ceil(vocabulary.tokens / shard_size)), vocabulary)
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -37,28 +37,6 @@ class Vocabulary:
     words: int
     tokens: int
 
-    @classmethod
-    def count(cls, texts: DataFrame, folder: str, shard_words: int) -> "Vocabulary":
-        """Count the tokens of the one binary column of ``texts``, and store them in ``folder``."""
-
-        def tally(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for lot in in_lots(rows):
-                yield np.unique(hash_tokens([text for (text,) in lot])[0], return_counts=True)
-
-        def store(key: tuple, words: pa.Table) -> pa.Table:
-            words = words.sort_by([("count", "descending"), ("hash", "ascending")])
-            hashes = words["hash"].to_numpy()
-            arrays = {"hashes": np.sort(hashes), "ranks": hashes.argsort(), "counts": words["count"].to_numpy()}
-            return pa.table({"shard": [key[0]], "file": [write_arrays(folder, arrays)]})
-
-        tallies = map_to_columns(texts, tally, "hash bigint, count bigint")
-        with temporary(tallies.groupBy("hash").agg(F.sum("count").alias("count"))) as counted:
-            words, tokens = counted.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-            shards = max(1, ceil(words / shard_words))
-            dealt = counted.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard")
-            files = dict(dealt.applyInArrow(store, _FILES).collect())
-        return cls([files.get(shard) for shard in range(shards)], words, tokens)
-
     def with_backoffs(self, followers: DataFrame, folder: str, discount: float) -> "Vocabulary":
         """Store each word's back-off weight too. ``followers`` has, by ``shard``, ``packed`` ids above their counts."""
 
@@ -101,3 +79,25 @@ class Vocabulary:
     def _members(self, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         order = shards.astype(np.min_scalar_type(-len(self.files))).argsort(kind="stable")
         return ((shard, order[run]) for shard, run in runs(shards[order]) if shard >= 0 and self.files[shard])
+
+
+def count_vocabulary(texts: DataFrame, folder: str, shard_words: int) -> Vocabulary:
+    """Count the tokens of the one binary column of ``texts``, and store them in ``folder``."""
+
+    def tally(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for lot in in_lots(rows):
+            yield np.unique(hash_tokens([text for (text,) in lot])[0], return_counts=True)
+
+    def store(key: tuple, words: pa.Table) -> pa.Table:
+        words = words.sort_by([("count", "descending"), ("hash", "ascending")])
+        hashes = words["hash"].to_numpy()
+        arrays = {"hashes": np.sort(hashes), "ranks": hashes.argsort(), "counts": words["count"].to_numpy()}
+        return pa.table({"shard": [key[0]], "file": [write_arrays(folder, arrays)]})
+
+    tallies = map_to_columns(texts, tally, "hash bigint, count bigint")
+    with temporary(tallies.groupBy("hash").agg(F.sum("count").alias("count"))) as counted:
+        words, tokens = counted.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+        shards = max(1, ceil(words / shard_words))
+        dealt = counted.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard")
+        files = dict(dealt.applyInArrow(store, _FILES).collect())
+    return Vocabulary([files.get(shard) for shard in range(shards)], words, tokens)

@@ -85,12 +85,12 @@ def write_archives(
     repeated = listed.groupBy("content").agg(F.max("page_id").alias("owner"), F.count("*").alias("copies"))
     repeated = lookup_table(repeated.where("copies > 1").drop("copies"))
     firsts = pages.join(repeated, "content", "left").where("owner IS NULL OR page_id = owner").drop("owner")
-    responses = writer.write(firsts, writer.response)
+    responses = materialize(writer.write(firsts, writer.response))
 
     originals = responses.join(repeated, "content", "left_semi").groupBy("content")
     originals = originals.agg(F.min(F.struct("record_id", "page_id", "digest")).alias("original"))
     copies = listed.join(splittable(originals, "content"), "content").where("NOT page_id <=> original.page_id")
-    revisits = writer.write(copies.select("content", "page_id", "url", "original"), writer.revisit)
+    revisits = materialize(writer.write(copies.select("content", "page_id", "url", "original"), writer.revisit))
 
     responses.union(revisits).select("path").distinct().write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema("path string").parquet(f"{folder}/manifest")
@@ -190,7 +190,7 @@ class _Writer:
     layout: ArchiveLayout
 
     def write(self, pages: DataFrame, records_of: Callable[[dict, object], Iterable[bytes]]) -> DataFrame:
-        """Write rows of content, page id, url and what ``records_of`` needs, and store where each has gone."""
+        """Write rows of content, page id, url and what ``records_of`` needs, and list where each has gone."""
 
         def write_files(rows: Iterator[tuple]) -> Iterator[tuple]:
             for first in rows:
@@ -204,7 +204,7 @@ class _Writer:
                             break
 
         ddl = "path string, content binary, page_id bigint, record_id string, digest string"
-        return materialize(map_rows(pages, write_files, ddl))
+        return map_rows(pages, write_files, ddl)
 
     def response(self, fields: dict, payload: bytes) -> Iterator[bytes]:
         """Complete ``fields`` to a response, and give it with as many continuation records as it needs."""
