@@ -15,7 +15,7 @@ from tillhouse.llm.packing import binary_lengths, default_tokenizer, pack_docume
 from tillhouse.llm.queries import packed_pieces
 from tillhouse.llm.tokenizing import Definition, Encoder
 
-PIECES = [*"    \n\t\x1c\x85\xa0\u2003\u3000aé1.\U0001f6d2中", "'s", "'", "the", "<|endoftext|>"]
+PIECES = [*"    \n\t\x1c\x85\xa0\u2003\u3000aé×ж1.-|\U0001f6d2中", "'s", "'", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

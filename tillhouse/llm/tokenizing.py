@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,20 @@ _WORDS_PER_CALL = 512
 _KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
 _KNOWN_BYTES = 24 << 20
 
+# The kinds of byte that matter for cutting. Signs that occur inside special tokens are left among the others.
+_BLANK, _LETTER, _SIGN, _OTHER_VISIBLE, _ENDS_LATIN_LETTER = range(1, 6)
+_MEMBERS = {
+    _BLANK: b" \t\r\n",
+    _LETTER: ascii_letters.encode(),
+    _SIGN: b'.,:;!?"()*#$%&/-',
+    _OTHER_VISIBLE: range(0x21, 0x7F),
+    _ENDS_LATIN_LETTER: [code for code in range(0x80, 0xC0) if bytes([0xC3, code]).decode().isalpha()],
+}
+_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if code in members), 0) for code in range(256))
+
 
 class Definition(NamedTuple):
-    """A tokenizer file's ``text``, and the bytes that each token stands for if texts may be cut at spaces for it."""
+    """A tokenizer file's ``text``, and the bytes that each token stands for if texts may be cut into words for it."""
 
     text: str
     token_bytes: np.ndarray | None
@@ -25,7 +37,7 @@ class Definition(NamedTuple):
     @classmethod
     def read(cls, file: str | Path) -> "Definition":
         text = Path(file).read_text(encoding="utf-8")
-        if not _cuts_at_spaces(json.loads(text)):
+        if not _respects_seams(json.loads(text)):
             return cls(text, None)
         vocabulary = Tokenizer.from_str(text).get_vocab()
         token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -36,7 +48,7 @@ class Definition(NamedTuple):
 class Encoder:
     """Gives exactly the ids that the tokenizer of ``definition`` gives, without added special tokens.
 
-    A byte-level tokenizer never joins a visible character with the space after it. So texts can be cut there, and
+    A byte-level tokenizer never joins a word with the blank or sign after it. So texts can be cut at such seams, and
     equal pieces encoded once and remembered, up to a fixed size. Tokenizers of any other kind get whole texts.
     """
 
@@ -87,18 +99,19 @@ class Encoder:
 
 
 def _seams(text: bytes) -> np.ndarray:
-    """For each offset, the end included: whether it is a space after a visible character of one or two bytes."""
-    padded = np.frombuffer(b"\0\0" + text + b"\0", np.uint8)
-    lead, previous, current = padded[:-2], padded[1:-1], padded[2:]
-    return (current == 0x20) & ((0x20 < previous) & (previous < 0x7F) | (0xC3 <= lead) & (lead <= 0xDF))
+    """For each offset, the end included: whether a blank follows a visible character there, or a sign a letter."""
+    padded = b"\0\0" + text + b"\0"
+    kinds = np.frombuffer(padded.translate(_KINDS), np.uint8)
+    lead, previous, current = np.frombuffer(padded, np.uint8)[:-2], kinds[1:-1], kinds[2:]
+    letter = (previous == _LETTER) | (lead == 0xC3) & (previous == _ENDS_LATIN_LETTER)
+    visible = letter | (previous == _SIGN) | (previous == _OTHER_VISIBLE) | (0xC3 <= lead) & (lead <= 0xDF)
+    return visible & (current == _BLANK) | letter & (current == _SIGN)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
+def _respects_seams(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_additions = all(
-        token["content"].isascii()
-        and " " not in token["content"]
-        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        not (_seams(token["content"].encode()).any() or token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
     return (
