@@ -8,6 +8,7 @@ passages of an anchor is the only one in which they can have a long factor, and
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -129,7 +130,7 @@ def _broken_up(passages: DataFrame, crowded: DataFrame, texts: DataFrame, window
 def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``words`` of each passage, splitting each document once however often its row is repeated."""
     wanted = passages.groupBy("identity").agg(F.collect_list(F.struct(*passages.drop("identity"))).alias("wanted"))
-    found = texts.join(wanted, "identity").dropDuplicates(["identity"])
+    found = wanted.join(texts, "identity").dropDuplicates(["identity"])
     split = found.select("identity", "wanted", F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
     spread = split.select("identity", "words", F.inline("wanted"))
     return spread.withColumn("words", F.expr("slice(words, start + 1, length)"))
@@ -157,8 +158,7 @@ def _cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
                 spans[-1] = spans[-1][0], max(spans[-1][1], end)
             else:
                 spans.append((start, end))
-        kept = words.copy()
-        for start, end in reversed(spans):
-            del kept[start:end]
+        borders = [0, *chain.from_iterable(spans), len(words)]
+        kept = [word for start, end in zip(borders[::2], borders[1::2]) for word in words[start:end]]
         indent = text[: len(text) - len(text.lstrip())]
         yield doc_id, len(words), len(words) - len(kept), spans, indent + b"".join(kept)
