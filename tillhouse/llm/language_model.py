@@ -59,9 +59,9 @@ def train_language_model(
         trie, roots = build_trie(counted[:-1], counted[-1], lambda ids: vocabulary.look_up(ids, "counts")[0], discount)
         followers = [{"shard": shard, "packed": pack(roots[:, at])} for shard, at in vocabulary.by_shard(roots[0])]
         file, size = write_arrays(arrays, trie), sum(values.nbytes for values in trie.values())
-        yield pa.record_batch([[key[0]], [file], [size], [followers]], schema=built_schema)
+        yield pa.record_batch([[key[0].as_py()], [file], [size], [followers]], schema=built_schema)
 
-    blocks = map_rows(texts, count, "shard bigint, packed binary")
+    blocks = map_rows(texts, count, "shard int, packed binary").repartitionById(model.shards, "shard")
     with temporary(blocks.groupBy("shard").applyInArrow(build, _BUILT)) as built:
         built.drop("followers").write.parquet(f"{folder}/tries")
         complete = vocabulary.with_backoffs(built.select(F.inline("followers")), arrays, discount)
@@ -134,10 +134,11 @@ class _Model:
 
 def _score_in_place(texts: DataFrame, model: _Model, files: Mapping[int, str]) -> DataFrame:
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        tries = {shard: map_arrays(file) for shard, file in files.items()}
         for doc_ids, ids, lengths in model.lots(rows):
             grams = model.grams(ids, lengths)
-            asked = grams.shards.keys() & files.keys()
-            answers = {at: walk_trie(map_arrays(files[at]), grams.distinct[:, grams.shards[at]]) for at in asked}
+            asked = grams.shards.keys() & tries.keys()
+            answers = {shard: walk_trie(tries[shard], grams.distinct[:, grams.shards[shard]]) for shard in asked}
             yield doc_ids, *model.scores(ids, lengths, grams, answers)
 
     return map_to_columns(texts, score, _SCORES)
