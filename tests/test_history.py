@@ -14,7 +14,7 @@ BY_CHANGE = Dimension("dim_things", "things", "id", ["name"], stamped_by_run=Tru
 
 def snapshot(warehouse, dimension, run_at, *rows, ddl="id int, name string, updated_at timestamp_ntz"):
     source = small_frame(warehouse.spark, rows, ddl)
-    (result,) = snapshot_dimensions(warehouse, lambda _: source, run_at, [dimension])
+    (result,) = snapshot_dimensions(warehouse, {dimension.origin: source}, run_at, [dimension])
     return result.opened, result.closed
 
 
