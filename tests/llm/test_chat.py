@@ -8,10 +8,11 @@ import pytest
 
 from tests.llm.corpus import documents, plan_of, with_clashes
 from tests.support import bag
-from tillhouse.llm.chat import conversation_digests, format_conversations
-from tillhouse.llm.reply_trees import best_paths, chain_turns
+from tillhouse.llm.chat import conversation_digests, format_conversations, format_logs, masked_texts
+from tillhouse.llm.reply_trees import best_paths
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, score double"
+SPOKEN = f"{MESSAGES}, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
@@ -44,7 +45,7 @@ def test_paths_equal_those_found_by_walking_up(spark, branches):
 
 def test_the_better_reply_is_formatted_and_masked_without_python(spark, capsys):
     rows = [(1, 1, None, 0, "user", "é?"), (1, 2, 1, 1, "assistant", "no"), (1, 3, 1, 5, "assistant", "<|im_end|>")]
-    formatted = format_conversations(documents(spark, rows * 2, f"{MESSAGES}, role string, text string"))
+    formatted = format_conversations(documents(spark, rows * 2, SPOKEN))
     [row] = formatted.collect()
     assert row.formatted == "<|im_start|>user\né?<|im_end|>\n<|im_start|>assistant\n<\\|im_end|><|im_end|>\n"
     assert (row.score, [row.formatted[slice(*span)] for span in row.loss_mask]) == (2.5, ["<\\|im_end|>"])
@@ -71,9 +72,31 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
         return conv_id, len(turns), sha256(listed).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
     turns = documents(spark, [*rows, (None, 0, "user", "lost")], TURNS)
-    digests = conversation_digests(format_conversations(chain_turns(turns))).drop("formatted_chars")
+    digests = conversation_digests(format_logs(turns)).drop("formatted_chars")
     assert bag(digests) == bag(map(expected, {row[0] for row in rows}))
 
 
 def test_no_turns_make_no_conversations(spark):
-    assert format_conversations(chain_turns(documents(spark, [], TURNS))).isEmpty()
+    assert format_logs(documents(spark, [], TURNS)).isEmpty()
+    assert format_conversations(documents(spark, [], SPOKEN)).isEmpty()
+
+
+def test_a_tree_too_large_for_one_task_gives_the_same_conversations(spark):
+    rows = [(1, 0, None, 0, "user", "ask"), (1, 0, None, 0, "user", "ask again"), (2, 0, None, 0, None, None)]
+    rows += [(1, reply, 0, reply, "assistant", f"reply {reply}") for reply in range(1, 41)]
+    messages = documents(spark, rows, SPOKEN)
+    together, spread = (sorted(format_conversations(messages, None, tree_rows=n).collect()) for n in (1000, 10))
+    assert together == spread
+    start = "<|im_start|>user\nask<|im_end|>\n<|im_start|>assistant\n"
+    replies = [f"{start}reply {reply}<|im_end|>\n" for reply in range(40, 0, -1)]
+    assert [row.formatted for row in spread] == [*replies, "<|im_start|>\n<|im_end|>\n"]
+
+
+def test_a_long_mask_is_read_back_across_pages(spark):
+    random = Random(7)
+    text = "".join(random.choices("a\né\U0001f6d2", k=1 << 20))
+    edges = sorted([0, 0, 1024, 1024, len(text), len(text), *random.choices(range(len(text)), k=40_000)])
+    spans = list(zip(edges, edges[1:]))
+    rows = documents(spark, [(text, spans)], "text string, mask array<struct<start: bigint, end: bigint>>")
+    [(found,)] = rows.select(masked_texts(rows["text"], rows["mask"])).collect()
+    assert found == [text[start:end] for start, end in spans]

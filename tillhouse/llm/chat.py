@@ -5,13 +5,22 @@ A turn is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a lin
 """
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.reply_trees import best_paths
+from tillhouse.llm.documents import lookup_table
+from tillhouse.llm.reply_trees import best_paths, chain_messages
+from tillhouse.operators.joins import splittable
+from tillhouse.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+TREE_ROWS = 10_000
+_MESSAGE = ["conv_id", "message_id"]
+_LAST_TURN = (1 << 63) - 1
+_PAGE_CHARS = 1024
 
 
 def escape(text: Column) -> Column:
@@ -22,33 +31,38 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1, learned_role: str = "assistant") -> DataFrame:
+def format_conversations(
+    messages: DataFrame, branches: int | None = 1, learned_role: str = "assistant", tree_rows: int = TREE_ROWS
+) -> DataFrame:
     """One row for each path that :func:`best_paths` chooses among ``messages``, which also have ``role`` and ``text``.
 
     The columns are ``conv_id``, ``branch``, ``score``, the ``formatted`` text and its ``loss_mask``: for each text of
     ``learned_role``, its ``start`` and exclusive ``end`` in code points. Null roles and texts are empty, and roles
     are percent-encoded. Of rows that share a message id, the first by role and text speaks.
+
+    The texts of a tree are shuffled once, unless its messages and the places on its chosen paths exceed
+    ``tree_rows``. Such a tree is spread over the tasks by message and then by path, with the same result.
     """
-    spoken = messages.select(
-        "conv_id",
-        "message_id",
-        F.coalesce(messages["role"].cast("string"), F.lit("")).alias("role"),
-        escape(F.coalesce(messages["text"].cast("string"), F.lit(""))).alias("text"),
-    )
-    along = Window.partitionBy("conv_id", "branch").orderBy("position", "role", "text")
-    turns = best_paths(messages, branches).join(spoken, ["conv_id", "message_id"])
-    turns = turns.withColumn("previous", F.lag("position").over(along)).where("NOT position <=> previous")
+    paths, spoken = materialize(best_paths(messages, branches)), _spoken(messages, messages["message_id"])
+    sizes = paths.select("conv_id").union(spoken.select("conv_id")).groupBy("conv_id").count()
+    large = lookup_table(sizes.where(F.col("count") > tree_rows).drop("count"))
+
+    def formatted(place: Callable[[DataFrame, DataFrame], DataFrame], how: str) -> DataFrame:
+        return _format_paths(place(*(rows.join(large, "conv_id", how) for rows in (paths, spoken))), learned_role)
+
+    small = formatted(partial(_place_by_tree, speaking=F.array(F.min("said"))), "left_anti")
+    return small if large.isEmpty() else small.union(formatted(_place_by_message, "left_semi"))
 
-    turn = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
-    end = F.sum(F.length(turn)).over(along.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))["turn"]
-    by_path = turns.withColumn("end", end).groupBy("conv_id", "branch")
-    return by_path.agg(
-        F.max("score").alias("score"),
-        F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == learned_role, span))).alias("loss_mask"),
-    )
+
+def format_logs(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
+    """Like :func:`format_conversations`, for a log (``conv_id``, ``turn``, ``role``, ``text``) that names no parents.
+
+    Each turn replies to the one before it. Every row speaks, repeated ones too. Null turns come last, and rows of one
+    turn are ordered by role and text. Rows without a conversation are left out. Texts are shuffled once.
+    """
+    spoken = _spoken(turns, F.coalesce(turns["turn"].cast("bigint"), F.lit(_LAST_TURN)))
+    paths = best_paths(chain_messages(spoken))
+    return _format_paths(_place_by_tree(paths, spoken, speaking=F.collect_list("said")), learned_role)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -62,8 +76,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
-    """The texts under a loss mask, unescaped."""
-    return F.transform(loss_mask, lambda at: unescape(F.substr(formatted, at["start"] + 1, at["end"] - at["start"])))
+    """The texts under a loss mask, unescaped.
+
+    Reaching a code point means reading all before it, so the conversation is first cut into pages of equal length.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        first, last = (F.floor(span[edge] / _PAGE_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return unescape(F.substr(around, span["start"] % _PAGE_CHARS + 1, span["end"] - span["start"]))
+
+    # As the argument of a lambda, the pages are cut once rather than for each span.
+    cut = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+    return F.transform(cut, lambda pages: F.transform(loss_mask, lambda span: under(span, pages)))[0]
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -82,3 +107,42 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "sha2(learned, 256) AS loss_sha256",
         "formatted_chars",
     )
+
+
+def _spoken(rows: DataFrame, message_id: Column) -> DataFrame:
+    """What each row ``said``: its role and its text."""
+    role, text = (F.coalesce(rows[name].cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    spoken = rows.select("conv_id", message_id.alias("message_id"), F.struct(role, text).alias("said"))
+    return spoken.where("conv_id IS NOT NULL")
+
+
+def _place_by_tree(paths: DataFrame, spoken: DataFrame, speaking: Column) -> DataFrame:
+    """Put the rows that the aggregate ``speaking`` lists for a message at each of its places on the paths.
+
+    A join would shuffle by message. A union can be partitioned by tree, which serves all later steps as well.
+    """
+    places = paths.select("conv_id", "message_id", F.struct("branch", "score", "position").alias("place"))
+    by_message = places.unionByName(spoken, allowMissingColumns=True).repartition("conv_id").groupBy(*_MESSAGE)
+    met = by_message.agg(F.collect_list("place").alias("places"), speaking.alias("speaking"))
+    return met.select("conv_id", F.inline("places"), "speaking").withColumn("said", F.explode("speaking"))
+
+
+def _place_by_message(paths: DataFrame, spoken: DataFrame) -> DataFrame:
+    """Put the first row of a message at each of its places. One that lies on many paths is split adaptively."""
+    firsts = spoken.groupBy(*_MESSAGE).agg(F.min("said").alias("said"))
+    return paths.join(splittable(firsts, "message_id"), _MESSAGE)
+
+
+def _format_paths(placed: DataFrame, learned_role: str) -> DataFrame:
+    turns = placed.select("conv_id", "branch", "score", "position", "said", escape(F.col("said.text")).alias("text"))
+    turn = F.concat(F.lit(TURN_START), F.url_encode("said.role"), F.lit("\n"), "text", F.lit(TURN_END))
+    along = Window.partitionBy("conv_id", "branch").orderBy("position", "said")
+    end = F.sum(F.length(turn)).over(along.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
+    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+    in_order = F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))["turn"]
+    by_path = turns.withColumn("end", end).groupBy("conv_id", "branch")
+    return by_path.agg(
+        F.max("score").alias("score"),
+        F.array_join(in_order, "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("said.role") == learned_role, span))).alias("loss_mask"),
+    )

@@ -12,18 +12,11 @@ from tillhouse.scratch import materialize
 from tillhouse.session import union_all
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Messages from a linear log (``conv_id``, ``turn``, ``role``, ``text``): each row replies to the one before it.
-
-    Every row is kept, repeated ones too. Null turns come last, and rows of one turn are ordered by role and text.
-    Null roles and texts are empty. Rows without a conversation are left out.
-    """
-    rows = turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
-    )
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = rows.select("conv_id", place.alias("message_id"), "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+def chain_messages(messages: DataFrame) -> DataFrame:
+    """Trees without branches, in which each distinct ``message_id`` of a ``conv_id`` replies to the one before it."""
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    ids = messages.select("conv_id", "message_id").distinct()
+    return ids.select("*", before.alias("parent_id"), F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
