@@ -53,7 +53,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def row_traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, once the block has ended, the rows that its tasks ``read`` from files and have ``written`` to files."""
+    """Counts, once the block has ended, the rows that its tasks ``read``, ``shuffled`` and have ``written``."""
     context, traffic = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield traffic
@@ -62,7 +62,7 @@ def row_traffic(spark: SparkSession) -> Iterator[Counter]:
     known = spark.sparkContext.statusTracker().getStageInfo
     for number in filter(known, range(first_stage, context.dagScheduler().nextStageId())):
         stage = context.statusStore().lastStageAttempt(number)
-        traffic.update(read=stage.inputRecords(), written=stage.outputRecords())
+        traffic.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
 def contents(warehouse) -> dict:
