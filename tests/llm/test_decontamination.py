@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, table_rows
-from tests.support import bag, settings
+from tests.support import bag, row_traffic, settings
 from tillhouse.llm.decontamination import SeedScheme, benchmark_overlaps, contamination, drop_contaminated
 from tillhouse.llm.queries import benchmark_contamination
 
@@ -29,8 +29,8 @@ def overlaps_by_hand(rows, items):
                 yield doc_id, item_id, runs[0][0], runs[-1][1] + 1, runs[0][0] - diagonal
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 24], ids=["shuffled", "broadcast"])
-def test_overlaps_equal_those_of_all_alignments(spark, broadcast_bytes):
+@pytest.mark.parametrize("limits", [(0, 128), (1 << 24, 128), (0, 0)], ids=["shuffled", "broadcast", "extended"])
+def test_overlaps_equal_those_of_all_alignments(spark, limits):
     random = Random(1)
     items = [*((i, prose(random, random.randrange(9, 40), 300)) for i in range(12)), (12, None), (None, "")]
 
@@ -41,7 +41,7 @@ def test_overlaps_equal_those_of_all_alignments(spark, broadcast_bytes):
     rows = odd_rows(leak() for _ in range(150))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs, benchmark = documents(spark, rows), documents(spark, items + items, ITEMS)
-        found = bag(benchmark_overlaps(docs, benchmark, SeedScheme(), broadcast_bytes).drop("identity"))
+        found = bag(benchmark_overlaps(docs, benchmark, SeedScheme(), *limits).drop("identity"))
     assert 50 < len(found) < 150
     assert found == bag(overlaps_by_hand(rows, items))
 
@@ -54,6 +54,17 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     assert bag(judged.select("doc_id", "contaminated")) == {(2, True): 78, (3, False): 286}
 
 
+def test_a_stock_opening_is_not_compared_with_every_item_that_has_it(spark):
+    random, opening = Random(3), "which of the following best describes the"
+    items = [(i, f"{opening} {prose(random, 8, 10**6)}") for i in range(1000)]
+    rows = [(i, f"{opening} {prose(random, 8, 10**6)}") for i in range(300)] + [(300, items[7][1]), (301, opening)]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    with row_traffic(spark) as traffic:
+        found = bag(benchmark_overlaps(docs, benchmark).drop("identity"))
+    assert found == bag([(300, 7, 0, 15, 0)])
+    assert 0 < traffic["shuffled"] < len(rows) * len(items) / 2
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SeedScheme(masks=("######",))

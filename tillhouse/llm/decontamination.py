@@ -5,6 +5,7 @@ joined with those of the benchmark, and the words around each hit are then compa
 Spark functions. With a benchmark small enough to broadcast, the corpus is read once and only hits are shuffled.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import BROADCAST_BYTES, identity_of, lookup_table, text_of, without
 from tillhouse.operators.joins import splittable
 
+SEED_PLACES = 128
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -51,12 +53,27 @@ class SeedScheme:
         """How many words before a seed its window can begin."""
         return self.window - min(map(len, self.masks))
 
+    def extensions(self, mask: int) -> list[tuple[int, ...]]:
+        """Each least set of agreeing words that makes a seed of ``mask`` an overlap, as offsets into its context."""
+        seed = {self.reach + offset for offset in self.hashed[mask]}
+        starts = range(max(seed) + 1 - self.window, self.reach + 1)
+        agreeing = {
+            tuple(sorted(window.difference(changed)))
+            for window in (set(range(start, start + self.window)) for start in starts)
+            for changed in combinations(window - seed, self.substitutions)
+        }
+        return sorted(agreeing)
+
 
 THIRTEEN_WORDS = SeedScheme()
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = THIRTEEN_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    scheme: SeedScheme = THIRTEEN_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    seed_places: int = SEED_PLACES,
 ) -> DataFrame:
     """Where the texts of ``docs`` overlap those of ``benchmark`` (``item_id``, ``text``).
 
@@ -64,11 +81,20 @@ def benchmark_overlaps(
     ``doc_id``), ``item_id`` and alignment: the document's words from ``start`` up to but excluding ``end`` follow the
     item from its word ``item_start`` on. A stretch that several items share is credited to the smallest id. Repeated
     rows count once. Texts with fewer words than must agree, null ones among them, overlap nothing.
+
+    A seed that the benchmark has in over ``seed_places`` different contexts, such as the opening of a stock question,
+    is extended on both sides of the join. So a document meets only the items it overlaps, not all with that opening.
     """
     items = _seeds(benchmark, benchmark["item_id"], scheme)
     first_place = F.min(F.struct(F.col("owner").alias("item_id"), F.col("position").alias("item_position")))
-    index = items.groupBy("seed", F.col("context").alias("item_context")).agg(first_place.alias("place"))
-    hits = _seeds(docs, identity_of(docs), scheme).join(lookup_table(index, broadcast_bytes), "seed")
+    index = lookup_table(items.groupBy("seed", "mask", "context").agg(first_place.alias("place")), broadcast_bytes)
+    seeds = _seeds(docs, identity_of(docs), scheme)
+    known = index.groupBy("seed").agg((F.count("*") > seed_places).alias("crowded"))
+    if not known.where("crowded").isEmpty():
+        known = lookup_table(known, broadcast_bytes)
+        seeds, index = (_extended(side.join(known, "seed"), scheme) for side in (seeds, index))
+        index = lookup_table(index, broadcast_bytes)
+    hits = seeds.join(index.select("seed", F.col("context").alias("item_context"), "place"), "seed")
 
     last = scheme.window - scheme.substitutions - 1
     agreeing = "filter(sequence(0, size(context) - 1), i -> context[i] = get(item_context, i))"
@@ -107,7 +133,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
 
 
 def _seeds(texts: DataFrame, owner: Column, scheme: SeedScheme) -> DataFrame:
-    """The ``seed`` of every mask at every word ``position``, with the ``context`` that its windows can cover."""
+    """The ``seed`` of every ``mask`` at every word ``position``, with the ``context`` that its windows can cover."""
     words = F.regexp_extract_all(F.lower(text_of(texts)), F.lit(_WORD), 0)
     padded = F.concat(F.array_repeat(F.lit(None).cast("string"), scheme.reach), words)
     starts = F.expr(f"array_repeat(true, size(words) - {scheme.window - 1})")
@@ -119,4 +145,17 @@ def _seeds(texts: DataFrame, owner: Column, scheme: SeedScheme) -> DataFrame:
         for number, offsets in enumerate(scheme.hashed)
     ]
     context = F.expr(f"slice(words, position + 1, {scheme.reach + scheme.window}) AS context")
-    return positions.select("owner", "position", F.explode(F.array(*seeds)).alias("seed"), context)
+    return positions.select("owner", "position", F.posexplode(F.array(*seeds)).alias("mask", "seed"), context)
+
+
+def _extended(seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Replace each ``crowded`` seed by the hashes of those of its extensions that lie within the text."""
+    listed = json.dumps([scheme.extensions(mask) for mask in range(len(scheme.masks))])
+    extensions = F.from_json(F.lit(listed), "array<array<array<int>>>")[F.col("mask")]
+    within = F.filter(extensions, lambda offsets: F.forall(offsets, lambda at: _context_word(at).isNotNull()))
+    hashes = F.transform(within, lambda offsets: F.xxhash64(offsets, F.transform(offsets, _context_word)))
+    return seeds.withColumn("seed", F.explode(F.when(F.col("crowded"), hashes).otherwise(F.array("seed"))))
+
+
+def _context_word(offset: Column) -> Column:
+    return F.get("context", offset)
