@@ -59,10 +59,13 @@ def test_a_stock_opening_is_not_compared_with_every_item_that_has_it(spark):
     items = [(i, f"{opening} {prose(random, 8, 10**6)}") for i in range(1000)]
     rows = [(i, f"{opening} {prose(random, 8, 10**6)}") for i in range(300)] + [(300, items[7][1]), (301, opening)]
     docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
-    with row_traffic(spark) as traffic:
-        found = bag(benchmark_overlaps(docs, benchmark).drop("identity"))
-    assert found == bag([(300, 7, 0, 15, 0)])
-    assert 0 < traffic["shuffled"] < len(rows) * len(items) / 2
+
+    def shuffled(**limits):
+        with row_traffic(spark) as traffic:
+            assert bag(benchmark_overlaps(docs, benchmark, **limits).drop("identity")) == bag([(300, 7, 0, 15, 0)])
+        return traffic["shuffled"]
+
+    assert 0 < shuffled() < len(rows) * len(items) / 2 < shuffled(seed_places=len(items))
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
