@@ -64,6 +64,12 @@ def test_kept_words_keep_their_layout(spark):
     assert remove_repeated_substrings(docs.limit(0)).isEmpty()
 
 
+def test_every_repeat_of_a_row_without_an_id_is_emptied(spark):
+    docs = documents(spark, [(None, prose(Random(1), 200))] * 2000 + [(1, prose(Random(2), 200))])
+    cleaned = remove_repeated_substrings(docs).selectExpr("doc_id", "n_removed", "size(spans)")
+    assert bag(cleaned) == {(None, 200, 1): 2000, (1, 0, 0): 1}
+
+
 def test_the_query_meets_its_definition(spark, data_root):
     folder = data_root / "sf0.01"
     assert_meets_definition(repeated_substrings(spark, str(folder)), repeated_substrings, folder)

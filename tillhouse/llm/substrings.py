@@ -56,7 +56,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW, block_word
         lambda table: _long_factors(table, window), "anchor bigint, digest bigint, first bigint, last bigint"
     )
     placed = passages.join(factors, ["anchor", "digest"]).groupBy("identity")
-    removed = placed.agg(F.expr("collect_list(array(start + first, start + last)) AS spans"))
+    # Repeats of a row share its identity, so only a set stays as small as one document.
+    removed = placed.agg(F.expr("collect_set(array(start + first, start + last)) AS spans"))
     marked = texts.join(splittable(removed, "identity"), "identity", "left")
     ddl = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, text string"
     return map_rows(marked.selectExpr("identity.doc_id", "binary(text)", "flatten(spans)"), _cut_out, ddl)
