@@ -4,10 +4,11 @@ from random import Random
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, row_traffic
 from tillhouse.operators.join_spec import Join, JoinSpec
 from tillhouse.operators.joins import as_of_join, mark_members
 from tillhouse.plans.wide import ORDER_LINES
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
 START = datetime(2025, 3, 9)
@@ -69,6 +70,16 @@ def test_a_first_version_from_year_one_does_not_bunch_the_others(spark):
     assert as_of_join(facts, history, "key", "at", {"version": "number"}).where("version = id").count() == count
 
 
+def test_facts_are_not_shuffled_to_meet_a_small_extended_history(spark):
+    lives = (f"TIMESTAMP_NTZ '{START}' AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to")
+    history = materialize(spark.range(2000).selectExpr("id AS key", "md5(string(id)) AS text", *lives))
+    facts = materialize(spark.range(200_000).selectExpr("id % 2000 AS key", "id", "TIMESTAMP_NTZ '2020-01-01' AS at"))
+    with row_traffic(spark) as traffic:
+        joined = as_of_join(facts, history, "key", "at", {"label": "text"}, extend_first=True)
+        assert joined.selectExpr("count(label)").first()[0] == 200_000
+    assert traffic["shuffled"] < 10_000
+
+
 def test_marking_members_neither_multiplies_rows_nor_matches_null(spark):
     rows = small_frame(spark, [(1,), (2,), (None,)], "id int")
     members = small_frame(spark, [(1,), (1,), (None,)], "other int")

@@ -171,3 +171,14 @@ def test_obsolete_paths_cover_exactly_the_unused_files(spark, table, frame):
     files, obsolete = Path(table.location).rglob("*.parquet"), table.obsolete_paths()
     kept = [file for file in files if not any(file.is_relative_to(path) for path in obsolete)]
     assert {f"file://{file}" for file in kept} == set(table.read().inputFiles())
+
+
+def test_rows_reach_their_months_without_a_shuffle_until_compaction(spark, table):
+    rows = spark.range(0, 900, 1, 4).selectExpr("id", "make_timestamp_ntz(2026, id % 3 + 1, 15, 0, 0, 0) AS at")
+    with row_traffic(spark) as traffic:
+        table.overwrite(rows)
+        table.append(rows)
+    assert (traffic["shuffled"], traffic["written"]) == (0, 1800)
+    assert table.read_between(FEB, MAR).count() == 600
+    table.compact()
+    assert len(table.read().inputFiles()) == 3

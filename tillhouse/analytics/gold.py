@@ -13,6 +13,7 @@ from tillhouse.operators.joins import as_of_join, mark_members
 from tillhouse.operators.versions import latest_rows
 from tillhouse.plans.dimensions import DIM_ORDERS, DIM_PRODUCTS, DIM_STORES, history_table
 from tillhouse.plans.fact import fact_table
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 from tillhouse.sources import StoredSource
 from tillhouse.warehouse import Layer, Warehouse
@@ -68,19 +69,29 @@ def sales_report(warehouse: Warehouse) -> DataFrame:
         lines = as_of_join(lines, history, dimension.key, "sold_at", wanted, extend_first=True)
     refunds = history_table(warehouse, DIM_ORDERS.name).read_undated().where("order_status = 'Refunded'")
     known_from = "greatest(region_from, category_from)"
-    return (
-        mark_members(lines, "order_id", refunds.select("order_id"), "refunded")
-        .groupBy(month_of("order_date").alias("order_month"), "region", "category")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr(f"count_if(coalesce(order_date < {known_from}, {known_from} IS NOT NULL)) AS assumed_lines"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("sum(quantity) AS units"),
-            total("line_amount").alias("amount"),
-            total(F.expr("IF(refunded, line_amount, 0)")).alias("refunded_amount"),
-        )
+    derived = {
+        "order_month": month_of("order_date"),
+        "assumed": F.expr(f"coalesce(order_date < {known_from}, {known_from} IS NOT NULL)"),
+    }
+    return _summed_up(mark_members(lines, "order_id", refunds.select("order_id"), "refunded").withColumns(derived))
+
+
+def _summed_up(lines: DataFrame) -> DataFrame:
+    """Each distinct count has its own pass. In a shared one, every order and customer would carry all the sums."""
+    keys = ("order_month", "region", "category")
+    narrow = lines.select(*keys, "order_id", "customer_id", "quantity", "line_amount", "assumed", "refunded")
+    groups = materialize(narrow).groupBy(*keys)
+    parts = groups.agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count_if(assumed) AS assumed_lines"),
+        F.expr("sum(quantity) AS units"),
+        total("line_amount").alias("amount"),
+        total(F.expr("IF(refunded, line_amount, 0)")).alias("refunded_amount"),
     )
+    for name, column in (("orders", "order_id"), ("customers", "customer_id")):
+        parts = parts.unionByName(groups.agg(F.count_distinct(column).alias(name)), allowMissingColumns=True)
+    measures = ("line_count", "assumed_lines", "orders", "customers", "units", "amount", "refunded_amount")
+    return parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def _with_columns_of(table: SourceTable, rows: DataFrame) -> DataFrame:
