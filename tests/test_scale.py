@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.feeds import LONG_AGO, version, write_feed
-from tests.support import row_traffic, settings
+from tests.support import bag, row_traffic, settings
 from tillhouse.analytics.sales import Sales
 from tillhouse.catalog import ready_made_jobs
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, source_origins
 from tillhouse.plans.fact import merge_wide_table, recent_lines
-from tillhouse.plans.staging import cleaned_tables
+from tillhouse.plans.quarantine import screen_staging
+from tillhouse.plans.staging import cleaned_tables, stage
 from tillhouse.plans.wide import build_wide_table, wide_rows
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.sources import ChangeFeed
+from tillhouse.warehouse import Layer
 
 JOBS = ready_made_jobs()
 HOT_KEYS = ["customer_id", "order_id", "product_id"]
@@ -169,3 +171,32 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_quarantine_neither_shuffles_nor_copies_sound_lines(spark, tmp_path, warehouse):
+    one_unit = {"quantity": 1, "unit_price": Decimal(2)}
+    parents = [(9, 1), (None, 9), (1, 9), (1, None), *[(1, 1)] * 2000]
+    tables = {
+        # This address is made up for the test.
+        "customers": [version(customer_id=1, email="a@shop.invalid")],
+        "products": [version(product_id=1, **one_unit)],
+        "orders": [version(order_id=1, customer_id=1)],
+        "order_items": [
+            version(order_item_id=i, order_id=order, product_id=product, **one_unit)
+            for i, (order, product) in enumerate(parents)
+        ],
+    }
+    stage(ChangeFeed(spark, write_feed(tmp_path, tables)), warehouse, LONG_AGO)
+
+    def screen() -> Counter:
+        with row_traffic(spark) as traffic:
+            accepted = bag(screen_staging(warehouse)["order_items"].select("order_item_id"))
+        held = warehouse.table(Layer.QUARANTINE, "order_items").read().select("order_item_id", "reason")
+        assert accepted == bag((i,) for i in range(4, len(parents)))
+        assert bag(held) == bag(enumerate(["no_order", "no_order", "no_product", "no_product"]))
+        return traffic
+
+    traffic = screen()
+    assert traffic["shuffled"] + traffic["written"] < 100
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screen()

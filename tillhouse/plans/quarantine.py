@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_that_applies
 from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SourceTable
-from tillhouse.operators.joins import key_set, mark_members
+from tillhouse.operators.checks import Relationship
+from tillhouse.operators.joins import fits_broadcast, key_set
 from tillhouse.plans.fact import FACT_KEY, fact_rows, fact_table, merge_wide_table, recent_lines
 from tillhouse.plans.staging import STAGING_MODELS
 from tillhouse.plans.wide import wide_table
@@ -32,15 +33,28 @@ class Screen:
     orphans: Mapping[str, str] = field(default_factory=dict)
     null_parents: bool = False
 
-    def with_reasons(self, rows: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFrame:
-        """``rows`` with a ``reason``, which is null for those accepted."""
-        reasons, marked = dict(self.faults), rows
+    def split(self, rows: DataFrame, accepted: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The stored ``rows`` that pass, and the others with their ``reason``.
+
+        Only the distinct values of a foreign key meet the parent table. Rows are then held against the values that
+        name no accepted parent, so while those are few, sound rows are neither shuffled nor copied.
+        """
+        reasons, marked, few = dict(self.faults), rows, True
+        passed = rows.where(_first_reason(self.faults).isNull())
         for reason, column in self.orphans.items():
             parent = self.table.parents[column]
-            marked = mark_members(marked, column, accepted[parent.name].select(parent.key), f"_has_{column}")
-            reasons[reason] = f"NOT _has_{column}" + (f" AND {column} IS NOT NULL" if self.null_parents else "")
-        first = first_that_applies({reason: F.expr(condition) for reason, condition in reasons.items()})
-        return marked.select(*rows.columns, first.alias("reason"))
+            orphaned = Relationship(column, parent.name, parent.key).violations(rows, accepted)
+            unknown = materialize(orphaned.select(column))
+            few = few and fits_broadcast(unknown)
+            marked = marked.join(unknown.withColumn(f"_unknown_{column}", F.lit(True)), column, "left")
+            reasons[reason] = f"_unknown_{column}" + ("" if self.null_parents else f" OR {column} IS NULL")
+            passed = (passed if self.null_parents else passed.dropna(subset=column)).join(unknown, column, "left_anti")
+        failed = marked.select(*rows.columns, _first_reason(reasons).alias("reason")).where("reason IS NOT NULL")
+        return passed if few else materialize(passed), failed
+
+
+def _first_reason(conditions: Mapping[str, str]) -> Column:
+    return first_that_applies({reason: F.expr(condition) for reason, condition in conditions.items()})
 
 
 # Each wave needs only the tables of earlier waves.
@@ -72,19 +86,21 @@ def quarantine_faulty_rows(source: Source, warehouse: Warehouse) -> dict[str, Da
 
     Returns the other rows by table name, in the shape of staging. They pass the staging and wide gates.
     """
-    screened, accepted = {}, {}
+    faulty, accepted = {}, {}
 
-    def apply(screen: Screen) -> tuple[str, DataFrame]:
-        return screen.table.name, materialize(screen.with_reasons(source.rows(screen.table), accepted))
+    def apply(screen: Screen) -> tuple[str, DataFrame, DataFrame]:
+        rows = source.rows(screen.table)
+        # The rows are read several times, and only a stored table gives the same ones cheaply each time.
+        stored = rows if isinstance(source, StoredSource) else materialize(rows)
+        return screen.table.name, *screen.split(stored, accepted)
 
     def set_aside(name: str) -> None:
-        warehouse.table(Layer.QUARANTINE, name).overwrite(screened[name].where("reason IS NOT NULL"))
+        warehouse.table(Layer.QUARANTINE, name).overwrite(faulty[name])
 
     for wave in SCREENS:
-        for name, rows in concurrently(warehouse.spark, apply, wave):
-            screened[name] = rows
-            accepted[name] = STAGING_MODELS[name].clean(rows.where("reason IS NULL"))
-    concurrently(warehouse.spark, set_aside, screened)
+        for name, passed, failed in concurrently(warehouse.spark, apply, wave):
+            accepted[name], faulty[name] = STAGING_MODELS[name].clean(passed), failed
+    concurrently(warehouse.spark, set_aside, faulty)
     return accepted
 
 
