@@ -3,8 +3,9 @@ from itertools import zip_longest
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, row_traffic
+from tests.support import bag, row_traffic, settings
 from tillhouse.operators.join_spec import Join, JoinSpec
 from tillhouse.operators.joins import as_of_join, mark_members
 from tillhouse.plans.wide import ORDER_LINES
@@ -128,3 +129,24 @@ def test_faulty_specs_are_rejected(join, complaint):
 
 def test_selecting_columns_drops_only_unused_lookups():
     assert ORDER_LINES.select("store_name").tables == {"orders", "order_items", "stores"}
+
+
+def test_the_hot_key_of_a_large_lookup_does_not_gather_the_finished_rows(spark):
+    tables = {"ids": spark.range(4000), "lines": spark.range(4000).selectExpr("id", "id DIV 3900 AS product")}
+    joins = [Join("lines", "b", "a.id = b.id", "inner"), Join("ids", "c", "b.product = c.id", lookup=True)]
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        rows = JoinSpec("ids", "a", {"product": "c.id"}, joins).build(tables)
+        by_task = bag(rows.select(F.spark_partition_id()))
+    assert by_task.total() == 4000 and max(by_task.values()) < 1000
+
+
+@pytest.mark.parametrize("on", ["c.id = b.weight", "c.id = weight", "c.id = size", "c.id = b.id + a.size"])
+@pytest.mark.parametrize("inner_on", ["a.id = b.id", "a.id = b.id AND size > 5"])
+def test_a_large_lookup_gives_the_rows_of_the_same_sql(spark, tables, inner_on, on):
+    tables |= {"ids": spark.range(12)}
+    joins = [Join("two", "b", inner_on, "inner"), Join("ids", "c", on, lookup=True)]
+    sql = f"SELECT a.size, c.id FROM {{one}} a JOIN {{two}} b ON {inner_on} LEFT JOIN {{ids}} c ON {on}"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = bag(JoinSpec("one", "a", {"size": "a.size", "found": "c.id"}, joins).build(tables))
+    assert rows == bag(spark.sql(sql, **tables))

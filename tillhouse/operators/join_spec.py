@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.scratch import materialize
 
 _JOIN_TYPES = {
@@ -89,12 +90,18 @@ class JoinSpec:
 
     def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The rows that the spec describes, given its input ``tables`` by name."""
-        tables = {**tables, **{name: self._stored(tables[name]) for name in self._read_repeatedly()}}
+        tables = {**tables, **{name: materialize(self._used(tables[name])) for name in self._read_repeatedly()}}
         scope = {self.alias: tables[self.table]}
         rows = tables[self.table].alias(self.alias)
-        for join in self.joins:
+        pending = list(self.joins)
+        while pending:
+            join = pending.pop(0)
             added = {join.alias: tables[join.table]}
             right = tables[join.table].alias(join.alias)
+            while pending and self._goes_first(pending[0], tables[pending[0].table], join, scope):
+                lookup = pending.pop(0)
+                added[lookup.alias] = tables[lookup.table]
+                right = right.join(tables[lookup.table].alias(lookup.alias), F.expr(lookup.on), "left")
             if join.how in ("semi", "anti"):
                 rows = rows.join(_join_values(right, added, join.on), F.expr(join.on), join.how)
                 continue
@@ -105,15 +112,26 @@ class JoinSpec:
             scope |= added
         return rows.selectExpr(*(f"({expression}) AS `{name}`" for name, expression in self.columns.items()))
 
+    def _goes_first(self, lookup: Join, table: DataFrame, join: Join, earlier: "Scope") -> bool:
+        """Whether to make a ``lookup`` of ``table`` before the inner ``join`` that it follows.
+
+        If it needs no ``earlier`` table the rows are the same, but it shuffles them while they are still narrow, and
+        its hot keys do not decide which task gets the finished rows. A table that is broadcast is best added last.
+        """
+        if not lookup.lookup or join.how != "inner":
+            return False
+        independent = not _may_use(lookup.on, earlier) and not _may_use(join.on, {lookup.alias: table})
+        return independent and not fits_broadcast(self._used(table))
+
     def _read_repeatedly(self) -> set[str]:
         """The tables up to the last full join, which reads each of its sides three times."""
         reach = max((place for place, join in enumerate(self.joins, start=1) if join.how == "full"), default=0)
         return {self.table, *(join.table for join in self.joins[:reach])} if reach else set()
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        """Compute the columns of ``rows`` that the spec may use, once."""
+    def _used(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``rows`` that the spec may use."""
         used = " ".join([*self.columns.values(), *(join.on for join in self.joins)])
-        return materialize(rows.select([name for name in rows.columns if _mentions(used, name) or "*" in used] or "*"))
+        return rows.select([name for name in rows.columns if _mentions(used, name) or "*" in used] or "*")
 
 
 Scope = Mapping[str, DataFrame]
@@ -123,6 +141,12 @@ def _mentions(text: str, name: str) -> bool:
     return re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE) is not None
 
 
+def _may_use(on: str, scope: Scope) -> bool:
+    """Whether ``on`` names an alias of ``scope``, or one of its columns without an alias."""
+    unqualified = re.sub(r"\.(`[^`]*`|\w+)", "", on)
+    return any(_mentions(unqualified, name) for alias, table in scope.items() for name in (alias, *table.columns))
+
+
 def _join_values(rows: DataFrame, scope: Scope, on: str) -> DataFrame:
     """The distinct values of the columns that ``on`` may use, which is all that a test for a match needs.
 
