@@ -182,3 +182,8 @@ def test_rows_reach_their_months_without_a_shuffle_until_compaction(spark, table
     assert table.read_between(FEB, MAR).count() == 600
     table.compact()
     assert len(table.read().inputFiles()) == 3
+
+
+def test_consecutive_ids_take_few_bytes(spark, tmp_path):
+    Table(spark, str(tmp_path)).overwrite(spark.range(0, 100_000, 1, 1))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 400_000
