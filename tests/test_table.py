@@ -187,3 +187,12 @@ def test_rows_reach_their_months_without_a_shuffle_until_compaction(spark, table
 def test_consecutive_ids_take_few_bytes(spark, tmp_path):
     Table(spark, str(tmp_path)).overwrite(spark.range(0, 100_000, 1, 1))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 400_000
+
+
+def test_a_large_batch_shuffles_only_the_neighbours_of_its_ids(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(200_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), row_traffic(spark) as traffic:
+        counts = table.merge(spark.range(200_000, 201_000).union(spark.range(0, 200_000, 1000)), ["id"])
+    assert (counts.written, counts.dropped, table.read().count()) == (1200, 200, 201_000)
+    assert traffic["shuffled"] < 20_000
