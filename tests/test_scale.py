@@ -200,3 +200,10 @@ def test_quarantine_neither_shuffles_nor_copies_sound_lines(spark, tmp_path, war
     assert traffic["shuffled"] + traffic["written"] < 100
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         screen()
+
+
+def test_the_cube_deals_lines_by_order_before_it_keeps_subtotals(spark, hot_feed, all_plans):
+    with settings(spark, AS_IF_HUGE):
+        plan = all_plans(JOBS["revenue_cube"](spark, hot_feed))
+    feeding = re.search(r"Exchange .*", plan[plan.rindex("Expand") :])[0]
+    assert "hashpartitioning(order_id" in feeding and "REBALANCE" in feeding

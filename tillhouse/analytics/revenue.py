@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import Sales, line_measures, summed_measures
-from tillhouse.functions.money import TOTAL, total
+from tillhouse.functions.money import TOTAL, line_amount, total
 from tillhouse.functions.times import month_of
 from tillhouse.model import ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillhouse.operators.profile import decimal_quantiles
@@ -41,6 +41,10 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     per_order = (
         sales.valid(ORDER_ITEMS)
         .join(sales.valid(PRODUCTS).select("product_id", "category"), "product_id", "left")
+        # Dealt by product, a task would hold two subtotals for nearly every line. A rebalance splits a huge order.
+        .select("order_id", "category", "quantity", "unit_price")
+        .hint("rebalance", "order_id")
+        .withColumn("line_amount", line_amount())
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(F.expr("grouping(category) = 0 AS by_category"), *line_measures())
     )
