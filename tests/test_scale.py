@@ -13,6 +13,7 @@ from tests.feeds import LONG_AGO, version, write_feed
 from tests.support import bag, row_traffic, settings
 from tillhouse.analytics.sales import Sales
 from tillhouse.catalog import ready_made_jobs
+from tillhouse.defaults import LATEST_RUN
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, source_origins
 from tillhouse.plans.fact import merge_wide_table, recent_lines
@@ -207,3 +208,10 @@ def test_the_cube_deals_lines_by_order_before_it_keeps_subtotals(spark, hot_feed
         plan = all_plans(JOBS["revenue_cube"](spark, hot_feed))
     feeding = re.search(r"Exchange .*", plan[plan.rindex("Expand") :])[0]
     assert "hashpartitioning(order_id" in feeding and "REBALANCE" in feeding
+
+
+def test_the_drift_audit_derives_the_last_run_once_and_compares_narrow_rows(spark, odd_feed, all_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        audit = JOBS["fact_drift_audit"](spark, odd_feed, [LATEST_RUN])
+        assert all_plans(audit).count("src_order_items.parquet") == 1
+        assert "customer_id" not in all_plans(audit)

@@ -13,8 +13,9 @@ from tillhouse.functions.times import month_of
 from tillhouse.model import OPERATIONAL_TABLES, ORDER_ITEMS, ORDERS, SourceTable
 from tillhouse.operators.differences import row_changes
 from tillhouse.operators.joins import mark_members
-from tillhouse.plans.fact import FACT_KEY, fact_table, merge_fact
+from tillhouse.plans.fact import FACT_KEY, merge_fact
 from tillhouse.plans.ingest import ingest
+from tillhouse.scratch import materialize
 from tillhouse.session import union_all
 from tillhouse.sources import ChangeFeed
 from tillhouse.warehouse import Layer, scratch_warehouse
@@ -51,12 +52,15 @@ def fact_drift_audit(spark: SparkSession, folder: str, run_times: Sequence[datet
     A line is ``missing``, ``extra`` or ``stale``. The money at stake tells whether a repair is due.
     """
     feed, warehouse = ChangeFeed(spark, folder), scratch_warehouse(spark)
-    for run_at in run_times:
+    *earlier, last = run_times
+    for run_at in earlier:
         merge_fact(warehouse, Sales(feed.at(run_at)).lines(), run_at)
-    rebuilt = Sales(feed.at(run_times[-1])).lines()
+    rebuilt = materialize(Sales(feed.at(last)).lines())
+    merged = merge_fact(warehouse, rebuilt, last).read()
     compared = ("order_id", "order_date", "order_status", "quantity", "unit_price")
-    return row_changes(fact_table(warehouse).read(), rebuilt, FACT_KEY, compared).selectExpr(
-        FACT_KEY, _PROBLEM, "old.line_amount AS fact_amount", "new.line_amount AS source_amount"
+    changes = row_changes(merged.select(FACT_KEY, *compared), rebuilt.select(FACT_KEY, *compared), FACT_KEY, compared)
+    return changes.select(
+        FACT_KEY, F.expr(_PROBLEM), line_amount("old").alias("fact_amount"), line_amount("new").alias("source_amount")
     )
 
 

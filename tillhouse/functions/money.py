@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 TOTAL = "decimal(31,2)"
 
 
-def line_amount() -> Column:
-    """Quantity times unit price, wide enough for the limits of both types."""
-    return F.expr("CAST(quantity * unit_price AS decimal(21,2))")
+def line_amount(line: str | None = None) -> Column:
+    """Quantity times unit price of the row or of its struct ``line``, wide enough for the limits of both types."""
+    of = f"{line}." if line else ""
+    return F.expr(f"CAST({of}quantity * {of}unit_price AS decimal(21,2))")
 
 
 def total(amount: Column | str) -> Column:
