@@ -215,3 +215,10 @@ def test_the_drift_audit_derives_the_last_run_once_and_compares_narrow_rows(spar
         audit = JOBS["fact_drift_audit"](spark, odd_feed, [LATEST_RUN])
         assert all_plans(audit).count("src_order_items.parquet") == 1
         assert "customer_id" not in all_plans(audit)
+
+
+def test_lines_are_not_shuffled_with_the_version_ids_of_their_order(spark, odd_feed, all_plans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = all_plans(JOBS["fact_dimension_keys"](spark, odd_feed, [LATEST_RUN]))
+    shuffled_lines = re.findall(r"Exchange .*\n(.*order_item_id.*)", plan)
+    assert shuffled_lines and not any("customer_scd_id" in columns for columns in shuffled_lines)

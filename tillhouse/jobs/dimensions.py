@@ -23,6 +23,7 @@ from tillhouse.plans.dimensions import (
     source_origins,
     with_version_ids,
 )
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 from tillhouse.sources.feed import VISIBLE_AT, ChangeFeed
 from tillhouse.warehouse import Warehouse, scratch_warehouse
@@ -130,9 +131,12 @@ def fact_dimension_keys(
     of_order = [DIM_CUSTOMERS, DIM_STORES, DIM_EMPLOYEES]
     warehouse = _replay(spark, folder, run_times, [*of_order, DIM_PRODUCTS])
     sales = Sales(ChangeFeed(spark, folder).at(run_times[-1]))
-    orders = with_version_ids(sales.valid(ORDERS), "order_date", warehouse, of_order, extend_first)
-    lines = sales.valid(ORDER_ITEMS).join(orders, "order_id")
+    orders = materialize(sales.valid(ORDERS).select("order_id", "order_date", *(each.key for each in of_order)))
+    lines = sales.valid(ORDER_ITEMS).join(orders.select("order_id", "order_date"), "order_id")
     lines = with_version_ids(lines, "order_date", warehouse, [DIM_PRODUCTS], extend_first)
+    # Version ids are long and do not compress, so those of an order join its lines after their last shuffle.
+    orders = with_version_ids(orders, "order_date", warehouse, of_order, extend_first)
+    lines = orders.join(lines.drop("order_date"), "order_id")
     return lines.select("order_item_id", "order_date", *(name for name in lines.columns if name.endswith("_scd_id")))
 
 
