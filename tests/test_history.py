@@ -1,10 +1,12 @@
+import re
 from datetime import datetime, timedelta
 from random import Random
 
 from tests.support import bag
-from tillhouse.operators.history import history_from_changes, interval_faults
+from tillhouse.operators.history import advance_versions, first_versions, history_from_changes, interval_faults
 from tillhouse.operators.ordering import SLICE_ROWS
 from tillhouse.plans.dimensions import Dimension, history_table, snapshot_dimensions
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
 T1, T2, T3, T4 = (datetime(2026, month, 1) for month in range(1, 5))
@@ -75,3 +77,13 @@ def test_interval_faults_agree_with_comparing_all_pairs(spark):
     history = small_frame(spark, rows, "id int, valid_from timestamp_ntz, valid_to timestamp_ntz")
     expected = [(key, sum(row[0] == key for row in rows), *faults(key)) for key in range(80) if any(faults(key))]
     assert bag(interval_faults(history, "id")) == bag(expected)
+
+
+def test_new_version_ids_are_derived_after_the_shuffle(spark, capsys):
+    before, after = (small_frame(spark, rows, "id int, at timestamp_ntz") for rows in ([(1, T1)], [(1, T2), (2, T2)]))
+    advanced = advance_versions(materialize(first_versions(before, "id", "at")), after, "id", "at")
+    advanced.explain()
+    [source_columns] = re.findall(r"LocalTableScan .*", capsys.readouterr().out)
+    assert "scd_id" not in source_columns
+    expected = first_versions(before.union(after), "id", "at")
+    assert bag(advanced.select("id", "at", "scd_id")) == bag(expected.select("id", "at", "scd_id"))

@@ -24,13 +24,17 @@ def first_versions(source: DataFrame, key: str, stamp: str) -> DataFrame:
     """
     return source.where(f"`{key}` IS NOT NULL AND `{stamp}` IS NOT NULL").selectExpr(
         "*",
-        f"md5(concat_ws('|', string(`{key}`), string(`{stamp}`))) AS scd_id",
+        f"{_version_id(f'`{key}`', f'`{stamp}`')} AS scd_id",
         "1 AS version_no",
         f"`{stamp}` AS valid_from",
         "CAST(NULL AS timestamp_ntz) AS valid_to",
     )
 
 
+def _version_id(key: str, stamp: str) -> str:
+    return f"md5(concat_ws('|', string({key}), string({stamp})))"
+
+
 def advance_versions(
     open_versions: DataFrame, source: DataFrame, key: str, stamp: str, tracked: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,10 +58,12 @@ def advance_versions(
         return f"struct({', '.join(fields)})"
 
     closed = version("old", valid_to="new.valid_from")
-    opened = version("new", version_no="old.version_no + 1")
+    # An id is about as large as the rest of a version, so new ones are derived after the shuffle.
+    new_id = _version_id(f"new.`{key}`", f"new.`{stamp}`")
+    opened = version("new", scd_id=new_id, version_no="old.version_no + 1")
     versions = (
         F.when(supersedes, F.expr(f"array({closed}, {opened})"))
-        .when(F.expr(f"old.`{key}` IS NULL"), F.expr(f"array({version('new')})"))
+        .when(F.expr(f"old.`{key}` IS NULL"), F.expr(f"array({version('new', scd_id=new_id)})"))
         .otherwise(F.expr(f"array({version('old')})"))
     )
     return pairs.select(F.inline(versions))
