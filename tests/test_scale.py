@@ -222,3 +222,9 @@ def test_lines_are_not_shuffled_with_the_version_ids_of_their_order(spark, odd_f
         plan = all_plans(JOBS["fact_dimension_keys"](spark, odd_feed, [LATEST_RUN]))
     shuffled_lines = re.findall(r"Exchange .*\n(.*order_item_id.*)", plan)
     assert shuffled_lines and not any("customer_scd_id" in columns for columns in shuffled_lines)
+
+
+def test_line_amounts_are_derived_after_the_join_with_orders(spark, hot_feed, all_plans):
+    with settings(spark, AS_IF_HUGE):
+        above, below = all_plans(Sales(ChangeFeed(spark, hot_feed)).lines()).split("Join", 1)
+    assert "line_amount" in above and "line_amount" not in below

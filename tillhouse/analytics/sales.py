@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.gold import GoldSource
-from tillhouse.functions.money import TOTAL
+from tillhouse.functions.money import TOTAL, line_amount
 from tillhouse.model import ORDER_ITEMS, ORDERS, SourceTable
 from tillhouse.plans.fact import LINE_COLUMNS, fact_table
 from tillhouse.plans.staging import STAGING_MODELS
@@ -37,7 +37,8 @@ class Sales:
 
     def lines(self) -> DataFrame:
         """Each sold line, with its ``line_amount`` and its order's columns."""
-        return self.valid(ORDER_ITEMS).join(self.valid(ORDERS), "order_id")
+        # Derived after the join, the wide amount stays out of its shuffle.
+        return self.valid(ORDER_ITEMS).join(self.valid(ORDERS), "order_id").withColumn("line_amount", line_amount())
 
     def orders(self) -> DataFrame:
         """Each order with sold lines, with their ``line_count``, ``units`` and ``amount``.
