@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations, pairwise
+from math import ceil
 from random import Random
 
 import pytest
@@ -40,3 +41,13 @@ def test_a_giant_basket_counts_without_its_pairs_being_formed(spark):
     couples = spark.range(items).selectExpr("id DIV 2 AS basket", "id AS item")
     pairs = Baskets(giant.union(couples), min_support=2).frequent_pairs()
     assert bag(pairs.selectExpr("item_2 - item_1", "support")) == {(1, 2): items // 2}
+
+
+def test_more_pairs_are_formed_by_more_tasks(spark, capsys):
+    rows = spark.range(1000).selectExpr("id DIV 5 AS basket", "id % 5 AS item")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    task_pairs = 2000 // tasks
+    pairs = Baskets(rows, min_support=2, task_pairs=task_pairs).frequent_pairs()
+    pairs.explain()
+    assert f", {ceil(2000 / task_pairs)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert bag(pairs) == bag((*pair, 200) for pair in combinations(range(5), 2))

@@ -4,6 +4,7 @@ Baskets are rows of ``basket`` and ``item``. They are never gathered into lists.
 """
 
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,17 +14,20 @@ from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.session import union_all
 
 BLOCK_ITEMS = 64
+TASK_PAIRS = 1_000_000
 
 
 class Baskets:
     """Baskets reduced to the items that occur in at least ``min_support`` of them.
 
     ``supports`` has each such ``item`` with its ``support``. Baskets of more than ``block_items`` count as large.
+    A task forms about ``task_pairs`` pairs at most.
     """
 
-    def __init__(self, rows: DataFrame, min_support: int, block_items: int = BLOCK_ITEMS):
+    def __init__(self, rows: DataFrame, min_support: int, block_items: int = BLOCK_ITEMS, task_pairs: int = TASK_PAIRS):
         self.min_support = min_support
         self._block_items = block_items
+        self._task_pairs = task_pairs
         self._all = materialize(splittable(rows.select("basket", "item").dropna(), "basket").distinct())
         supports = self._all.groupBy("item").agg(F.expr("count(*) AS support"))
         self.supports = materialize(supports.where(f"support >= {min_support}"))
@@ -50,7 +54,8 @@ class Baskets:
         blocks = rest.groupBy("basket").agg(F.expr(f"int(ceil(count(*) / {self._block_items})) AS blocks"))
         counted = small.unionByName(rest.join(splittable(blocks, "basket"), "basket"))
         counted = counted.join(set_aside.selectExpr("item", "size(aside) AS slack"), "item", "left")
-        candidates = _count_in_blocks(counted).where(f"seen + slack >= {self.min_support}")
+        tasks = ceil(_pair_count(small.select("basket").union(rest.select("basket"))) / self._task_pairs)
+        candidates = _count_in_blocks(counted, tasks).where(f"seen + slack >= {self.min_support}")
 
         for i in (1, 2):
             candidates = candidates.join(set_aside.toDF(f"item_{i}", f"aside_{i}"), f"item_{i}", "left")
@@ -115,13 +120,22 @@ def _items(size: int) -> list[str]:
     return [f"item_{i}" for i in range(1, size + 1)]
 
 
-def _count_in_blocks(members: DataFrame) -> DataFrame:
+def _pair_count(members: DataFrame) -> float:
+    sizes = members.groupBy("basket").agg(F.expr("double(count(*)) AS items"))
+    return sizes.agg(F.expr("sum(items * (items - 1) / 2)")).first()[0] or 0
+
+
+def _count_in_blocks(members: DataFrame, tasks: int) -> DataFrame:
     """How often two items are ``seen`` together. A basket meets itself block by block, in tiles of bounded size."""
     spread = members.selectExpr("*", "pmod(hash(item), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
     left = spread.selectExpr("basket", "own AS row", "other AS column", "item AS item_1", "slack AS slack_1")
     right = spread.selectExpr("basket", "other AS row", "own AS column", "item AS item_2", "slack AS slack_2")
+    tile = ["basket", "row", "column"]
+    if tasks > members.sparkSession.sparkContext.defaultParallelism:
+        # Spark would size these tasks by the rows that they read, but they hold the pairs that they form.
+        left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
     return (
-        left.join(right, ["basket", "row", "column"])
+        left.join(right, tile)
         .where("item_1 < item_2")
         .groupBy("item_1", "item_2")
         .agg(F.expr("count(*) AS seen"), F.expr("max(greatest(slack_1, slack_2, 0)) AS slack"))
