@@ -53,7 +53,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def row_traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, once the block has ended, the rows that its tasks ``read``, ``shuffled`` and have ``written``."""
+    """Counts, once the block has ended, the rows that its tasks ``read``, ``shuffled`` and have ``written``.
+
+    ``shuffled_bytes`` is the compressed size of the shuffled rows.
+    """
     context, traffic = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield traffic
@@ -63,6 +66,7 @@ def row_traffic(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(known, range(first_stage, context.dagScheduler().nextStageId())):
         stage = context.statusStore().lastStageAttempt(number)
         traffic.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        traffic.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def contents(warehouse) -> dict:

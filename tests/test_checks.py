@@ -2,10 +2,19 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import bag
-from tillhouse.operators.checks import AcceptedRange, NotNull, Relationship, Unique, positive, run_checks
+from tests.support import bag, row_traffic
+from tillhouse.operators.checks import (
+    AcceptedRange,
+    NotNull,
+    Relationship,
+    Unique,
+    count_failures,
+    positive,
+    run_checks,
+)
 from tillhouse.operators.differences import count_differing_rows
 from tillhouse.plans.freshness import Freshness, bronze_freshness
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 from tillhouse.warehouse import Layer, Layout
 
@@ -57,3 +66,29 @@ def test_each_table_has_its_own_load_time_and_limits(spark, warehouse):
 def test_differing_rows_count_repeats_and_match_nulls(spark):
     assert count_differing_rows(column(spark, 1, 1, None, 2), column(spark, 1, None, 3)) == 3
     assert count_differing_rows(column(spark), column(spark)) == 0
+
+
+def test_sound_ids_are_checked_many_to_a_shuffled_row(spark):
+    checks = [Unique("id"), NotNull("id"), Relationship("id", "parent")]
+    tables = {"child": materialize(spark.range(64_000)), "parent": materialize(spark.range(65_000))}
+    with row_traffic(spark) as traffic:
+        counted = count_failures({"child": checks}, tables)
+    assert counted == [("child", check, 0) for check in checks]
+    assert traffic["shuffled"] < 4000
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize(
+    ("values", "failures"),
+    [
+        ([-64, -1, 0, 63, None, None], [0, 2, 0]),
+        ([-1, -1, -1, 0, 63, 63], [2, 0, 0]),
+        ([0, 31, 31, 63], [1, 0, 2]),
+        ([-(2**63), -65, 0, 64, 2**63 - 1], [0, 0, 4]),
+    ],
+)
+def test_a_gate_counts_exactly_the_offending_ids_among_their_neighbours(spark, kind, values, failures):
+    child = small_frame(spark, zip(values), "id bigint").selectExpr(f"CAST(id AS {kind}) AS id")
+    checks = [Unique("id"), NotNull("id"), Relationship("id", "parent")]
+    counted = count_failures({"child": checks}, {"child": child, "parent": column(spark, -64, -1, 0, 0, 63, None)})
+    assert [count for *_, count in counted] == failures

@@ -2,7 +2,7 @@ import re
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.support import bag
+from tests.support import bag, row_traffic
 from tillhouse.operators.history import advance_versions, first_versions, history_from_changes, interval_faults
 from tillhouse.operators.ordering import SLICE_ROWS
 from tillhouse.plans.dimensions import Dimension, history_table, snapshot_dimensions
@@ -87,3 +87,14 @@ def test_new_version_ids_are_derived_after_the_shuffle(spark, capsys):
     assert "scd_id" not in source_columns
     expected = first_versions(before.union(after), "id", "at")
     assert bag(advanced.select("id", "at", "scd_id")) == bag(expected.select("id", "at", "scd_id"))
+
+
+def test_stored_version_ids_are_shuffled_only_if_they_cannot_be_derived(spark):
+    members = spark.range(0, 10_000, 1, 1).selectExpr("id", f"TIMESTAMP_NTZ '{T1}' AS at")
+    ids = "IF(id < 2, concat('imported-', id), scd_id) AS scd_id"
+    stored = first_versions(members, "id", "at").selectExpr("id", "at", ids, "version_no", "valid_from", "valid_to")
+    stored, changes = materialize(stored), small_frame(spark, [(1, T2), (2, T2)], "id bigint, at timestamp_ntz")
+    with row_traffic(spark) as traffic:
+        advanced = advance_versions(stored, changes, "id", "at").collect()
+    assert bag((row.id, row.scd_id) for row in advanced if row.at == T1) == bag(stored.select("id", "scd_id"))
+    assert traffic["shuffled_bytes"] < 16 * 10_000

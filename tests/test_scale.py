@@ -17,11 +17,12 @@ from tillhouse.defaults import LATEST_RUN
 from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, source_origins
 from tillhouse.plans.fact import merge_wide_table, recent_lines
+from tillhouse.plans.ingest import ingest
 from tillhouse.plans.quarantine import screen_staging
-from tillhouse.plans.staging import cleaned_tables, stage
+from tillhouse.plans.staging import STAGING_MODELS, cleaned_tables, stage, staged_tables
 from tillhouse.plans.wide import build_wide_table, wide_rows
 from tillhouse.scratch import materialize, scratch_folder
-from tillhouse.sources import ChangeFeed
+from tillhouse.sources import ChangeFeed, StoredSource
 from tillhouse.warehouse import Layer
 
 JOBS = ready_made_jobs()
@@ -228,3 +229,40 @@ def test_line_amounts_are_derived_after_the_join_with_orders(spark, hot_feed, al
     with settings(spark, AS_IF_HUGE):
         above, below = all_plans(Sales(ChangeFeed(spark, hot_feed)).lines()).split("Join", 1)
     assert "line_amount" in above and "line_amount" not in below
+
+
+def test_ingested_ids_stay_with_their_neighbours_through_one_shuffle(spark, hot_feed, warehouse):
+    with settings(spark, AS_IF_HUGE), row_traffic(spark) as traffic:
+        assert ingest(ChangeFeed(spark, hot_feed), warehouse, [ORDER_ITEMS]).upserted == 16_000
+    lines = warehouse.copy_of(Layer.BRONZE, ORDER_ITEMS).read()
+    assert len(bag(lines.selectExpr("order_item_id DIV 64", "input_file_name()"))) == 16_000 // 64
+    assert traffic["shuffled"] < 16_100
+
+
+def test_ingestion_still_reduces_a_hot_id_before_the_shuffle(spark, tmp_path, warehouse):
+    at = f"TIMESTAMP_NTZ '{LONG_AGO}' + id * INTERVAL 1 SECOND"
+    versions = spark.range(150_000).selectExpr("7L AS order_id", "id AS store_id", f"{at} AS visible_at")
+    versions.selectExpr("*", "visible_at AS updated_at").write.parquet(f"{tmp_path}/src_orders.parquet")
+    with settings(spark, AS_IF_HUGE), row_traffic(spark) as traffic:
+        ingest(ChangeFeed(spark, str(tmp_path)), warehouse, [ORDERS])
+    assert bag(warehouse.copy_of(Layer.BRONZE, ORDERS).read().select("order_id", "store_id")) == bag([(7, 149_999)])
+    assert traffic["shuffled"] < 1000
+
+
+def test_staging_merges_bronze_rows_without_shuffling_them(spark, hot_feed, warehouse):
+    ingest(ChangeFeed(spark, hot_feed), warehouse, [ORDERS])
+    bronze, models = StoredSource(warehouse, Layer.BRONZE), [STAGING_MODELS["orders"]]
+    stage(bronze, warehouse, LONG_AGO, models)
+    with row_traffic(spark) as traffic:
+        [staged] = stage(bronze, warehouse, LATEST_RUN, models, lookback=timedelta(1))
+    assert staged.merged == staged.table.read().count() == 8000
+    assert traffic["shuffled"] < 1000
+
+
+def test_staged_lines_reach_the_wide_table_without_their_amounts(spark, hot_feed, warehouse, all_plans):
+    stage(ChangeFeed(spark, hot_feed), warehouse, LONG_AGO)
+    all_plans(spark.range(1))
+    with settings(spark, AS_IF_HUGE):
+        wide = build_wide_table(warehouse, staged_tables(warehouse)).read()
+    assert "line_amount" not in all_plans(spark.range(1)).split("Join", 1)[1]
+    assert bag(wide.select("line_amount")) == {(Decimal(2),): 16_000}

@@ -196,3 +196,21 @@ def test_a_large_batch_shuffles_only_the_neighbours_of_its_ids(spark, tmp_path):
         counts = table.merge(spark.range(200_000, 201_000).union(spark.range(0, 200_000, 1000)), ["id"])
     assert (counts.written, counts.dropped, table.read().count()) == (1200, 200, 201_000)
     assert traffic["shuffled"] < 20_000
+
+
+def test_reading_past_a_few_dropped_rows_shuffles_nothing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(1000))
+    table.delete(spark.range(10))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), row_traffic(spark) as traffic:
+        assert bag(table.read()) == bag(zip(range(10, 1000)))
+    assert traffic["shuffled"] == 0
+    monkeypatch.setattr("tillhouse.warehouse.table._MAX_BROADCAST_DROPS", 9)
+    with row_traffic(spark) as traffic:
+        assert bag(table.read()) == bag(zip(range(10, 1000)))
+    assert traffic["shuffled"] == 1010
+
+
+def test_ascending_ids_are_stored_as_their_differences(spark, tmp_path):
+    Table(spark, str(tmp_path)).overwrite(spark.range(0, 700_000, 7, 1))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000

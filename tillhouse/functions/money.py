@@ -8,8 +8,13 @@ TOTAL = "decimal(31,2)"
 
 def line_amount(line: str | None = None) -> Column:
     """Quantity times unit price of the row or of its struct ``line``, wide enough for the limits of both types."""
+    return F.expr(line_amount_sql(line))
+
+
+def line_amount_sql(line: str | None = None) -> str:
+    """:func:`line_amount` as SQL text."""
     of = f"{line}." if line else ""
-    return F.expr(f"CAST({of}quantity * {of}unit_price AS decimal(21,2))")
+    return f"CAST({of}quantity * {of}unit_price AS decimal(21,2))"
 
 
 def total(amount: Column | str) -> Column:

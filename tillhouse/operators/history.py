@@ -47,6 +47,10 @@ def advance_versions(
     candidates = first_versions(source, key, stamp)
     old = open_versions.unionByName(candidates.limit(0), allowMissingColumns=True)
     new = open_versions.limit(0).unionByName(candidates, allowMissingColumns=True)
+    # An id is about as large as the rest of a version, so all that can be are derived after the shuffle.
+    old = old.withColumn("scd_id", F.expr(f"nullif(scd_id, {_version_id(f'`{key}`', 'valid_from')})"))
+    old_id = f"coalesce(old.scd_id, {_version_id(f'old.`{key}`', 'old.valid_from')})"
+    new_id = _version_id(f"new.`{key}`", f"new.`{stamp}`")
     pairs = old.alias("old").join(new.alias("new"), F.expr(f"old.`{key}` = new.`{key}`"), "full")
 
     supersedes = F.expr("new.valid_from > old.valid_from")
@@ -57,14 +61,12 @@ def advance_versions(
         fields = (f"{changed.get(name, f'{side}.`{name}`')} AS `{name}`" for name in old.columns)
         return f"struct({', '.join(fields)})"
 
-    closed = version("old", valid_to="new.valid_from")
-    # An id is about as large as the rest of a version, so new ones are derived after the shuffle.
-    new_id = _version_id(f"new.`{key}`", f"new.`{stamp}`")
+    closed = version("old", scd_id=old_id, valid_to="new.valid_from")
     opened = version("new", scd_id=new_id, version_no="old.version_no + 1")
     versions = (
         F.when(supersedes, F.expr(f"array({closed}, {opened})"))
         .when(F.expr(f"old.`{key}` IS NULL"), F.expr(f"array({version('new', scd_id=new_id)})"))
-        .otherwise(F.expr(f"array({version('old')})"))
+        .otherwise(F.expr(f"array({version('old', scd_id=old_id)})"))
     )
     return pairs.select(F.inline(versions))
 

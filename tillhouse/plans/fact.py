@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import timestamp
 from tillhouse.operators.differences import row_changes
+from tillhouse.operators.neighbours import in_id_runs
 from tillhouse.plans.ingest import NO_LOOKBACK
 from tillhouse.plans.staging import CURSOR_FLOOR
 from tillhouse.plans.wide import wide_table
@@ -63,7 +64,7 @@ def merge_wide_table(
     if full_refresh or not fact.exists:
         fact.overwrite(fact_rows(wide_table(warehouse).read(), run_at))
     else:
-        fact.merge(fact_rows(recent_lines(warehouse, lookback), run_at), [FACT_KEY])
+        fact.merge(fact_rows(in_id_runs(recent_lines(warehouse, lookback), FACT_KEY), run_at), [FACT_KEY])
     return fact
 
 

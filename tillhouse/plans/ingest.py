@@ -15,6 +15,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.scratch import temporary
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
+from tillhouse.sources.feed import keeping_neighbours
 from tillhouse.warehouse import Layer, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,7 @@ def ingest(
     The cursor is the greatest stamp in bronze, so a run that stops can simply be repeated. Rows that turn up
     with an older stamp are missed, unless it is within ``lookback`` of the cursor. Nothing is ever deleted.
     """
+    source = keeping_neighbours(source)
 
     def ingest_table(table: SourceTable) -> TableIngest:
         bronze = warehouse.copy_of(Layer.BRONZE, table)

@@ -12,7 +12,7 @@ from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PARENT_TA
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.ingest import NO_LOOKBACK
 from tillhouse.session import concurrently
-from tillhouse.sources import Source
+from tillhouse.sources import Source, StoredSource
 from tillhouse.warehouse import Layer, Table, Warehouse
 
 # Stands in for the newest row of a table that exists but has no dated row.
@@ -78,13 +78,15 @@ def stage(
     Nothing is deleted, so a row that turns invalid keeps its last valid values until a ``full_refresh``. A
     column that a model gains is null in the rows already stored; one that it loses is null in those to come.
     """
+    # Bronze is itself merged by key, so none of its keys repeats.
+    from_bronze = isinstance(source, StoredSource) and source.layer == Layer.BRONZE
 
     def stage_table(model: StagingModel) -> Staged:
         table = warehouse.copy_of(Layer.STAGING, model.table)
         rebuild = full_refresh or not table.exists
         after = None if rebuild else (table.newest or CURSOR_FLOOR) - lookback
         rows = model.clean(source.rows(model.table, after)).withColumn("processed_at", timestamp(run_at))
-        merged = table.overwrite(rows) if rebuild else table.merge(rows, [model.table.key]).written
+        merged = table.overwrite(rows) if rebuild else table.merge(rows, [model.table.key], unique=from_bronze).written
         return Staged(model.table.name, merged, table)
 
     return concurrently(warehouse.spark, stage_table, models)

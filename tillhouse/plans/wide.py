@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.money import line_amount_sql
 from tillhouse.operators.join_spec import Join, JoinSpec
 from tillhouse.plans.staging import cleaned_tables
 from tillhouse.sources import Source
@@ -36,7 +37,8 @@ ORDER_LINES = JoinSpec(
         "order_item_id": "line.order_item_id",
         "quantity": "line.quantity",
         "unit_price": "line.unit_price",
-        "line_amount": "line.line_amount",
+        # Derived as in staging, so that this wide decimal is not shuffled with the lines.
+        "line_amount": line_amount_sql("line"),
         "product_id": "product.product_id",
         "product_name": "product.product_name",
         "product_category": "product.category",
