@@ -15,7 +15,7 @@ from tillhouse.analytics.sales import Sales
 from tillhouse.catalog import ready_made_jobs
 from tillhouse.defaults import LATEST_RUN
 from tillhouse.model import ORDER_ITEMS, ORDERS
-from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, source_origins
+from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_ORDERS, snapshot_dimensions, source_origins
 from tillhouse.plans.fact import merge_wide_table, recent_lines
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.quarantine import screen_staging
@@ -266,3 +266,27 @@ def test_staged_lines_reach_the_wide_table_without_their_amounts(spark, hot_feed
         wide = build_wide_table(warehouse, staged_tables(warehouse)).read()
     assert "line_amount" not in all_plans(spark.range(1)).split("Join", 1)[1]
     assert bag(wide.select("line_amount")) == {(Decimal(2),): 16_000}
+
+
+def test_lines_are_judged_before_they_are_shuffled_for_the_order_history(spark, hot_feed, all_plans):
+    with settings(spark, AS_IF_HUGE):
+        plan = all_plans(source_origins(ChangeFeed(spark, hot_feed), [DIM_ORDERS])["obt"])
+    above, below = re.split(r"Exchange .*order_item_id.*", plan)
+    assert "unit_price" in below and "unit_price" not in above
+
+
+def test_a_snapshot_shuffles_orders_only_for_their_versions_lookups_and_history(spark, tmp_path, warehouse):
+    parents, one_unit = {"customer_id": 1, "store_id": 1, "employee_id": 1}, {"quantity": 1, "unit_price": Decimal(2)}
+    rows = [version(order_id=i, order_item_id=i, **parents, **one_unit) for i in range(1000)]
+    tables = dict.fromkeys(["customers", "stores", "employees"], [version(**parents)])
+    feed = ChangeFeed(spark, write_feed(tmp_path, tables | {"orders": rows, "order_items": rows}))
+
+    def snapshot(run_at):
+        return snapshot_dimensions(warehouse, source_origins(feed, [DIM_ORDERS]), run_at, [DIM_ORDERS])[0]
+
+    snapshot(LONG_AGO)
+    with settings(spark, AS_IF_HUGE), row_traffic(spark) as traffic:
+        second = snapshot(LATEST_RUN)
+    assert (second.opened, second.closed) == (1000, 1000)
+    orders, lines, their_order_ids, open_versions = 5 * 1000, 1000, 2 * 1000, 1000
+    assert traffic["shuffled"] < orders + lines + their_order_ids + open_versions + 100

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import timestamp
+from tillhouse.model import ORDERS
 from tillhouse.operators.history import advance_versions, first_versions
 from tillhouse.operators.joins import as_of_join, splittable
 from tillhouse.plans.staging import cleaned_tables
-from tillhouse.plans.wide import ORDER_HEADERS, ORDER_LINES, WIDE_TABLE, wide_rows
+from tillhouse.plans.wide import ORDER_HEADERS, ORDER_LINES, WIDE_TABLE, order_headers, wide_rows
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
@@ -47,7 +48,7 @@ class Dimension:
         stamp = timestamp(run_at) if self.stamped_by_run else _STAMP
         rows = origin.select(*self.origin_columns, stamp).toDF(self.key, *self.attributes, _STAMP)
         rows = rows.where(f"{self.key} IS NOT NULL")
-        return splittable(rows, self.key).distinct() if self.origin == WIDE_TABLE else rows
+        return rows.distinct() if self.origin == WIDE_TABLE else rows
 
 
 DIM_CUSTOMERS = Dimension(
@@ -108,10 +109,16 @@ def source_origins(source: Source, dimensions: Sequence[Dimension]) -> dict[str,
     """
     origins = cleaned_tables(source, {dimension.origin for dimension in dimensions} - {WIDE_TABLE})
     if of_wide := [dimension for dimension in dimensions if dimension.origin == WIDE_TABLE]:
-        columns = {name for dimension in of_wide for name in dimension.origin_columns}
-        spec = ORDER_HEADERS if columns <= ORDER_HEADERS.columns.keys() else ORDER_LINES
-        rows = wide_rows(source, spec.select(*sorted(columns)))
-        origins[WIDE_TABLE] = materialize(rows) if len(of_wide) > 1 else rows
+        columns = sorted({name for dimension in of_wide for name in dimension.origin_columns})
+        by_order, key = {*columns} <= ORDER_HEADERS.columns.keys(), of_wide[0].key
+        rows = order_headers(source, *columns) if by_order else wide_rows(source, ORDER_LINES.select(*columns))
+        if len(of_wide) > 1:
+            origins[WIDE_TABLE] = materialize(rows)
+        elif by_order and key == ORDERS.key:
+            # No key is hot, so one shuffle serves both the choice of members and their join with the history.
+            origins[WIDE_TABLE] = rows.repartition(key)
+        else:
+            origins[WIDE_TABLE] = splittable(rows, key)
     return origins
 
 

@@ -12,7 +12,7 @@ from tillhouse.model import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PARENT_TA
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.ingest import NO_LOOKBACK
 from tillhouse.session import concurrently
-from tillhouse.sources import Source, StoredSource
+from tillhouse.sources import ChangeFeed, Source, StoredSource
 from tillhouse.warehouse import Layer, Table, Warehouse
 
 # Stands in for the newest row of a table that exists but has no dated row.
@@ -32,16 +32,28 @@ class StagingModel:
     columns: Sequence[str] | None = None
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.table.columns if name != self.table.cursor]
-        columns = self.columns or [*values, *self.derived, self.table.cursor]
-        kept = rows.where(f"{self.table.key} IS NOT NULL AND ({self.valid})")
-        return kept.select([self.derived[name]().alias(name) if name in self.derived else name for name in columns])
+        return self._shaped(rows.where(self._kept))
+
+    def valid_rows(self, source: Source) -> DataFrame:
+        """The current rows of ``source``, cleaned. A feed judges its versions before it shuffles them."""
+        if isinstance(source, ChangeFeed):
+            return self._shaped(source.rows_where(self.table, self._kept))
+        return self.clean(source.rows(self.table))
 
     def ready_to_join(self, source: Source) -> DataFrame:
         """The valid rows of ``source``. Like a stored table, they let a join split the rows of a hot foreign key."""
         rows = self.clean(source.rows(self.table))
         return splittable(rows, self.table.key) if self.table in PARENT_TABLES else rows
 
+    @property
+    def _kept(self) -> str:
+        return f"{self.table.key} IS NOT NULL AND ({self.valid})"
+
+    def _shaped(self, kept: DataFrame) -> DataFrame:
+        values = [name for name in self.table.columns if name != self.table.cursor]
+        columns = self.columns or [*values, *self.derived, self.table.cursor]
+        return kept.select([self.derived[name]().alias(name) if name in self.derived else name for name in columns])
+
 
 STAGING_MODELS = {
     model.table.name: model

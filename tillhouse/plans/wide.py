@@ -6,9 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import line_amount_sql
+from tillhouse.model import ORDER_ITEMS, ORDERS
 from tillhouse.operators.join_spec import Join, JoinSpec
-from tillhouse.plans.staging import cleaned_tables
+from tillhouse.plans.staging import STAGING_MODELS, cleaned_tables
 from tillhouse.sources import Source
+from tillhouse.sources.feed import keeping_neighbours
 from tillhouse.warehouse import Layer, Layout, Table, Warehouse
 
 WIDE_TABLE = "obt"
@@ -71,3 +73,14 @@ def build_wide_table(warehouse: Warehouse, staged: Mapping[str, DataFrame], spec
 def wide_rows(source: Source, spec: JoinSpec = ORDER_LINES) -> DataFrame:
     """The rows of ``spec`` over the valid rows of ``source``, without storing anything."""
     return spec.build(cleaned_tables(source, spec.tables))
+
+
+def order_headers(source: Source, *columns: str) -> DataFrame:
+    """These ``columns`` of ``ORDER_HEADERS`` over the valid rows of ``source``.
+
+    An order meets at most one distinct id from its lines, so that join has no hot key to split and leaves the orders
+    where they are. Lines stay with their neighbours, so that each task sends few of those ids.
+    """
+    spec, sources = ORDER_HEADERS.select(*columns), {ORDERS.name: source, ORDER_ITEMS.name: keeping_neighbours(source)}
+    tables = {name: STAGING_MODELS[name].valid_rows(origin) for name, origin in sources.items()}
+    return spec.build(tables | cleaned_tables(source, spec.tables - tables.keys()))

@@ -45,18 +45,26 @@ class ChangeFeed:
         changed = F.lit(True) if after is None else F.col(table.cursor) > timestamp(after)
         if table is not REVIEWS:
             rows = rows if after is None else _since_first_change(rows, changed, after)
-            keys = [table.key]
-            if self.keep_neighbours and is_id(rows, table.key):
-                rows, keys = in_id_runs(rows, table.key), [table.key, id_run(table.key)]
-            rows = latest_rows(rows, keys, VISIBLE_AT).drop(VISIBLE_AT)
+            rows = self._latest(rows, table.key)
         return rows.where(changed)
 
+    def rows_where(self, table: SourceTable, condition: str) -> DataFrame:
+        """The current rows that meet an SQL ``condition``. Columns that nothing but it uses are not shuffled."""
+        rows = self.versions(table).withColumn("_wanted", F.expr(condition))
+        return (rows if table is REVIEWS else self._latest(rows, table.key)).where("_wanted").drop("_wanted")
+
     def stream(self, table: SourceTable, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All captured rows as a stream that takes up files as they arrive."""
         reader = file_stream_reader(self.spark, max_bytes_per_batch).schema(_ddl(table))
         # As a glob, the name may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{_file_name(table)}}}")
 
+    def _latest(self, versions: DataFrame, key: str) -> DataFrame:
+        keys = [key]
+        if self.keep_neighbours and is_id(versions, key):
+            versions, keys = in_id_runs(versions, key), [key, id_run(key)]
+        return latest_rows(versions, keys, VISIBLE_AT).drop(VISIBLE_AT)
+
 
 def keeping_neighbours(source: Source) -> Source:
     """``source`` for a step that has no use for rows spread by id. Only a feed spreads them in the first place."""
